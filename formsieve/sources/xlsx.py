@@ -1,0 +1,167 @@
+"""The part of spreadsheet handling that runs inside tasks: between one file's bytes and its cell text.
+
+Everything else, from trimming and typing onward, is left to Spark. The module imports nothing from the
+library, so it can be sent along with a task to executors on which the library is not installed.
+"""
+
+import io
+import posixpath
+import re
+import uuid
+import zipfile
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyarrow import fs
+
+HEADER_ROW = 1
+
+# What ``decode_files`` adds to the columns that identify a file.
+DECODED_FIELDS = pa.schema(
+    {"sheet": pa.string(), "sheet_row": pa.int32(), "cells": pa.list_(pa.string()), "problem": pa.string()}
+)
+
+# The ways in which a damaged or foreign file fails to open.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, OSError, RuntimeError, SyntaxError, ValueError)
+
+# A character that XML cannot hold is written as its code, such as _x000D_.
+_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+
+SheetColumns = Mapping[str, Sequence[str]]
+
+
+def decode_files(batches: Iterator[pa.RecordBatch], wanted: SheetColumns) -> Iterator[pa.RecordBatch]:
+    """Replace the last column of ``batches``, the bytes of a file, by that file's decoded rows."""
+    for batch in batches:
+        *ids, contents = batch.columns
+        for position, content in enumerate(contents):
+            rows = decode_file(content.as_py(), wanted)
+            repeated = [pa.repeat(column[position], len(rows)) for column in ids]
+            decoded = [pa.array(values, field.type) for values, field in zip(zip(*rows), DECODED_FIELDS)]
+            yield pa.record_batch(repeated + decoded, names=batch.schema.names[:-1] + DECODED_FIELDS.names)
+
+
+def decode_file(content: bytes | None, wanted: SheetColumns) -> list[tuple]:
+    """Rows of (sheet, sheet_row, cells, problem).
+
+    The first stands for the file and has no sheet. If it names a problem, it is the only one. Each wanted
+    sheet that is present adds its data rows with the wanted columns' cells, and its column names as row 1.
+    """
+    if not content:
+        return [(None, None, None, "the file is empty")]
+    rows = [(None, None, None, None)]
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            sheet_parts, strings = _open_workbook(archive)
+            for sheet, columns in wanted.items():
+                if sheet in sheet_parts:
+                    table = _pick_columns(_sheet_rows(archive, sheet_parts[sheet], strings), columns)
+                    rows += [(sheet, number, cells, None) for number, cells in table]
+    except _DAMAGE as error:
+        return [(None, None, None, f"not a readable workbook: {error!r}")]
+    return rows
+
+
+def _pick_columns(rows: Iterator[tuple[int, dict]], columns: Sequence[str]) -> Iterator[tuple[int, list]]:
+    """A column is found by its whole header, or else by what follows the header's last slash."""
+    places, names = {}, []
+    for number, cells in rows:
+        if number == HEADER_ROW:
+            headers = {place: header for place, text in cells.items() if (header := text.strip(" \t"))}
+            names = [header.rpartition("/")[2] for header in headers.values()]
+            for name, place in [*zip(headers.values(), headers), *zip(names, headers)]:
+                places.setdefault(name, place)
+        elif cells:
+            yield number, [cells.get(places.get(name)) for name in columns]
+    yield HEADER_ROW, names
+
+
+def _open_workbook(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
+    """The archive member of each sheet by name, and the strings that the sheets share."""
+    workbook = dict(_relations(archive, "").values())["officeDocument"]
+    relations = _relations(archive, workbook)
+    sheets = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets")
+    if sheets is None:
+        raise ValueError("it is another kind of document")
+    sheet_parts = {}
+    for sheet in sheets:
+        attributes = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
+        sheet_parts[attributes["name"]] = relations[attributes["id"]][1]
+    strings = dict(relations.values()).get("sharedStrings")
+    return sheet_parts, [_rich_text(item) for item in _elements(archive, strings, "si")] if strings else []
+
+
+def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
+    """The kind and the archive member of everything that ``part`` refers to, by id."""
+    folder, name = posixpath.split(part)
+    relations = {}
+    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        relations[link.attrib["Id"]] = (posixpath.basename(link.attrib["Type"]), target)
+    return relations
+
+
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    suffix = "}" + tag
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.endswith(suffix):
+                yield element
+                element.clear()
+
+
+def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict]]:
+    """Each row's number and its cell text by column number. Without an address, one follows the last."""
+    number = 0
+    for row in _elements(archive, part, "row"):
+        number = int(row.get("r") or number + 1)
+        namespace = row.tag.removesuffix("row")
+        cells, place = {}, 0
+        for cell in row:
+            place = _column_number(cell.get("r", "")) or place + 1
+            kind, value = cell.get("t"), cell.findtext(namespace + "v")
+            if kind == "inlineStr":
+                cells[place] = "".join(map(_rich_text, cell.findall(namespace + "is")))
+            elif kind == "s" and value:
+                cells[place] = strings[int(value)]
+            elif kind == "b" and value:
+                cells[place] = "TRUE" if value == "1" else "FALSE"
+            elif value is not None:
+                cells[place] = value
+        yield number, cells
+
+
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
+def _rich_text(item: ElementTree.Element) -> str:
+    """The text of a string item and of its formatted runs, without pronunciation hints."""
+    parts = [part for child in item for part in (child if child.tag.endswith("}r") else [child])]
+    text = "".join(part.text or "" for part in parts if part.tag.endswith("}t"))
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop URI."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """Write rows of (name, bytes) as files. Each appears whole, and a retried task writes the same again."""
+    file_system, folder = open_folder(folder_uri)
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+            with file_system.open_output_stream(draft) as stream:
+                stream.write(content.as_py() or b"")
+            file_system.move(draft, posixpath.join(folder, name.as_py()))
+        yield batch.select([0])
