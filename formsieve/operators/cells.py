@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formsieve.functions.columns import SchemaError, col, literally, quoted
+from formsieve.functions.columns import ColumnOrName, SchemaError, col, literally, quoted
 from formsieve.functions.comparing import flagged_names, name_array
 from formsieve.functions.labels import first_label, recode
 from formsieve.functions.parsing import (
@@ -28,6 +28,9 @@ LOGICAL_CELLS = {"TRUE": True, "FALSE": False}
 # Kinds of cell, from the narrowest to the one that can hold anything.
 CELL_KINDS = ["blank", "logical", "time", "number", "text"]
 
+# The types that an undeclared column can be given, from the narrowest to the one that reads every cell.
+_COLUMN_TYPES = ["bigint", "double", "boolean", "timestamp_ntz", "string"]
+
 
 def tidy_text(df: DataFrame) -> DataFrame:
     """Trim every text column, and make blanks null."""
@@ -76,6 +79,25 @@ def _convert(cell: Column, data_type: T.DataType) -> Column:
     raise SchemaError(f"a spreadsheet cell cannot be read as {data_type.simpleString()}")
 
 
+def readable_types(cell: ColumnOrName) -> Column:
+    """The types that read ``cell`` without loss, one bit each, so that ``bit_and`` combines a column's cells."""
+    reads = {
+        "bigint": to_integer(cell) == to_number(cell),
+        "double": F.isnotnull(to_number(cell)),
+        "boolean": cell_text(cell).isin(*LOGICAL_CELLS),
+        "timestamp_ntz": F.isnotnull(cell_timestamp(cell)),
+        "string": F.lit(True),
+    }
+    bits = sum(F.when(reads[name], 1 << place).otherwise(0) for place, name in enumerate(_COLUMN_TYPES))
+    return F.when(F.isnotnull(cell_text(cell)), bits)
+
+
+def narrowest_type(types: Column) -> Column:
+    """The name of the first of the :func:`readable_types`. A column of blanks fits any."""
+    has_bit = (F.bit_get(F.coalesce(types, F.lit(-1)), F.lit(place)) == 1 for place in range(len(_COLUMN_TYPES)))
+    return first_label(zip(has_bit, _COLUMN_TYPES))
+
+
 def infer_types(df: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
     """Per value of ``source`` and text column: its cells counted by kind, and the type that holds them all.
 

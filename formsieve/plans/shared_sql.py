@@ -63,7 +63,7 @@ def time_text(text: str) -> str:
 
 
 def serial_time(days: str) -> str:
-    milliseconds = f"CAST(round(({days} - 25569) * 86400000) AS BIGINT)"
+    milliseconds = f"TRY_CAST(round(({days} - 25569) * 86400000) AS BIGINT)"
     return f"CASE WHEN {days} BETWEEN 1 AND 2958465 THEN epoch_ms({milliseconds}) END"
 
 
@@ -72,7 +72,7 @@ def count_where(condition: str) -> str:
 
 
 def value_count(column: str) -> str:
-    return f"(count(DISTINCT {column}) + max(CAST({column} IS NULL AS BIGINT)))"
+    return f"len(list_distinct(list(struct_pack(held := {column}))))"
 
 
 def value_list(column: str, order: str = "_index") -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formsieve.checklist import ANSWERS, EXPORT_SCHEMAS, EXPORTED_CHECKLIST, ROOM_ANSWERS
-from formsieve.functions.columns import col
+from formsieve.functions.columns import col, require_columns
 from formsieve.functions.comparing import name_array
 from formsieve.functions.labels import recode
 from formsieve.operators.groups import with_group_aggregates
@@ -24,6 +24,8 @@ from formsieve.sources.workbooks import (
     FILE_NAME,
     SHEET_ROW,
     LoadedExports,
+    describe_columns,
+    infer_schemas,
     load_exports,
     read_folder,
     write_folder,
@@ -86,6 +88,11 @@ def _copies(exports: DataFrame) -> DataFrame:
     return firsts.where(f"copy_of < {FILE_ID}").select(FILE_ID, "copy_of")
 
 
+def discover_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header that the exports use, in how many files and with what type, to see how the form has drifted."""
+    return describe_columns(read_table(spark, data_dir, ARCHIVE), EXPORTED_CHECKLIST.all_sheets)
+
+
 def ingest_folder(spark: SparkSession, folder: str, output_dir: str, sheet: str, schema: T.StructType) -> DataFrame:
     """Load one sheet of all workbooks in ``folder`` into the table ``<output_dir>/<sheet>``, and return it."""
     loaded = load_exports(read_folder(spark, folder), {sheet: schema})
@@ -125,16 +132,23 @@ def clean_folder(
     folder: str,
     output_dir: str,
     spec: FormSpec = EXPORTED_CHECKLIST,
-    schemas: Mapping[str, T.StructType] = EXPORT_SCHEMAS,
+    schemas: Mapping[str, T.StructType] | None = EXPORT_SCHEMAS,
     policy: str = RoomPolicy.DROP_OLDEST,
 ) -> Bundle:
     """Run the whole workflow on each workbook in ``folder``, and return the final tables as stored.
 
     All files go through the stages together, kept apart by ``file_id`` in every key. A file whose row
-    ids are missing or repeated cannot be linked safely, and is set aside.
+    ids are missing or repeated cannot be linked safely, and is set aside. With ``schemas=None`` the
+    columns and their types are found in an extra pass over the files.
     """
     spec = spec.within(FILE_ID)
-    loaded = load_exports(read_folder(spark, folder), schemas)
+    exports = read_folder(spark, folder)
+    times = [spec.visit_time, spec.submission_time, spec.parent_submission_time]
+    schemas = schemas or infer_schemas(exports, spec.all_sheets, times)
+    for name in spec.all_sheets:
+        require_columns([FILE_ID, *schemas[name].names], spec.needed_columns(name), f"the sheet {name}")
+
+    loaded = load_exports(exports, schemas)
     sheets = write_bundle({name: loaded.sheet(name) for name in spec.all_sheets}, new_folder(spark, "sheets"))
     skipped = stash(_files_with_unusable_ids(sheets, spec.index))
     named = inner_join(loaded.files().select(FILE_ID, FILE_NAME), skipped, [FILE_ID])

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from formsieve.functions.columns import col, columns_except, literally, quoted
+from formsieve.functions.columns import SchemaError, col, columns_except, literally, quoted
 from formsieve.functions.comparing import name_array
-from formsieve.operators.cells import BAD_COLUMNS, type_cells
+from formsieve.operators.cells import BAD_COLUMNS, narrowest_type, readable_types, type_cells
 from formsieve.operators.joins import anti_join
 from formsieve.operators.skew import spread
 from formsieve.sources import files, xlsx
@@ -35,6 +35,9 @@ _NAME_PATTERN = r"/site(-?[0-9]+)-file(-?[0-9]+)\.xlsx$"
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The most columns that a sheet can have.
+_MAX_COLUMNS = 16_384
+
 cloudpickle.register_pickle_by_value(xlsx)
 
 
@@ -95,7 +98,8 @@ class LoadedExports:
 
     def headers(self) -> DataFrame:
         """One row per file and expected sheet that it has, with the ``names`` of the sheet's columns."""
-        return self.decoded.where(col(SHEET_ROW) == xlsx.HEADER_ROW).selectExpr(FILE_ID, "sheet", "cells AS names")
+        names = F.transform("cells", lambda header: F.substring_index(header, "/", -1))
+        return self.decoded.where(col(SHEET_ROW) == xlsx.HEADER_ROW).select(FILE_ID, "sheet", names.alias("names"))
 
     def data_rows(self) -> DataFrame:
         """The untyped data rows of all expected sheets."""
@@ -126,7 +130,44 @@ def load_exports(exports: DataFrame, schemas: Mapping[str, T.StructType]) -> Loa
     """
     file_columns = columns_except(exports.columns, [FILE_BYTES])
     wanted = {name: columns_except(schema.names, file_columns) for name, schema in schemas.items()}
-    ordered = spread(exports.select(*file_columns, FILE_BYTES))
+    return LoadedExports(_decode(exports, wanted), schemas, file_columns)
+
+
+def describe_columns(exports: DataFrame, sheets: Sequence[str]) -> DataFrame:
+    """Every ``header`` of the given sheets: how many ``files`` have it, its mean ``position`` and its ``data_type``.
+
+    The type is the narrowest that reads all its cells in all files, so none is lost by loading with it.
+    """
+    decoded = _decode(exports.select(FILE_ID, FILE_BYTES), dict.fromkeys(sheets))
+    cells = decoded.select(FILE_ID, "sheet", SHEET_ROW, F.posexplode("cells").alias("place", "cell"))
+    is_header = col(SHEET_ROW) == xlsx.HEADER_ROW
+    per_file = cells.groupBy(FILE_ID, "sheet", "place").agg(
+        F.max(F.when(is_header, col("cell"))).alias("header"),
+        F.bit_and(F.when(~is_header, readable_types("cell"))).alias("types"),
+    )
+    return per_file.groupBy("sheet", "header").agg(
+        F.count_distinct(FILE_ID).alias("files"),
+        (F.avg("place") + 1).alias("position"),
+        narrowest_type(F.bit_and("types")).alias("data_type"),
+    )
+
+
+def infer_schemas(exports: DataFrame, sheets: Sequence[str], times: Sequence[str] = ()) -> dict[str, T.StructType]:
+    """Schemas for :func:`load_exports` that hold every column of undeclared sheets, named by whole headers.
+
+    Day numbers look like any other number, so the columns that hold times must be named in ``times``.
+    """
+    found = describe_columns(exports, sheets).orderBy("position", "header").take(_MAX_COLUMNS + 1)
+    if len(found) > _MAX_COLUMNS:
+        raise SchemaError(f"the files have over {_MAX_COLUMNS} different headers; they cannot be exports of one form")
+    schemas = {sheet: T.StructType() for sheet in sheets}
+    for column in found:
+        data_type = "timestamp_ntz" if column.header in times else column.data_type
+        schemas[column.sheet].add(column.header, T.DataType.fromDDL(data_type))
+    return schemas
+
+
+def _decode(exports: DataFrame, wanted: xlsx.SheetColumns) -> DataFrame:
+    ordered = spread(exports.select(*columns_except(exports.columns, [FILE_BYTES]), FILE_BYTES))
     shape = T.StructType(ordered.schema.fields[:-1] + from_arrow_schema(xlsx.DECODED_FIELDS).fields)
-    decoded = stash(ordered.mapInArrow(partial(xlsx.decode_files, wanted=wanted), shape))
-    return LoadedExports(decoded, schemas, file_columns)
+    return stash(ordered.mapInArrow(partial(xlsx.decode_files, wanted=wanted), shape))

@@ -29,7 +29,8 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, OSError, Runti
 # A character that XML cannot hold is written as its code, such as _x000D_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
-SheetColumns = Mapping[str, Sequence[str]]
+# The columns to take from each sheet. None takes all that have a header, in the order of the file.
+SheetColumns = Mapping[str, Sequence[str] | None]
 
 
 def decode_files(batches: Iterator[pa.RecordBatch], wanted: SheetColumns) -> Iterator[pa.RecordBatch]:
@@ -47,7 +48,7 @@ def decode_file(content: bytes | None, wanted: SheetColumns) -> list[tuple]:
     """Rows of (sheet, sheet_row, cells, problem).
 
     The first stands for the file and has no sheet. If it names a problem, it is the only one. Each wanted
-    sheet that is present adds its data rows with the wanted columns' cells, and its column names as row 1.
+    sheet that is present adds its data rows with the wanted columns' cells, and its headers as row 1.
     """
     if not content:
         return [(None, None, None, "the file is empty")]
@@ -64,18 +65,19 @@ def decode_file(content: bytes | None, wanted: SheetColumns) -> list[tuple]:
     return rows
 
 
-def _pick_columns(rows: Iterator[tuple[int, dict]], columns: Sequence[str]) -> Iterator[tuple[int, list]]:
+def _pick_columns(rows: Iterator[tuple[int, dict]], columns: Sequence[str] | None) -> Iterator[tuple[int, list]]:
     """A column is found by its whole header, or else by what follows the header's last slash."""
-    places, names = {}, []
+    headers, picked = {}, [None] * len(columns or ())
     for number, cells in rows:
         if number == HEADER_ROW:
             headers = {place: header for place, text in cells.items() if (header := text.strip(" \t"))}
-            names = [header.rpartition("/")[2] for header in headers.values()]
-            for name, place in [*zip(headers.values(), headers), *zip(names, headers)]:
-                places.setdefault(name, place)
+            last_first = list(reversed(headers.items()))
+            places = {header.rpartition("/")[2]: place for place, header in last_first}
+            places |= {header: place for place, header in last_first}
+            picked = list(headers) if columns is None else [places.get(name) for name in columns]
         elif cells:
-            yield number, [cells.get(places.get(name)) for name in columns]
-    yield HEADER_ROW, names
+            yield number, [cells.get(place) for place in picked]
+    yield HEADER_ROW, list(headers.values())
 
 
 def _open_workbook(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +25,13 @@ def sql_rows(folder: str, statement: str) -> list[dict]:
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 
+def stored_rows(folder: str, *names: str) -> list[dict]:
+    """The rows of a stored table in the order of its files, read without Spark."""
+    path = Path(folder, *names)
+    parts = sorted(path.rglob("*.parquet")) if path.is_dir() else [path]
+    return [row for part in parts for row in pq.read_table(part).to_pylist()]
+
+
 def dict_rows(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
