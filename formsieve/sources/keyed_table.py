@@ -59,19 +59,22 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         self._write(rows, _Commit(self._next_batch(), _SNAPSHOT))
 
-    def merge(self, upserts: DataFrame, removals: DataFrame | None = None, batch: int | None = None) -> None:
+    def merge(self, upserts: DataFrame, removals: DataFrame | None = None, batch: int | None = None) -> bool:
         """Insert or replace ``upserts`` and delete the keys of ``removals``; no key may occur twice.
 
-        Streams pass their ``batch`` number, which makes a repeat of a finished batch do nothing.
+        Streams pass their ``batch`` number. A repeat of a finished batch then does nothing and returns false.
         """
         next_batch = self._next_batch()
         batch = next_batch if batch is None else batch
         if batch < next_batch:
-            return
+            return False
         if next_batch == 0:
             self._write(upserts, _Commit(batch, _SNAPSHOT))
-            return
+        else:
+            self._write_changes(upserts, removals, batch)
+        return True
 
+    def _write_changes(self, upserts: DataFrame, removals: DataFrame | None, batch: int) -> None:
         changes = upserts.withColumn("__removed", F.lit(False))
         if removals is not None:
             removed = removals.select(*literally(self.keys), F.lit(True).alias("__removed"))

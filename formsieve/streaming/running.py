@@ -30,8 +30,13 @@ STATE_STORE_SETTINGS = {
 
 def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Merge the rows that each batch changes in a streaming aggregate into ``table``."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.merge(rows, batch=batch))
-    return _with_progress(writer, table.path)
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        if not table.merge(rows, batch=batch):
+            # Spark saves the aggregate's state only while it computes the batch, also on a repeat.
+            rows.write.format("noop").mode("append").save()
+
+    return _with_progress(updates.writeStream.outputMode("update").foreachBatch(merge), table.path)
 
 
 def append_to(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -1,10 +1,9 @@
 """What the jobs store, and what happens to it on a rerun, a stop or a repeat."""
 
+import itertools
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
@@ -151,51 +150,53 @@ def test_edits_merge_alike_in_any_order_and_when_repeated(spark, messy_dir, outp
     assert_matches_sql(table.read().where("NOT is_deleted").drop("is_deleted"), messy_dir, edits_sql.EDITED_CHECKLISTS)
 
 
-class TestRefreshedTablesEqualFreshOnes:
-    @pytest.fixture(scope="class")
-    def edited_dir(self, messy_dir, tmp_path_factory):
-        tables = {name: input_rows(messy_dir, name) for name in CHECKLIST.room_sheet_names}
-        tables["checklists"] = sql_rows(messy_dir, edits_sql.EDITED_CHECKLISTS)
-        return messy.write_tables(tables, tmp_path_factory.mktemp("edited"))
-
-    @pytest.fixture(scope="class")
-    def groups(self, spark, messy_dir):
-        return edit_ops.edited_groups(*read_bundle(spark, messy_dir, ["checklists", edits.EDITS]).values(), CHECKLIST)
-
-    def test_cleaned_checklists(self, spark, messy_dir, edited_dir, groups, output_dir):
-        edits.refresh_cleaned_checklists(spark, messy_dir, output_dir)
-        table = KeyedTable(spark, f"{output_dir}/checklists", ["_index"])
-        assert_matches_sql(table.read(), edited_dir, workflow_sql.KEPT_CHECKLISTS)
-        edits.refresh_cleaned(table, groups, CHECKLIST)
-        assert_matches_sql(table.read(), edited_dir, workflow_sql.KEPT_CHECKLISTS)
-
-    def test_report(self, spark, messy_dir, edited_dir, output_dir):
-        edits.refresh_audit_report(spark, messy_dir, output_dir)
-        table = KeyedTable(spark, f"{output_dir}/submission_report", VISIT_KEY)
-        assert_matches_sql(table.read(), edited_dir, VISIT_AUDIT)
-
-    def test_rooms(self, spark, messy_dir, edited_dir, groups, output_dir):
-        deleted = {index for (index,) in tuples(groups.deleted)}
-        cascaded = sql_rows(edited_dir, f"{workflow_sql.CASCADED_ROOM_LINKS} WHERE sheet = 'kmc_rooms'")
-        live = {row["_index"] for row in cascaded if row["_parent_index"] not in deleted}
-
-        edits.refresh_room_cascade(spark, messy_dir, output_dir)
-        table = KeyedTable(spark, f"{output_dir}/kmc_rooms", ["_index"])
-        assert_same_rows(table.read(), input_rows(messy_dir, "kmc_rooms", live))
-        raw = spark.read.parquet(f"{messy_dir}/kmc_rooms.parquet")
-        edits.refresh_rooms(table, raw, edit_ops.cascade_changes(groups, CHECKLIST), CHECKLIST)
-        assert_same_rows(table.read(), input_rows(messy_dir, "kmc_rooms", live))
-
-
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text(alphabet='a ,"\\\t\r\n#\x00﻿ é', max_size=6), min_size=150, max_size=200))
-def test_any_text_survives_csv(spark, tmp_path_factory, texts):
-    path = str(tmp_path_factory.mktemp("csv"))
+@pytest.fixture(scope="module")
+def edited_dir(messy_dir, tmp_path_factory):
+    tables = {name: input_rows(messy_dir, name) for name in CHECKLIST.room_sheet_names}
+    tables["checklists"] = sql_rows(messy_dir, edits_sql.EDITED_CHECKLISTS)
+    return messy.write_tables(tables, tmp_path_factory.mktemp("edited"))
+
+
+@pytest.fixture(scope="module")
+def groups(spark, messy_dir):
+    return edit_ops.edited_groups(*read_bundle(spark, messy_dir, ["checklists", edits.EDITS]).values(), CHECKLIST)
+
+
+def test_refreshed_checklists_equal_freshly_cleaned_ones(spark, messy_dir, edited_dir, groups, output_dir):
+    edits.refresh_cleaned_checklists(spark, messy_dir, output_dir)
+    table = KeyedTable(spark, f"{output_dir}/checklists", ["_index"])
+    assert_matches_sql(table.read(), edited_dir, workflow_sql.KEPT_CHECKLISTS)
+    edits.refresh_cleaned(table, groups, CHECKLIST)
+    assert_matches_sql(table.read(), edited_dir, workflow_sql.KEPT_CHECKLISTS)
+
+
+def test_a_refreshed_report_equals_a_fresh_audit(spark, messy_dir, edited_dir, output_dir):
+    edits.refresh_audit_report(spark, messy_dir, output_dir)
+    table = KeyedTable(spark, f"{output_dir}/submission_report", VISIT_KEY)
+    assert_matches_sql(table.read(), edited_dir, VISIT_AUDIT)
+
+
+def test_refreshed_rooms_equal_a_fresh_cascade(spark, messy_dir, edited_dir, groups, output_dir):
+    deleted = {index for (index,) in tuples(groups.deleted)}
+    cascaded = sql_rows(edited_dir, f"{workflow_sql.CASCADED_ROOM_LINKS} WHERE sheet = 'kmc_rooms'")
+    live = {row["_index"] for row in cascaded if row["_parent_index"] not in deleted}
+
+    edits.refresh_room_cascade(spark, messy_dir, output_dir)
+    table = KeyedTable(spark, f"{output_dir}/kmc_rooms", ["_index"])
+    assert_same_rows(table.read(), input_rows(messy_dir, "kmc_rooms", live))
+    raw = spark.read.parquet(f"{messy_dir}/kmc_rooms.parquet")
+    edits.refresh_rooms(table, raw, edit_ops.cascade_changes(groups, CHECKLIST), CHECKLIST)
+    assert_same_rows(table.read(), input_rows(messy_dir, "kmc_rooms", live))
+
+
+def test_every_short_text_of_awkward_characters_survives_csv(spark, output_dir):
+    alphabet = 'a ,"\\\t\r\n#\x00\ufeff\u2028\u00e9'
+    texts = ["".join(letters) for length in range(5) for letters in itertools.product(alphabet, repeat=length)]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     df = spark.createDataFrame(rows, "first string, number long, last string")
-    write_csv(df, path)
+    write_csv(df, output_dir)
     tidy = [(number, text.strip(" \t") or None, text.strip(" \t") or None) for number, text in enumerate(texts)]
-    assert tuples(read_csv(spark, path, df.schema), "number", "first", "last") == tidy
+    assert tuples(read_csv(spark, output_dir, df.schema), "number", "first", "last") == tidy
 
 
 def test_csv_headers_are_checked_and_types_can_be_inferred(spark, output_dir):
