@@ -8,7 +8,7 @@ from formsieve.operators.audit import audit_duplicates, index_list
 from formsieve.operators.groups import latest_per_group
 from formsieve.operators.joins import anti_join, left_join
 from formsieve.operators.resolve import cascade_delete
-from formsieve.sources.scratch import output_folder, stash
+from formsieve.sources.scratch import checkpoint, output_folder, stash
 from formsieve.sources.tables import read_bundle, read_table, write_bundle
 
 
@@ -30,7 +30,8 @@ def clean_orders_with_lines(spark: SparkSession, data_dir: str, output_dir: str
     link = {"l_orderkey": "o_orderkey"}
     keys = ["o_custkey", F.trunc(col("o_orderdate").cast("date"), "month")]
     kept = stash(latest_per_group(orders, keys, "o_orderdate", "o_orderkey", replaced_orders=F.count("*") - 1))
-    remaining = cascade_delete(lines, anti_join(orders, kept, ["o_orderkey"]), link)
+    superseded = checkpoint(anti_join(orders.select("o_orderkey"), kept, ["o_orderkey"]))
+    remaining = cascade_delete(lines, superseded, link)
     stored = write_bundle({"orders": kept.drop("replaced_orders"), "lineitem": remaining}, folder)
     return left_join(stored["lineitem"], kept, link).select(
         "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "o_custkey", "replaced_orders"
