@@ -6,20 +6,22 @@ import inspect
 import json
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from formsieve import models, plans, streaming
 from formsieve.checklist import CHECKLIST, EXPORT_SCHEMAS
 from formsieve.functions.columns import SchemaError
 from formsieve.plans.resume import ResumableWorkflow
 from formsieve.plans.stages import RoomPolicy, run_workflow
-from formsieve.plans.workbooks import clean_folder
-from formsieve.session import get_session
-from formsieve.sources.scratch import output_folder
+from formsieve.plans.workbooks import clean_exports, store_as_workbooks
+from formsieve.session import get_session, shuffle_settings, unless_configured
+from formsieve.sources.scratch import require_apart
 from formsieve.sources.tables import read_bundle, write_table
+from formsieve.sources.workbooks import read_folder
 from formsieve.spec import FormSpec
 
 
@@ -61,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--resumable", action="store_true", help="record progress, and skip finished stages")
     clean.set_defaults(action=_clean)
     workbooks = commands.add_parser("clean-workbooks", parents=[cleaning], help="run the workflow on .xlsx files")
+    workbooks.add_argument("--write-workbooks", action="store_true", help="also write each cleaned export as .xlsx")
     workbooks.set_defaults(action=_clean_workbooks)
     run = commands.add_parser("run", parents=[folders], help="run one job and store what it returns as 'result'")
     run.add_argument("job", choices=find_jobs(), metavar="job")
@@ -70,26 +73,35 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _clean(options: argparse.Namespace) -> None:
-    spark, spec = get_session(options.master), _form(options)
-    folder = output_folder(spark, "clean", options.input, options.output)
-    if options.resumable:
-        ResumableWorkflow(spark, options.input, folder, spec, options.policy).run()
-    else:
-        run_workflow(read_bundle(spark, options.input, spec.all_sheets), spec, folder, options.policy)
+    spec = _form(options)
+    with _session(options) as spark:
+        if options.resumable:
+            ResumableWorkflow(spark, options.input, options.output, spec, options.policy).run()
+        else:
+            run_workflow(read_bundle(spark, options.input, spec.all_sheets), spec, options.output, options.policy)
 
 
 def _clean_workbooks(options: argparse.Namespace) -> None:
-    spark = get_session(options.master)
-    folder = output_folder(spark, "clean-workbooks", options.input, options.output)
-    clean_folder(spark, options.input, folder, _form(options), None if options.form else EXPORT_SCHEMAS, options.policy)
+    spec, schemas = _form(options), None if options.form else EXPORT_SCHEMAS
+    with _session(options) as spark:
+        final = clean_exports(read_folder(spark, options.input), options.output, spec, schemas, options.policy)
+        if options.write_workbooks:
+            store_as_workbooks(final, options.output)
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, job = get_session(options.master), find_jobs()[options.job]
-    folder = output_folder(spark, options.job, options.input, options.output)
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.input, output_dir=folder) if stores_tables else job(spark, options.input)
-    write_table(result, folder, "result")
+    job = find_jobs()[options.job]
+    folders = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
+    with _session(options) as spark:
+        write_table(job(spark, options.input, **folders), options.output, "result")
+
+
+@contextmanager
+def _session(options: argparse.Namespace) -> Iterator[SparkSession]:
+    spark = get_session(options.master)
+    require_apart(spark, options.input, options.output)
+    with unless_configured(spark, shuffle_settings(spark, [options.input])):
+        yield spark
 
 
 def _list_jobs(options: argparse.Namespace) -> None:

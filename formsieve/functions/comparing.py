@@ -56,7 +56,8 @@ def name_array(names: Iterable[str]) -> Column:
 
 def flagged_names(flags: ColumnOrName, names: Sequence[str]) -> Column:
     """Those of ``names`` whose place in the array ``flags`` is true."""
-    return F.array_compact(F.zip_with(col(flags), name_array(names), lambda flag, name: F.when(flag, name)))
+    flagged = F.array_compact(F.zip_with(col(flags), name_array(names), lambda flag, name: F.when(flag, name)))
+    return F.when(F.array_contains(col(flags), True), flagged).otherwise(name_array([]))
 
 
 def _flags(conditions: Iterable[str]) -> Column:

@@ -60,7 +60,9 @@ def _beliefs(weighted: DataFrame, keys: Sequence[str], questions: Sequence[str])
 
 
 def _weights(ballots: DataFrame, beliefs: DataFrame, questions: Sequence[str]) -> DataFrame:
-    agreements = [f"CASE {name} WHEN 1 THEN {name}_case.belief WHEN 0 THEN 1 - {name}_case.belief END" for name in questions]
+    agreements = [
+        f"CASE {name} WHEN 1 THEN {name}_case.belief WHEN 0 THEN 1 - {name}_case.belief END" for name in questions
+    ]
     agreed = " + ".join(f"ifnull({agreement}, 0)" for agreement in agreements)
     voted = " + ".join(f"int({agreement} IS NOT NULL)" for agreement in agreements)
     judged = inner_join(ballots, beliefs, ["visit"])

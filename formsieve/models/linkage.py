@@ -75,15 +75,10 @@ def link_miskeyed_submissions(spark: SparkSession, data_dir: str, min_trust: flo
 
 def gather_evidence(tables: Bundle) -> DataFrame:
     """Per submission: its key as typed, the evidence that rules draw on, and the ward that its rooms are in."""
+    # A sum of hashes fingerprints a submission's rooms in any order, without gathering them.
     entry = fingerprint([SHEET, ROOM_NUMBER, *ROOM_ANSWERS]).cast("decimal(20,0)")
-    rooms = (
-        stack_rooms(tables, CHECKLIST)
-        .groupBy("_parent_index")
-        .agg(
-            F.sum(entry).alias("rooms"),
-            *(F.expr(f"IF(min({name}) = max({name}), min({name}), NULL) AS rooms_{name}") for name in ("hospital", "unit")),
-        )
-    )
+    ward = (f"IF(min({name}) = max({name}), min({name}), NULL) AS rooms_{name}" for name in CHECKLIST.label_names)
+    rooms = stack_rooms(tables, CHECKLIST).groupBy("_parent_index").agg(F.sum(entry).alias("rooms"), *map(F.expr, ward))
     submissions = label_submissions(tables[CHECKLIST.sheet], CHECKLIST).select(
         "_index",
         *VISIT_KEY,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, literally, quoted
 from formsieve.operators.groups import distinct_keep_last, whole_row, with_previous
-from formsieve.operators.joins import anti_join, left_join, semi_join
+from formsieve.operators.joins import anti_join, left_join, matching_part, semi_join
 from formsieve.operators.reshape import union_by_name, unpivot_array
 from formsieve.operators.resolve import SUPERSEDED
 from formsieve.operators.submissions import (
@@ -44,7 +44,7 @@ def as_unedited(submissions: DataFrame) -> DataFrame:
 def newer_versions(state: DataFrame, edits: DataFrame, spec: FormSpec) -> DataFrame:
     """The rows that ``edits`` add to or replace in ``state``; none for edits that it has seen or outlived."""
     seen = state.where(F.isnotnull(LAST_EDIT_ID)).select(*literally(spec.row_id), LAST_EDIT_ID)
-    compared = left_join(deciding_edits(edits, spec), seen, spec.row_id)
+    compared = left_join(deciding_edits(edits, spec), matching_part(seen, edits, spec.row_id), spec.row_id)
     newer = compared.where(f"{LAST_EDIT_ID} IS NULL OR {EDIT_ID} > {LAST_EDIT_ID}")
     return newer.withColumn(LAST_EDIT_ID, col(EDIT_ID)).select(*literally(state.columns))
 
@@ -67,8 +67,8 @@ def edited_groups(submissions: DataFrame, edits: DataFrame, spec: FormSpec) -> E
     deciding = checkpoint(deciding_edits(edits, spec))
     new_versions = deciding.where(f"NOT {IS_DELETED}").select(*columns)
     versions = semi_join(submissions, deciding, spec.row_id).unionByName(new_versions)
-    keys = label_submissions(versions, spec).select(*literally(spec.visit_key)).distinct()
-    before = checkpoint(semi_join(label_submissions(submissions, spec), keys, spec.visit_key).select(*columns))
+    touched = matching_part(label_submissions(submissions, spec), label_submissions(versions, spec), spec.visit_key)
+    before = checkpoint(touched.select(*columns))
     return EditedGroups(
         before=before,
         after=anti_join(before, deciding, spec.row_id).unionByName(new_versions),
@@ -129,7 +129,7 @@ def change_log(submissions: DataFrame, edits: DataFrame, spec: FormSpec, columns
     ids = [EDIT_ID, *spec.row_id, *columns]
 
     edited = edits.selectExpr(*literally(ids), f"IF({IS_DELETED}, NULL, {values}) AS new", "true AS is_edit")
-    original = semi_join(submissions, edits.select(*literally(spec.row_id)).distinct(), spec.row_id)
+    original = matching_part(submissions, edits, spec.row_id)
     first = original.selectExpr(*literally(spec.row_id), f"{values} AS new", "false AS is_edit")
     versions = union_by_name([edited.distinct(), first])
     steps = with_previous(versions, spec.row_id, ["is_edit", EDIT_ID], "new", "old").where("is_edit")

@@ -42,8 +42,22 @@ def exclude_keys(df: DataFrame, column: str, excluded: DataFrame, excluded_colum
     return anti_join(df, excluded, {column: excluded_column})
 
 
+def matching_part(history: DataFrame, batch: DataFrame, on: JoinKeys) -> DataFrame:
+    """The rows of a large table that a batch refers to.
+
+    Take this before a left or anti join from the batch. Such a join can only broadcast its right side,
+    so it would shuffle the whole history for however small a batch. Here the history is only scanned.
+    """
+    return semi_join(history, batch.select(*map(quoted, key_pairs(on).values())).distinct(), on)
+
+
+def key_pairs(on: JoinKeys) -> dict[str, str]:
+    """``on`` as a mapping from left to right names."""
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+
+
 def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str) -> DataFrame:
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    pairs = key_pairs(on)
     if not pairs:
         raise ValueError("a join needs at least one key")
     require_columns(left.columns, pairs, "the left table")

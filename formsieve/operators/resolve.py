@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsieve.functions.columns import ColumnOrName, col, literally, quoted
+from formsieve.functions.columns import ColumnOrName, literally, quoted
 from formsieve.operators.groups import lateness, with_group_aggregates
-from formsieve.operators.joins import JoinKeys, anti_join
+from formsieve.operators.joins import JoinKeys, anti_join, key_pairs
 
 KEPT = "kept"
 SUPERSEDED = "superseded"
@@ -37,8 +37,8 @@ def cascade_delete(children: DataFrame, deleted: DataFrame, on: JoinKeys) -> Dat
 
     Children that name no parent or an unknown one stay, which a join to the surviving parents would lose.
     """
-    ids = list(on.values() if isinstance(on, dict) else on)
-    return anti_join(children, deleted.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in ids)), on)
+    has_id = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key_pairs(on).values())
+    return anti_join(children, deleted.where(has_id), on)
 
 
 def merge_answers(

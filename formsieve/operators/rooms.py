@@ -208,8 +208,10 @@ def reparent(table: DataFrame, moves: DataFrame, sheet: RoomSheet, spec: FormSpe
     ``moves`` holds the id of every submission and the struct ``links``: null if it keeps its rooms, and
     otherwise the new values of their link columns. Orphans all stay. Adds ``old_parent_index``.
     """
-    links = moves.schema["links"].dataType.names
-    relinked = {name: F.expr(f"IF(parent.links IS NULL, {quoted(name)}, parent.links.{quoted(name)})") for name in links}
+    links = col("parent")["links"]
+    relinked = {
+        name: F.when(F.isnull(links), col(name)).otherwise(links[name]) for name in moves.schema["links"].dataType.names
+    }
     moved = with_parent(table, moves, spec, ["links"]).withColumns(
         {**relinked, OLD_PARENT: col(spec.parent_index), "__orphan": F.when(F.isnull("parent"), col(spec.index))}
     )

@@ -93,7 +93,8 @@ def discrepancies(names: Iterable[str] = COMPARED_NAMES, condition: str = "true"
 
 
 def melted(table: str, names: Iterable[str], name: str, value: str, data_type: str = "VARCHAR") -> str:
-    return "(" + each(f"SELECT *, '@' AS {name}, CAST(@ AS {data_type}) AS {value} FROM {table}", names, " UNION ALL ") + ")"
+    one_column = f"SELECT *, '@' AS {name}, CAST(@ AS {data_type}) AS {value} FROM {table}"
+    return f"({each(one_column, names, ' UNION ALL ')})"
 
 
 def labelled(table: str) -> str:
@@ -123,6 +124,13 @@ def latest_only(rooms: str, order: str = "_index DESC", exempt: str = "_parent_i
         OR row_number() OVER (PARTITION BY sheet, _parent_index, hospital, unit, room_number ORDER BY {order}) = 1)"""
 
 
+def list_items(table: str) -> str:
+    named = whole_number(f"regexp_extract(item, '{NUMBER}')")
+    return f"""(SELECT * EXCLUDE (site_id), {named} AS _index FROM (
+        SELECT *, unnest(items) AS item, CAST(generate_subscripts(items, 1) AS INTEGER) AS item_no
+        FROM (SELECT *, regexp_split_to_array(index_list, '[,;]') AS items FROM {table}) WHERE len(items) > 1))"""
+
+
 LABELLED = f"WITH labelled AS {labelled('checklists')}"
 JUDGED = f"WITH judged AS {judged('checklists')}"
 
@@ -149,9 +157,7 @@ remaining AS (SELECT r.* FROM rooms r ANTI JOIN judged c ON r._parent_index = c.
 PARENT_ID_LISTS = id_lists("_submission__uuid", "_parent_index")
 ROOM_DISCREPANCIES = discrepancies(HYGIENE_NAMES + KMC_NAMES[:4], "room_number IS NOT NULL")
 
-LIST_ITEMS = f"""(SELECT list_id, item_no, {whole_number(f"regexp_extract(item, '{NUMBER}')")} AS _index FROM (
-    SELECT list_id, unnest(items) AS item, CAST(generate_subscripts(items, 1) AS INTEGER) AS item_no
-    FROM (SELECT list_id, regexp_split_to_array(index_list, '[,;]') AS items FROM review_lists) WHERE len(items) > 1))"""
+LIST_ITEMS = list_items("review_lists")
 
 DECIDING_EDITS = """(SELECT * FROM checklist_edits
     QUALIFY row_number() OVER (PARTITION BY _index ORDER BY edit_id DESC) = 1)"""

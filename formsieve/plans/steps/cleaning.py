@@ -7,12 +7,12 @@ from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import discrepancy_summary, duplicate_report, index_list, uuid_list
 from formsieve.operators.joins import anti_join
 from formsieve.operators.resolve import superseded_rows
-from formsieve.operators.review import child_candidates, expand_report, flagged_slots
+from formsieve.operators.review import child_candidates, expand_report
 from formsieve.operators.submissions import compared_columns, keep_latest, label_submissions, submission_report
 from formsieve.plans.inputs import read_checklists, read_labelled, read_room_sheets, read_rooms
 from formsieve.sources.scratch import checkpoint
-from formsieve.sources.tables import read_sheets
-from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY
+from formsieve.sources.tables import read_sheets, read_table
+from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME
 
 _ENTRY = [SHEET, "_index", "_parent_index", *CHECKLIST.ward, ROOM_NUMBER, *ROOM_ANSWERS]
 
@@ -34,11 +34,11 @@ def visit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission_report(read_checklists(spark, data_dir), CHECKLIST)
 
 
-def reported_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate report unpacked again: each listed submission with its place in the list and upload time."""
-    checklists = read_labelled(spark, data_dir)
-    report = duplicate_report(checklists, VISIT_KEY, [index_list("_index")], ["_index"]).drop("index_count")
-    return expand_report(report, "indexes", checklists.select("_index", "_uuid", UPLOAD_TIME), CHECKLIST)
+def submissions_behind_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the room flags that name several submissions, which cleaning passes over, each of those submissions."""
+    flags = read_table(spark, data_dir, "room_flags").select("flag_id", ROOM_NUMBER, "index_list")
+    submissions = read_labelled(spark, data_dir).select("_index", *VISIT_KEY, UPLOAD_TIME)
+    return expand_report(flags, "index_list", submissions, CHECKLIST)
 
 
 def kept_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +79,10 @@ def raw_room_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return room_ops.room_report(rooms, CHECKLIST)
 
 
-def reported_room_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each room that the report shows repeated within one submission, the entries that stage four weighs."""
-    report = remaining_room_duplicates(spark, data_dir).where("index_count = 1")
-    slots = flagged_slots(report, "indexes", CHECKLIST).select(*CHECKLIST.ward, VISIT_DAY, *CHECKLIST.room_slot)
-    return child_candidates(checkpoint(slots), read_rooms(spark, data_dir), CHECKLIST)
+def repeated_room_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each room that a kept submission repeats, the entries among which stage four chooses."""
+    slots = checkpoint(room_ops.repeated_slots(_remaining_rooms(spark, data_dir), CHECKLIST).distinct())
+    return child_candidates(slots, read_rooms(spark, data_dir), CHECKLIST)
 
 
 def raw_rooms_without_oldest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,9 @@ SELECT {sql.VISIT_KEY}, {sql.id_lists()}, {sql.discrepancies()} FROM labelled GR
 DISCREPANT_VISITS = f"""
 SELECT {sql.VISIT_KEY}, submissions, col_discrep_count, col_discrep FROM ({VISIT_AUDIT}) WHERE col_discrep_count > 0"""
 
-REPORTED_SUBMISSIONS = f"""{sql.LABELLED}
-SELECT {sql.VISIT_KEY}, count(*) OVER visit AS submissions, _index,
-    CAST(row_number() OVER (visit ORDER BY _index) AS INTEGER) AS item_no, _uuid, upload_time
-FROM labelled WINDOW visit AS (PARTITION BY {sql.VISIT_KEY}) QUALIFY submissions > 1"""
+SUBMISSIONS_BEHIND_FLAGS = f"""{sql.LABELLED}
+SELECT flag_id, room_number, _index, item_no, {sql.VISIT_KEY}, upload_time
+FROM {sql.list_items("room_flags")} JOIN labelled USING (_index)"""
 
 SUPERSEDED_CHECKLISTS = f"{sql.JUDGED} SELECT {sql.CHECKLIST_COLUMNS} FROM judged WHERE superseded"
 
@@ -31,14 +30,14 @@ SELECT {sql.ROOM_KEY}, {sql.PARENT_ID_LISTS} FROM remaining GROUP BY {sql.ROOM_K
 RAW_ROOM_AUDIT = f"""{sql.ROOMS}
 SELECT {sql.ROOM_KEY}, {sql.PARENT_ID_LISTS}, {sql.ROOM_DISCREPANCIES} FROM rooms GROUP BY {sql.ROOM_KEY}"""
 
-REPORTED_ROOM_ENTRIES = f"""{sql.ROOMS},
+REPEATED_ROOM_ENTRIES = f"""{sql.ROOMS},
 repeated AS (
-    SELECT {sql.ROOM_KEY}, min(_parent_index) AS parent, row_number() OVER () AS line FROM remaining
+    SELECT room_number, min(_parent_index) AS parent FROM remaining
     GROUP BY {sql.ROOM_KEY} HAVING count(*) > 1 AND {sql.value_count("_parent_index")} = 1)
-SELECT sheet, _index, _parent_index, r.room_number, _index = min(_index) OVER entries AS is_oldest,
-    _index = max(_index) OVER entries AS is_latest, k.site_id, k.hospital, k.unit, k.date_visit
-FROM repeated k JOIN rooms r ON r._parent_index = k.parent AND {sql.same("r", "k", "room_number")}
-WINDOW entries AS (PARTITION BY line, sheet)"""
+SELECT sheet, _index, _parent_index, room_number, _index = min(_index) OVER entries AS is_oldest,
+    _index = max(_index) OVER entries AS is_latest
+FROM rooms r SEMI JOIN repeated k ON r._parent_index = k.parent AND {sql.same("r", "k", "room_number")}
+WINDOW entries AS (PARTITION BY sheet, _parent_index, room_number)"""
 
 RAW_ROOMS_WITHOUT_OLDEST = f"{sql.ROOMS} SELECT {_ENTRY} FROM {sql.without_oldest('rooms')}"
 

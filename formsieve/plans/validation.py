@@ -13,7 +13,7 @@ from formsieve.operators.rooms import stack_rooms, with_parent
 from formsieve.operators.submissions import label_submissions
 from formsieve.plans.inputs import read_checklists
 from formsieve.sources.scratch import output_folder
-from formsieve.sources.tables import read_bundle, read_sheets, read_table, write_bundle, write_table
+from formsieve.sources.tables import read_bundle, read_sheets, write_bundle, write_table
 from formsieve.spec import SHEET, UPLOAD_TIME, VISIT_DAY
 
 _REQUIRED = ["hospital_code", "unit_code", "visit_time", "_uuid"]

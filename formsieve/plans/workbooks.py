@@ -1,4 +1,8 @@
-"""Jobs that start from spreadsheet exports. Files that cannot be used go to the table ``rejected_files``."""
+"""Jobs that start from spreadsheet exports.
+
+Files that cannot be used go to the table ``rejected_files``, with the reason. Jobs that take a folder
+also store ``source_files``, which gives the file behind each ``file_id``.
+"""
 
 from collections.abc import Mapping
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formsieve.checklist import ANSWERS, EXPORT_SCHEMAS, EXPORTED_CHECKLIST, ROOM_ANSWERS
-from formsieve.functions.columns import col, require_columns
+from formsieve.functions.columns import col, columns_except, require_columns
 from formsieve.functions.comparing import name_array
 from formsieve.functions.labels import recode
 from formsieve.operators.groups import with_group_aggregates
@@ -16,6 +20,7 @@ from formsieve.operators.reshape import stack_tables
 from formsieve.operators.rooms import date_rooms, dating_key, stack_rooms
 from formsieve.operators.submissions import parent_lookup, submission_report
 from formsieve.plans.stages import RoomPolicy, run_workflow
+from formsieve.sources import files
 from formsieve.sources.scratch import new_folder, output_folder, stash
 from formsieve.sources.tables import Bundle, find_table, read_table, write_bundle, write_table
 from formsieve.sources.workbooks import (
@@ -24,6 +29,7 @@ from formsieve.sources.workbooks import (
     FILE_NAME,
     SHEET_ROW,
     LoadedExports,
+    build_workbooks,
     describe_columns,
     infer_schemas,
     load_exports,
@@ -34,6 +40,7 @@ from formsieve.spec import SHEET, VISIT_DAY, FormSpec
 
 ARCHIVE = "workbooks"
 REJECTED_FILES = "rejected_files"
+SOURCE_FILES = "source_files"
 
 _CHECKLISTS = EXPORTED_CHECKLIST.sheet
 
@@ -96,7 +103,8 @@ def discover_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_folder(spark: SparkSession, folder: str, output_dir: str, sheet: str, schema: T.StructType) -> DataFrame:
     """Load one sheet of all workbooks in ``folder`` into the table ``<output_dir>/<sheet>``, and return it."""
     loaded = load_exports(read_folder(spark, folder), {sheet: schema})
-    return write_bundle({sheet: loaded.sheet(sheet), REJECTED_FILES: loaded.rejected(sheet)}, output_dir)[sheet]
+    tables = {sheet: loaded.sheet(sheet), SOURCE_FILES: loaded.files(), REJECTED_FILES: loaded.rejected(sheet)}
+    return write_bundle(tables, output_dir)[sheet]
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,32 +135,31 @@ def audit_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_bundle(tables, folder)["submission_report"]
 
 
-def clean_folder(
-    spark: SparkSession,
-    folder: str,
+def clean_exports(
+    exports: DataFrame,
     output_dir: str,
     spec: FormSpec = EXPORTED_CHECKLIST,
     schemas: Mapping[str, T.StructType] | None = EXPORT_SCHEMAS,
     policy: str = RoomPolicy.DROP_OLDEST,
 ) -> Bundle:
-    """Run the whole workflow on each workbook in ``folder``, and return the final tables as stored.
+    """Run the whole workflow on each of the ``exports``, and return the final tables as stored.
 
     All files go through the stages together, kept apart by ``file_id`` in every key. A file whose row
     ids are missing or repeated cannot be linked safely, and is set aside. With ``schemas=None`` the
     columns and their types are found in an extra pass over the files.
     """
     spec = spec.within(FILE_ID)
-    exports = read_folder(spark, folder)
     times = [spec.visit_time, spec.submission_time, spec.parent_submission_time]
     schemas = schemas or infer_schemas(exports, spec.all_sheets, times)
     for name in spec.all_sheets:
         require_columns([FILE_ID, *schemas[name].names], spec.needed_columns(name), f"the sheet {name}")
 
     loaded = load_exports(exports, schemas)
-    sheets = write_bundle({name: loaded.sheet(name) for name in spec.all_sheets}, new_folder(spark, "sheets"))
+    typed = {name: loaded.sheet(name) for name in spec.all_sheets}
+    sheets = write_bundle(typed, new_folder(exports.sparkSession, "sheets"))
     skipped = stash(_files_with_unusable_ids(sheets, spec.index))
     named = inner_join(loaded.files().select(FILE_ID, FILE_NAME), skipped, [FILE_ID])
-    write_table(loaded.rejected().unionByName(named), output_dir, REJECTED_FILES)
+    write_bundle({SOURCE_FILES: loaded.files(), REJECTED_FILES: loaded.rejected().unionByName(named)}, output_dir)
     usable = {name: anti_join(table, skipped, [FILE_ID]) for name, table in sheets.items()}
     return run_workflow(usable, spec, output_dir, policy)
 
@@ -169,10 +176,32 @@ def clean_workbooks(
 ) -> DataFrame:
     """The whole workflow from spreadsheet files to final tables, each export cleaned on its own."""
     folder = output_folder(spark, "clean_workbooks", data_dir, output_dir)
-    final = clean_folder(spark, _folder_of_files(spark, data_dir), folder, policy=policy)
+    final = clean_exports(read_folder(spark, _folder_of_files(spark, data_dir)), folder, policy=policy)
     return stack_tables(final, SHEET).select(FILE_ID, SHEET, SHEET_ROW, "_index", "_parent_index")
 
 
+def store_as_workbooks(final: Bundle, output_dir: str) -> DataFrame:
+    """Write the result of :func:`clean_exports` to ``<output_dir>/cleaned_workbooks``, one file per export.
+
+    Returns the files as an archive table. An export without any rows gives none.
+    """
+    spark = next(iter(final.values())).sparkSession
+    sources = read_table(spark, output_dir, SOURCE_FILES).drop("problem")
+    sheets = {name: table.drop(*columns_except(sources.columns, [FILE_ID])) for name, table in final.items()}
+    archive = stash(inner_join(sources, build_workbooks(sheets), [FILE_ID]))
+    write_folder(archive, files.join(output_dir, "cleaned_workbooks"))
+    return archive
+
+
+def export_cleaned_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: str = RoomPolicy.DROP_OLDEST
+) -> DataFrame:
+    """Hand the sites their exports back as cleaned spreadsheets, and list the files written."""
+    folder = output_folder(spark, "export_cleaned_workbooks", data_dir, output_dir)
+    archive = store_as_workbooks(clean_exports(read_table(spark, data_dir, ARCHIVE), folder, policy=policy), folder)
+    return archive.select(FILE_ID, "site_id", FILE_NAME, F.octet_length(FILE_BYTES).alias("size_bytes"))
+
+
 def merge_workbook_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each site's overlapping exports into one table with the newest version of every submission.
 

@@ -1,9 +1,12 @@
 """A session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from formsieve.sources import files
+
 RECOMMENDED_SETTINGS = {
     # Joins from rooms to their submission leave an oversized parent to adaptive execution to split.
     "spark.sql.adaptive.enabled": "true",
@@ -15,8 +18,34 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Compressed input per shuffle partition. In memory it takes several times as much.
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+
+# Beyond this, keeping track of the blocks of a shuffle costs more than spilling larger partitions.
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("formsieve").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_settings(spark: SparkSession, inputs: Iterable[str]) -> dict[str, str]:
+    """Shuffle partitions that suit the size of these files or folders, and at least one per core."""
+    needed = sum(files.total_bytes(spark, path) for path in inputs) // _INPUT_BYTES_PER_PARTITION
+    partitions = max(min(needed, _MAX_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those of ``settings`` for which it has no value of its own."""
+    lent = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in lent.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)

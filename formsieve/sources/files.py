@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     file_system, location = _open(spark, path)
     file_system.mkdirs(location)

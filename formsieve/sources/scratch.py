@@ -35,14 +35,20 @@ def output_folder(spark: SparkSession, job: str, data_dir: str, output_dir: str
     Without ``output_dir`` this is a place in the shared folder that stays the same for one application,
     job and input, so that a rerun replaces what the run before it stored.
     """
-    source = files.qualified(spark, data_dir)
     if output_dir is None:
-        return _application_folder(spark, f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
-    if files.join(source, "").startswith(files.join(files.qualified(spark, output_dir), "")):
-        raise ValueError(f"the output folder {output_dir} holds the input {data_dir}; choose another one")
+        source = hashlib.sha256(files.qualified(spark, data_dir).encode()).hexdigest()[:16]
+        return _application_folder(spark, f"{job}-{source}")
+    require_apart(spark, data_dir, output_dir)
     return str(output_dir)
 
 
+def require_apart(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Refuse an output folder in which replacing a table could destroy the input."""
+    source, target = (files.join(files.qualified(spark, folder), "") for folder in (data_dir, output_dir))
+    if source.startswith(target):
+        raise ValueError(f"the output folder {output_dir} holds the input {data_dir}; choose another one")
+
+
 def state_folder(spark: SparkSession, job: str, data_dir: str, output_dir: str | None) -> str:
     """:func:`output_folder` for jobs that build on what they find there: by default they start afresh."""
     return new_folder(spark, job) if output_dir is None else output_folder(spark, job, data_dir, output_dir)

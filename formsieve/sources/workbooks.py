@@ -1,44 +1,49 @@
-"""Loading many spreadsheet exports into tables.
+"""Loading many spreadsheet exports into tables, and turning those tables into spreadsheets again.
 
 ``exports`` has one row per file with ``file_id``, ``site_id``, ``file_name`` and ``file_bytes``. It is
 either an archive table, which suits millions of small files best, or comes from a folder of files.
 Files are decoded in parallel, each by one task; the format limits a sheet to about a million rows.
+Day numbers count from 1899-12-30, as they do in all exports but those of old Macintosh programs.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formsieve.functions.columns import SchemaError, col, columns_except, literally, quoted
-from formsieve.functions.comparing import name_array
+from formsieve.functions.parsing import as_timestamp, timestamp_to_serial
 from formsieve.operators.cells import BAD_COLUMNS, narrowest_type, readable_types, type_cells
 from formsieve.operators.joins import anti_join
+from formsieve.operators.reshape import stack_tables
 from formsieve.operators.skew import spread
-from formsieve.sources import files, xlsx
+from formsieve.sources import files, xlsx_reader, xlsx_writer
 from formsieve.sources.scratch import stash
+from formsieve.sources.xlsx_reader import HEADER_ROW
 
 FILE_ID = "file_id"
 FILE_NAME = "file_name"
 FILE_BYTES = "file_bytes"
 SHEET_ROW = "sheet_row"
 
-# A file named like site3-file17.xlsx carries its ids. Any other gets an id from its path, and no site.
-_NAME_FORMAT = "site%d-file%d.xlsx"
-_NAME_PATTERN = r"/site(-?[0-9]+)-file(-?[0-9]+)\.xlsx$"
+# A file named like site3-file17-any-title.xlsx carries its ids. Any other gets an id from its path, and no site.
+_NAME_PATTERN = r"/site(-?[0-9]*)-file(-?[0-9]+)(?:-[^/]*)?\.xlsx$"
+_MAX_TITLE_LENGTH = 150
 _FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The most columns that a sheet can have.
 _MAX_COLUMNS = 16_384
 
-cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(xlsx_reader)
+cloudpickle.register_pickle_by_value(xlsx_writer)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,18 +60,21 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The exports of zero length in a folder, which Spark's file source passes over in silence."""
-    file_system, path = xlsx.open_folder(files.qualified(spark, folder))
+    file_system, path = xlsx_writer.open_folder(files.qualified(spark, folder))
     listing = file_system.get_file_info(fs.FileSelector(path, recursive=True))
     empty = [entry.path for entry in listing if entry.size == 0 and entry.extension.lower() == "xlsx"]
-    paths = spark.range(1, numPartitions=1).select(F.explode(name_array(empty)).alias("path"))
+    paths = spark.createDataFrame(pa.table({"path": pa.array(empty, pa.string())}))
     return _as_exports(paths.withColumn("content", F.lit(b"")))
 
 
 def write_folder(exports: DataFrame, folder: str) -> int:
     """Restore the files of an archive table to a folder, from the executors, and return their number."""
     spark = exports.sparkSession
-    write = partial(xlsx.write_files, folder_uri=files.qualified(spark, files.make_folder(spark, folder)))
-    named = exports.select(F.format_string(_NAME_FORMAT, "site_id", FILE_ID).alias("name"), FILE_BYTES)
+    write = partial(xlsx_writer.write_files, folder_uri=files.qualified(spark, files.make_folder(spark, folder)))
+    stem = F.regexp_replace(F.coalesce(FILE_NAME, F.lit("export")), r"(?s)^.*/|\.[^./]*$", "")
+    title = F.substring(F.regexp_replace(stem, "[^A-Za-z0-9]+", "-"), 1, _MAX_TITLE_LENGTH)
+    site = F.coalesce(col("site_id").cast("string"), F.lit(""))
+    named = exports.select(F.format_string("site%s-file%d-%s.xlsx", site, FILE_ID, title).alias("name"), FILE_BYTES)
     return named.mapInArrow(write, "name string").count()
 
 
@@ -99,11 +107,11 @@ class LoadedExports:
     def headers(self) -> DataFrame:
         """One row per file and expected sheet that it has, with the ``names`` of the sheet's columns."""
         names = F.transform("cells", lambda header: F.substring_index(header, "/", -1))
-        return self.decoded.where(col(SHEET_ROW) == xlsx.HEADER_ROW).select(FILE_ID, "sheet", names.alias("names"))
+        return self.decoded.where(col(SHEET_ROW) == HEADER_ROW).select(FILE_ID, "sheet", names.alias("names"))
 
     def data_rows(self) -> DataFrame:
         """The untyped data rows of all expected sheets."""
-        return self.decoded.where(col(SHEET_ROW) > xlsx.HEADER_ROW)
+        return self.decoded.where(col(SHEET_ROW) > HEADER_ROW)
 
     def sheet(self, name: str, file_columns: Sequence[str] = ()) -> DataFrame:
         """The typed rows of one sheet of all files: ``file_id``, ``sheet_row``, its schema, ``file_columns``."""
@@ -140,7 +148,7 @@ def describe_columns(exports: DataFrame, sheets: Sequence[str]) -> DataFrame:
     """
     decoded = _decode(exports.select(FILE_ID, FILE_BYTES), dict.fromkeys(sheets))
     cells = decoded.select(FILE_ID, "sheet", SHEET_ROW, F.posexplode("cells").alias("place", "cell"))
-    is_header = col(SHEET_ROW) == xlsx.HEADER_ROW
+    is_header = col(SHEET_ROW) == HEADER_ROW
     per_file = cells.groupBy(FILE_ID, "sheet", "place").agg(
         F.max(F.when(is_header, col("cell"))).alias("header"),
         F.bit_and(F.when(~is_header, readable_types("cell"))).alias("types"),
@@ -167,7 +175,31 @@ def infer_schemas(exports: DataFrame, sheets: Sequence[str], times: Sequence[str
     return schemas
 
 
-def _decode(exports: DataFrame, wanted: xlsx.SheetColumns) -> DataFrame:
+def build_workbooks(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """Loaded sheets as one workbook per file again: ``file_id`` and ``file_bytes``, with times shown as such.
+
+    One task assembles each file, from no more rows than a task once read out of it.
+    """
+    layout, rows = {}, {}
+    for name, table in sheets.items():
+        cells = {field.name: _as_cell(field) for field in table.drop(FILE_ID, SHEET_ROW).schema}
+        layout[name] = {column: kind for column, (kind, _) in cells.items()}
+        texts = F.array(*(value.cast("string") for _, value in cells.values()))
+        rows[name] = table.select(FILE_ID, SHEET_ROW, texts.alias("cells"))
+    per_file = stack_tables(rows, "sheet").groupBy(FILE_ID)
+    shape = f"{FILE_ID} bigint, {FILE_BYTES} binary"
+    return per_file.applyInArrow(lambda file_rows: xlsx_writer.encode_file(file_rows, layout), shape)
+
+
+def _as_cell(field: T.StructField) -> tuple[str, Column]:
+    if isinstance(field.dataType, T.TimestampNTZType | T.TimestampType | T.DateType):
+        return "time", timestamp_to_serial(as_timestamp(field))
+    if isinstance(field.dataType, T.BooleanType):
+        return "logical", col(field.name).cast("int")
+    return "number" if isinstance(field.dataType, T.NumericType) else "text", col(field.name)
+
+
+def _decode(exports: DataFrame, wanted: xlsx_reader.SheetColumns) -> DataFrame:
     ordered = spread(exports.select(*columns_except(exports.columns, [FILE_BYTES]), FILE_BYTES))
-    shape = T.StructType(ordered.schema.fields[:-1] + from_arrow_schema(xlsx.DECODED_FIELDS).fields)
-    return stash(ordered.mapInArrow(partial(xlsx.decode_files, wanted=wanted), shape))
+    shape = T.StructType(ordered.schema.fields[:-1] + from_arrow_schema(xlsx_reader.DECODED_FIELDS).fields)
+    return stash(ordered.mapInArrow(partial(xlsx_reader.decode_files, wanted=wanted), shape))

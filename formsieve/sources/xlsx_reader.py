@@ -1,4 +1,4 @@
-"""The part of spreadsheet handling that runs inside tasks: between one file's bytes and its cell text.
+"""The part of reading spreadsheets that runs inside tasks: from one file's bytes to its cell text.
 
 Everything else, from trimming and typing onward, is left to Spark. The module imports nothing from the
 library, so it can be sent along with a task to executors on which the library is not installed.
@@ -7,14 +7,12 @@ library, so it can be sent along with a task to executors on which the library i
 import io
 import posixpath
 import re
-import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyarrow import fs
 
 HEADER_ROW = 1
 
@@ -26,8 +24,8 @@ DECODED_FIELDS = pa.schema(
 # The ways in which a damaged or foreign file fails to open.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, OSError, RuntimeError, SyntaxError, ValueError)
 
-# A character that XML cannot hold is written as its code, such as _x000D_.
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+# A character that XML cannot hold is written as its code, such as _x000D_. Surrogates are no characters.
+_ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 # The columns to take from each sheet. None takes all that have a header, in the order of the file.
 SheetColumns = Mapping[str, Sequence[str] | None]
@@ -147,23 +145,3 @@ def _rich_text(item: ElementTree.Element) -> str:
     parts = [part for child in item for part in (child if child.tag.endswith("}r") else [child])]
     text = "".join(part.text or "" for part in parts if part.tag.endswith("}t"))
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
-
-
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI."""
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """Write rows of (name, bytes) as files. Each appears whole, and a retried task writes the same again."""
-    file_system, folder = open_folder(folder_uri)
-    for batch in batches:
-        for name, content in zip(*batch.columns):
-            draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(content.as_py() or b"")
-            file_system.move(draft, posixpath.join(folder, name.as_py()))
-        yield batch.select([0])

@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from formsieve.functions.hashing import hash_bucket
+from formsieve.session import shuffle_settings, unless_configured
 from formsieve.sources import files
-from formsieve.sources.tables import Bundle, read_bundle, side_by_side
+from formsieve.sources.tables import Bundle, find_table, read_bundle, side_by_side
 from formsieve.streaming.running import catch_up
 
 # The deliveries that arrive before each run of the job.
@@ -40,6 +41,8 @@ def replay(
     """Feed the tables that ``schemas`` names to ``job``, through ``<folder>/inbox/<table>``."""
     tables = read_bundle(spark, data_dir, schemas)
     inboxes = {name: files.join(folder, "inbox", name) for name in tables}
+    # The first run fixes the number of state partitions for good, so size it for the whole tables.
+    state_size = shuffle_settings(spark, (find_table(spark, data_dir, name) for name in tables))
     for deliveries in RUNS:
         arriving = {
             f"{name} {number}": partial(_deliver, delivery_of(table, number), files.join(inboxes[name], str(number)))
@@ -51,7 +54,8 @@ def replay(
             name: stream_table(spark, inbox, schemas[name], file_counts[f"{name} {deliveries[0]}"])
             for name, inbox in inboxes.items()
         }
-        catch_up(spark, job(streams))
+        with unless_configured(spark, state_size):
+            catch_up(spark, job(streams))
 
 
 def _deliver(rows: DataFrame, path: str) -> int:

@@ -5,6 +5,7 @@ streams would hold every room row forever, and all rows of one parent in a singl
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.functions.columns import literally
 from formsieve.operators.groups import distinct_keep_last
-from formsieve.operators.joins import inner_join, left_join, semi_join
-from formsieve.operators.resolve import KEPT, SUPERSEDED, cascade_delete, with_verdict
-from formsieve.operators.rooms import dating_key, entry_key, stack_rooms
+from formsieve.operators.joins import inner_join, left_join, matching_part, semi_join
+from formsieve.operators.resolve import KEPT, SUPERSEDED, with_verdict
+from formsieve.operators.rooms import cascade_rooms, dating_key, entry_key, stack_rooms
 from formsieve.operators.submissions import label_submissions, parent_lookup
 from formsieve.sources import files
 from formsieve.sources.keyed_table import KeyedTable, append_batch, read_batches
 from formsieve.sources.scratch import checkpoint, state_folder
-from formsieve.sources.tables import Bundle
-from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY, FormSpec
+from formsieve.sources.tables import Bundle, side_by_side
+from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY, FormSpec, RoomSheet
 from formsieve.streaming.replay import replay
 from formsieve.streaming.running import for_each_batch
 
+_ENTRY = "__entry"
 _SHEETS = {name: TABLE_SCHEMAS[name] for name in CHECKLIST.linked_sheets}
 
 
@@ -46,7 +48,8 @@ def date_arriving_rooms(
         rooms = stack_rooms(new, spec)
         waiting = KeyedTable(spark, files.join(folder, "waiting"), spec.room_id)
         released = inner_join(waiting.read_before(batch, like=rooms), new_parents, key)
-        arrived = checkpoint(left_join(rooms, read_batches(spark, parents_path, lookup.schema), key))
+        parents = matching_part(read_batches(spark, parents_path, lookup.schema), rooms, spec.parent_id)
+        arrived = checkpoint(left_join(rooms, parents, key))
         append_batch(arrived.where("found").unionByName(released).drop("found"), files.join(folder, "dated"), batch)
         waiting.merge(arrived.where("found IS NULL").drop("found", *fetched), removals=released, batch=batch)
 
@@ -61,21 +64,29 @@ def clean_arriving_rooms(streams: Mapping[str, DataFrame], spec: FormSpec, folde
         losers_path = files.join(folder, SUPERSEDED)
         new_losers = append_batch(_contest_winners(new[spec.sheet], spec, folder, batch), losers_path, batch)
         all_losers = read_batches(spark, losers_path, new_losers.schema)
+        from_parent = dict(zip(spec.row_id, spec.parent_id))
+        live = cascade_rooms(new, checkpoint(matching_part(all_losers, stack_rooms(new, spec), from_parent)), spec)
 
-        live = cascade_delete(stack_rooms(new, spec), all_losers, spec.parent_link)
-        entries = distinct_keep_last(live.withColumn("entry", entry_key(spec)), ["entry"], spec.index)
-        table = cleaned_rooms(spark, folder)
-        stored = table.read_before(batch, like=entries)
-        compared = left_join(entries, stored.select("entry", stored[spec.index].alias("stored_index")), ["entry"])
-        newer = compared.where(F.coalesce(compared[spec.index] > compared["stored_index"], F.lit(True)))
-        table.merge(newer.drop("stored_index"), removals=semi_join(stored, new_losers, spec.parent_link), batch=batch)
+        def update(sheet: RoomSheet) -> None:
+            table = _room_table(spark, folder, sheet.name)
+            entries = checkpoint(live[sheet.name].withColumn(_ENTRY, entry_key(spec, sheet)))
+            stored = table.read_before(batch, like=entries)
+            rivals = entries.unionByName(matching_part(stored, entries, [_ENTRY]))
+            withdrawn = semi_join(stored, new_losers, spec.parent_link)
+            table.merge(distinct_keep_last(rivals, [_ENTRY], spec.index), removals=withdrawn, batch=batch)
+
+        side_by_side(spark, {sheet.name: partial(update, sheet) for sheet in spec.room_sheets})
 
     return for_each_batch(streams, handle, folder)
 
 
-def cleaned_rooms(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stacked room rows that :func:`clean_arriving_rooms` keeps in ``folder``."""
-    return KeyedTable(spark, files.join(folder, "rooms"), ["entry"])
+def cleaned_rooms(spark: SparkSession, folder: str, spec: FormSpec) -> Bundle:
+    """The room sheets that :func:`clean_arriving_rooms` keeps in ``folder``, each with its input's columns."""
+    return {name: _room_table(spark, folder, name).read().drop(_ENTRY) for name in spec.room_sheet_names}
+
+
+def _room_table(spark: SparkSession, folder: str, sheet: str) -> KeyedTable:
+    return KeyedTable(spark, files.join(folder, sheet), [_ENTRY])
 
 
 def _contest_winners(submissions: DataFrame, spec: FormSpec, folder: str, batch: int) -> DataFrame:
@@ -85,8 +96,7 @@ def _contest_winners(submissions: DataFrame, spec: FormSpec, folder: str, batch:
     """
     winners = KeyedTable(submissions.sparkSession, files.join(folder, "winners"), spec.visit_key)
     challengers = label_submissions(submissions, spec).select(*literally([*spec.visit_key, spec.index, UPLOAD_TIME]))
-    contested = challengers.select(*literally(spec.visit_key)).distinct()
-    holders = semi_join(winners.read_before(batch, like=challengers), contested, spec.visit_key)
+    holders = matching_part(winners.read_before(batch, like=challengers), challengers, spec.visit_key)
     judged = checkpoint(with_verdict(challengers.unionByName(holders), spec.visit_key, UPLOAD_TIME, spec.index))
     winners.merge(judged.where(f"NOT {SUPERSEDED}").drop(KEPT, SUPERSEDED), batch=batch)
     return judged.where(SUPERSEDED).select(*literally(spec.row_id))
@@ -104,4 +114,5 @@ def stream_clean_rooms(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep the cleaned rooms current, withdrawing a row when its submission loses or its room is entered again."""
     folder = state_folder(spark, "stream_clean_rooms", data_dir, output_dir)
     replay(spark, data_dir, _SHEETS, folder, lambda new: [clean_arriving_rooms(new, CHECKLIST, folder)])
-    return cleaned_rooms(spark, folder).read().select(SHEET, "_index", "site_id", "_parent_index", ROOM_NUMBER)
+    rooms = stack_rooms(cleaned_rooms(spark, folder, CHECKLIST), CHECKLIST)
+    return rooms.select(SHEET, "_index", "site_id", "_parent_index", ROOM_NUMBER)

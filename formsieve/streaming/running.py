@@ -5,8 +5,7 @@ caller chooses source and trigger. The jobs use no watermark: forms turn up week
 must still count. Their state therefore grows with the number of keys, and belongs in RocksDB.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from formsieve.functions.columns import col, quoted
 from formsieve.operators.groups import whole_row
 from formsieve.operators.reshape import union_by_name
+from formsieve.session import unless_configured
 from formsieve.sources import files
 from formsieve.sources.keyed_table import KeyedTable
 from formsieve.sources.tables import Bundle
@@ -64,7 +64,8 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
     queries = []
     try:
-        with _unless_configured(spark, STATE_STORE_SETTINGS):
+        # A query copies the session's settings when it starts.
+        with unless_configured(spark, STATE_STORE_SETTINGS):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
@@ -76,16 +77,3 @@ def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
 
 def _with_progress(writer: DataStreamWriter, folder: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", files.join(folder, "_progress"))
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A query copies them when it starts."""
-    lent = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in lent.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)

@@ -12,7 +12,8 @@ from formsieve.checklist import ANSWERS, CHECKLIST, CLEANLINESS_ROOMS, EDIT_SCHE
 
 # Clocks in New York, the zone of the test session, skip from 02:00 to 03:00 on 2024-03-10.
 DAYS = [datetime(2024, 3, day) for day in range(8, 13)] + [datetime(2023, 12, 31), datetime(2010, 1, 1)]
-CLOCKS = [timedelta(minutes=minutes) for minutes in (0, 30, 150, 600, 1290, 1410)] + [timedelta(hours=23, microseconds=7)]
+CLOCKS = [timedelta(minutes=minutes) for minutes in (0, 30, 150, 600, 1290, 1410)]
+CLOCKS += [timedelta(hours=23, microseconds=7)]
 TEXTS = [None, "", " ", "NA", "ok", "OK", "ok ", "\tok", 'a "b", c\\', "two\nlines\r\n", "é", "é", "እ"]
 UPLOADS = [
     *[None, "", "junk", "2024-02-30", "10/03/2024", "2024-03-10 25:00:00", "2024-03-10 02:30:00.5", "2024-03-10\n"],
@@ -43,9 +44,12 @@ _OTHER_COLUMNS = {
     "long_forms": _VISIT | dict.fromkeys(GRID, _INT) | _TRAILER,
     "sheet_rows": {"row_id": _BIG, "site_id": _BIG, "file_name": _TEXT} | dict.fromkeys(SHEET_CELLS, _TEXT) | _TRAILER,
     "sites": {"site_id": _BIG, "zone_name": _TEXT, "hospital_a_name": _TEXT, "hospital_b_name": _TEXT},
-    "form_choices": {"choice_id": _BIG, "sheet_name": _TEXT, "question": _TEXT, "answer_code": _INT, "answer_label": _TEXT},
-    "workbooks": {"file_id": _BIG, "site_id": _BIG, "file_name": _TEXT, "exported_at": _TIME, "file_bytes": pa.binary()},
-    "events": {"event_id": _BIG, "ts": _TIME, "user_id": _BIG, "event_type": _TEXT, "value": pa.float64(), "props": _TEXT},
+    "form_choices": {"choice_id": _BIG, "sheet_name": _TEXT, "question": _TEXT}
+    | {"answer_code": _INT, "answer_label": _TEXT},
+    "workbooks": {"file_id": _BIG, "site_id": _BIG, "file_name": _TEXT}
+    | {"exported_at": _TIME, "file_bytes": pa.binary()},
+    "events": {"event_id": _BIG, "ts": _TIME, "user_id": _BIG, "event_type": _TEXT}
+    | {"value": pa.float64(), "props": _TEXT},
     "orders": {"o_orderkey": _BIG, "o_custkey": _BIG, "o_orderdate": _TIME},
     "lineitem": {"l_orderkey": _BIG, "l_partkey": _BIG, "l_suppkey": _BIG, "l_linenumber": _INT},
 }

@@ -34,7 +34,10 @@ def zipped(parts: dict[str, str]) -> bytes:
 
 
 def _relations(links: list[tuple[str, str]]) -> str:
-    items = (f'<Relationship Id="id{n}" Type="{_RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+    items = (
+        f'<Relationship Id="id{number}" Type="{_RELATION}/{kind}" Target="{target}"/>'
+        for number, (kind, target) in enumerate(links)
+    )
     return f'<Relationships xmlns="urn:relationships">{"".join(items)}</Relationships>'
 
 

@@ -126,7 +126,8 @@ def test_consensus(spark, messy_dir):
         weights = {voter: (1 + sum(found)) / (2 + len(found)) for voter, found in agreements.items()}
 
     expected = [
-        dict(zip([*VISIT_KEY, "question"], case), voters=len(votes), yes_votes=sum(votes.values()), belief=beliefs[case])
+        dict(zip([*VISIT_KEY, "question"], case))
+        | {"voters": len(votes), "yes_votes": sum(votes.values()), "belief": beliefs[case]}
         for case, votes in cases.items()
     ]
     assert_same_rows(consensus_answers(spark, messy_dir), expected)

@@ -24,7 +24,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         f"""{shared_sql.LABELLED}
         SELECT visit_month, count(*) AS submissions, count(DISTINCT ({shared_sql.VISIT_KEY})) AS visit_keys,
             {shared_sql.value_count("_uuid")} AS uuid_count
-        FROM (SELECT *, unnest([coalesce(strftime(visit_time, '%Y-%m'), 'undated'), 'all']) AS visit_month FROM labelled)
+        FROM (SELECT *, unnest([coalesce(strftime(visit_time, '%Y-%m'), 'undated'), 'all']) AS visit_month
+              FROM labelled)
         GROUP BY visit_month""",
     )
     estimated = {row["visit_month"]: row for row in dict_rows(estimates.estimate_duplicate_load(spark, folder))}

@@ -59,7 +59,8 @@ def test_numbers_are_found_inside_text(spark):
 
 
 def test_parse_timestamp(spark):
-    morning = dict.fromkeys(["2024/03/01 09:05:07", " 2024-3-1 9:5:7\t", "2024-03/01T09:05:07"], datetime(2024, 3, 1, 9, 5, 7))
+    spellings = ["2024/03/01 09:05:07", " 2024-3-1 9:5:7\t", "2024-03/01T09:05:07"]
+    morning = dict.fromkeys(spellings, datetime(2024, 3, 1, 9, 5, 7))
     others = {"2024/03/01": datetime(2024, 3, 1), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
     bad = ["2023-02-29", "junk", None, "01/03/2024", "0000-01-01", "2024-03-01 09:05", "2024-03-01 09:05:07Z"]
     check(spark, parsing.parse_timestamp, morning | others | dict.fromkeys(bad))
@@ -100,8 +101,8 @@ def test_as_timestamp_takes_every_way_of_storing_a_time(spark):
 
 
 def test_weeks_are_blocks_from_the_first_of_january(spark):
-    weeks = {date(2023, 1, 1): 1, date(2023, 1, 7): 1, date(2023, 1, 8): 2, date(2023, 12, 31): 53, date(2024, 12, 30): 53}
-    check(spark, dates.week_of_year, weeks)
+    weeks = {date(2023, 1, 1): 1, date(2023, 1, 7): 1, date(2023, 1, 8): 2}
+    check(spark, dates.week_of_year, weeks | {date(2023, 12, 31): 53, date(2024, 12, 30): 53})
     midpoints = {date(2023, 1, 1): date(2023, 1, 4), date(2023, 12, 31): date(2024, 1, 3), None: None}
     check(spark, dates.week_midpoint, midpoints | {date(2025, 2, 18): date(2025, 2, 15)})
     check(spark, lambda day: dates.week_midpoint(day, (2023, 2024)), midpoints | {date(2025, 2, 18): None})

@@ -158,11 +158,11 @@ STATEMENTS = {
     cleaning.dated_remaining_rooms: cleaning_sql.DATED_REMAINING_ROOMS,
     cleaning.remaining_room_duplicates: cleaning_sql.REMAINING_ROOM_DUPLICATES,
     cleaning.raw_room_audit: cleaning_sql.RAW_ROOM_AUDIT,
-    cleaning.reported_submissions: cleaning_sql.REPORTED_SUBMISSIONS,
+    cleaning.submissions_behind_flags: cleaning_sql.SUBMISSIONS_BEHIND_FLAGS,
     cleaning.kept_checklists: workflow_sql.KEPT_CHECKLISTS,
     cleaning.superseded_checklists: cleaning_sql.SUPERSEDED_CHECKLISTS,
     cleaning.cascaded_rooms: cleaning_sql.CASCADED_ROOMS,
-    cleaning.reported_room_entries: cleaning_sql.REPORTED_ROOM_ENTRIES,
+    cleaning.repeated_room_entries: cleaning_sql.REPEATED_ROOM_ENTRIES,
     cleaning.raw_rooms_without_oldest: cleaning_sql.RAW_ROOMS_WITHOUT_OLDEST,
     cleaning.raw_rooms_latest_only: cleaning_sql.RAW_ROOMS_LATEST_ONLY,
 }

@@ -32,7 +32,8 @@ def test_held_out_verdicts_change_no_risk(spark, messy_dir, tmp_path):
     changed = [row | {"_validation_status": "not_approved"} if row["_index"] % 5 == 0 else row for row in rows]
     risks = tuples(predict_rejection(spark, messy_dir), "_index", "risk")
     assert len(risks) == len(rows) and all(0 <= risk <= 1 for _, risk in risks)
-    assert tuples(predict_rejection(spark, messy.write_tables({"checklists": changed}, tmp_path)), "_index", "risk") == risks
+    changed_dir = messy.write_tables({"checklists": changed}, tmp_path)
+    assert tuples(predict_rejection(spark, changed_dir), "_index", "risk") == risks
 
 
 def test_imputed_answers_beat_the_overall_rate(spark, larger_sample_dir):
@@ -45,7 +46,12 @@ def test_imputed_answers_beat_the_overall_rate(spark, larger_sample_dir):
 def test_held_out_answers_change_no_estimate(spark, messy_dir, tmp_path):
     rows = stored_rows(messy_dir, "checklists.parquet")
     changed = [row | dict.fromkeys(YES_NO_QUESTIONS, 0) if row["_index"] % 5 == 0 else row for row in rows]
-    asked = [(row["_index"], q) for row in rows for q in YES_NO_QUESTIONS if row["_index"] % 5 == 0 or row[q] not in (0, 1)]
+    asked = [
+        (row["_index"], question)
+        for row in rows
+        for question in YES_NO_QUESTIONS
+        if row["_index"] % 5 == 0 or row[question] not in (0, 1)
+    ]
     before, after = (
         tuples(impute_blank_answers(spark, folder), "_index", "question", "p_yes")
         for folder in (messy_dir, messy.write_tables({"checklists": changed}, tmp_path))

@@ -51,7 +51,8 @@ def test_each_form_is_passed_on_once(spark, messy_dir, output_dir):
     copies = sql_rows(messy_dir, f"{shared_sql.LABELLED} SELECT {columns} FROM labelled WHERE _uuid IS NOT NULL")
     assert all(row in copies for row in passed)
     assert len(passed) == len(set(map(form, passed))) == len(set(map(form, copies))) < len(copies)
-    assert_same_rows(stored_rows(output_dir, "without_uuid"), sql_rows(messy_dir, "FROM checklists WHERE _uuid IS NULL"))
+    without_uuid = sql_rows(messy_dir, "FROM checklists WHERE _uuid IS NULL")
+    assert_same_rows(stored_rows(output_dir, "without_uuid"), without_uuid)
     assert {path.name for path in Path(output_dir, "passed", "_progress", "commits").glob("[0-9]*")} == {"0", "1", "2"}
 
 
@@ -74,4 +75,4 @@ def test_cleaned_rooms_follow_each_arrival(spark, tmp_path, output_dir):
             messy.write_tables({name: rows}, Path(inboxes[name], str(number)))
         streams = {name: stream_table(spark, inbox, TABLE_SCHEMAS[name], 1) for name, inbox in inboxes.items()}
         catch_up(spark, [room_rows.clean_arriving_rooms(streams, CHECKLIST, output_dir)])
-        assert values(room_rows.cleaned_rooms(spark, output_dir).read(), "_index") == expected
+        assert values(room_rows.cleaned_rooms(spark, output_dir, CHECKLIST)["kmc_rooms"], "_index") == expected

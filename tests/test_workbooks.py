@@ -2,15 +2,18 @@
 
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
-from formsieve.checklist import ANSWERS, CHECKLIST, ROOM_ANSWERS
+from formsieve.checklist import ANSWERS, CHECKLIST, EXPORT_SCHEMAS, ROOM_ANSWERS
 from formsieve.plans import shared_sql, workbooks, workflow_sql
 from formsieve.plans.rooms_sql import COMBINED_ROOMS
 from formsieve.plans.steps.cleaning_sql import VISIT_AUDIT
-from formsieve.sources import xlsx
+from formsieve.sources import xlsx_reader, xlsx_writer
+from formsieve.sources.workbooks import load_exports, read_folder
 from formsieve.streaming.exports import stream_ingest_workbooks
 from tests import messy
 from tests.compare import assert_same_rows, dict_rows, sql_rows, stored_rows, tuples
@@ -53,7 +56,8 @@ class Exports:
         contents[5] = workbook({"Checklists": [["_index"], [1]]})
         exported = {1: datetime(2024, 5, 1), 2: datetime(2024, 5, 1)}
         archive = [
-            {"file_id": n, "site_id": SITE, "file_name": "export.xlsx", "exported_at": exported.get(n), "file_bytes": data}
+            {"file_id": n, "site_id": SITE, "file_name": "export.xlsx"}
+            | {"exported_at": exported.get(n), "file_bytes": data}
             for n, data in (contents | BROKEN).items()
         ]
         self.data_dir = messy.write_tables({"workbooks": archive}, folder / "archive")
@@ -70,7 +74,9 @@ class Exports:
             for name, table in tables.items()
             for number, row in enumerate(table, start=2)
         }
-        return [row | {"sheet_row": places[row["file_id"], row.get("sheet", "checklists"), row["_index"]]} for row in rows]
+        return [
+            row | {"sheet_row": places[row["file_id"], row.get("sheet", "checklists"), row["_index"]]} for row in rows
+        ]
 
     def checklists(self) -> list[dict]:
         time = shared_sql.time_text("_submission_time")
@@ -127,7 +133,7 @@ def test_rooms_are_dated_within_their_file(spark, exports, output_dir):
 
 
 def test_a_room_takes_its_day_from_the_first_of_equal_parents(spark, tmp_path):
-    parents = [["_index", "unit_code", "visit_time"], [7, 3, None], [7, 3, "2024-01-01"], [None, 3, 45300], [None, 3, 9]]
+    parents = [["_index", "unit_code", "visit_time"], [7, 3, None], [7, 3, 45292], [None, 3, 45300], [None, 3, 9]]
     content = workbook({"checklists": parents, "kmc_rooms": [["_parent_index", "remark_kmc"], [7], [None, "x"]]})
     folder = messy.write_tables({"workbooks": [{"file_id": 1, "site_id": 1, "file_bytes": content}]}, tmp_path)
     dated = workbooks.ingest_workbook_rooms(spark, folder)
@@ -157,6 +163,28 @@ def test_each_file_is_cleaned_alone(spark, exports, output_dir):
         assert {row["file_id"] for row in stored_rows(output_dir, "reports", report)} == {1, 2, 3}
 
 
+def test_cleaned_workbooks_read_back_as_the_final_tables(spark, exports, output_dir):
+    listed = workbooks.export_cleaned_workbooks(spark, exports.data_dir, output_dir)
+    folder = Path(output_dir, "cleaned_workbooks")
+    sizes = {f"site5-file{file_id}-export.xlsx": size for file_id, size in tuples(listed, "file_id", "size_bytes")}
+    assert {path.name: path.stat().st_size for path in folder.iterdir()} == sizes and len(sizes) == 3
+
+    def in_order(rows):
+        return [row | {"sheet_row": None} for row in sorted(rows, key=lambda row: (row["file_id"], row["sheet_row"]))]
+
+    again = load_exports(read_folder(spark, str(folder)), EXPORT_SCHEMAS)
+    for name in EXPORT_SCHEMAS:
+        assert in_order(dict_rows(again.sheet(name))) == in_order(stored_rows(output_dir, "final", name))
+
+
+def test_any_text_survives_being_written():
+    texts = ["\x00\x1f", "\r\n", "_x0041_", "_x0041\r", "<&>", "\uffff", " "]
+    rows = [{"file_id": 1, "sheet": "a & b", "sheet_row": n, "cells": [None, text]} for n, text in enumerate(texts)]
+    written = xlsx_writer.encode_file(pa.Table.from_pylist(rows[::-1]), {"a & b": {"n": "number", "t": "text"}})
+    decoded = xlsx_reader.decode_file(written["file_bytes"][0].as_py(), {"a & b": ["n", "t"]})
+    assert [cells for _, _, cells, _ in decoded[1:-1]] == [[None, text] for text in texts]
+
+
 def test_the_newest_copy_of_each_submission_wins(spark, exports, output_dir):
     copies = defaultdict(list)
     for row in exports.checklists():
@@ -205,7 +233,7 @@ def test_any_folder_loads_with_a_schema_of_the_caller(spark, tmp_path, output_di
 def test_text_survives_however_it_is_stored(style):
     texts = [" padded\t", "<a & b>", "one\r\ntwo", "literal _x0041_", "እንግዳ", ""]
     content = workbook({"s": [[None] * 30 + ["far"], *([None] * 30 + [text] for text in texts)]}, style)
-    decoded = xlsx.decode_file(content, {"s": ["far"]})
+    decoded = xlsx_reader.decode_file(content, {"s": ["far"]})
     assert [cells for _, number, cells, _ in decoded if number and number > 1] == [[text] for text in texts]
 
 
@@ -213,5 +241,5 @@ def test_no_damage_to_a_file_raises_an_error():
     content = workbook({"s": [["a"], ["text"], [1]]})
     for place in range(len(content)):
         for damaged in (content[:place], content[:place] + bytes([content[place] ^ 0x55]) + content[place + 1 :]):
-            (_, _, _, problem), *rows = xlsx.decode_file(damaged, {"s": ["a"]})
+            (_, _, _, problem), *rows = xlsx_reader.decode_file(damaged, {"s": ["a"]})
             assert not (problem and rows)

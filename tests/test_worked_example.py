@@ -166,7 +166,8 @@ def test_command_line_on_tables(spark, tables, options, tmp_path, output_dir):
 
 def test_command_line_on_a_spreadsheet_with_undeclared_columns(spark, options, tmp_path, output_dir):
     (tmp_path / "input" / "ward export (2).xlsx").write_bytes(workbook(SHEETS))
-    assert cli.main(["clean-workbooks", *options]) == 0
+    assert cli.main(["clean-workbooks", *options, "--write-workbooks"]) == 0
+    assert len(list(tmp_path.glob("output/cleaned_workbooks/site-file*-ward-export-2-.xlsx"))) == 1
     assert survivors(spark, f"{output_dir}/final") == SURVIVORS["drop_oldest"]
     assert [tuple(row.values())[1:] for row in stored_rows(output_dir, "reports", "room_report")] == ROOM_REPORT
     assert [row["weight"] for row in stored_rows(output_dir, "final", "notes")] == [2.5]
