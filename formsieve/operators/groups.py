@@ -110,18 +110,24 @@ def with_previous(
     return by_group_size(df, keys, by_window, by_sorting, row_id=order_by)
 
 
-def median_per_group(df: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
-    """The exact median of each group that has a value. Of an even count it is the mean of the middle two."""
+def median_per_group(
+    df: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str, row_id: Sequence[str]
+) -> DataFrame:
+    """The exact median of each group that has a value. Of an even count it is the mean of the middle two.
+
+    ``row_id`` tells rows apart, so that a sort can spread even a group of equal values over many tasks.
+    """
 
     def in_memory(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*literally(keys)).agg(F.median("__value").alias(name))
 
     def by_sorting(rows: DataFrame) -> DataFrame:
-        middle = _with_group_span(rows, keys, ["__value"]).where("abs(2 * __place - __first - __last) <= 1")
+        placed = _with_group_span(rows, keys, ["__value", *row_id])
+        middle = placed.where("abs(2 * __place - __first - __last) <= 1")
         return middle.groupBy(*literally(keys)).agg(F.avg("__value").alias(name))
 
-    values = df.select(*literally(keys), col(value).cast("double").alias("__value"))
-    return by_group_size(values.where("__value IS NOT NULL"), keys, in_memory, by_sorting)
+    values = df.select(*literally([*keys, *row_id]), col(value).cast("double").alias("__value"))
+    return by_group_size(values.where("__value IS NOT NULL"), keys, in_memory, by_sorting, row_id)
 
 
 def _with_group_span(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

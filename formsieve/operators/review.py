@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formsieve.functions.columns import col, literally
 from formsieve.functions.parsing import first_whole_number, to_integer
 from formsieve.operators.groups import with_group_aggregates
-from formsieve.operators.joins import inner_join, semi_join
+from formsieve.operators.joins import inner_join, matching_part
 from formsieve.operators.reshape import LIST_SEPARATOR, split_rows
 from formsieve.spec import SHEET, FormSpec
 
@@ -34,7 +34,7 @@ def flagged_slots(report: DataFrame, column: str, spec: FormSpec) -> DataFrame:
 def child_candidates(slots: DataFrame, rooms: DataFrame, spec: FormSpec) -> DataFrame:
     """One row per row of ``slots`` and room row in that slot, marking the ends of the slot in each sheet."""
     index = col(spec.index)
-    entries = semi_join(rooms.select(SHEET, index, *literally(spec.room_slot)), slots, spec.room_slot)
+    entries = matching_part(rooms.select(SHEET, index, *literally(spec.room_slot)), slots, spec.room_slot)
     ends = {"is_oldest": F.min(index), "is_latest": F.max(index)}
     spanned = with_group_aggregates(entries, [SHEET, *spec.room_slot], ends, row_id=[spec.index])
     return inner_join(spanned.withColumns({name: col(name) == index for name in ends}), slots, spec.room_slot)

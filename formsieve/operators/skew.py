@@ -77,6 +77,16 @@ def join_group_aggregates(
     return inner_join(salted, per_salt, [*keys, "__salt"]).drop("__salt")
 
 
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for a stream in which one key may have endless copies.
+
+    On a stream Spark sends every copy to the key's one task. So each input partition's copies are first
+    thinned to one in a task of their own, at the price of a second state store.
+    """
+    thinned = stream.withColumn("__salt", F.spark_partition_id()).dropDuplicates([*keys, "__salt"])
+    return thinned.drop("__salt").dropDuplicates(list(keys))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few partitions for the work that follows."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -38,8 +38,8 @@ def observer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(blanks) AS blank_answers"),
         )
     )
-    timed = checklists.where("form_end >= form_start")
-    medians = median_per_group(timed, ["observer_id"], seconds_between("form_start", "form_end"), "median_fill_seconds")
+    timed, fill_seconds = checklists.where("form_end >= form_start"), seconds_between("form_start", "form_end")
+    medians = median_per_group(timed, ["observer_id"], fill_seconds, "median_fill_seconds", row_id=["_index"])
     return left_join(counts, medians, ["observer_id"])
 
 

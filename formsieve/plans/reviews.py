@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from formsieve.checklist import CHECKLIST, VISIT_KEY
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.groups import lateness, with_group_aggregates
-from formsieve.operators.joins import left_join
+from formsieve.operators.joins import anti_join, inner_join, left_join
+from formsieve.operators.reshape import union_by_name
 from formsieve.operators.review import ITEM_NO, child_candidates, expand_report, flagged_slots
 from formsieve.operators.submissions import label_submissions
 from formsieve.plans.inputs import read_checklists, read_room_sheets, read_rooms
@@ -36,7 +37,8 @@ def apply_review_lists(spark: SparkSession, data_dir: str, output_dir: str | Non
     outcomes = judged.selectExpr("_index", "IF(_index = winner, list_id, NULL) AS list_id", "_index != winner AS lost")
     outcomes = checkpoint(outcomes.distinct())
 
-    remaining = left_join(checklists, outcomes, ["_index"]).where("lost IS NOT TRUE")
+    unlisted = anti_join(checklists, outcomes.select("_index").distinct(), ["_index"])
+    remaining = union_by_name([unlisted, inner_join(checklists, outcomes.where("NOT lost"), ["_index"])])
     cascaded = room_ops.cascade_rooms(tables, outcomes.where("lost"), CHECKLIST)
     stored = write_bundle({CHECKLIST.sheet: remaining.drop("list_id", "lost"), **cascaded}, folder)
 

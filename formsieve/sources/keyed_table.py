@@ -126,6 +126,8 @@ def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows that :func:`append_batch` has stored."""
+    """All rows that :func:`append_batch` has stored. With a ``schema`` this also works before the first batch."""
+    if schema and not files.exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.option("recursiveFileLookup", True)
     return (reader.schema(schema) if schema else reader).parquet(path)

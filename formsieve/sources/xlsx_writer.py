@@ -36,7 +36,7 @@ _STYLES = f"""<styleSheet {_MAIN}>
 <cellXfs count="2"><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>"""
 
 # Characters that XML cannot hold, and an underscore that would be read as the start of such a code.
-_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
 def encode_file(rows: pa.Table, layout: Layout) -> pa.Table:

@@ -49,7 +49,12 @@ def stream_ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str
         sizes = [write_folder(delivery_of(archive, number), inbox) for number in deliveries]
         catch_up(spark, [load_arriving_exports(spark, inbox, EXPORT_SCHEMAS, folder, max(*sizes, 1))])
 
-    stored = stack_tables({name: read_batches(spark, files.join(folder, name)) for name in EXPORT_SCHEMAS}, SHEET)
+    file_id = T.StructField(FILE_ID, T.LongType())
+    tables = {
+        name: read_batches(spark, files.join(folder, name), T.StructType([file_id, *schema]))
+        for name, schema in EXPORT_SCHEMAS.items()
+    }
+    stored = stack_tables(tables, SHEET)
     return stored.groupBy(FILE_ID, SHEET, "site_id").agg(
         F.count("*").alias("rows_loaded"),
         F.count_distinct(F.coalesce(CHECKLIST.uuid, CHECKLIST.parent_uuid)).alias("uuid_count"),

@@ -11,6 +11,7 @@ from formsieve.functions.columns import col
 from formsieve.operators.audit import compare_groups, name_discrepancies
 from formsieve.operators.edits import EDIT_ID, IS_DELETED, LAST_EDIT_ID
 from formsieve.operators.groups import distinct_keep_last, latest_per_group
+from formsieve.operators.skew import drop_copies
 from formsieve.operators.submissions import compared_columns, label_submissions
 from formsieve.sources import files
 from formsieve.sources.keyed_table import KeyedTable
@@ -38,15 +39,14 @@ def latest_submissions(submissions: DataFrame, spec: FormSpec) -> DataFrame:
 
 def current_versions(edits: DataFrame, spec: FormSpec) -> DataFrame:
     """The last edit of each submission, deletions included, with the number of its distinct edits."""
-    distinct = edits.dropDuplicates([EDIT_ID])
-    latest = distinct_keep_last(distinct, spec.row_id, EDIT_ID, edit_count=F.count("*"))
+    latest = distinct_keep_last(drop_copies(edits, [EDIT_ID]), spec.row_id, EDIT_ID, edit_count=F.count("*"))
     return latest.withColumnRenamed(EDIT_ID, LAST_EDIT_ID)
 
 
 def pass_on_once(submissions: DataFrame, spec: FormSpec, folder: str) -> list[DataStreamWriter]:
     """Append the first copy of each uuid and visit key to ``passed``, and forms without one to ``without_uuid``."""
     has_uuid = F.isnotnull(col(spec.uuid))
-    first_copies = label_submissions(submissions.where(has_uuid), spec).dropDuplicates([spec.uuid, *spec.visit_key])
+    first_copies = drop_copies(label_submissions(submissions.where(has_uuid), spec), [spec.uuid, *spec.visit_key])
     return [
         append_to(first_copies, files.join(folder, "passed")),
         append_to(submissions.where(~has_uuid), files.join(folder, "without_uuid")),

@@ -14,14 +14,14 @@ from formsieve.checklist import ANSWERS, CHECKLIST, CLEANLINESS_ROOMS, EDIT_SCHE
 DAYS = [datetime(2024, 3, day) for day in range(8, 13)] + [datetime(2023, 12, 31), datetime(2010, 1, 1)]
 CLOCKS = [timedelta(minutes=minutes) for minutes in (0, 30, 150, 600, 1290, 1410)]
 CLOCKS += [timedelta(hours=23, microseconds=7)]
-TEXTS = [None, "", " ", "NA", "ok", "OK", "ok ", "\tok", 'a "b", c\\', "two\nlines\r\n", "é", "é", "እ"]
+TEXTS = [None, "", " ", "NA", "ok", "OK", "ok ", "\tok", 'a "b", c\\', "two\nlines\r\n", "\u00e9", "e\u0301", "\u12a5"]
 UPLOADS = [
     *[None, "", "junk", "2024-02-30", "10/03/2024", "2024-03-10 25:00:00", "2024-03-10 02:30:00.5", "2024-03-10\n"],
     *["2024-03-10", "2024/3/9", " 2024-3-10T2:30:0\t", "2024-03-10 02:30:00", "2024/03/10 02:40:00"],
     *["2024-03-10 02:50:01", "2024-03-10 03:00:01", "2024-03/12 23:59:59", "2024-03-13 0:9:59"],
 ]
 CELLS = [
-    *[None, "", " ", "1", " 2\t", "1.0", "2.7", "-1.5", "+.5", "1e+01", "5.", "1, 2", "TRUE", "true", "two", "３"],
+    *[None, "", " ", "1", " 2\t", "1.0", "2.7", "-1.5", "+.5", "1e+01", "5.", "1, 2", "TRUE", "true", "two", "\uff13"],
     *["2147483647.9", "2147483648", "1e400", "45361.1041666667", "0.5", "2958465", "2958465.5", "NaN", "1\n"],
     *UPLOADS,
 ]

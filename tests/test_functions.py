@@ -36,7 +36,7 @@ def test_cell_text_trims_only_spaces_and_tabs(spark):
 def test_to_integer_cuts_toward_zero_exactly(spark):
     readable = {"12": 12, " +12 ": 12, "12.7": 12, "-12.7": -12, "-.5": 0, "1e+05": 100000, "1.25E1": 12, "1e-400": 0}
     delicate = {"9007199254740993.0": 2**53 + 1, "0." + "9" * 40: 0, "0e99999999999": 0, f"-{2**63}.9": -(2**63)}
-    unreadable = dict.fromkeys(["12, 15", "", None, "5.", "1e", "0x1F", "３", "1\n", str(2**63), "1e19", "1e400"])
+    unreadable = dict.fromkeys(["12, 15", "", None, "5.", "1e", "0x1F", "\uff13", "1\n", str(2**63), "1e19", "1e400"])
     check(spark, parsing.to_integer, readable | delicate | unreadable)
 
 

@@ -126,7 +126,7 @@ class TestOnBothPaths:
     def test_median(self, table):
         present = {key: [row[1] for row in rows if row[1] is not None] for key, rows in GROUPS.items()}
         expected = {key: statistics.median(found) for key, found in present.items() if found}
-        assert dict(tuples(groups.median_per_group(table, [KEY], VALUE, "median"))) == expected
+        assert dict(tuples(groups.median_per_group(table, [KEY], VALUE, "median", [ID]))) == expected
 
     def test_ordered_arrays(self, table):
         expected = {key: [row[1] for row in rows] for key, rows in GROUPS.items()}

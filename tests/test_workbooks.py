@@ -231,7 +231,7 @@ def test_any_folder_loads_with_a_schema_of_the_caller(spark, tmp_path, output_di
 
 @pytest.mark.parametrize("style", ["shared", "inline", "rich"])
 def test_text_survives_however_it_is_stored(style):
-    texts = [" padded\t", "<a & b>", "one\r\ntwo", "literal _x0041_", "እንግዳ", ""]
+    texts = [" padded\t", "<a & b>", "one\r\ntwo", "literal _x0041_", "\u12a5\u1295\u130d\u12f3", ""]
     content = workbook({"s": [[None] * 30 + ["far"], *([None] * 30 + [text] for text in texts)]}, style)
     decoded = xlsx_reader.decode_file(content, {"s": ["far"]})
     assert [cells for _, number, cells, _ in decoded if number and number > 1] == [[text] for text in texts]
