@@ -4,19 +4,19 @@ Beliefs and weights are estimated in turn. A case is a visit and a question, and
 weighted mean of its votes. An observer's weight is their smoothed agreement with the beliefs.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsieve.checklist import VISIT_KEY, YES_NO_QUESTIONS
 from formsieve.operators.groups import with_group_aggregates
-from formsieve.operators.joins import inner_join
-from formsieve.operators.reshape import unpivot_array
+from formsieve.operators.joins import inner_join, left_join
+from formsieve.operators.reshape import unpivot_columns
 from formsieve.plans.inputs import read_labelled
 from formsieve.sources.scratch import stash
 
-# A plan that holds more iterations than this takes longer to optimise than a stored table to write.
+_CASE = ["visit", "question"]
+
+# A plan that holds more iterations than this takes longer to optimise than the weights take to store.
 _ITERATIONS_PER_PLAN = 3
 
 
@@ -24,46 +24,50 @@ def consensus_answers(spark: SparkSession, data_dir: str, iterations: int = 10)
     """The belief in yes for each visit and question on which two or more observers voted."""
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    checklists = read_labelled(spark, data_dir).dropna(subset=[*VISIT_KEY, "observer_id"])
-    ballots = stash(_ballots(checklists, YES_NO_QUESTIONS))
+    votes = stash(_votes(read_labelled(spark, data_dir)))
+    tallies = votes.groupBy(*_CASE, *VISIT_KEY).agg(F.count("*").alias("voters"), F.sum("vote").alias("yes_votes"))
+    cases = stash(tallies.where("voters > 1"))
+    contested = stash(_contested_votes(votes, cases))
 
-    weighted = ballots.withColumn("weight", F.lit(1.0))
+    beliefs = _beliefs(contested.withColumn("weight", F.lit(1.0)))
     for iteration in range(1, iterations):
-        weights = _weights(ballots, _beliefs(weighted, ["visit"], YES_NO_QUESTIONS), YES_NO_QUESTIONS)
+        weights = _weights(inner_join(contested, beliefs, _CASE))
         if iteration % _ITERATIONS_PER_PLAN == 0:
             weights = stash(weights)
-        weighted = inner_join(ballots, weights, ["observer_id"])
+        beliefs = _beliefs(inner_join(contested, weights, ["observer_id"]))
 
-    beliefs = _beliefs(weighted, VISIT_KEY, YES_NO_QUESTIONS)
-    cases = F.array(*(f"{name}_case" for name in YES_NO_QUESTIONS))
-    long = unpivot_array(beliefs, VISIT_KEY, cases, YES_NO_QUESTIONS, "question", "result")
-    return long.select(*VISIT_KEY, "question", "result.*").where("voters > 1")
+    return left_join(cases, beliefs, _CASE).selectExpr(
+        *VISIT_KEY, "question", "voters", "yes_votes", "coalesce(belief, yes_votes / voters) AS belief"
+    )
 
 
-def _ballots(checklists: DataFrame, questions: Sequence[str]) -> DataFrame:
-    """Each observer's last vote on every question, side by side, for the visits with several observers."""
-    votes = (F.expr(f"max_by({name}, IF({name} IN (0, 1), _index, NULL)) AS {name}") for name in questions)
-    ballots = checklists.groupBy(*VISIT_KEY, "observer_id").agg(F.min("_index").alias("_index"), *votes)
+def _votes(checklists: DataFrame) -> DataFrame:
+    """Each observer's last vote in each case, for the visits that have several observers."""
+    last_votes = (F.expr(f"max_by({name}, IF({name} IN (0, 1), _index, NULL)) AS {name}") for name in YES_NO_QUESTIONS)
+    voter = [*VISIT_KEY, "observer_id"]
+    ballots = checklists.dropna(subset=voter).groupBy(*voter).agg(F.min("_index").alias("_index"), *last_votes)
     visit = {"observers": F.count("*"), "visit": F.min("_index")}
     shared = with_group_aggregates(ballots, VISIT_KEY, visit, row_id=["observer_id"]).where("observers > 1")
-    return shared.drop("observers", "_index")
+    return unpivot_columns(shared, ["visit", *voter], YES_NO_QUESTIONS, "question", "vote").dropna(subset="vote")
 
 
-def _beliefs(weighted: DataFrame, keys: Sequence[str], questions: Sequence[str]) -> DataFrame:
-    cases = (
-        f"struct(count({name}) AS voters, sum({name}) AS yes_votes,"
-        f" IF(count({name}) > 1, sum(weight * {name}) / sum(IF({name} IS NULL, NULL, weight)), NULL) AS belief)"
-        f" AS {name}_case"
-        for name in questions
+def _contested_votes(votes: DataFrame, cases: DataFrame) -> DataFrame:
+    """The votes in cases that are not unanimous, the only ones whose belief depends on the weights.
+
+    Each carries its observer's number of ``all_votes`` and of ``unanimous_votes``, which agree in full.
+    """
+    outcomes = cases.selectExpr(*_CASE, "yes_votes IN (0, voters) AS unanimous")
+    counted = inner_join(votes.drop(*VISIT_KEY), outcomes, _CASE)
+    observers = counted.groupBy("observer_id").agg(
+        F.count("*").alias("all_votes"), F.count_if("unanimous").alias("unanimous_votes")
     )
-    return weighted.groupBy(*keys).agg(*map(F.expr, cases))
+    return inner_join(counted.where("NOT unanimous").drop("unanimous"), observers, ["observer_id"])
+
+
+def _beliefs(weighted_votes: DataFrame) -> DataFrame:
+    return weighted_votes.groupBy(*_CASE).agg(F.expr("sum(weight * vote) / sum(weight) AS belief"))
 
 
-def _weights(ballots: DataFrame, beliefs: DataFrame, questions: Sequence[str]) -> DataFrame:
-    agreements = [
-        f"CASE {name} WHEN 1 THEN {name}_case.belief WHEN 0 THEN 1 - {name}_case.belief END" for name in questions
-    ]
-    agreed = " + ".join(f"ifnull({agreement}, 0)" for agreement in agreements)
-    voted = " + ".join(f"int({agreement} IS NOT NULL)" for agreement in agreements)
-    judged = inner_join(ballots, beliefs, ["visit"])
-    return judged.groupBy("observer_id").agg(F.expr(f"(1 + sum({agreed})) / (2 + sum({voted})) AS weight"))
+def _weights(judged_votes: DataFrame) -> DataFrame:
+    agreement = "max(unanimous_votes) + sum(IF(vote = 1, belief, 1 - belief))"
+    return judged_votes.groupBy("observer_id").agg(F.expr(f"(1 + {agreement}) / (2 + max(all_votes)) AS weight"))

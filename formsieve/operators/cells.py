@@ -19,6 +19,7 @@ from formsieve.functions.parsing import (
     to_number,
 )
 from formsieve.operators.joins import left_join
+from formsieve.sources.scratch import checkpoint
 
 BAD_COLUMNS = "bad_columns"
 
@@ -106,7 +107,7 @@ def infer_types(df: DataFrame, source: str, columns: Sequence[str]) -> DataFrame
     kinds = F.transform(F.array(*literally(columns)), _kind_number)
     cells = df.select(quoted(source), F.posexplode(kinds).alias("place", "kind"))
     counts = (F.expr(f"count_if(kind = {number}) AS {kind}_cells") for number, kind in enumerate(CELL_KINDS))
-    per_source = cells.groupBy(quoted(source), "place").agg(*counts, F.max("kind").alias("inferred"))
+    per_source = checkpoint(cells.groupBy(quoted(source), "place").agg(*counts, F.max("kind").alias("inferred")))
     votes = per_source.groupBy("place", "inferred").count()
     usual = votes.groupBy("place").agg(F.max(F.struct("count", "inferred"))["inferred"].alias("usual"))
     # The broadcast has one row per column, whatever the size of the data.

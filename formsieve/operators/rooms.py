@@ -172,21 +172,20 @@ def keep_entries(sheets: Sheets, entries: DataFrame, spec: FormSpec) -> Bundle:
     }
 
 
-def entry_key(spec: FormSpec, sheet: RoomSheet | None = None) -> Column:
+def entry_key(spec: FormSpec, sheet: RoomSheet | None = None) -> dict[str, Column]:
     """What the entries of one room within one submission share: in ``sheet``, or else in the stack.
 
-    A row without a parent or a room number shares it with no other.
+    A row without a parent or a room number shares it with no other. The parts get helper names.
     """
     number = room_number(sheet) if sheet else col(ROOM_NUMBER)
-    place = room_labels(sheet, spec) if sheet else {name: col(name) for name in [SHEET, *spec.label_names]}
+    place = room_labels(sheet, spec).values() if sheet else [SHEET, *spec.label_names]
     alone = F.when(F.isnull(number) | F.isnull(col(spec.parent_index)), col(spec.index))
-    parts = {**place, ROOM_NUMBER: number, "alone": alone}
-    return F.struct(*literally(spec.parent_id), *(part.alias(name) for name, part in parts.items()))
+    return {f"__entry_{part}": col(value) for part, value in enumerate([*spec.parent_id, number, alone, *place])}
 
 
 def keep_latest_entry(table: DataFrame, sheet: RoomSheet, spec: FormSpec, **extra: Column) -> DataFrame:
     """Keep the last entry of each room within a submission, and every row that lacks either of the two."""
-    return distinct_keep_last(table, [entry_key(spec, sheet)], spec.index, **extra)
+    return distinct_keep_last(table, list(entry_key(spec, sheet).values()), spec.index, **extra)
 
 
 def keep_latest_entries(sheets: Sheets, spec: FormSpec) -> Bundle:
@@ -196,10 +195,9 @@ def keep_latest_entries(sheets: Sheets, spec: FormSpec) -> Bundle:
 
 def mark_latest(rooms: DataFrame, spec: FormSpec, name: str) -> DataFrame:
     """Add the boolean ``name``, which holds for the stacked rows that :func:`keep_latest_entries` keeps."""
-    index = col(spec.index)
-    keyed = rooms.withColumn("__entry", entry_key(spec))
-    marked = with_group_aggregates(keyed, ["__entry"], {name: F.max(index)}, row_id=[spec.index])
-    return marked.withColumn(name, col(name) == index).drop("__entry")
+    index, key = col(spec.index), entry_key(spec)
+    marked = with_group_aggregates(rooms.withColumns(key), list(key), {name: F.max(index)}, row_id=[spec.index])
+    return marked.withColumn(name, col(name) == index).drop(*key)
 
 
 def reparent(table: DataFrame, moves: DataFrame, sheet: RoomSheet, spec: FormSpec) -> DataFrame:
@@ -216,7 +214,8 @@ def reparent(table: DataFrame, moves: DataFrame, sheet: RoomSheet, spec: FormSpe
         {**relinked, OLD_PARENT: col(spec.parent_index), "__orphan": F.when(F.isnull("parent"), col(spec.index))}
     )
     precedence = F.struct(col(OLD_PARENT).eqNullSafe(col(spec.parent_index)), col(spec.index))
-    return distinct_keep_last(moved.drop("parent"), [entry_key(spec, sheet), "__orphan"], precedence).drop("__orphan")
+    key = [*entry_key(spec, sheet).values(), "__orphan"]
+    return distinct_keep_last(moved.drop("parent"), key, precedence).drop("__orphan")
 
 
 def _parent_ids(spec: FormSpec) -> list[ValueList]:

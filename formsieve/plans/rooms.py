@@ -168,7 +168,7 @@ def nest_cleaned_submissions(spark: SparkSession, data_dir: str, output_dir: str
     answers = {name: F.coalesce(f"{name}_phh", f"{name}_kmc") for name in ("running_water", "soap_available")}
     rooms = room_ops.stack_rooms(tables, CHECKLIST).where("_parent_index IS NOT NULL").withColumns(answers)
     entries = rooms.select(SHEET, "_index", "_parent_index", "hospital", "unit", ROOM_NUMBER, *answers)
-    latest = checkpoint(distinct_keep_last(entries, [room_ops.entry_key(CHECKLIST)], "_index"))
+    latest = checkpoint(distinct_keep_last(entries, list(room_ops.entry_key(CHECKLIST).values()), "_index"))
     entry = F.struct(SHEET, "_index", ROOM_NUMBER, *answers)
     nested = collect_in_order(latest, ["_parent_index"], CHECKLIST.room_id, entry, "rooms")
 

@@ -20,13 +20,12 @@ from formsieve.operators.rooms import cascade_rooms, dating_key, entry_key, stac
 from formsieve.operators.submissions import label_submissions, parent_lookup
 from formsieve.sources import files
 from formsieve.sources.keyed_table import KeyedTable, append_batch, read_batches
-from formsieve.sources.scratch import checkpoint, state_folder
+from formsieve.sources.scratch import checkpoint, stash, state_folder
 from formsieve.sources.tables import Bundle, side_by_side
 from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY, FormSpec, RoomSheet
 from formsieve.streaming.replay import replay
 from formsieve.streaming.running import for_each_batch
 
-_ENTRY = "__entry"
 _SHEETS = {name: TABLE_SCHEMAS[name] for name in CHECKLIST.linked_sheets}
 
 
@@ -49,7 +48,7 @@ def date_arriving_rooms(
         waiting = KeyedTable(spark, files.join(folder, "waiting"), spec.room_id)
         released = inner_join(waiting.read_before(batch, like=rooms), new_parents, key)
         parents = matching_part(read_batches(spark, parents_path, lookup.schema), rooms, spec.parent_id)
-        arrived = checkpoint(left_join(rooms, parents, key))
+        arrived = stash(left_join(rooms, parents, key))
         append_batch(arrived.where("found").unionByName(released).drop("found"), files.join(folder, "dated"), batch)
         waiting.merge(arrived.where("found IS NULL").drop("found", *fetched), removals=released, batch=batch)
 
@@ -68,12 +67,12 @@ def clean_arriving_rooms(streams: Mapping[str, DataFrame], spec: FormSpec, folde
         live = cascade_rooms(new, checkpoint(matching_part(all_losers, stack_rooms(new, spec), from_parent)), spec)
 
         def update(sheet: RoomSheet) -> None:
-            table = _room_table(spark, folder, sheet.name)
-            entries = checkpoint(live[sheet.name].withColumn(_ENTRY, entry_key(spec, sheet)))
+            table = _room_table(spark, folder, sheet, spec)
+            entries = live[sheet.name].withColumns(entry_key(spec, sheet))
             stored = table.read_before(batch, like=entries)
-            rivals = entries.unionByName(matching_part(stored, entries, [_ENTRY]))
+            rivals = entries.unionByName(matching_part(stored, entries, table.keys))
             withdrawn = semi_join(stored, new_losers, spec.parent_link)
-            table.merge(distinct_keep_last(rivals, [_ENTRY], spec.index), removals=withdrawn, batch=batch)
+            table.merge(distinct_keep_last(rivals, table.keys, spec.index), removals=withdrawn, batch=batch)
 
         side_by_side(spark, {sheet.name: partial(update, sheet) for sheet in spec.room_sheets})
 
@@ -82,11 +81,12 @@ def clean_arriving_rooms(streams: Mapping[str, DataFrame], spec: FormSpec, folde
 
 def cleaned_rooms(spark: SparkSession, folder: str, spec: FormSpec) -> Bundle:
     """The room sheets that :func:`clean_arriving_rooms` keeps in ``folder``, each with its input's columns."""
-    return {name: _room_table(spark, folder, name).read().drop(_ENTRY) for name in spec.room_sheet_names}
+    tables = {sheet.name: _room_table(spark, folder, sheet, spec) for sheet in spec.room_sheets}
+    return {name: table.read().drop(*table.keys) for name, table in tables.items()}
 
 
-def _room_table(spark: SparkSession, folder: str, sheet: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(folder, sheet), [_ENTRY])
+def _room_table(spark: SparkSession, folder: str, sheet: RoomSheet, spec: FormSpec) -> KeyedTable:
+    return KeyedTable(spark, files.join(folder, sheet.name), list(entry_key(spec, sheet)))
 
 
 def _contest_winners(submissions: DataFrame, spec: FormSpec, folder: str, batch: int) -> DataFrame:
