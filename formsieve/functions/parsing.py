@@ -45,9 +45,14 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
 
 def to_integer(value: ColumnOrName, data_type: str | T.DataType = "bigint") -> Column:
     """A number or number text cut toward zero; null for other text and for what overflows the type."""
-    text = trimmed(col(value).cast("string"))
-    digits = F.when(matches_whole(text, "[+-]?[0-9]+"), text)
-    return digits.when(matches_whole(text, NUMBER), _digits_before_point(text)).try_cast(data_type)
+
+    def digits(text: Column) -> Column:
+        is_plain = text.rlike(r"\A[+-]?[0-9]+\z")
+        return F.when(is_plain, text).when(matches_whole(text, NUMBER), _digits_before_point(text))
+
+    # As the variable of a lambda the text is computed once. Written out at each of its uses, it makes
+    # Spark generate a method that is too long for the JVM to compile.
+    return F.get(F.transform(F.array(trimmed(col(value).cast("string"))), digits), 0).try_cast(data_type)
 
 
 def _digits_before_point(number: Column) -> Column:
