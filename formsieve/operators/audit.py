@@ -70,10 +70,10 @@ def discrepancy_summary(df: DataFrame, keys: Sequence[str], compared: Sequence[s
 
 
 def duplicate_report(
-    df: DataFrame, keys: Sequence[str], ids: Sequence[ValueList], order_by: Sequence[str], unique: bool = True
+    df: DataFrame, keys: Sequence[str], ids: Sequence[ValueList], order_by: Sequence[str], *, unique: bool = True
 ) -> DataFrame:
     """:func:`audit_duplicates` without the comparison of answers."""
-    return audit_duplicates(df, keys, ids, [], order_by, unique).drop(*DISCREPANCY_COLUMNS)
+    return audit_duplicates(df, keys, ids, [], order_by, unique=unique).drop(*DISCREPANCY_COLUMNS)
 
 
 def audit_duplicates(
@@ -82,7 +82,9 @@ def audit_duplicates(
     ids: Sequence[ValueList],
     compared: Sequence[str],
     order_by: Sequence[str],
+    *,
     unique: bool = True,
+    lists_path: str | None = None,
 ) -> DataFrame:
     """One row per key, singletons included: its size, its ids and the columns on which it disagrees.
 
@@ -92,6 +94,8 @@ def audit_duplicates(
         ids: the id columns to count and list, see :func:`uuid_list` and :func:`index_list`.
         order_by: non-null columns that give the order in which ids are listed.
         unique: pass false if rows may repeat in ``order_by``.
+        lists_path: where to store the id lists of hot groups, to which a cell points if its list is
+            too long for it. Without it they are kept in scratch space.
     """
     listed = [wanted.column for wanted in ids]
     require_columns(df.columns, [*keys, *listed, *compared, *order_by])
@@ -109,7 +113,7 @@ def audit_duplicates(
         if not ids:
             return groups
         # Few rows can hold very long lists, which must not be taken for a small table and broadcast.
-        return inner_join(groups, concat_in_pieces(rows, keys, ids, order_by).hint("merge"), keys)
+        return inner_join(groups, concat_in_pieces(rows, keys, ids, order_by, lists_path).hint("merge"), keys)
 
     groups = by_group_size(df, keys, in_memory, in_pieces, row_id=order_by if unique else ())
     return name_discrepancies(groups, compared)

@@ -16,7 +16,8 @@ from formsieve.operators.reshape import unpivot_columns
 from formsieve.operators.skew import by_group_size
 from formsieve.operators.sorting import number_rows
 from formsieve.settings import HOT_GROUP_ROWS, MAX_CELL_BYTES
-from formsieve.sources.scratch import new_folder, stash
+from formsieve.sources.scratch import new_folder
+from formsieve.sources.tables import store
 
 # How reports write a list, and a null within it.
 SEPARATOR = ", "
@@ -60,7 +61,7 @@ def collect_in_order(
         return groups.select(*literally(keys), col(MEMBERS)["__value"].alias(name))
 
     def from_pieces(rows: DataFrame) -> DataFrame:
-        groups = gather_members(_pieces(rows, keys, order_by), keys, ["__piece"], ["__values"])
+        groups = gather_members(_pieces(rows, keys, order_by), keys, ["piece_no"], ["__values"])
         return groups.select(*literally(keys), F.flatten(col(MEMBERS)["__values"]).alias(name))
 
     values = df.select(*literally([*keys, *order_by]), col(value).alias("__value"))
@@ -86,34 +87,40 @@ def list_members(lists: Sequence[ValueList]) -> list[Column]:
 
 
 def concat_in_pieces(
-    df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str]
+    df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str], path: str | None = None
 ) -> DataFrame:
-    """:func:`concat_unique` for groups of any size."""
-    one_list = [*keys, "__column"]
+    """:func:`concat_unique` for groups of any size.
+
+    The pieces are stored in ``path``, or else in scratch space: a list is the ``piece_text`` of its key
+    and ``listed_column`` in order of ``piece_no``.
+    """
+    one_list = [*keys, "listed_column"]
     ordered = df.withColumn("__order", F.struct(*literally(order_by)))
     listed = list(dict.fromkeys(wanted.column for wanted in lists))
-    values = unpivot_columns(ordered, [*keys, "__order"], listed, "__column", "__value", "string")
+    values = unpivot_columns(ordered, [*keys, "__order"], listed, "listed_column", "__value", "string")
     distinct = values.groupBy(*literally(one_list), "__value").agg(F.min("__order").alias("__order"))
 
-    path = new_folder(df.sparkSession, "lists")
+    path = path or new_folder(df.sparkSession, "lists")
     text = F.array_join("__values", SEPARATOR, NULL_TEXT)
-    measures = {"__count": F.size("__values"), "__bytes": F.octet_length(text), "__text": text}
-    pieces = stash(_pieces(distinct, one_list, ["__order"]).withColumns(measures).drop("__values"), path)
+    measures = {"piece_values": F.size("__values"), "piece_bytes": F.octet_length(text), "piece_text": text}
+    pieces = store(_pieces(distinct, one_list, ["__order"]).withColumns(measures).drop("__values"), path)
 
-    limit = MAX_CELL_BYTES.get(df.sparkSession)
-    sizes = pieces.groupBy(*literally(one_list)).agg((F.sum("__bytes") <= limit).alias("__fits"))
-    columns = []
-    for wanted in lists:
-        is_wanted = col("__column") == wanted.column
-        shown = F.sort_array(F.collect_list(F.when(is_wanted & col("__fits"), F.struct("__piece", "__text"))))
-        cell = F.when(F.size(shown) > 0, F.array_join(shown["__text"], SEPARATOR)).otherwise(f"stored in {path}")
-        columns += [F.sum(F.when(is_wanted, col("__count"))).alias(wanted.count_name), cell.alias(wanted.list_name)]
-    return inner_join(pieces, sizes, one_list).groupBy(*literally(keys)).agg(*columns)
+    fits = F.sum("piece_bytes") <= MAX_CELL_BYTES.get(df.sparkSession)
+    sized = inner_join(pieces, pieces.groupBy(*literally(one_list)).agg(fits.alias("__fits")), one_list)
+    return sized.groupBy(*literally(keys)).agg(*(column for wanted in lists for column in _join_pieces(wanted, path)))
+
+
+def _join_pieces(wanted: ValueList, path: str) -> list[Column]:
+    """Aggregates: the count and the cell of one list. Only pieces of a list that fits are gathered."""
+    is_wanted = col("listed_column") == wanted.column
+    shown = F.sort_array(F.collect_list(F.when(is_wanted & col("__fits"), F.struct("piece_no", "piece_text"))))
+    cell = F.when(F.size(shown) > 0, F.array_join(shown["piece_text"], SEPARATOR)).otherwise(f"stored in {path}")
+    return [F.sum(F.when(is_wanted, col("piece_values"))).alias(wanted.count_name), cell.alias(wanted.list_name)]
 
 
 def _pieces(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Cut each group's sorted ``__value`` column into numbered arrays of bounded length."""
     piece = F.expr(f"__place div {HOT_GROUP_ROWS.get(df.sparkSession)}")
-    placed = number_rows(df, [*keys, *order_by], "__place").withColumn("__piece", piece)
-    pieces = gather_members(placed, [*keys, "__piece"], ["__place"], ["__value"])
-    return pieces.select(*literally(keys), "__piece", col(MEMBERS)["__value"].alias("__values"))
+    placed = number_rows(df, [*keys, *order_by], "__place").withColumn("piece_no", piece)
+    pieces = gather_members(placed, [*keys, "piece_no"], ["__place"], ["__value"])
+    return pieces.select(*literally(keys), "piece_no", col(MEMBERS)["__value"].alias("__values"))

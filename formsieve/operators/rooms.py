@@ -115,7 +115,7 @@ def room_duplicate_report(rooms: DataFrame, spec: FormSpec) -> DataFrame:
     return duplicate_report(ordered, spec.room_key, _parent_ids(spec), order_by)
 
 
-def room_report(rooms: DataFrame, spec: FormSpec) -> DataFrame:
+def room_report(rooms: DataFrame, spec: FormSpec, lists_path: str | None = None) -> DataFrame:
     """:func:`room_duplicate_report` with the answers on which a room's entries disagree.
 
     Rows without a room number are not known to describe one room, so they are never compared.
@@ -124,7 +124,7 @@ def room_report(rooms: DataFrame, spec: FormSpec) -> DataFrame:
     compared = columns_except(in_range, [*spec.room_key, spec.index, spec.parent_index, spec.parent_uuid])
     answers = {name: F.expr(f"IF({ROOM_NUMBER} IS NULL, NULL, {quoted(name)})") for name in compared}
     ordered, order_by = _in_sheet_order(rooms.withColumns(answers), spec)
-    return audit_duplicates(ordered, spec.room_key, _parent_ids(spec), compared, order_by)
+    return audit_duplicates(ordered, spec.room_key, _parent_ids(spec), compared, order_by, lists_path=lists_path)
 
 
 def repeated_slots(rooms: DataFrame, spec: FormSpec) -> DataFrame:

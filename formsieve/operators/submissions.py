@@ -35,7 +35,9 @@ def compared_columns(submissions: DataFrame, spec: FormSpec) -> list[str]:
     return columns_except(spec.compared.resolve(submissions.columns), [spec.index, spec.uuid, spec.visit_time])
 
 
-def submission_report(submissions: DataFrame, spec: FormSpec, order_by: str | None = None) -> DataFrame:
+def submission_report(
+    submissions: DataFrame, spec: FormSpec, order_by: str | None = None, lists_path: str | None = None
+) -> DataFrame:
     """One row per visit key, with its submissions' ids and the columns on which they disagree."""
     return audit_duplicates(
         label_submissions(submissions, spec),
@@ -43,6 +45,7 @@ def submission_report(submissions: DataFrame, spec: FormSpec, order_by: str | No
         [uuid_list(spec.uuid), index_list(spec.index)],
         compared_columns(submissions, spec),
         [order_by or spec.index],
+        lists_path=lists_path,
     )
 
 

@@ -1,6 +1,6 @@
 """Quick approximate answers, to size up an export before the full audit."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsieve.checklist import CHECKLIST, VISIT_KEY
@@ -28,22 +28,18 @@ def estimate_duplicate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It takes one scan, and only sketches are shuffled.
     """
-    month = F.coalesce(display_month(VISIT_DAY), F.lit("undated"))
-    hashed = read_labelled(spark, data_dir).select(
-        month.alias("visit_month"), fingerprint(VISIT_KEY).alias("visit"), fingerprint(["_uuid"]).alias("form")
+    month = F.coalesce(display_month(VISIT_DAY), F.lit("undated")).alias("visit_month")
+    counted = {"visit_keys": VISIT_KEY, "uuid_count": ["_uuid"]}
+    sketches = (F.hll_sketch_agg(fingerprint(columns), _SKETCH_BITS).alias(name) for name, columns in counted.items())
+    monthly = read_labelled(spark, data_dir).groupBy(month).agg(F.count("*").alias("submissions"), *sketches)
+    overall = monthly.select(
+        F.lit("all").alias("visit_month"),
+        F.zeroifnull(F.sum("submissions")).alias("submissions"),
+        *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    totals = hashed.rollup("visit_month").agg(
-        F.count("*").alias("submissions"),
-        _estimate_distinct("visit").alias("visit_keys"),
-        _estimate_distinct("form").alias("uuid_count"),
-    )
-    return totals.fillna("all", ["visit_month"])
-
-
-def _estimate_distinct(column: str) -> Column:
-    """A sketch's estimate depends on the order of its values until it is merged, so merge it with itself."""
-    sketch = F.hll_sketch_agg(column, _SKETCH_BITS)
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    # A sketch's estimate depends on the order of its values until it is merged, so merge it with itself.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted}
+    return monthly.unionByName(overall).withColumns(estimates)
 
 
 def estimate_upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:

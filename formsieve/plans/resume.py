@@ -74,14 +74,14 @@ class ResumableWorkflow:
         return stack_tables(counts, "table_name")
 
     def _audit(self, tables: Bundle) -> Bundle:
-        reports = stages.submission_reports(tables[self.spec.sheet], self.spec)
+        reports = stages.submission_reports(tables[self.spec.sheet], self.spec, self.output_dir)
         return {"submission_report": reports["submission_report"]}
 
     def _clean(self, tables: Bundle) -> Bundle:
         return {f"{name}_cleaned": table for name, table in stages.cleaned_sheets(tables, self.spec).items()}
 
     def _audit_rooms(self, tables: Bundle) -> Bundle:
-        reports = stages.room_reports(combine_children(self._cleaned(tables), self.spec), self.spec)
+        reports = stages.room_reports(combine_children(self._cleaned(tables), self.spec), self.spec, self.output_dir)
         return {"room_report": reports["room_report"]}
 
     def _clean_rooms(self, tables: Bundle) -> Bundle:

@@ -20,6 +20,8 @@ from formsieve.sources.tables import Bundle, side_by_side, write_bundle
 from formsieve.spec import VISIT_DAY, FormSpec
 
 GROUP_ID = "group_id"
+SUBMISSION_LISTS = "submission_long_lists"
+ROOM_LISTS = "room_long_lists"
 
 
 class RoomPolicy(StrEnum):
@@ -42,10 +44,13 @@ def check_dataset(tables: Mapping[str, DataFrame], spec: FormSpec) -> None:
         require_columns(room_ops.stack_rooms(tables, spec).columns, ends, "the stack of room sheets")
 
 
-def submission_reports(submissions: DataFrame, spec: FormSpec) -> Bundle:
-    """Stage one: the duplicates, largest group first, and the same with discrepancies, worst first."""
-    order = [descending("submissions"), VISIT_DAY, *spec.ward]
-    return _report_pair(submission_report(submissions, spec), order, "submission")
+def submission_reports(submissions: DataFrame, spec: FormSpec, folder: str) -> Bundle:
+    """Stage one: the duplicates, largest group first, and the same with discrepancies, worst first.
+
+    ``folder`` is where the reports will be stored. The id lists of hot groups are put beside them.
+    """
+    report = submission_report(submissions, spec, lists_path=files.join(folder, SUBMISSION_LISTS))
+    return _report_pair(report, [descending("submissions"), VISIT_DAY, *spec.ward], "submission")
 
 
 def cleaned_submissions(submissions: DataFrame, spec: FormSpec) -> DataFrame:
@@ -65,10 +70,10 @@ def cleaned_sheets(tables: Mapping[str, DataFrame], spec: FormSpec) -> Bundle:
     return {spec.sheet: cleaned_submissions(tables[spec.sheet], spec), **cascaded_rooms(tables, spec)}
 
 
-def room_reports(rooms: DataFrame, spec: FormSpec) -> Bundle:
-    """Stage three: both reports on the dated ``rooms``. Ties are listed by the finest label first."""
+def room_reports(rooms: DataFrame, spec: FormSpec, folder: str) -> Bundle:
+    """Stage three: the same two reports on the dated ``rooms``. Ties are listed by the finest label first."""
     order = [descending("uuid_count"), *dict.fromkeys([*spec.label_names[-1:], *spec.room_key])]
-    return _report_pair(room_ops.room_report(rooms, spec), order, "room")
+    return _report_pair(room_ops.room_report(rooms, spec, files.join(folder, ROOM_LISTS)), order, "room")
 
 
 def final_rooms(sheets: Mapping[str, DataFrame], report: DataFrame, spec: FormSpec, policy: RoomPolicy) -> Bundle:
@@ -94,12 +99,12 @@ def run_workflow(
     reports_dir = files.join(output_dir, "reports")
 
     def audit() -> Bundle:
-        return write_bundle(submission_reports(tables[spec.sheet], spec), reports_dir)
+        return write_bundle(submission_reports(tables[spec.sheet], spec, reports_dir), reports_dir)
 
     def clean() -> Bundle:
         final = write_bundle(cleaned_sheets(tables, spec), files.join(output_dir, "cleaned"))
         if spec.room_sheets:
-            reports = write_bundle(room_reports(room_ops.combine_children(final, spec), spec), reports_dir)
+            reports = write_bundle(room_reports(room_ops.combine_children(final, spec), spec, reports_dir), reports_dir)
             final |= final_rooms(final, reports["room_report"], spec, policy)
         final |= {name: tables[name] for name in spec.other_sheets}
         return write_bundle(final, files.join(output_dir, "final"))

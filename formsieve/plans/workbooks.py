@@ -19,7 +19,7 @@ from formsieve.operators.joins import anti_join, inner_join, left_join
 from formsieve.operators.reshape import stack_tables
 from formsieve.operators.rooms import date_rooms, dating_key, stack_rooms
 from formsieve.operators.submissions import parent_lookup, submission_report
-from formsieve.plans.stages import RoomPolicy, run_workflow
+from formsieve.plans.stages import SUBMISSION_LISTS, RoomPolicy, run_workflow
 from formsieve.sources import files
 from formsieve.sources.scratch import new_folder, output_folder, stash
 from formsieve.sources.tables import Bundle, find_table, read_table, write_bundle, write_table
@@ -130,7 +130,8 @@ def audit_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Stage one straight from the exports: duplicates and discrepancies within each file."""
     folder = output_folder(spark, "audit_workbooks", data_dir, output_dir)
     loaded = _load_archive(spark, data_dir, _CHECKLISTS)
-    report = submission_report(loaded.sheet(_CHECKLISTS), EXPORTED_CHECKLIST, order_by=SHEET_ROW).drop("site_id")
+    lists_path = files.join(folder, SUBMISSION_LISTS)
+    report = submission_report(loaded.sheet(_CHECKLISTS), EXPORTED_CHECKLIST, SHEET_ROW, lists_path).drop("site_id")
     tables = {"submission_report": report, REJECTED_FILES: loaded.rejected(_CHECKLISTS)}
     return write_bundle(tables, folder)["submission_report"]
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsieve.checklist import CHECKLIST
+from formsieve.functions.columns import require_columns
 from formsieve.functions.parsing import as_timestamp
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.reshape import stack_tables
@@ -26,7 +27,7 @@ def audit_submissions(spark: SparkSession, data_dir: str, output_dir: str | None
     Stores ``submission_duplicates`` and ``submission_report``, and returns the latter.
     """
     folder = output_folder(spark, "audit_submissions", data_dir, output_dir)
-    reports = stages.submission_reports(read_checklists(spark, data_dir), CHECKLIST)
+    reports = stages.submission_reports(read_checklists(spark, data_dir), CHECKLIST, folder)
     return write_bundle(reports, folder)["submission_report"]
 
 
@@ -82,7 +83,7 @@ def audit_rooms(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     folder = output_folder(spark, "audit_rooms", data_dir, output_dir)
     tables = read_sheets(spark, data_dir, CHECKLIST)
     rooms = room_ops.remaining_rooms(tables, room_ops.parent_verdicts(tables, CHECKLIST), CHECKLIST)
-    return write_bundle(stages.room_reports(rooms, CHECKLIST), folder)["room_report"]
+    return write_bundle(stages.room_reports(rooms, CHECKLIST, folder), folder)["room_report"]
 
 
 def clean_rooms_drop_oldest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,6 +118,8 @@ def clean_dataset(
     """
     folder = output_folder(spark, "clean_dataset", data_dir, output_dir)
     tables = read_sheets(spark, data_dir, CHECKLIST, CHECKLIST.all_sheets)
+    for name in CHECKLIST.other_sheets:
+        require_columns(tables[name].columns, ["_index", "site_id", "_parent_index", "_submission__uuid"], name)
     final = stack_tables(stages.run_workflow(tables, CHECKLIST, folder, policy), SHEET)
     return final.selectExpr(SHEET, "_index", "site_id", "_parent_index", "coalesce(_uuid, _submission__uuid) AS uuid")
 

@@ -14,6 +14,7 @@ from formsieve.operators.groups import distinct_keep_last
 from formsieve.operators.joins import anti_join
 from formsieve.settings import CHANGE_SETS_PER_SNAPSHOT
 from formsieve.sources import files
+from formsieve.sources.tables import write_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -120,9 +121,7 @@ def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
     """Add a stream's batch to a table that only grows, and return it. A retry replaces its own rows."""
-    folder = files.join(path, f"{batch:012d}")
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return write_table(rows, path, f"{batch:012d}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

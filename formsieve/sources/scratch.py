@@ -62,13 +62,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stash(df: DataFrame, path: str | None = None) -> DataFrame:
+def stash(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a new Parquet table and read that.
 
     Unlike a checkpoint it lets readers skip columns and tells the planner its true size, which in a
     loop also stops size estimates from compounding.
     """
-    path = path or new_folder(df.sparkSession, "stash")
+    path = new_folder(df.sparkSession, "stash")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

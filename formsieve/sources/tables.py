@@ -51,13 +51,19 @@ def read_submissions(spark: SparkSession, folder: str, spec: FormSpec) -> DataFr
     return read_sheets(spark, folder, spec, [spec.sheet])[spec.sheet]
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``df`` as ``<folder>/<name>``, replacing an earlier version, and return the stored table."""
-    path = files.join(folder, name)
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` in the folder ``path``, replacing an earlier version, and return the stored table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """:func:`store` for the table ``name`` of a bundle. A name cannot reach outside ``folder``."""
+    if name in ("", ".", "..") or "/" in name:
+        raise ValueError(f"{name!r} cannot be the name of a table")
+    return store(df, files.join(folder, name))
+
+
 def write_bundle(tables: Mapping[str, DataFrame], folder: str) -> Bundle:
     """Store each table under its name, replacing earlier versions, and return the stored tables."""
     if not tables:

@@ -5,8 +5,10 @@ library, so it can be sent along with a task to executors on which the library i
 """
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,6 +17,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 
 HEADER_ROW = 1
+_LAST_ROW = 2**20
 
 # What ``decode_files`` adds to the columns that identify a file.
 DECODED_FIELDS = pa.schema(
@@ -22,7 +25,8 @@ DECODED_FIELDS = pa.schema(
 )
 
 # The ways in which a damaged or foreign file fails to open.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, OSError, RuntimeError, SyntaxError, ValueError)
+_DAMAGED_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError)
+_DAMAGED_CONTENT = (ElementTree.ParseError, LookupError, OverflowError, ValueError)
 
 # A character that XML cannot hold is written as its code, such as _x000D_. Surrogates are no characters.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
@@ -58,7 +62,7 @@ def decode_file(content: bytes | None, wanted: SheetColumns) -> list[tuple]:
                 if sheet in sheet_parts:
                     table = _pick_columns(_sheet_rows(archive, sheet_parts[sheet], strings), columns)
                     rows += [(sheet, number, cells, None) for number, cells in table]
-    except _DAMAGE as error:
+    except _DAMAGED_ARCHIVE + _DAMAGED_CONTENT as error:
         return [(None, None, None, f"not a readable workbook: {error!r}")]
     return rows
 
@@ -117,6 +121,8 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
     number = 0
     for row in _elements(archive, part, "row"):
         number = int(row.get("r") or number + 1)
+        if not HEADER_ROW <= number <= _LAST_ROW:
+            raise ValueError(f"a sheet has no row {number}")
         namespace = row.tag.removesuffix("row")
         cells, place = {}, 0
         for cell in row:

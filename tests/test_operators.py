@@ -160,7 +160,7 @@ def test_a_list_too_long_for_a_cell_is_stored_whole(spark, table, configured):
     assert report["big"].index_count == 40
     assert report[None].indexes == ", ".join(str(row[2]) for row in GROUPS[None])
     pieces = spark.read.parquet(report["big"].indexes.removeprefix("stored in ")).where(f"`{KEY}` = 'big'")
-    texts = [text for _, text in tuples(pieces, "__piece", "__text")]
+    texts = [text for _, text in tuples(pieces, "piece_no", "piece_text")]
     assert len(texts) >= 5 and ", ".join(texts) == ", ".join(str(row[2]) for row in GROUPS["big"])
 
 

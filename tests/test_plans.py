@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formsieve.checklist import CHECKLIST
 from formsieve.operators import rooms as room_ops
@@ -56,9 +57,10 @@ def test_scans_read_only_the_columns_that_are_needed(spark, messy_dir):
 
 def test_a_submission_with_a_third_of_all_rooms_is_split_over_tasks(spark, configured, larger_sample_dir):
     tables = read_sheets(spark, larger_sample_dir, CHECKLIST)
+    one_parent = {"_parent_index": "1", "_submission__uuid": "'hot'"}
     for name in CHECKLIST.room_sheet_names:
-        parents = "IF(_index % 3 = 0, 1, _parent_index) AS _parent_index"
-        tables[name] = tables[name].selectExpr("* EXCEPT (_parent_index)", parents).repartition(8).checkpoint()
+        links = {link: F.expr(f"IF(_index % 3 = 0, {value}, {link})") for link, value in one_parent.items()}
+        tables[name] = tables[name].withColumns(links).repartition(8).checkpoint()
     verdicts = room_ops.parent_verdicts(tables, CHECKLIST)
     scaled_down = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
