@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, columns_except, literally, quoted, require_columns
 from formsieve.functions.comparing import disagreements, disagreements_among, flagged_names
-from formsieve.operators.groups import lateness
-from formsieve.operators.joins import inner_join
+from formsieve.operators.groups import distinct_keep_last, lateness
+from formsieve.operators.joins import inner_join, semi_join
 from formsieve.operators.lists import (
     MEMBERS,
     NULL_TEXT,
@@ -23,7 +23,7 @@ from formsieve.operators.lists import (
 )
 from formsieve.operators.reshape import unpivot_array, unpivot_columns
 from formsieve.operators.skew import by_group_size
-from formsieve.sources.scratch import checkpoint
+from formsieve.sources.scratch import checkpoint, stash
 
 DISCREPANCY_COLUMNS = ["col_discrep_count", "col_discrep"]
 
@@ -98,7 +98,8 @@ def audit_duplicates(
             too long for it. Without it they are kept in scratch space.
     """
     listed = [wanted.column for wanted in ids]
-    require_columns(df.columns, [*keys, *listed, *compared, *order_by])
+    needed = [*keys, *listed, *compared, *order_by]
+    require_columns(df.columns, needed)
 
     def in_memory(rows: DataFrame) -> DataFrame:
         return gather_members(rows, keys, order_by, [*listed, *compared]).select(
@@ -109,11 +110,12 @@ def audit_duplicates(
         )
 
     def in_pieces(rows: DataFrame) -> DataFrame:
-        groups = compare_groups(rows, keys, compared)
         if not ids:
-            return groups
+            return compare_groups(rows, keys, compared)
+        rows = stash(rows.select(*literally(dict.fromkeys(needed))))
         # Few rows can hold very long lists, which must not be taken for a small table and broadcast.
-        return inner_join(groups, concat_in_pieces(rows, keys, ids, order_by, lists_path).hint("merge"), keys)
+        lists = concat_in_pieces(rows, keys, ids, order_by, lists_path).hint("merge")
+        return inner_join(compare_groups(rows, keys, compared), lists, keys)
 
     groups = by_group_size(df, keys, in_memory, in_pieces, row_id=order_by if unique else ())
     return name_discrepancies(groups, compared)
@@ -149,14 +151,15 @@ def conflicting_values(df: DataFrame, keys: Sequence[str], compared: Sequence[st
         )
 
     def in_pieces(rows: DataFrame) -> DataFrame:
-        cells = unpivot_columns(rows, [*keys, index, "__rank"], compared, "column_name", "value", "string")
-        values = checkpoint(
-            cells.groupBy(*literally(cell), "value").agg(
-                F.min(col(index)).alias("first"), F.max("__rank").alias("__rank"), F.count("*").alias("votes")
-            )
+        winners = distinct_keep_last(rows.select(*literally([*keys, index, *compared]), "__rank"), keys, "__rank")
+        cells, kept_cells = (
+            unpivot_columns(table, [*keys, index], compared, "column_name", "value", "string")
+            for table in (rows, winners)
         )
-        kept = values.groupBy(*literally(cell)).agg(
-            F.max_by("value", "__rank").alias("kept_value"), F.max_by("votes", "__rank").alias("kept_votes")
+        tally = F.min(col(index)).alias("first"), F.count("*").alias("votes")
+        values = checkpoint(cells.groupBy(*literally(cell), "value").agg(*tally))
+        kept = semi_join(values, kept_cells, [*cell, "value"]).selectExpr(
+            *map(quoted, cell), "value AS kept_value", "votes AS kept_votes"
         )
         lists = concat_in_pieces(values, cell, [ValueList("value", "value_count", "value_list")], ["first"])
         return inner_join(lists.where("value_count > 1").hint("merge"), kept, cell)
