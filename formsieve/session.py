@@ -13,7 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line of every expression triples the time it takes to build a plan.
+    # A whole workflow generates more classes than the default keeps, and each new one starts uncompiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every expression slows down building the plans of wide forms.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -4,6 +4,9 @@ import posixpath
 
 from pyspark.sql import SparkSession
 
+# For reading a folder as a stream. By default Spark skips a file that is dated a week before the newest.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""

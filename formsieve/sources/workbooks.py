@@ -36,7 +36,7 @@ SHEET_ROW = "sheet_row"
 # A file named like site3-file17-any-title.xlsx carries its ids. Any other gets an id from its path, and no site.
 _NAME_PATTERN = r"/site(-?[0-9]*)-file(-?[0-9]+)(?:-[^/]*)?\.xlsx$"
 _MAX_TITLE_LENGTH = 150
-_FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
+_FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", **files.EVERY_FILE}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The most columns that a sheet can have.

@@ -16,6 +16,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
+EMPTY_FILE = "the file is empty"
 HEADER_ROW = 1
 _LAST_ROW = 2**20
 
@@ -53,7 +54,7 @@ def decode_file(content: bytes | None, wanted: SheetColumns) -> list[tuple]:
     sheet that is present adds its data rows with the wanted columns' cells, and its headers as row 1.
     """
     if not content:
-        return [(None, None, None, "the file is empty")]
+        return [(None, None, None, EMPTY_FILE)]
     rows = [(None, None, None, None)]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:

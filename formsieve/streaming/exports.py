@@ -10,11 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formsieve.checklist import CHECKLIST, EXPORT_SCHEMAS
 from formsieve.operators.reshape import stack_tables
+from formsieve.plans.workbooks import ARCHIVE, REJECTED_FILES
 from formsieve.sources import files
 from formsieve.sources.keyed_table import append_batch, read_batches
 from formsieve.sources.scratch import state_folder
 from formsieve.sources.tables import Bundle, read_table, side_by_side, write_table
 from formsieve.sources.workbooks import FILE_ID, FILE_NAME, empty_files, load_exports, stream_folder, write_folder
+from formsieve.sources.xlsx_reader import EMPTY_FILE
 from formsieve.spec import SHEET
 from formsieve.streaming.replay import RUNS, delivery_of
 from formsieve.streaming.running import catch_up, for_each_batch
@@ -27,27 +29,31 @@ def load_arriving_exports(
 
     Files that cannot be opened go to ``rejected_files`` with the reason, and the stream goes on.
     """
-    rejected = files.join(folder, "rejected_files")
 
     def handle(new: Bundle, batch: int) -> None:
         loaded = load_exports(new["exports"], schemas)
-        writes = {name: partial(append_batch, loaded.sheet(name), files.join(folder, name), batch) for name in schemas}
-        writes["unreadable"] = partial(append_batch, loaded.rejected(), rejected, batch)
-        empty = empty_files(spark, inbox).select(FILE_ID, FILE_NAME, F.lit("the file is empty").alias("reason"))
-        writes["empty"] = partial(write_table, empty, rejected, "empty")
-        side_by_side(spark, writes)
+        tables = {name: loaded.sheet(name) for name in schemas} | {REJECTED_FILES: loaded.rejected()}
+        writes = {name: partial(append_batch, rows, files.join(folder, name), batch) for name, rows in tables.items()}
+        side_by_side(spark, writes | {"empty files": partial(reject_empty_files, spark, inbox, folder)})
 
     return for_each_batch({"exports": stream_folder(spark, inbox, files_per_batch)}, handle, folder)
 
 
+def reject_empty_files(spark: SparkSession, inbox: str, folder: str) -> None:
+    """Bring ``rejected_files`` up to date with the files of zero length, which never reach a batch."""
+    empty = empty_files(spark, inbox).select(FILE_ID, FILE_NAME, F.lit(EMPTY_FILE).alias("reason"))
+    write_table(empty, files.join(folder, REJECTED_FILES), "empty")
+
+
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived exports through a watched folder, and summarise the stored rows per file and sheet."""
     folder = state_folder(spark, "stream_ingest_workbooks", data_dir, output_dir)
-    archive = read_table(spark, data_dir, "workbooks")
+    archive = read_table(spark, data_dir, ARCHIVE)
     inbox = files.join(folder, "inbox")
     for deliveries in RUNS:
         sizes = [write_folder(delivery_of(archive, number), inbox) for number in deliveries]
         catch_up(spark, [load_arriving_exports(spark, inbox, EXPORT_SCHEMAS, folder, max(*sizes, 1))])
+    reject_empty_files(spark, inbox, folder)
 
     file_id = T.StructField(FILE_ID, T.LongType())
     tables = {

@@ -31,8 +31,8 @@ def delivery_of(table: DataFrame, number: int) -> DataFrame:
 
 def stream_table(spark: SparkSession, inbox: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that appear in ``inbox`` and its subfolders, as a stream."""
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    reader = spark.readStream.schema(schema).options(**files.EVERY_FILE, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(inbox)
 
 
 def replay(

@@ -57,10 +57,10 @@ def test_scans_read_only_the_columns_that_are_needed(spark, messy_dir):
 
 def test_a_submission_with_a_third_of_all_rooms_is_split_over_tasks(spark, configured, larger_sample_dir):
     tables = read_sheets(spark, larger_sample_dir, CHECKLIST)
-    one_parent = {"_parent_index": "1", "_submission__uuid": "'hot'"}
-    for name in CHECKLIST.room_sheet_names:
-        links = {link: F.expr(f"IF(_index % 3 = 0, {value}, {link})") for link, value in one_parent.items()}
-        tables[name] = tables[name].withColumns(links).repartition(8).checkpoint()
+    for sheet in CHECKLIST.room_sheets:
+        one_ward = {"_parent_index": "1", "_submission__uuid": "'hot'", next(iter(sheet.branches)): "int(_index)"}
+        changes = {name: F.expr(f"IF(_index % 3 = 0, {value}, {name})") for name, value in one_ward.items()}
+        tables[sheet.name] = tables[sheet.name].withColumns(changes).repartition(8).checkpoint()
     verdicts = room_ops.parent_verdicts(tables, CHECKLIST)
     scaled_down = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

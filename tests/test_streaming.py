@@ -1,5 +1,7 @@
 """Streams that fail in the middle of a batch, or get their rows in an awkward order."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -56,7 +58,7 @@ def test_each_form_is_passed_on_once(spark, messy_dir, output_dir):
     assert {path.name for path in Path(output_dir, "passed", "_progress", "commits").glob("[0-9]*")} == {"0", "1", "2"}
 
 
-def test_cleaned_rooms_follow_each_arrival(spark, tmp_path, output_dir):
+def test_cleaned_rooms_follow_each_arrival_however_old_its_file(spark, tmp_path, output_dir):
     def room(index, parent):
         return {"_index": index, "site_id": 1, "room_a": 1, "_parent_index": parent}
 
@@ -72,7 +74,9 @@ def test_cleaned_rooms_follow_each_arrival(spark, tmp_path, output_dir):
     inboxes = {name: files.make_folder(spark, str(tmp_path / name)) for name in CHECKLIST.linked_sheets}
     for number, (tables, expected) in enumerate(arrivals):
         for name, rows in tables.items():
-            messy.write_tables({name: rows}, Path(inboxes[name], str(number)))
+            folder = messy.write_tables({name: rows}, Path(inboxes[name], str(number)))
+            months_ago = time.time() - number * 30 * 86_400
+            os.utime(Path(folder, f"{name}.parquet"), (months_ago, months_ago))
         streams = {name: stream_table(spark, inbox, TABLE_SCHEMAS[name], 1) for name, inbox in inboxes.items()}
         catch_up(spark, [room_rows.clean_arriving_rooms(streams, CHECKLIST, output_dir)])
         assert values(room_rows.cleaned_rooms(spark, output_dir, CHECKLIST)["kmc_rooms"], "_index") == expected
