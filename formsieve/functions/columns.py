@@ -1,6 +1,6 @@
 """Column names: quoting, ranges and presence checks.
 
-Exported forms have names such as ``ward round/water.ok``, so names are always taken literally.
+Exported forms have names such as ``hand washing/water.ok``, so names are always taken literally.
 """
 
 from collections.abc import Iterable, Sequence
