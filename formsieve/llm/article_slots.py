@@ -10,16 +10,19 @@ from collections.abc import Iterator
 from formsieve.llm.html_tokens import HEADINGS, TEXT, Node
 from formsieve.llm.wrappers import GROUP, MIN_WITNESSES, Term, describe, match
 
+# The elements from the root of a page down to one of them.
+Path = list[Node]
+
 _SENTENCE_TAGS = HEADINGS | {TEXT, *"blockquote caption dd dt figcaption li p pre td th tr".split()}
 _PROSE_TAGS = (_SENTENCE_TAGS | {GROUP, *"dl figure ol table ul".split()}) - {"td"}
-_RECORD_TAGS = frozenset("article div li section".split())
+_BOX_TAGS = frozenset("article div section".split())
 
 # A box is a menu from this share of linked text, and a record is signed if it opens with a text this short.
 _MENU_LINK_SHARE = 0.6
 _SIGNATURE_CHARS = 40
 
-# Running text counts this many times over beside the headline, and again inside markup that says "content".
-_HINT_WEIGHT = 2
+# Running text counts double beside the headline and again in markup that says "content", but little under a caption.
+_HINT_WEIGHT, _CAPTIONED_WEIGHT = 2, 0.05
 
 
 def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
@@ -31,111 +34,126 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     _prune(page, pages)
     paths = list(_paths([page]))
     headline = _headline(paths, pages)
-    return [node.text for part in _article(paths, headline, pages) for node in part.walk() if node.text]
+    body = _body(paths, headline, pages)
+    spared = {*body, *headline}
+    return [text for part in _span(body, headline) for text in _texts(part, spared)]
 
 
-def _is_template(term: Term, pages: int) -> bool:
-    return term.constant is not None and len(term.witnesses) >= MIN_WITNESSES and 2 * term.count > pages
+def _is_fixed(text: Term, pages: int = 0) -> bool:
+    """Whether several different pages, and most of ``pages``, have one and the same text here."""
+    return text.constant is not None and len(text.witnesses) >= MIN_WITNESSES and 2 * text.count > pages
 
 
-def _is_furniture(term: Term, pages: int) -> bool:
-    """Whether the site uses ``term`` for fixed text, a menu, a box with a fixed caption or signed records."""
-    if term.tag == TEXT:
-        return _is_template(term, pages)
-    if term.tag not in _SENTENCE_TAGS and term.link_chars > _MENU_LINK_SHARE * term.chars:
-        return not any(_running_text(inner, pages) > _SIGNATURE_CHARS * inner.count for inner in _containers(term))
-    if term.tag not in _RECORD_TAGS or len(term.children) < 2:
+def _is_menu(term: Term) -> bool:
+    """Whether ``term`` is mostly links, with no box of running text inside."""
+    if term.tag in _SENTENCE_TAGS or term.link_chars <= _MENU_LINK_SHARE * term.chars:
+        return False
+    boxes = (box for box in term.walk() if box.tag not in _PROSE_TAGS and box.link_chars <= _MENU_LINK_SHARE * box.chars)
+    return not any(_running_text(box, 0) > _SIGNATURE_CHARS * box.count for box in boxes)
+
+
+def _is_signed_record(term: Term) -> bool:
+    """Whether ``term`` repeats, each time as a short signature and something more, as reader comments do."""
+    if not term.repeated or term.tag not in _BOX_TAGS and term.tag != "li":
+        return False
+    opening, *rest = [child for child in term.children if not child.optional] or [None]
+    if not rest or opening.repeated or opening.tag in ("h1", "h2", "h3") or (term.label, opening.tag) == ("li", TEXT):
+        return False
+    return opening.chars <= _SIGNATURE_CHARS * opening.count
+
+
+def _is_captioned(term: Term) -> bool:
+    """Whether ``term`` is a box that always opens with the same heading, such as "Most read"."""
+    if term.tag not in _BOX_TAGS or not term.children:
         return False
     opening = term.children[0]
-    if opening.tag in HEADINGS:
-        return opening.tag != "h1" and all(_is_template(text, pages) for text in opening.children) and term.optional
-    return term.repeated and not opening.repeated and opening.chars <= _SIGNATURE_CHARS * opening.count
+    return opening.tag in HEADINGS and not opening.optional and opening.chars > 0 and all(map(_is_fixed, opening.children))
+
+
+def _is_prose(term: Term) -> bool:
+    return term.tag in _PROSE_TAGS or term.repeated and all(child.tag == TEXT for child in term.children)
 
 
-def _containers(term: Term) -> Iterator[Term]:
-    for child in term.children:
-        if child.tag not in _PROSE_TAGS and child.link_chars <= _MENU_LINK_SHARE * child.chars:
-            yield child
-        yield from _containers(child)
+def _running_text(term: Term, pages: int) -> int:
+    """The changing, unlinked characters that the site has in the paragraphs directly inside ``term``."""
+    if term.tag == TEXT:
+        return 0 if _is_fixed(term, pages) else term.chars - term.link_chars
+    return sum(_running_text(child, pages) for child in term.children if _is_prose(child))
 
 
 def _prune(node: Node, pages: int) -> None:
-    """Remove furniture and what is left empty. Headlines and the heads of tables may be the same on all pages."""
-    kept = []
+    """Remove furniture and what is left empty, and point the rest straight to their terms in the wrapper."""
+    node.term, kept = node.term.general(), []
     for child in node.children:
-        if not (child.furniture or node.tag not in ("h1", "th") and _is_furniture(child.term.general(), pages)):
-            if child.children:
-                child.children = [inner for inner in child.children if inner.term]
-                _prune(child, pages)
-            if child.text or child.children:
+        if child.furniture or child.term is None:
+            continue
+        term = child.term = child.term.general()
+        if child.text:
+            # Headlines and the heads of tables may well be fixed. A named box need not be on most pages to be.
+            if node.tag in ("h1", "th") or not _is_fixed(term, 0 if node.label.startswith("div.") else pages):
                 kept.append(child)
+        elif not (_is_menu(term) or _is_signed_record(term)):
+            _prune(child, pages)
+            kept += [child] if child.children else []
     node.children = kept
 
 
-def _paths(path: list[Node]) -> Iterator[list[Node]]:
-    """The way from the root to each element, in page order."""
+def _paths(path: Path) -> Iterator[Path]:
+    """The way to each element, in page order."""
     yield path
     for child in path[-1].children:
         if child.children:
             yield from _paths([*path, child])
 
 
-def _headline(paths: list[list[Node]], pages: int) -> list[Node]:
-    """The way to the first ``h1`` that is not the site's name, preferring one in content markup; else empty."""
-    varying = [
-        path
-        for path in paths
-        if path[-1].tag == "h1" and not all(_is_template(text.term.general(), pages) for text in path[-1].children)
-    ]
-    return max(varying, key=lambda path: path[-1].in_content, default=[])
-
+def _headline(paths: list[Path], pages: int) -> Path:
+    """The first ``h1`` that is not the site's name, or else an ``h2`` that all pages have; in content markup if any is."""
+    headings = [path for path in paths if path[-1].tag == "h1" or path[-1].tag == "h2" and not path[-1].term.optional]
+    varying = [path for path in headings if not all(_is_fixed(text.term, pages) for text in path[-1].children)]
+    return max(varying, key=lambda path: (path[-1].tag == "h1", path[-1].in_content), default=[])
 
-def _is_prose(term: Term) -> bool:
-    return term.tag in _PROSE_TAGS or term.repeated and all(child.tag == TEXT for child in term.children)
 
+def _body(paths: list[Path], headline: Path, pages: int) -> Path:
+    """The element with the most running text per use, within the ``article`` or ``main`` around an ``h1``."""
 
-def _running_text(term: Term, pages: int) -> int:
-    """The changing, unlinked characters that the site has in the paragraphs directly inside ``term``."""
-    if term.tag == TEXT:
-        return 0 if _is_template(term, pages) else term.chars - term.link_chars
-    return sum(_running_text(child, pages) for child in term.children if _is_prose(child))
+    def weight(path: Path) -> float:
+        node = path[-1]
+        hints = node.in_content + (node in headline[-2:])
+        captioned = any(_is_captioned(box.term) for box in path if box not in headline)
+        return _running_text(node.term, pages) / node.term.count * _HINT_WEIGHT**hints * _CAPTIONED_WEIGHT**captioned
 
+    scopes = [node for node in headline if node.tag in ("article", "main") and headline[-1].tag == "h1"]
+    candidates = (path for path in paths if path[-1].tag not in _PROSE_TAGS and all(node in path for node in scopes))
+    return max(candidates, key=weight)
 
-def _article(paths: list[list[Node]], headline: list[Node], pages: int) -> list[Node]:
-    """The adjacent nodes that make up the article."""
 
-    def weight(path: list[Node]) -> float:
-        node, term = path[-1], path[-1].term.general()
-        hints = node.in_content + (node in headline[-2:])
-        return _running_text(term, pages) / term.count * _HINT_WEIGHT**hints
-
-    if marked := [node for node in headline if node.tag == "article"]:
-        return marked[-1:]
-    scope = next((node for node in headline if node.tag == "main"), paths[0][0])
-    body = max((path for path in paths if scope in path and path[-1].tag not in _PROSE_TAGS), key=weight)
-    if not weight(body):
-        return headline[-1:]
-    # A body that is one of several alike sections, or lies in an <article>, stands for the whole.
+def _span(body: Path, headline: Path) -> list[Node]:
+    """The nodes from the headline, if it comes first, to the end of the body."""
+    # A body that lies in an <article>, or in one of several alike sections, stands for the whole.
     for depth, node in enumerate(body):
-        if node.tag == "article" or node.term.general().repeated and node not in headline and node.tag != "tr":
+        if node.tag == "article" or node.tag in _BOX_TAGS and node.term.repeated and node not in headline[:-2]:
             body = body[: depth + 1]
             break
-    return _span(body, headline)
-
-
-def _span(body: list[Node], headline: list[Node]) -> list[Node]:
-    """The siblings from the headline, if it comes first, to the last part of the body."""
     holder = body[-1]
-    if holder in headline or len(body) == 1:
-        parts = [child for child in holder.children if child in headline or _is_prose(child.term.general())]
-        first = next((child for child in parts if child in headline), parts[0] if parts else None)
-        return holder.children[holder.children.index(first) : holder.children.index(parts[-1]) + 1] if parts else []
-    siblings = body[-2].children
-    alike = [place for place, node in enumerate(siblings) if node.term.general() is holder.term.general()]
-    parts = [holder] if holder.tag == "article" else siblings[alike[0] : alike[-1] + 1]
-    shared = sum(ours is theirs for ours, theirs in zip(body, headline))
-    if not headline or shared == len(headline):
+    if holder.tag == "article":
+        parts = [holder]
+    elif len(body) > 1 and (holder.term.repeated or holder not in headline):
+        alike = [place for place, node in enumerate(body[-2].children) if node.term.key == holder.term.key]
+        parts = body[-2].children[alike[0] : alike[-1] + 1] if "." in holder.label or holder.term.repeated else [holder]
+    else:
+        places = [place for place, node in enumerate(holder.children) if node in headline or _is_prose(node.term)]
+        return holder.children[places[0] : places[-1] + 1] if places else []
+    if not headline or any(part in headline for part in parts):
         return parts
+    shared = sum(ours is theirs for ours, theirs in zip(body, headline))
     level = body[shared - 1].children
-    start, stop = level.index(headline[shared]), level.index(parts[0] if level is siblings else body[shared])
-    return (level[start:stop] if level is siblings else headline[-1:] * (start < stop)) + parts
+    first = headline[shared] if shared < len(headline) else level[0]
+    return level[level.index(first) : level.index(parts[0] if shared + 1 == len(body) else body[shared])] + parts
+
+
+def _texts(node: Node, spared: set[Node]) -> Iterator[str]:
+    if node.text:
+        yield node.text
+    elif node in spared or not _is_captioned(node.term):
+        for child in node.children:
+            yield from _texts(child, spared)

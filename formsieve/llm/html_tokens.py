@@ -26,7 +26,6 @@ _ENDED_BY = {
     "li": {"li"},
     "tr": {"tr"},
     **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
-    **dict.fromkeys(["td", "th"], {"td", "th", "tr"}),
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
@@ -118,7 +117,7 @@ class _TreeBuilder:
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            while tag in _ENDED_BY.get(self.stack[-1][0], ()):
+            while self._ends(self.stack[-1][0], tag):
                 self._pop()
             self._push(tag, attributes)
         elif tag in _BREAKS:
@@ -148,6 +147,12 @@ class _TreeBuilder:
                 node.furniture = False
         return self.root
 
+    def _ends(self, innermost: str, tag: str) -> bool:
+        """Whether opening ``tag`` closes the ``innermost`` open element. A new cell closes all within the last."""
+        if tag in ("td", "th", "tr") and self.open_tags["tr"] and innermost not in ("tr", "table"):
+            return True
+        return tag in _ENDED_BY.get(innermost, ())
+
     def _push(self, tag: str, attributes: str) -> None:
         node = parent = self.stack[-1][1]
         name, words, hidden = _read_attributes(attributes)

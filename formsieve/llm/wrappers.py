@@ -11,7 +11,7 @@ import math
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from formsieve.llm.html_tokens import TEXT, Node
 
@@ -57,6 +57,12 @@ class Term:
             term = term.merged_into
         return term
 
+    def walk(self) -> Iterator["Term"]:
+        """This term and all within it."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
     def size(self) -> int:
         return 1 + sum(child.size() for child in self.children)
 
