@@ -154,4 +154,4 @@ def _normalised(df: DataFrame, name: str) -> DataFrame:
 
 
 def _likeliest(name: str, languages: list[str]) -> Column:
-    return F.element_at(F.lit(languages), F.array_position(name, F.array_max(name)).cast("int"))
+    return F.get(F.lit(languages), F.array_position(name, F.array_max(name)).cast("int") - 1)
