@@ -35,13 +35,6 @@ def conflicts(names: Sequence[str]) -> Column:
     return _flags(f"NOT (min({name}) <=> max({name}))" for name in map(quoted, names))
 
 
-def disagreements_among(rows: str, names: Sequence[str]) -> Column:
-    """:func:`disagreements` for a group that is at hand in ``rows``, an array of structs."""
-    size = f"size({quoted(rows)})"
-    fields = (f"{quoted(rows)}.{quoted(name)}" for name in names)
-    return _flags(f"{size} > 1 AND {values} != array_repeat({values}[0], {size})" for values in fields)
-
-
 def count_differences(first: str, second: str, names: Sequence[str]) -> Column:
     """The number of the fields ``names`` in which two struct columns differ."""
     pairs = ((f"{quoted(first)}.{name}", f"{quoted(second)}.{name}") for name in map(quoted, names))

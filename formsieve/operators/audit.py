@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, columns_except, literally, quoted, require_columns
-from formsieve.functions.comparing import disagreements, disagreements_among, flagged_names
+from formsieve.functions.comparing import disagreements, flagged_names
 from formsieve.operators.groups import distinct_keep_last, lateness
 from formsieve.operators.joins import inner_join, semi_join
 from formsieve.operators.lists import (
@@ -20,6 +20,7 @@ from formsieve.operators.lists import (
     concat_in_pieces,
     gather_members,
     list_members,
+    sorted_members,
 )
 from formsieve.operators.reshape import unpivot_array, unpivot_columns
 from formsieve.operators.skew import by_group_size
@@ -84,37 +85,32 @@ def audit_duplicates(
     order_by: Sequence[str],
     *,
     unique: bool = True,
-    lists_path: str | None = None,
 ) -> DataFrame:
     """One row per key, singletons included: its size, its ids and the columns on which it disagrees.
 
-    Ordinary groups take a single shuffle, however many columns are compared.
+    Ordinary groups take a single shuffle, however many columns are compared. Only ids are ever gathered.
 
     Args:
         ids: the id columns to count and list, see :func:`uuid_list` and :func:`index_list`.
         order_by: non-null columns that give the order in which ids are listed.
         unique: pass false if rows may repeat in ``order_by``.
-        lists_path: where to store the id lists of hot groups, to which a cell points if its list is
-            too long for it. Without it they are kept in scratch space.
     """
     listed = [wanted.column for wanted in ids]
     needed = [*keys, *listed, *compared, *order_by]
     require_columns(df.columns, needed)
 
     def in_memory(rows: DataFrame) -> DataFrame:
-        return gather_members(rows, keys, order_by, [*listed, *compared]).select(
-            *literally(keys),
-            F.size(col(MEMBERS)).cast("bigint").alias("submissions"),
-            disagreements_among(MEMBERS, compared).alias("flags"),
-            *list_members(ids),
-        )
+        # Ordinary groups hardly shrink before the shuffle, and their state is three times as wide as a row.
+        together = rows.repartition(*literally(keys))
+        groups = compare_groups(together, keys, compared, **{MEMBERS: sorted_members(order_by, listed)})
+        return groups.select(*literally(keys), "submissions", "flags", *list_members(ids))
 
     def in_pieces(rows: DataFrame) -> DataFrame:
         if not ids:
             return compare_groups(rows, keys, compared)
         rows = stash(rows.select(*literally(dict.fromkeys(needed))))
         # Few rows can hold very long lists, which must not be taken for a small table and broadcast.
-        lists = concat_in_pieces(rows, keys, ids, order_by, lists_path).hint("merge")
+        lists = concat_in_pieces(rows, keys, ids, order_by).hint("merge")
         return inner_join(compare_groups(rows, keys, compared), lists, keys)
 
     groups = by_group_size(df, keys, in_memory, in_pieces, row_id=order_by if unique else ())

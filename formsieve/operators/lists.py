@@ -1,7 +1,8 @@
 """Ordered lists of a group's values, which are never cut short.
 
 The list of a hot group is deduplicated, sorted and cut into pieces by the whole cluster. All that is
-left to a single task is to put the finished pieces end to end in the cell that shows them.
+left to a single task is to put the finished pieces end to end in the cell that shows them. A list
+beyond Spark's limit of 2 GB for one value fails the job.
 """
 
 from collections.abc import Sequence
@@ -11,13 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import ColumnOrName, col, literally, quoted
-from formsieve.operators.joins import inner_join
 from formsieve.operators.reshape import unpivot_columns
 from formsieve.operators.skew import by_group_size
 from formsieve.operators.sorting import number_rows
-from formsieve.settings import HOT_GROUP_ROWS, MAX_CELL_BYTES
-from formsieve.sources.scratch import new_folder
-from formsieve.sources.tables import store
+from formsieve.settings import HOT_GROUP_ROWS
 
 # How reports write a list, and a null within it.
 SEPARATOR = ", "
@@ -38,11 +36,7 @@ class ValueList:
 def concat_unique(
     df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str]
 ) -> DataFrame:
-    """Per group, count and list distinct values in order of first appearance. Null is a value.
-
-    A list longer than ``spark.formsieve.maxCellBytes`` stays in a table of its own, in pieces, and its
-    cell reads ``stored in <path>``.
-    """
+    """Per group, count and list distinct values in order of first appearance. Null is a value."""
 
     def in_memory(rows: DataFrame) -> DataFrame:
         groups = gather_members(rows, keys, order_by, [wanted.column for wanted in lists])
@@ -72,8 +66,13 @@ def gather_members(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """One row per group, with its rows as a sorted array of structs. Only for groups known to be small."""
+    return df.groupBy(*literally(keys)).agg(sorted_members(order_by, columns).alias(MEMBERS))
+
+
+def sorted_members(order_by: Sequence[str], columns: Sequence[str]) -> Column:
+    """Aggregate: the array that :func:`gather_members` makes."""
     fields = ", ".join(map(quoted, dict.fromkeys([*order_by, *columns])))
-    return df.groupBy(*literally(keys)).agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS {MEMBERS}"))
+    return F.expr(f"sort_array(collect_list(struct({fields})))")
 
 
 def list_members(lists: Sequence[ValueList]) -> list[Column]:
@@ -87,35 +86,25 @@ def list_members(lists: Sequence[ValueList]) -> list[Column]:
 
 
 def concat_in_pieces(
-    df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str], path: str | None = None
+    df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str]
 ) -> DataFrame:
-    """:func:`concat_unique` for groups of any size.
-
-    The pieces are stored in ``path``, or else in scratch space: a list is the ``piece_text`` of its key
-    and ``listed_column`` in order of ``piece_no``.
-    """
+    """:func:`concat_unique` for groups of any size."""
     one_list = [*keys, "listed_column"]
     ordered = df.withColumn("__order", F.struct(*literally(order_by)))
     listed = list(dict.fromkeys(wanted.column for wanted in lists))
     values = unpivot_columns(ordered, [*keys, "__order"], listed, "listed_column", "__value", "string")
     distinct = values.groupBy(*literally(one_list), "__value").agg(F.min("__order").alias("__order"))
-
-    path = path or new_folder(df.sparkSession, "lists")
-    text = F.array_join("__values", SEPARATOR, NULL_TEXT)
-    measures = {"piece_values": F.size("__values"), "piece_bytes": F.octet_length(text), "piece_text": text}
-    pieces = store(_pieces(distinct, one_list, ["__order"]).withColumns(measures).drop("__values"), path)
-
-    fits = F.sum("piece_bytes") <= MAX_CELL_BYTES.get(df.sparkSession)
-    sized = inner_join(pieces, pieces.groupBy(*literally(one_list)).agg(fits.alias("__fits")), one_list)
-    return sized.groupBy(*literally(keys)).agg(*(column for wanted in lists for column in _join_pieces(wanted, path)))
+    pieces = _pieces(distinct, one_list, ["__order"])
+    return pieces.groupBy(*literally(keys)).agg(*(column for wanted in lists for column in _join_pieces(wanted)))
 
 
-def _join_pieces(wanted: ValueList, path: str) -> list[Column]:
-    """Aggregates: the count and the cell of one list. Only pieces of a list that fits are gathered."""
+def _join_pieces(wanted: ValueList) -> list[Column]:
+    """Aggregates: the count and the text of one list."""
     is_wanted = col("listed_column") == wanted.column
-    shown = F.sort_array(F.collect_list(F.when(is_wanted & col("__fits"), F.struct("piece_no", "piece_text"))))
-    cell = F.when(F.size(shown) > 0, F.array_join(shown["piece_text"], SEPARATOR)).otherwise(f"stored in {path}")
-    return [F.sum(F.when(is_wanted, col("piece_values"))).alias(wanted.count_name), cell.alias(wanted.list_name)]
+    piece = F.struct("piece_no", F.array_join("__values", SEPARATOR, NULL_TEXT).alias("text"))
+    texts = F.sort_array(F.collect_list(F.when(is_wanted, piece)))["text"]
+    count = F.sum(F.when(is_wanted, F.size("__values")))
+    return [count.alias(wanted.count_name), F.array_join(texts, SEPARATOR).alias(wanted.list_name)]
 
 
 def _pieces(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -5,20 +5,23 @@ the branch columns are folded into labels and a room number.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, columns_except, literally, quoted, require_unused
 from formsieve.functions.labels import label_first_present, recode
-from formsieve.operators.audit import audit_duplicates, duplicate_report, index_list, uuid_list
+from formsieve.operators.audit import DISCREPANCY_COLUMNS, audit_duplicates, index_list, uuid_list
 from formsieve.operators.groups import distinct_keep_last, with_group_aggregates
 from formsieve.operators.joins import anti_join, left_join, semi_join
 from formsieve.operators.lists import ValueList
 from formsieve.operators.reshape import union_by_name
 from formsieve.operators.resolve import KEPT, SUPERSEDED, cascade_delete
 from formsieve.operators.submissions import judge_submissions, parent_lookup
-from formsieve.sources.scratch import checkpoint
+from formsieve.sources.scratch import checkpoint, stash
 from formsieve.sources.tables import Bundle
 from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY, FormSpec, RoomSheet
 
@@ -89,14 +92,22 @@ def judge_rooms(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> DataFram
 
     One join answers both questions. ``verdicts`` come from :func:`parent_verdicts`.
     """
-    shared = {spec.parent_uuid: spec.uuid, **{name: name for name in spec.label_names}}
-    agrees = " AND ".join(f"{quoted(own)} <=> parent.{quoted(theirs)}" for own, theirs in shared.items())
-    linked = with_parent(stack_rooms(sheets, spec), verdicts, spec, [*shared.values(), VISIT_DAY, SUPERSEDED])
-    return linked.selectExpr(
-        "*",
-        f"IF({agrees}, parent.{VISIT_DAY}, NULL) AS {VISIT_DAY}",
-        f"parent.{SUPERSEDED} IS TRUE AS {SUPERSEDED}",
-    ).drop("parent")
+    return _judge(stack_rooms(sheets, spec), {name: col(name) for name in spec.label_names}, verdicts, spec)
+
+
+def remaining_sheets(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> Bundle:
+    """Each room sheet as the cascade leaves it, with the visit day added. Stacked, they are :func:`remaining_rooms`."""
+    labels = {sheet.name: room_labels(sheet, spec) for sheet in spec.room_sheets}
+    judged = {name: _judge(sheets[name], labels[name], verdicts, spec) for name in labels}
+    return {name: rooms.where(f"NOT {SUPERSEDED}").drop(SUPERSEDED) for name, rooms in judged.items()}
+
+
+def _judge(rooms: DataFrame, labels: Mapping[str, Column], verdicts: DataFrame, spec: FormSpec) -> DataFrame:
+    require_unused(rooms.columns, [VISIT_DAY, SUPERSEDED], "a room sheet")
+    shared, parent = {spec.uuid: col(spec.parent_uuid), **labels}, col("parent")
+    agrees = reduce(and_, (own.eqNullSafe(parent[name]) for name, own in shared.items()))
+    verdict = {VISIT_DAY: F.when(agrees, parent[VISIT_DAY]), SUPERSEDED: parent[SUPERSEDED].eqNullSafe(True)}
+    return with_parent(rooms, verdicts, spec, [*shared, *verdict]).withColumns(verdict).drop("parent")
 
 
 def remaining_rooms(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> DataFrame:
@@ -111,20 +122,24 @@ def cascade_rooms(sheets: Sheets, deleted: DataFrame, spec: FormSpec) -> Bundle:
 
 def room_duplicate_report(rooms: DataFrame, spec: FormSpec) -> DataFrame:
     """One row per room key of the dated ``rooms``, with the ids of the submissions that recorded it."""
-    ordered, order_by = _in_sheet_order(rooms, spec)
-    return duplicate_report(ordered, spec.room_key, _parent_ids(spec), order_by)
+    return room_report(rooms, replace(spec, room_compared=None)).drop(*DISCREPANCY_COLUMNS)
 
 
-def room_report(rooms: DataFrame, spec: FormSpec, lists_path: str | None = None) -> DataFrame:
+def room_report(rooms: DataFrame, spec: FormSpec, *, stored: bool = False) -> DataFrame:
     """:func:`room_duplicate_report` with the answers on which a room's entries disagree.
 
-    Rows without a room number are not known to describe one room, so they are never compared.
+    Rows without a room number are not known to describe one room, so they are never compared. The audit
+    reads its input up to three times, so unless ``rooms`` is ``stored`` already, the columns that it needs
+    are stored first, and the join that dated them runs once.
     """
     in_range = spec.room_compared.resolve(rooms.columns) if spec.room_compared else []
-    compared = columns_except(in_range, [*spec.room_key, spec.index, spec.parent_index, spec.parent_uuid])
+    ids = [*spec.room_key, spec.index, spec.parent_index, spec.parent_uuid]
+    compared = columns_except(in_range, ids)
+    if not stored:
+        rooms = stash(rooms.select(SHEET, *literally([*ids, *compared])))
     answers = {name: F.expr(f"IF({ROOM_NUMBER} IS NULL, NULL, {quoted(name)})") for name in compared}
     ordered, order_by = _in_sheet_order(rooms.withColumns(answers), spec)
-    return audit_duplicates(ordered, spec.room_key, _parent_ids(spec), compared, order_by, lists_path=lists_path)
+    return audit_duplicates(ordered, spec.room_key, _parent_ids(spec), compared, order_by)
 
 
 def repeated_slots(rooms: DataFrame, spec: FormSpec) -> DataFrame:
@@ -156,6 +171,15 @@ def oldest_repeats(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> DataF
     return oldest_entries(stack_rooms(sheets, spec), slots, spec)
 
 
+def doomed_entries(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> DataFrame:
+    """The ids of the rows that the cascade and then the drop-oldest policy delete, from one narrow scan."""
+    needed = dict.fromkeys([*spec.room_id, *spec.room_key, spec.parent_index, SUPERSEDED])
+    judged = stash(judge_rooms(sheets, verdicts, spec).select(*literally(needed)))
+    remaining = judged.where(f"NOT {SUPERSEDED}")
+    oldest = oldest_entries(remaining, repeated_slots(remaining, spec), spec)
+    return oldest.unionByName(judged.where(SUPERSEDED).select(*literally(spec.room_id)))
+
+
 def remove_entries(sheets: Sheets, entries: DataFrame, spec: FormSpec) -> Bundle:
     """Each room sheet without the rows that ``entries`` names by sheet and id."""
     return {

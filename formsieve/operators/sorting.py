@@ -24,15 +24,39 @@ def sort_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return df.orderBy(*sort_keys(order))
 
 
+def sort_by_bytes(df: DataFrame, order: Sequence[ColumnOrName], texts: Sequence[str], unit: int) -> DataFrame:
+    """:func:`sort_rows` into partitions that hold about equally many bytes of the columns ``texts``.
+
+    Spark cuts a sort's ranges by row count, which puts all large rows into one task if they sort together.
+    So a row is accompanied through the sort by one stand-in without the texts for each further ``unit``
+    bytes of them. With the mean size as the unit, there are fewer stand-ins than rows. ``df`` is read twice.
+    """
+    further_units = F.floor((text_bytes(texts) - 1) / unit).cast("int")
+    stand_ins = df.withColumn("__stand_in", F.explode(F.array_repeat(F.lit(True), further_units))).drop(*texts)
+    together = sort_rows(df.unionByName(stand_ins, allowMissingColumns=True), order)
+    # The second condition never holds. It keeps the optimizer from moving the filter before the sort.
+    return together.where("__stand_in IS NULL OR spark_partition_id() < 0").drop("__stand_in")
+
+
+def text_bytes(texts: Sequence[str]) -> Column:
+    """The size of these columns in a row."""
+    return sum(F.zeroifnull(F.octet_length(col(name))).cast("bigint") for name in texts)
+
+
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort ``df`` and add the column ``name``, which numbers the rows from 1.
+    """Sort ``df`` and add the column ``name``, which numbers the rows from 1."""
+    return number_sorted(sort_rows(df, order), name)
+
+
+def number_sorted(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted table from 1 in the column ``name``.
 
     A window without a partition would sort everything in one task. Here each range partition numbers
     its own rows and adds the sizes of those before it, so only one count per partition is collected.
     The sorted rows are checkpointed first, which fixes the partitions even if executors are lost.
     """
     marks = {"__partition": F.spark_partition_id(), "__mark": F.monotonically_increasing_id()}
-    marked = checkpoint(sort_rows(df, order).withColumns(marks))
+    marked = checkpoint(df.withColumns(marks))
     partitions = marked.groupBy("__partition").agg(F.min("__mark"), F.count("*")).collect()
 
     shifts = [0] * (1 + max((partition for partition, _, _ in partitions), default=0))

@@ -7,21 +7,24 @@ from collections.abc import Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formsieve.functions.columns import ColumnOrName, SchemaError, require_columns
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import DISCREPANCY_COLUMNS
+from formsieve.operators.joins import anti_join
+from formsieve.operators.resolve import SUPERSEDED
 from formsieve.operators.review import flagged_slots
-from formsieve.operators.sorting import descending, number_rows, sort_rows
+from formsieve.operators.sorting import descending, number_sorted, sort_by_bytes, sort_rows, text_bytes
 from formsieve.operators.submissions import keep_latest, submission_report, superseded_ids
 from formsieve.sources import files
-from formsieve.sources.scratch import checkpoint
+from formsieve.sources.scratch import checkpoint, new_folder, stash
 from formsieve.sources.tables import Bundle, side_by_side, write_bundle
 from formsieve.spec import VISIT_DAY, FormSpec
 
 GROUP_ID = "group_id"
-SUBMISSION_LISTS = "submission_long_lists"
-ROOM_LISTS = "room_long_lists"
+
+_LISTS = ["uuids", "indexes"]
 
 
 class RoomPolicy(StrEnum):
@@ -44,12 +47,9 @@ def check_dataset(tables: Mapping[str, DataFrame], spec: FormSpec) -> None:
         require_columns(room_ops.stack_rooms(tables, spec).columns, ends, "the stack of room sheets")
 
 
-def submission_reports(submissions: DataFrame, spec: FormSpec, folder: str) -> Bundle:
-    """Stage one: the duplicates, largest group first, and the same with discrepancies, worst first.
-
-    ``folder`` is where the reports will be stored. The id lists of hot groups are put beside them.
-    """
-    report = submission_report(submissions, spec, lists_path=files.join(folder, SUBMISSION_LISTS))
+def submission_reports(submissions: DataFrame, spec: FormSpec) -> Bundle:
+    """Stage one: the duplicates, largest group first, and the same with discrepancies, worst first."""
+    report = submission_report(submissions, spec)
     return _report_pair(report, [descending("submissions"), VISIT_DAY, *spec.ward], "submission")
 
 
@@ -65,23 +65,28 @@ def cascaded_rooms(tables: Mapping[str, DataFrame], spec: FormSpec) -> Bundle:
     return room_ops.cascade_rooms(tables, checkpoint(superseded_ids(tables[spec.sheet], spec)), spec)
 
 
-def cleaned_sheets(tables: Mapping[str, DataFrame], spec: FormSpec) -> Bundle:
-    """Stage two: the cleaned submissions and the cascaded room sheets."""
-    return {spec.sheet: cleaned_submissions(tables[spec.sheet], spec), **cascaded_rooms(tables, spec)}
+def cleaned_sheets(tables: Mapping[str, DataFrame], spec: FormSpec, losers: DataFrame | None = None) -> Bundle:
+    """Stage two: the submissions and room sheets without the ``losers``, by default the superseded submissions."""
+    losers = stash(superseded_ids(tables[spec.sheet], spec) if losers is None else losers)
+    return {spec.sheet: _without(tables[spec.sheet], losers, spec), **room_ops.cascade_rooms(tables, losers, spec)}
 
 
-def room_reports(rooms: DataFrame, spec: FormSpec, folder: str) -> Bundle:
+def room_reports(rooms: DataFrame, spec: FormSpec, *, stored: bool = False) -> Bundle:
     """Stage three: the same two reports on the dated ``rooms``. Ties are listed by the finest label first."""
     order = [descending("uuid_count"), *dict.fromkeys([*spec.label_names[-1:], *spec.room_key])]
-    return _report_pair(room_ops.room_report(rooms, spec, files.join(folder, ROOM_LISTS)), order, "room")
+    return _report_pair(room_ops.room_report(rooms, spec, stored=stored), order, "room")
 
 
 def final_rooms(sheets: Mapping[str, DataFrame], report: DataFrame, spec: FormSpec, policy: RoomPolicy) -> Bundle:
     """Stage four: the cascaded room sheets, cleaned of the repeats that the room ``report`` shows."""
     if policy == RoomPolicy.KEEP_LATEST:
         return room_ops.keep_latest_entries(sheets, spec)
-    slots = flagged_slots(report.where("index_count = 1"), "indexes", spec)
-    oldest = room_ops.oldest_entries(room_ops.stack_rooms(sheets, spec), slots, spec)
+    return without_oldest(sheets, report.where("index_count = 1"), spec)
+
+
+def without_oldest(sheets: Mapping[str, DataFrame], report: DataFrame, spec: FormSpec) -> Bundle:
+    """The room sheets less the oldest entry of each line of ``report`` that has several, from one submission."""
+    oldest = room_ops.oldest_entries(room_ops.stack_rooms(sheets, spec), flagged_slots(report, "indexes", spec), spec)
     return room_ops.remove_entries(sheets, oldest, spec)
 
 
@@ -91,28 +96,50 @@ def run_workflow(
     """Run all four stages, replacing earlier output, and return the final tables as stored.
 
     ``output_dir`` gets three bundles: ``reports``, ``cleaned`` (after stage two) and ``final``. Each stage
-    reads what the one before it stored, so a lost executor costs at most one stage. Stage one feeds no
-    other, and runs beside them.
+    reads what the one before it stored, so a lost executor costs at most one stage. The submissions are
+    ranked once, and one join per room sheet both cascades and dates it. Whatever feeds no later stage runs
+    beside the rest.
     """
     policy = RoomPolicy(policy)
     check_dataset(tables, spec)
-    reports_dir = files.join(output_dir, "reports")
+    spark = tables[spec.sheet].sparkSession
+    reports_dir, cleaned_dir, final_dir = (files.join(output_dir, name) for name in ("reports", "cleaned", "final"))
 
     def audit() -> Bundle:
-        return write_bundle(submission_reports(tables[spec.sheet], spec, reports_dir), reports_dir)
+        return write_bundle(submission_reports(tables[spec.sheet], spec), reports_dir)
 
     def clean() -> Bundle:
-        final = write_bundle(cleaned_sheets(tables, spec), files.join(output_dir, "cleaned"))
-        if spec.room_sheets:
-            reports = write_bundle(room_reports(room_ops.combine_children(final, spec), spec, reports_dir), reports_dir)
-            final |= final_rooms(final, reports["room_report"], spec, policy)
-        final |= {name: tables[name] for name in spec.other_sheets}
-        return write_bundle(final, files.join(output_dir, "final"))
+        verdicts = room_ops.parent_verdicts(tables, spec)
+        kept = _without(tables[spec.sheet], verdicts.where(SUPERSEDED), spec)
+        steps = {
+            "submissions": lambda: write_bundle(write_bundle({spec.sheet: kept}, cleaned_dir), final_dir),
+            "rooms": lambda: clean_rooms(verdicts) if spec.room_sheets else {},
+            "others": lambda: write_bundle({name: tables[name] for name in spec.other_sheets}, final_dir),
+        }
+        return {name: table for stored in side_by_side(spark, steps).values() for name, table in stored.items()}
+
+    def clean_rooms(verdicts: DataFrame) -> Bundle:
+        dated = write_bundle(room_ops.remaining_sheets(tables, verdicts, spec), new_folder(spark, "rooms"))
+        cascaded = {name: rooms.drop(VISIT_DAY) for name, rooms in dated.items()}
+        rooms = room_ops.stack_rooms(dated, spec)
+        steps = {
+            "cascaded": lambda: write_bundle(cascaded, cleaned_dir),
+            "reports": lambda: write_bundle(room_reports(rooms, spec, stored=True), reports_dir),
+        }
+        stored = side_by_side(spark, steps)
+        return write_bundle(final_rooms(stored["cascaded"], stored["reports"]["room_report"], spec, policy), final_dir)
+
+    return side_by_side(spark, {"audit": audit, "clean": clean})["clean"]
+
 
-    return side_by_side(tables[spec.sheet].sparkSession, {"audit": audit, "clean": clean})["clean"]
+def _without(submissions: DataFrame, losers: DataFrame, spec: FormSpec) -> DataFrame:
+    return sort_rows(anti_join(submissions, losers, spec.row_id), spec.row_id)
 
 
 def _report_pair(report: DataFrame, order: list[ColumnOrName], subject: str) -> Bundle:
-    numbered = number_rows(report, [descending("col_discrep_count"), *order], GROUP_ID)
-    plain = sort_rows(numbered.drop(*DISCREPANCY_COLUMNS, GROUP_ID), order)
-    return {f"{subject}_duplicates": plain, f"{subject}_report": numbered}
+    """Both orders put the largest groups first, so both sorts are balanced by the size of the id lists."""
+    report = stash(report)
+    unit = report.agg(F.ceil(F.avg(text_bytes(_LISTS)))).first()[0] or 1
+    plain = sort_by_bytes(report.drop(*DISCREPANCY_COLUMNS), order, _LISTS, unit)
+    worst_first = sort_by_bytes(report, [descending("col_discrep_count"), *order], _LISTS, unit)
+    return {f"{subject}_duplicates": plain, f"{subject}_report": number_sorted(worst_first, GROUP_ID)}

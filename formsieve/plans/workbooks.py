@@ -4,39 +4,45 @@ Files that cannot be used go to the table ``rejected_files``, with the reason. J
 also store ``source_files``, which gives the file behind each ``file_id``.
 """
 
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formsieve.checklist import ANSWERS, EXPORT_SCHEMAS, EXPORTED_CHECKLIST, ROOM_ANSWERS
-from formsieve.functions.columns import col, columns_except, require_columns
+from formsieve.checklist import ANSWERS, EXPORT_SCHEMAS, EXPORTED_CHECKLIST, LINK_COLUMNS, ROOM_ANSWERS
+from formsieve.functions.columns import col, columns_except, quoted, require_columns
 from formsieve.functions.comparing import name_array
 from formsieve.functions.labels import recode
+from formsieve.operators.audit import compare_groups
 from formsieve.operators.groups import with_group_aggregates
 from formsieve.operators.joins import anti_join, inner_join, left_join
-from formsieve.operators.reshape import stack_tables
-from formsieve.operators.rooms import date_rooms, dating_key, stack_rooms
-from formsieve.operators.submissions import parent_lookup, submission_report
-from formsieve.plans.stages import SUBMISSION_LISTS, RoomPolicy, run_workflow
+from formsieve.operators.reshape import stack_tables, unpivot_array
+from formsieve.operators.resolve import SUPERSEDED
+from formsieve.operators.rooms import combine_children, date_rooms, dating_key, stack_rooms
+from formsieve.operators.skew import spread
+from formsieve.operators.submissions import label_submissions, parent_lookup, submission_report
+from formsieve.plans.stages import RoomPolicy, run_workflow
 from formsieve.sources import files
+from formsieve.sources.export_folder import ExportFolder, write_folder, written_files
 from formsieve.sources.scratch import new_folder, output_folder, stash
-from formsieve.sources.tables import Bundle, find_table, read_table, write_bundle, write_table
+from formsieve.sources.tables import Bundle, find_table, read_bundle, read_table, write_bundle, write_table
 from formsieve.sources.workbooks import (
     FILE_BYTES,
     FILE_ID,
     FILE_NAME,
     SHEET_ROW,
     LoadedExports,
-    build_workbooks,
     describe_columns,
     infer_schemas,
+    load_every_column,
     load_exports,
-    read_folder,
-    write_folder,
+    remove_rows,
 )
-from formsieve.spec import SHEET, VISIT_DAY, FormSpec
+from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY, FormSpec
 
 ARCHIVE = "workbooks"
 REJECTED_FILES = "rejected_files"
@@ -45,10 +51,15 @@ SOURCE_FILES = "source_files"
 _CHECKLISTS = EXPORTED_CHECKLIST.sheet
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived exports, spread over all cores for decoding."""
+    return spread(read_table(spark, data_dir, ARCHIVE))
+
+
 def validate_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each export before loading: does it open, which sheets and columns are off, is it a copy?"""
     folder = output_folder(spark, "validate_workbooks", data_dir, output_dir)
-    exports = read_table(spark, data_dir, ARCHIVE)
+    exports = read_archive(spark, data_dir)
     loaded = load_exports(exports, EXPORT_SCHEMAS)
     write_table(loaded.rejected(), folder, REJECTED_FILES)
 
@@ -97,12 +108,12 @@ def _copies(exports: DataFrame) -> DataFrame:
 
 def discover_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header that the exports use, in how many files and with what type, to see how the form has drifted."""
-    return describe_columns(read_table(spark, data_dir, ARCHIVE), EXPORTED_CHECKLIST.all_sheets)
+    return describe_columns(read_archive(spark, data_dir))
 
 
-def ingest_folder(spark: SparkSession, folder: str, output_dir: str, sheet: str, schema: T.StructType) -> DataFrame:
+def ingest_folder(folder: ExportFolder, output_dir: str, sheet: str, schema: T.StructType) -> DataFrame:
     """Load one sheet of all workbooks in ``folder`` into the table ``<output_dir>/<sheet>``, and return it."""
-    loaded = load_exports(read_folder(spark, folder), {sheet: schema})
+    loaded = load_exports(folder.read(), {sheet: schema}, folder.archive)
     tables = {sheet: loaded.sheet(sheet), SOURCE_FILES: loaded.files(), REJECTED_FILES: loaded.rejected(sheet)}
     return write_bundle(tables, output_dir)[sheet]
 
@@ -110,7 +121,7 @@ def ingest_folder(spark: SparkSession, folder: str, output_dir: str, sheet: str,
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the checklist sheet of every export into one typed table that records each row's origin."""
     folder = output_folder(spark, "ingest_workbooks", data_dir, output_dir)
-    return ingest_folder(spark, _folder_of_files(spark, data_dir), folder, _CHECKLISTS, EXPORT_SCHEMAS[_CHECKLISTS])
+    return ingest_folder(_folder_of_files(spark, data_dir), folder, _CHECKLISTS, EXPORT_SCHEMAS[_CHECKLISTS])
 
 
 def ingest_workbook_rooms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,39 +141,67 @@ def audit_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Stage one straight from the exports: duplicates and discrepancies within each file."""
     folder = output_folder(spark, "audit_workbooks", data_dir, output_dir)
     loaded = _load_archive(spark, data_dir, _CHECKLISTS)
-    lists_path = files.join(folder, SUBMISSION_LISTS)
-    report = submission_report(loaded.sheet(_CHECKLISTS), EXPORTED_CHECKLIST, SHEET_ROW, lists_path).drop("site_id")
+    report = submission_report(loaded.sheet(_CHECKLISTS), EXPORTED_CHECKLIST, SHEET_ROW).drop("site_id")
     tables = {"submission_report": report, REJECTED_FILES: loaded.rejected(_CHECKLISTS)}
     return write_bundle(tables, folder)["submission_report"]
 
 
+@dataclass(frozen=True)
+class CleanedExports:
+    """The sheets of the usable files as ``loaded`` and their ``final`` tables, and the ``rejected`` files.
+
+    ``columns`` lists each file's columns, as in :func:`~formsieve.sources.workbooks.load_every_column`,
+    unless all schemas were inferred.
+    """
+
+    loaded: Bundle
+    final: Bundle
+    rejected: DataFrame
+    columns: DataFrame | None
+
+
 def clean_exports(
     exports: DataFrame,
     output_dir: str,
     spec: FormSpec = EXPORTED_CHECKLIST,
     schemas: Mapping[str, T.StructType] | None = EXPORT_SCHEMAS,
     policy: str = RoomPolicy.DROP_OLDEST,
-) -> Bundle:
-    """Run the whole workflow on each of the ``exports``, and return the final tables as stored.
+    archive: DataFrame | None = None,
+) -> CleanedExports:
+    """Run the whole workflow on each of the ``exports``.
 
     All files go through the stages together, kept apart by ``file_id`` in every key. A file whose row
-    ids are missing or repeated cannot be linked safely, and is set aside. With ``schemas=None`` the
-    columns and their types are found in an extra pass over the files.
+    ids are missing or repeated cannot be linked safely, and is set aside. A column that ``schemas`` lacks is
+    taken for a new question: it is kept as text, and compared. With ``schemas=None`` all columns and their
+    types are found in an extra pass over the files.
     """
-    spec = spec.within(FILE_ID)
-    times = [spec.visit_time, spec.submission_time, spec.parent_submission_time]
-    schemas = schemas or infer_schemas(exports, spec.all_sheets, times)
+    spec, columns = spec.within(FILE_ID), None
+    if schemas is None:
+        times = [spec.visit_time, spec.submission_time, spec.parent_submission_time]
+        loaded = load_exports(exports, infer_schemas(exports, spec.all_sheets, times), archive)
+    else:
+        derived = [*spec.label_names, VISIT_DAY, UPLOAD_TIME, ROOM_NUMBER, SHEET, SUPERSEDED, "parent"]
+        loaded, columns = load_every_column(exports, schemas, derived, archive)
+        spec = _comparing_also(spec, {name: each.names[len(schemas[name]) :] for name, each in loaded.schemas.items()})
     for name in spec.all_sheets:
-        require_columns([FILE_ID, *schemas[name].names], spec.needed_columns(name), f"the sheet {name}")
+        require_columns([FILE_ID, *loaded.schemas[name].names], spec.needed_columns(name), f"the sheet {name}")
 
-    loaded = load_exports(exports, schemas)
     typed = {name: loaded.sheet(name) for name in spec.all_sheets}
     sheets = write_bundle(typed, new_folder(exports.sparkSession, "sheets"))
     skipped = stash(_files_with_unusable_ids(sheets, spec.index))
-    named = inner_join(loaded.files().select(FILE_ID, FILE_NAME), skipped, [FILE_ID])
-    write_bundle({SOURCE_FILES: loaded.files(), REJECTED_FILES: loaded.rejected().unionByName(named)}, output_dir)
+    rejected = loaded.rejected().unionByName(inner_join(loaded.files().select(FILE_ID, FILE_NAME), skipped, [FILE_ID]))
+    rejected = write_bundle({SOURCE_FILES: loaded.files(), REJECTED_FILES: rejected}, output_dir)[REJECTED_FILES]
     usable = {name: anti_join(table, skipped, [FILE_ID]) for name, table in sheets.items()}
-    return run_workflow(usable, spec, output_dir, policy)
+    return CleanedExports(usable, run_workflow(usable, spec, output_dir, policy), rejected, columns)
+
+
+def _comparing_also(spec: FormSpec, questions: Mapping[str, list[str]]) -> FormSpec:
+    in_rooms = [name for sheet in spec.room_sheet_names for name in questions[sheet]]
+    return replace(
+        spec,
+        compared=replace(spec.compared, also=[*spec.compared.also, *questions[spec.sheet]]),
+        room_compared=spec.room_compared and replace(spec.room_compared, also=[*spec.room_compared.also, *in_rooms]),
+    )
 
 
 def _files_with_unusable_ids(sheets: Bundle, index: str) -> DataFrame:
@@ -177,30 +216,75 @@ def clean_workbooks(
 ) -> DataFrame:
     """The whole workflow from spreadsheet files to final tables, each export cleaned on its own."""
     folder = output_folder(spark, "clean_workbooks", data_dir, output_dir)
-    final = clean_exports(read_folder(spark, _folder_of_files(spark, data_dir)), folder, policy=policy)
+    source = _folder_of_files(spark, data_dir)
+    final = clean_exports(source.read(), folder, policy=policy, archive=source.archive).final
     return stack_tables(final, SHEET).select(FILE_ID, SHEET, SHEET_ROW, "_index", "_parent_index")
 
 
-def store_as_workbooks(final: Bundle, output_dir: str) -> DataFrame:
-    """Write the result of :func:`clean_exports` to ``<output_dir>/cleaned_workbooks``, one file per export.
+def clean_undeclared_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the exports of a changing form, and account for every column of every file, new questions included.
 
-    Returns the files as an archive table. An export without any rows gives none.
+    ``kept_cells`` counts a column's filled cells in the final tables, and ``discrepant_groups`` the visits or
+    rooms whose copies disagree on it. The latter is null for ids, links and sheets that are not audited.
     """
-    spark = next(iter(final.values())).sparkSession
-    sources = read_table(spark, output_dir, SOURCE_FILES).drop("problem")
-    sheets = {name: table.drop(*columns_except(sources.columns, [FILE_ID])) for name, table in final.items()}
-    archive = stash(inner_join(sources, build_workbooks(sheets), [FILE_ID]))
-    write_folder(archive, files.join(output_dir, "cleaned_workbooks"))
-    return archive
+    spec = EXPORTED_CHECKLIST
+    folder = output_folder(spark, "clean_undeclared_workbooks", data_dir, output_dir)
+    source = _folder_of_files(spark, data_dir)
+    cleaned = clean_exports(source.read(), folder, archive=source.archive)
+
+    rooms = combine_children(read_bundle(spark, files.join(folder, "cleaned"), spec.linked_sheets), spec)
+    groups = {spec.sheet: (label_submissions(cleaned.loaded[spec.sheet], spec), spec.visit_key)}
+    for name in spec.room_sheet_names:
+        groups[name] = rooms.where((col(SHEET) == name) & F.isnotnull(ROOM_NUMBER)), spec.room_key
+    kept, discrepant, audited = {}, {}, {}
+    for name, table in cleaned.final.items():
+        kept[name] = _per_file(table, {column: f"count({quoted(column)})" for column in table.columns}, "kept_cells")
+    for name, (rows, key) in groups.items():
+        own = [column for column in cleaned.final[name].columns if column in rows.columns]
+        compared = columns_except(own, [*key, SHEET_ROW, spec.index, spec.uuid, spec.visit_time, *LINK_COLUMNS])
+        counts = {column: f"count_if(flags[{place}])" for place, column in enumerate(compared)}
+        discrepant[name] = _per_file(compare_groups(rows, key, compared), counts, "discrepant_groups")
+        audited[name] = name_array(compared)
+
+    columns = anti_join(cleaned.columns, cleaned.rejected, [FILE_ID])
+    for totals in (kept, discrepant):
+        columns = left_join(columns, stack_tables(totals, SHEET), [FILE_ID, SHEET, "stored_as"])
+    is_audited = F.array_contains(recode(SHEET, audited), col("stored_as"))
+    totals = {"kept_cells": F.zeroifnull("kept_cells")}
+    totals["discrepant_groups"] = F.when(is_audited, F.zeroifnull("discrepant_groups"))
+    return columns.withColumns(totals).select(FILE_ID, SHEET, "column_no", "column_name", *totals)
+
+
+def _per_file(rows: DataFrame, counts: Mapping[str, str], name: str) -> DataFrame:
+    """One row per file and column of ``counts``, which maps columns to SQL aggregates, with the result as ``name``."""
+    totals = rows.groupBy(FILE_ID).agg(F.expr(f"array({', '.join(counts.values())}) AS totals"))
+    return unpivot_array(totals, [FILE_ID], "totals", list(counts), "stored_as", name)
+
+
+def store_as_workbooks(exports: DataFrame, cleaned: CleanedExports, output_dir: str) -> DataFrame:
+    """Write each cleaned export as its own file less the deleted rows, and list the files in ``cleaned_files``.
+
+    Every run writes a new folder in ``<output_dir>/cleaned_workbooks``, so it holds no file of an earlier run.
+    """
+    row = [FILE_ID, SHEET, SHEET_ROW]
+    before, after = (
+        stack_tables({name: table.select(FILE_ID, SHEET_ROW) for name, table in tables.items()}, SHEET)
+        for tables in (cleaned.loaded, cleaned.final)
+    )
+    usable = anti_join(exports.select(FILE_ID, "site_id", FILE_NAME, FILE_BYTES), cleaned.rejected, [FILE_ID])
+    shortened = remove_rows(usable, anti_join(before, after, row)).withColumn("size_bytes", F.octet_length(FILE_BYTES))
+    folder = files.join(output_dir, "cleaned_workbooks", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    listed = written_files(shortened, folder).withColumn("path", F.concat_ws("/", F.lit(folder), "path"))
+    return write_table(listed, output_dir, "cleaned_files")
 
 
 def export_cleaned_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: str = RoomPolicy.DROP_OLDEST
 ) -> DataFrame:
-    """Hand the sites their exports back as cleaned spreadsheets, and list the files written."""
+    """Hand the sites their exports back, unchanged but for the deleted rows, and list the files written."""
     folder = output_folder(spark, "export_cleaned_workbooks", data_dir, output_dir)
-    archive = store_as_workbooks(clean_exports(read_table(spark, data_dir, ARCHIVE), folder, policy=policy), folder)
-    return archive.select(FILE_ID, "site_id", FILE_NAME, F.octet_length(FILE_BYTES).alias("size_bytes"))
+    exports = read_archive(spark, data_dir)
+    return store_as_workbooks(exports, clean_exports(exports, folder, policy=policy), folder)
 
 
 def merge_workbook_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -230,13 +314,13 @@ def merge_workbook_exports(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _load_archive(spark: SparkSession, data_dir: str, *sheets: str) -> LoadedExports:
-    return load_exports(read_table(spark, data_dir, ARCHIVE), {name: EXPORT_SCHEMAS[name] for name in sheets})
+    return load_exports(read_archive(spark, data_dir), {name: EXPORT_SCHEMAS[name] for name in sheets})
 
 
-def _folder_of_files(spark: SparkSession, data_dir: str) -> str:
+def _folder_of_files(spark: SparkSession, data_dir: str) -> ExportFolder:
     """``data_dir`` itself, or if it holds an archive table, a folder to which the files are restored."""
     if find_table(spark, data_dir, ARCHIVE) is None:
-        return data_dir
-    folder = new_folder(spark, "exports")
-    write_folder(read_table(spark, data_dir, ARCHIVE), folder)
+        return ExportFolder(spark, data_dir)
+    folder = ExportFolder(spark, new_folder(spark, "exports"), read_table(spark, data_dir, ARCHIVE))
+    write_folder(folder.archive, folder.path)
     return folder

@@ -13,10 +13,9 @@ from formsieve.functions.columns import require_columns
 from formsieve.functions.parsing import as_timestamp
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.reshape import stack_tables
-from formsieve.operators.resolve import SUPERSEDED
 from formsieve.plans import stages
 from formsieve.plans.inputs import read_checklists
-from formsieve.sources.scratch import checkpoint, output_folder
+from formsieve.sources.scratch import output_folder, stash
 from formsieve.sources.tables import extend_bundle, read_sheets, write_bundle, write_table
 from formsieve.spec import ROOM_NUMBER, SHEET
 
@@ -27,7 +26,7 @@ def audit_submissions(spark: SparkSession, data_dir: str, output_dir: str | None
     Stores ``submission_duplicates`` and ``submission_report``, and returns the latter.
     """
     folder = output_folder(spark, "audit_submissions", data_dir, output_dir)
-    reports = stages.submission_reports(read_checklists(spark, data_dir), CHECKLIST, folder)
+    reports = stages.submission_reports(read_checklists(spark, data_dir), CHECKLIST)
     return write_bundle(reports, folder)["submission_report"]
 
 
@@ -83,7 +82,7 @@ def audit_rooms(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     folder = output_folder(spark, "audit_rooms", data_dir, output_dir)
     tables = read_sheets(spark, data_dir, CHECKLIST)
     rooms = room_ops.remaining_rooms(tables, room_ops.parent_verdicts(tables, CHECKLIST), CHECKLIST)
-    return write_bundle(stages.room_reports(rooms, CHECKLIST, folder), folder)["room_report"]
+    return write_bundle(stages.room_reports(rooms, CHECKLIST), folder)["room_report"]
 
 
 def clean_rooms_drop_oldest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,10 +92,8 @@ def clean_rooms_drop_oldest(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, "clean_rooms_drop_oldest", data_dir, output_dir)
     tables = read_sheets(spark, data_dir, CHECKLIST)
-    verdicts = room_ops.parent_verdicts(tables, CHECKLIST)
-    oldest = checkpoint(room_ops.oldest_repeats(tables, verdicts, CHECKLIST))
-    cascaded = room_ops.cascade_rooms(tables, verdicts.where(SUPERSEDED), CHECKLIST)
-    return _list_rooms(write_bundle(room_ops.remove_entries(cascaded, oldest, CHECKLIST), folder))
+    doomed = stash(room_ops.doomed_entries(tables, room_ops.parent_verdicts(tables, CHECKLIST), CHECKLIST))
+    return _list_rooms(write_bundle(room_ops.remove_entries(tables, doomed, CHECKLIST), folder))
 
 
 def clean_rooms_keep_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

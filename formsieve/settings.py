@@ -22,8 +22,5 @@ class Setting:
 # A group of about this many rows or more is spread over many tasks.
 HOT_GROUP_ROWS = Setting("spark.formsieve.hotGroupRows", 50_000)
 
-# A list of ids longer than this is stored as a table of its own, since no value can exceed 2 GB.
-MAX_CELL_BYTES = Setting("spark.formsieve.maxCellBytes", 256 * 2**20)
-
 # A keyed table folds its change sets into a new snapshot once it has this many.
 CHANGE_SETS_PER_SNAPSHOT = Setting("spark.formsieve.changeSetsPerSnapshot", 32)

@@ -1,4 +1,4 @@
-"""Loading many spreadsheet exports into tables, and turning those tables into spreadsheets again.
+"""Loading many spreadsheet exports into tables, and taking rows out of the files themselves.
 
 ``exports`` has one row per file with ``file_id``, ``site_id``, ``file_name`` and ``file_bytes``. It is
 either an archive table, which suits millions of small files best, or comes from a folder of files.
@@ -6,88 +6,36 @@ Files are decoded in parallel, each by one task; the format limits a sheet to ab
 Day numbers count from 1899-12-30, as they do in all exports but those of old Macintosh programs.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formsieve.functions.columns import SchemaError, col, columns_except, literally, quoted
-from formsieve.functions.parsing import as_timestamp, timestamp_to_serial
+from formsieve.functions.comparing import name_array
+from formsieve.functions.labels import recode
 from formsieve.operators.cells import BAD_COLUMNS, narrowest_type, readable_types, type_cells
-from formsieve.operators.joins import anti_join
-from formsieve.operators.reshape import stack_tables
-from formsieve.operators.skew import spread
-from formsieve.sources import files, xlsx_reader, xlsx_writer
-from formsieve.sources.scratch import stash
-from formsieve.sources.xlsx_reader import HEADER_ROW
+from formsieve.operators.joins import anti_join, left_join
+from formsieve.sources import xlsx_reader, xlsx_writer
+from formsieve.sources.scratch import new_folder, stash
+from formsieve.sources.tables import store
+from formsieve.sources.xlsx_reader import HEADER_ROW, MAX_COLUMNS
 
 FILE_ID = "file_id"
 FILE_NAME = "file_name"
 FILE_BYTES = "file_bytes"
 SHEET_ROW = "sheet_row"
 
-# A file named like site3-file17-any-title.xlsx carries its ids. Any other gets an id from its path, and no site.
-_NAME_PATTERN = r"/site(-?[0-9]*)-file(-?[0-9]+)(?:-[^/]*)?\.xlsx$"
-_MAX_TITLE_LENGTH = 150
-_FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", **files.EVERY_FILE}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# The most columns that a sheet can have.
-_MAX_COLUMNS = 16_384
-
 cloudpickle.register_pickle_by_value(xlsx_reader)
 cloudpickle.register_pickle_by_value(xlsx_writer)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports in a folder of ``.xlsx`` files and its subfolders."""
-    found = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
-    return _as_exports(found).unionByName(empty_files(spark, folder))
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The exports that appear in a folder, as a stream. It leaves out the :func:`empty_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_exports(reader.options(**_FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder))
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports of zero length in a folder, which Spark's file source passes over in silence."""
-    file_system, path = xlsx_writer.open_folder(files.qualified(spark, folder))
-    listing = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-    empty = [entry.path for entry in listing if entry.size == 0 and entry.extension.lower() == "xlsx"]
-    paths = spark.createDataFrame(pa.table({"path": pa.array(empty, pa.string())}))
-    return _as_exports(paths.withColumn("content", F.lit(b"")))
-
-
-def write_folder(exports: DataFrame, folder: str) -> int:
-    """Restore the files of an archive table to a folder, from the executors, and return their number."""
-    spark = exports.sparkSession
-    write = partial(xlsx_writer.write_files, folder_uri=files.qualified(spark, files.make_folder(spark, folder)))
-    stem = F.regexp_replace(F.coalesce(FILE_NAME, F.lit("export")), r"(?s)^.*/|\.[^./]*$", "")
-    title = F.substring(F.regexp_replace(stem, "[^A-Za-z0-9]+", "-"), 1, _MAX_TITLE_LENGTH)
-    site = F.coalesce(col("site_id").cast("string"), F.lit(""))
-    named = exports.select(F.format_string("site%s-file%d-%s.xlsx", site, FILE_ID, title).alias("name"), FILE_BYTES)
-    return named.mapInArrow(write, "name string").count()
-
-
-def _as_exports(found: DataFrame) -> DataFrame:
-    site_id, file_id = (F.regexp_extract("path", _NAME_PATTERN, group).try_cast("bigint") for group in (1, 2))
-    return found.select(
-        F.coalesce(file_id, F.xxhash64("path")).alias(FILE_ID),
-        site_id.alias("site_id"),
-        col("path").alias(FILE_NAME),
-        col("content").alias(FILE_BYTES),
-    )
-
-
 @dataclass(frozen=True)
 class LoadedExports:
     """Exports that have been decoded once, from which sheets, headers and failures can be taken."""
@@ -95,6 +43,7 @@ class LoadedExports:
     decoded: DataFrame
     schemas: Mapping[str, T.StructType]
     file_columns: Sequence[str]
+    archive: DataFrame | None = None
 
     def columns(self, sheet: str) -> list[str]:
         """The columns that ``sheet`` is expected to hold."""
@@ -102,7 +51,7 @@ class LoadedExports:
 
     def files(self) -> DataFrame:
         """One row per file, with ``problem`` set if it could not be opened."""
-        return self.decoded.where("sheet IS NULL").select(*self.file_columns, "problem")
+        return with_real_names(self.decoded.where("sheet IS NULL").select(*self.file_columns, "problem"), self.archive)
 
     def headers(self) -> DataFrame:
         """One row per file and expected sheet that it has, with the ``names`` of the sheet's columns."""
@@ -130,30 +79,104 @@ class LoadedExports:
         return unusable.select(FILE_ID, FILE_NAME, reason.alias("reason"))
 
 
-def load_exports(exports: DataFrame, schemas: Mapping[str, T.StructType]) -> LoadedExports:
+def with_real_names(found: DataFrame, archive: DataFrame | None) -> DataFrame:
+    """Give the files that were restored from an ``archive`` the names that they have there."""
+    if archive is None:
+        return found
+    named = left_join(found, archive.select(FILE_ID, col(FILE_NAME).alias("__name")), [FILE_ID])
+    return named.withColumn(FILE_NAME, F.coalesce("__name", FILE_NAME)).drop("__name")
+
+
+def load_exports(
+    exports: DataFrame, schemas: Mapping[str, T.StructType], archive: DataFrame | None = None, path: str | None = None
+) -> LoadedExports:
     """Decode the sheets that ``schemas`` names, in one pass. A broken file never stops the job.
 
     Columns are found by name wherever they stand; absent ones are null and unknown ones are ignored.
-    A column of a schema that ``exports`` has itself, such as ``site_id``, is taken from there.
+    A column of a schema that ``exports`` has itself, such as ``site_id``, is taken from there. The decoded
+    rows are kept in ``path``, or else in scratch space. See :func:`with_real_names` for ``archive``.
     """
     file_columns = columns_except(exports.columns, [FILE_BYTES])
     wanted = {name: columns_except(schema.names, file_columns) for name, schema in schemas.items()}
-    return LoadedExports(_decode(exports, wanted), schemas, file_columns)
+    return LoadedExports(_decode(exports, wanted, path), schemas, file_columns, archive)
 
 
-def describe_columns(exports: DataFrame, sheets: Sequence[str]) -> DataFrame:
-    """Every ``header`` of the given sheets: how many ``files`` have it, its mean ``position`` and its ``data_type``.
+def load_every_column(
+    exports: DataFrame, known: Mapping[str, T.StructType], reserved: Iterable[str], archive: DataFrame | None = None
+) -> tuple[LoadedExports, DataFrame]:
+    """:func:`load_exports`, with each column that ``known`` lacks added to its sheet as text.
+
+    Also returns one row per file and headed column: ``file_id``, ``sheet``, ``column_no``, ``column_name`` and
+    ``stored_as``. A new column is stored under its name unless another column or ``reserved`` has that name in
+    any case, or the file has it twice. It then gets a number, as in ``remark_2``.
+    """
+    spark, file_columns = exports.sparkSession, columns_except(exports.columns, [FILE_BYTES])
+    decoded = _decode(exports, dict.fromkeys(known))
+    columns = stash(_headed_columns(decoded))
+    distinct = columns.groupBy("sheet", "column_name", "use").agg(F.avg("column_no").alias("position"))
+    taken = {name.lower() for name in (*reserved, *file_columns, SHEET_ROW, BAD_COLUMNS)}
+    found = _all_of(distinct.orderBy("position", "column_name", "use"))
+    schemas, stored_as = _extend(known, found, taken, file_columns)
+    names = spark.createDataFrame(stored_as, "sheet string, column_name string, use int, stored_as string")
+    # The broadcast has one row per column of the result.
+    columns = columns.join(F.broadcast(names), ["sheet", "column_name", "use"]).drop("use")
+    wanted = {name: columns_except(schema.names, file_columns) for name, schema in schemas.items()}
+    return LoadedExports(_lined_up(decoded, columns, wanted), schemas, file_columns, archive), columns
+
+
+def _lined_up(decoded: DataFrame, columns: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Bring the cells of each data row from the order of its file into that of its sheet's ``wanted`` columns."""
+    names = recode("sheet", {sheet: name_array(each) for sheet, each in wanted.items()})
+    numbers = F.map_from_entries(F.collect_list(F.struct("stored_as", "column_no")))
+    layouts = columns.groupBy(FILE_ID, "sheet").agg(numbers.alias("numbers"))
+    layouts = layouts.withColumn("numbers", F.transform(names, lambda name: col("numbers")[name]))
+    cells = F.transform("numbers", lambda number: F.get("cells", number - 1))
+    joined = decoded.join(stash(layouts), [FILE_ID, "sheet"], "left")
+    return joined.withColumn("cells", F.when(col(SHEET_ROW) > HEADER_ROW, cells).otherwise(F.array_compact("cells")))
+
+
+def _headed_columns(decoded: DataFrame) -> DataFrame:
+    """The columns of each file's sheets. ``use`` counts those of one name, a header without a group first."""
+    headers = decoded.where(col(SHEET_ROW) == HEADER_ROW).select(FILE_ID, "sheet", F.posexplode("cells"))
+    named = headers.where("col IS NOT NULL").withColumn("column_name", F.substring_index("col", "/", -1))
+    same_name = Window.partitionBy(FILE_ID, "sheet", "column_name").orderBy(F.expr("col != column_name"), "pos")
+    use = F.row_number().over(same_name).alias("use")
+    return named.select(FILE_ID, "sheet", F.expr("pos + 1 AS column_no"), "column_name", use)
+
+
+def _extend(
+    known: Mapping[str, T.StructType], found: Sequence[Row], taken: set[str], file_columns: Sequence[str]
+) -> tuple[dict[str, T.StructType], list[tuple]]:
+    """The schemas with the new ones of the ``found`` columns, and the stored name of each found column."""
+    schemas = {sheet: T.StructType(list(schema)) for sheet, schema in known.items()}
+    taken = taken | {name.lower() for schema in known.values() for name in schema.names} | {""}
+    new_names, stored_as = {}, []
+    for sheet, name, use, _ in found:
+        stored = name
+        if use > 1 or name not in columns_except(known[sheet].names, file_columns):
+            if (name, use) not in new_names:
+                candidates = (f"{name}_{number}" if number > 1 else name for number in count(use))
+                new_names[name, use] = next(candidate for candidate in candidates if candidate.lower() not in taken)
+            stored = new_names[name, use]
+            taken.add(stored.lower())
+            schemas[sheet].add(stored, T.StringType())
+        stored_as.append((sheet, name, use, stored))
+    return schemas, stored_as
+
+
+def describe_columns(exports: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
+    """Every ``header`` of these or all sheets: how many ``files`` have it, its mean ``position`` and ``data_type``.
 
     The type is the narrowest that reads all its cells in all files, so none is lost by loading with it.
     """
-    decoded = _decode(exports.select(FILE_ID, FILE_BYTES), dict.fromkeys(sheets))
+    decoded = _decode(exports.select(FILE_ID, FILE_BYTES), None if sheets is None else dict.fromkeys(sheets))
     cells = decoded.select(FILE_ID, "sheet", SHEET_ROW, F.posexplode("cells").alias("place", "cell"))
     is_header = col(SHEET_ROW) == HEADER_ROW
     per_file = cells.groupBy(FILE_ID, "sheet", "place").agg(
         F.max(F.when(is_header, col("cell"))).alias("header"),
         F.bit_and(F.when(~is_header, readable_types("cell"))).alias("types"),
     )
-    return per_file.groupBy("sheet", "header").agg(
+    return per_file.where("header IS NOT NULL").groupBy("sheet", "header").agg(
         F.count_distinct(FILE_ID).alias("files"),
         (F.avg("place") + 1).alias("position"),
         narrowest_type(F.bit_and("types")).alias("data_type"),
@@ -165,41 +188,36 @@ def infer_schemas(exports: DataFrame, sheets: Sequence[str], times: Sequence[str
 
     Day numbers look like any other number, so the columns that hold times must be named in ``times``.
     """
-    found = describe_columns(exports, sheets).orderBy("position", "header").take(_MAX_COLUMNS + 1)
-    if len(found) > _MAX_COLUMNS:
-        raise SchemaError(f"the files have over {_MAX_COLUMNS} different headers; they cannot be exports of one form")
     schemas = {sheet: T.StructType() for sheet in sheets}
-    for column in found:
+    for column in _all_of(describe_columns(exports, sheets).orderBy("position", "header")):
         data_type = "timestamp_ntz" if column.header in times else column.data_type
         schemas[column.sheet].add(column.header, T.DataType.fromDDL(data_type))
     return schemas
 
 
-def build_workbooks(sheets: Mapping[str, DataFrame]) -> DataFrame:
-    """Loaded sheets as one workbook per file again: ``file_id`` and ``file_bytes``, with times shown as such.
+def remove_rows(exports: DataFrame, rows: DataFrame) -> DataFrame:
+    """Readable ``exports`` less the ``rows``, which are given by ``file_id``, ``sheet`` and ``sheet_row``.
 
-    One task assembles each file, from no more rows than a task once read out of it.
+    Nothing else in a file changes: not its headers, formats or unreadable cells, nor its unknown columns and sheets.
     """
-    layout, rows = {}, {}
-    for name, table in sheets.items():
-        cells = {field.name: _as_cell(field) for field in table.drop(FILE_ID, SHEET_ROW).schema}
-        layout[name] = {column: kind for column, (kind, _) in cells.items()}
-        texts = F.array(*(value.cast("string") for _, value in cells.values()))
-        rows[name] = table.select(FILE_ID, SHEET_ROW, texts.alias("cells"))
-    per_file = stack_tables(rows, "sheet").groupBy(FILE_ID)
-    shape = f"{FILE_ID} bigint, {FILE_BYTES} binary"
-    return per_file.applyInArrow(lambda file_rows: xlsx_writer.encode_file(file_rows, layout), shape)
-
-
-def _as_cell(field: T.StructField) -> tuple[str, Column]:
-    if isinstance(field.dataType, T.TimestampNTZType | T.TimestampType | T.DateType):
-        return "time", timestamp_to_serial(as_timestamp(field))
-    if isinstance(field.dataType, T.BooleanType):
-        return "logical", col(field.name).cast("int")
-    return "number" if isinstance(field.dataType, T.NumericType) else "text", col(field.name)
-
-
-def _decode(exports: DataFrame, wanted: xlsx_reader.SheetColumns) -> DataFrame:
-    ordered = spread(exports.select(*columns_except(exports.columns, [FILE_BYTES]), FILE_BYTES))
+    deletions = rows.groupBy(FILE_ID).agg(F.collect_list(F.struct("sheet", SHEET_ROW)).alias("__rows"))
+    ordered = _bytes_last(exports)
+    return left_join(ordered, deletions, [FILE_ID]).mapInArrow(xlsx_writer.shorten_files, ordered.schema)
+
+
+def _all_of(columns: DataFrame) -> list[Row]:
+    found = columns.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise SchemaError(f"the files have over {MAX_COLUMNS} different headers; they cannot be exports of one form")
+    return found
+
+
+def _bytes_last(exports: DataFrame) -> DataFrame:
+    return exports.select(*columns_except(exports.columns, [FILE_BYTES]), FILE_BYTES)
+
+
+def _decode(exports: DataFrame, wanted: xlsx_reader.SheetColumns, path: str | None = None) -> DataFrame:
+    ordered = _bytes_last(exports)
     shape = T.StructType(ordered.schema.fields[:-1] + from_arrow_schema(xlsx_reader.DECODED_FIELDS).fields)
-    return stash(ordered.mapInArrow(partial(xlsx_reader.decode_files, wanted=wanted), shape))
+    decoded = ordered.mapInArrow(partial(xlsx_reader.decode_files, wanted=wanted), shape)
+    return store(decoded, path or new_folder(exports.sparkSession, "decoded"))

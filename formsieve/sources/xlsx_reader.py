@@ -18,6 +18,7 @@ import pyarrow as pa
 
 EMPTY_FILE = "the file is empty"
 HEADER_ROW = 1
+MAX_COLUMNS = 2**14
 _LAST_ROW = 2**20
 
 # What ``decode_files`` adds to the columns that identify a file.
@@ -32,8 +33,8 @@ _DAMAGED_CONTENT = (ElementTree.ParseError, LookupError, OverflowError, ValueErr
 # A character that XML cannot hold is written as its code, such as _x000D_. Surrogates are no characters.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
-# The columns to take from each sheet. None takes all that have a header, in the order of the file.
-SheetColumns = Mapping[str, Sequence[str] | None]
+# The columns to take from each sheet. None takes all from A to the last with a header, or those of all sheets.
+SheetColumns = Mapping[str, Sequence[str] | None] | None
 
 
 def decode_files(batches: Iterator[pa.RecordBatch], wanted: SheetColumns) -> Iterator[pa.RecordBatch]:
@@ -58,8 +59,9 @@ def decode_file(content: bytes | None, wanted: SheetColumns) -> list[tuple]:
     rows = [(None, None, None, None)]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet_parts, strings = _open_workbook(archive)
-            for sheet, columns in wanted.items():
+            sheet_parts, shared = workbook_parts(archive)
+            strings = [_rich_text(item) for item in _elements(archive, shared, "si")] if shared else []
+            for sheet, columns in (dict.fromkeys(sheet_parts) if wanted is None else wanted).items():
                 if sheet in sheet_parts:
                     table = _pick_columns(_sheet_rows(archive, sheet_parts[sheet], strings), columns)
                     rows += [(sheet, number, cells, None) for number, cells in table]
@@ -77,14 +79,15 @@ def _pick_columns(rows: Iterator[tuple[int, dict]], columns: Sequence[str] | Non
             last_first = list(reversed(headers.items()))
             places = {header.rpartition("/")[2]: place for place, header in last_first}
             places |= {header: place for place, header in last_first}
-            picked = list(headers) if columns is None else [places.get(name) for name in columns]
+            every_place = range(1, max(headers, default=0) + 1)
+            picked = every_place if columns is None else [places.get(name) for name in columns]
         elif cells:
             yield number, [cells.get(place) for place in picked]
-    yield HEADER_ROW, list(headers.values())
+    yield HEADER_ROW, [headers.get(place) for place in (picked if columns is None else headers)]
 
 
-def _open_workbook(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
-    """The archive member of each sheet by name, and the strings that the sheets share."""
+def workbook_parts(archive: zipfile.ZipFile) -> tuple[dict[str, str], str | None]:
+    """The archive member of each sheet by name, and that of the strings that the sheets share."""
     workbook = dict(_relations(archive, "").values())["officeDocument"]
     relations = _relations(archive, workbook)
     sheets = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets")
@@ -94,8 +97,7 @@ def _open_workbook(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]
     for sheet in sheets:
         attributes = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
         sheet_parts[attributes["name"]] = relations[attributes["id"]][1]
-    strings = dict(relations.values()).get("sharedStrings")
-    return sheet_parts, [_rich_text(item) for item in _elements(archive, strings, "si")] if strings else []
+    return sheet_parts, dict(relations.values()).get("sharedStrings")
 
 
 def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -128,6 +130,8 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
         cells, place = {}, 0
         for cell in row:
             place = _column_number(cell.get("r", "")) or place + 1
+            if not 1 <= place <= MAX_COLUMNS:
+                raise ValueError(f"a sheet has no column {place}")
             kind, value = cell.get("t"), cell.findtext(namespace + "v")
             if kind == "inlineStr":
                 cells[place] = "".join(map(_rich_text, cell.findall(namespace + "is")))

@@ -1,110 +1,55 @@
-"""The part of writing spreadsheets that runs inside tasks: from cell text to one file's bytes, and to storage.
-
-The module imports nothing from the library, so it can be sent along with a task to executors on which
-the library is not installed.
-"""
+"""The part of writing spreadsheets that runs inside tasks: taking rows out of one file's bytes."""
 
 import io
-import posixpath
 import re
-import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping
-from xml.sax.saxutils import escape, quoteattr
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import compute, fs
-
-# Per sheet, the kind of each column by name: one of the keys of ``_CELLS``.
-Layout = Mapping[str, Mapping[str, str]]
-
-# The markup of the Office Open XML format. Style 1 shows a day number as a date and time.
-_CELLS = {
-    "text": '<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>',
-    "number": "<c><v>{}</v></c>",
-    "logical": '<c t="b"><v>{}</v></c>',
-    "time": '<c s="1"><v>{}</v></c>',
-}
-_SCHEMAS = "http://schemas.openxmlformats.org"
-_MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
-_RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
-_MEDIA_TYPE = "application/vnd.openxmlformats-"
-_STYLES = f"""<styleSheet {_MAIN}>
-<numFmts count="1"><numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>
-<fonts count="1"><font/></fonts><fills count="1"><fill><patternFill/></fill></fills>
-<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>
-<cellXfs count="2"><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>"""
-
-# Characters that XML cannot hold, and an underscore that would be read as the start of such a code.
-_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
-
-
-def encode_file(rows: pa.Table, layout: Layout) -> pa.Table:
-    """One file's rows of (file_id, sheet, sheet_row, cells) as a single row of (file_id, file_bytes)."""
-    parts = _package(list(layout))
-    for number, (sheet, kinds) in enumerate(layout.items(), start=1):
-        cells = rows.filter(compute.field("sheet") == sheet).sort_by("sheet_row")["cells"].to_pylist()
-        body = _row(kinds, ["text"] * len(kinds)) + "".join(_row(row, kinds.values()) for row in cells)
-        parts[f"xl/sheet{number}.xml"] = f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, markup in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), markup, zipfile.ZIP_DEFLATED)
-    return pa.table({"file_id": rows["file_id"][:1], "file_bytes": [content.getvalue()]})
-
-
-def _row(texts: Iterable[str | None], kinds: Iterable[str]) -> str:
-    cells = (
-        "<c/>" if text is None else _CELLS[kind].format(escape(_NEEDS_CODE.sub(_code, text)))
-        for text, kind in zip(texts, kinds)
-    )
-    return f"<row>{''.join(cells)}</row>"
-
-
-def _code(character: re.Match) -> str:
-    return f"_x{ord(character[0]):04X}_"
-
-
-def _package(sheets: list[str]) -> dict[str, str]:
-    """The parts of a workbook other than its sheets, by their names in the archive."""
-    members = [("worksheet", f"sheet{number}.xml") for number in range(1, len(sheets) + 1)] + [("styles", "styles.xml")]
-    types = f'<Default Extension="rels" ContentType="{_MEDIA_TYPE}package.relationships+xml"/>' + "".join(
-        f'<Override PartName="/xl/{name}" ContentType="{_MEDIA_TYPE}officedocument.spreadsheetml.{kind}+xml"/>'
-        for kind, name in [("sheet.main", "workbook.xml"), *members]
-    )
-    index = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="id{n}"/>' for n, name in enumerate(sheets, 1))
-    return {
-        "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">{types}</Types>',
-        "_rels/.rels": _relations([("officeDocument", "xl/workbook.xml")]),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_RELATION}"><sheets>{index}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": _relations(members),
-        "xl/styles.xml": _STYLES,
-    }
-
-
-def _relations(targets: list[tuple[str, str]]) -> str:
-    links = "".join(
-        f'<Relationship Id="id{number}" Type="{_RELATION}/{kind}" Target="{name}"/>'
-        for number, (kind, name) in enumerate(targets, start=1)
-    )
-    return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
 
+from formsieve.sources.xlsx_reader import workbook_parts
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI."""
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+# A row of a sheet's markup, and the row number in the address of a row or a cell.
+_ROW = re.compile(rb"<((?:\w+:)?row)(?=[\s/>])[^>]*?(?:/>|>.*?</\1\s*>)", re.DOTALL)
+_ADDRESS = re.compile(rb"""(<(?:\w+:)?(?:row|c)(?=\s)[^>]*?\sr\s*=\s*["'][A-Z]*)([0-9]+)""")
 
 
-def write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """Write rows of (name, bytes) as files. Each appears whole, and a retried task writes the same again."""
-    file_system, folder = open_folder(folder_uri)
+def shorten_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply the last column of ``batches``, a list of ``sheet`` and ``sheet_row``, to the file in the one before."""
     for batch in batches:
-        for name, content in zip(*batch.columns):
-            draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(content.as_py() or b"")
-            file_system.move(draft, posixpath.join(folder, name.as_py()))
-        yield batch.select([0])
+        *_, contents, deletions = batch.columns
+        for position, (content, rows) in enumerate(zip(contents, deletions)):
+            shortened = without_rows(content.as_py(), [(row["sheet"], row["sheet_row"]) for row in rows.as_py() or ()])
+            columns = [*batch.slice(position, 1).columns[:-2], pa.array([shortened], contents.type)]
+            yield pa.record_batch(columns, names=batch.schema.names[:-1])
+
+
+def without_rows(content: bytes, rows: Iterable[tuple[str, int]]) -> bytes:
+    """A workbook less these rows, given by sheet and number. The rows below move up, and all else stays as it is."""
+    result, doomed = io.BytesIO(), defaultdict(set)
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(result, "w") as target:
+        sheet_parts, _ = workbook_parts(source)
+        for sheet, number in rows:
+            doomed[sheet_parts[sheet]].add(number)
+        if not doomed:
+            return content
+        for name in source.namelist():
+            part = _close_up(source.read(name), doomed[name]) if name in doomed else source.read(name)
+            target.writestr(zipfile.ZipInfo(name), part, zipfile.ZIP_DEFLATED)
+    return result.getvalue()
+
+
+def _close_up(markup: bytes, doomed: set[int]) -> bytes:
+    number = gone = 0
+
+    def move_up(row: re.Match) -> bytes:
+        nonlocal number, gone
+        address = _ADDRESS.match(row[0])
+        number = int(address[2]) if address else number + 1
+        if number in doomed:
+            gone += 1
+            return b""
+        return _ADDRESS.sub(rb"\g<1>%d" % (number - gone), row[0])
+
+    return _ROW.sub(move_up, markup)

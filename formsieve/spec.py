@@ -15,15 +15,20 @@ SHEET = "sheet"
 
 @dataclass(frozen=True)
 class ColumnRange:
-    """The columns from ``first`` through ``last`` except ``ignore``, so new questions need no change."""
+    """The columns from ``first`` through ``last``, and ``also`` these elsewhere, except ``ignore``.
+
+    A new question within the range thus needs no change.
+    """
 
     first: str
     last: str
     ignore: Sequence[str] = ()
+    also: Sequence[str] = ()
 
     def resolve(self, columns: Sequence[str]) -> list[str]:
         """The names that the range covers in a table with these columns."""
-        return columns_except(column_range(columns, self.first, self.last), self.ignore)
+        covered = {*column_range(columns, self.first, self.last), *self.also}
+        return columns_except((name for name in columns if name in covered), self.ignore)
 
 
 @dataclass(frozen=True)

@@ -12,18 +12,19 @@ from formsieve.checklist import CHECKLIST, EXPORT_SCHEMAS
 from formsieve.operators.reshape import stack_tables
 from formsieve.plans.workbooks import ARCHIVE, REJECTED_FILES
 from formsieve.sources import files
+from formsieve.sources.export_folder import ExportFolder, write_folder
 from formsieve.sources.keyed_table import append_batch, read_batches
 from formsieve.sources.scratch import state_folder
 from formsieve.sources.tables import Bundle, read_table, side_by_side, write_table
-from formsieve.sources.workbooks import FILE_ID, FILE_NAME, empty_files, load_exports, stream_folder, write_folder
+from formsieve.sources.workbooks import FILE_ID, FILE_NAME, load_exports, with_real_names
 from formsieve.sources.xlsx_reader import EMPTY_FILE
 from formsieve.spec import SHEET
 from formsieve.streaming.replay import RUNS, delivery_of
-from formsieve.streaming.running import catch_up, for_each_batch
+from formsieve.streaming.running import catch_up, for_each_batch, work_path
 
 
 def load_arriving_exports(
-    spark: SparkSession, inbox: str, schemas: Mapping[str, T.StructType], folder: str, files_per_batch: int = 10_000
+    inbox: ExportFolder, schemas: Mapping[str, T.StructType], folder: str, files_per_batch: int = 10_000
 ) -> DataStreamWriter:
     """Append the typed rows of each new file in ``inbox`` to one table per sheet, exactly once.
 
@@ -31,29 +32,31 @@ def load_arriving_exports(
     """
 
     def handle(new: Bundle, batch: int) -> None:
-        loaded = load_exports(new["exports"], schemas)
+        loaded = load_exports(new["exports"], schemas, inbox.archive, work_path(folder, "decoded"))
         tables = {name: loaded.sheet(name) for name in schemas} | {REJECTED_FILES: loaded.rejected()}
         writes = {name: partial(append_batch, rows, files.join(folder, name), batch) for name, rows in tables.items()}
-        side_by_side(spark, writes | {"empty files": partial(reject_empty_files, spark, inbox, folder)})
+        side_by_side(inbox.spark, writes)
 
-    return for_each_batch({"exports": stream_folder(spark, inbox, files_per_batch)}, handle, folder)
+    return for_each_batch({"exports": inbox.stream(files_per_batch)}, handle, folder)
 
 
-def reject_empty_files(spark: SparkSession, inbox: str, folder: str) -> None:
-    """Bring ``rejected_files`` up to date with the files of zero length, which never reach a batch."""
-    empty = empty_files(spark, inbox).select(FILE_ID, FILE_NAME, F.lit(EMPTY_FILE).alias("reason"))
-    write_table(empty, files.join(folder, REJECTED_FILES), "empty")
+def reject_empty_files(inbox: ExportFolder, folder: str) -> None:
+    """Bring ``rejected_files`` up to date with the files of zero length, which never reach a batch.
+
+    This lists the whole inbox, so call it after a run or on a schedule of its own.
+    """
+    empty = inbox.empty_files().select(FILE_ID, FILE_NAME, F.lit(EMPTY_FILE).alias("reason"))
+    write_table(with_real_names(empty, inbox.archive), files.join(folder, REJECTED_FILES), "empty")
 
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived exports through a watched folder, and summarise the stored rows per file and sheet."""
     folder = state_folder(spark, "stream_ingest_workbooks", data_dir, output_dir)
-    archive = read_table(spark, data_dir, ARCHIVE)
-    inbox = files.join(folder, "inbox")
+    inbox = ExportFolder(spark, files.join(folder, "inbox"), read_table(spark, data_dir, ARCHIVE))
     for deliveries in RUNS:
-        sizes = [write_folder(delivery_of(archive, number), inbox) for number in deliveries]
-        catch_up(spark, [load_arriving_exports(spark, inbox, EXPORT_SCHEMAS, folder, max(*sizes, 1))])
-    reject_empty_files(spark, inbox, folder)
+        sizes = [write_folder(delivery_of(inbox.archive, number), inbox.path) for number in deliveries]
+        catch_up(spark, [load_arriving_exports(inbox, EXPORT_SCHEMAS, folder, max(*sizes, 1))])
+    reject_empty_files(inbox, folder)
 
     file_id = T.StructField(FILE_ID, T.LongType())
     tables = {

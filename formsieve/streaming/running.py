@@ -60,6 +60,11 @@ def for_each_batch(
     return _with_progress(combined.writeStream.foreachBatch(split), folder)
 
 
+def work_path(folder: str, name: str) -> str:
+    """Where a stream keeps an intermediate result. Each batch replaces that of the last, so none pile up."""
+    return files.join(folder, "work", name)
+
+
 def catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
     queries = []

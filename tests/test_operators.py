@@ -14,7 +14,7 @@ from formsieve.operators.lists import ValueList, collect_in_order, concat_unique
 from formsieve.operators.profile import profile_table
 from formsieve.operators.resolve import cascade_delete, superseded_rows
 from formsieve.operators.sorting import descending, number_rows, sort_rows
-from formsieve.settings import HOT_GROUP_ROWS, MAX_CELL_BYTES
+from formsieve.settings import HOT_GROUP_ROWS
 from formsieve.spec import ColumnRange
 from tests.compare import assert_same_rows, tuples, values
 
@@ -154,14 +154,11 @@ def test_audit_of_a_wide_and_of_an_empty_table(spark):
     assert audit.audit_duplicates(wide.where("false"), *arguments).isEmpty()
 
 
-def test_a_list_too_long_for_a_cell_is_stored_whole(spark, table, configured):
-    with configured({HOT_GROUP_ROWS.key: 8, MAX_CELL_BYTES.key: 400}):
-        report = {row[KEY]: row for row in audit.duplicate_report(table, [KEY], [audit.index_list(ID)], [ID]).collect()}
-    assert report["big"].index_count == 40
-    assert report[None].indexes == ", ".join(str(row[2]) for row in GROUPS[None])
-    pieces = spark.read.parquet(report["big"].indexes.removeprefix("stored in ")).where(f"`{KEY}` = 'big'")
-    texts = [text for _, text in tuples(pieces, "piece_no", "piece_text")]
-    assert len(texts) >= 5 and ", ".join(texts) == ", ".join(str(row[2]) for row in GROUPS["big"])
+def test_a_list_that_is_made_in_many_pieces_is_whole_in_its_cell(table, configured):
+    with configured({HOT_GROUP_ROWS.key: 8}):
+        report = audit.duplicate_report(table, [KEY], [audit.index_list(ID)], [ID])
+        listed = set(tuples(report, KEY, "index_count", "indexes"))
+    assert listed == {(key, len(rows), ", ".join(str(row[2]) for row in rows)) for key, rows in GROUPS.items()}
 
 
 @pytest.mark.parametrize("row_id", [["id"], []], ids=["with ids", "without ids"])

@@ -1,17 +1,21 @@
 """The shapes of physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from pathlib import Path
+from statistics import median
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from formsieve.checklist import CHECKLIST
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.resolve import SUPERSEDED
-from formsieve.plans import discrepancies, duplicates, monitoring, rates, rooms, validation
+from formsieve.plans import discrepancies, duplicates, monitoring, rates, rooms, stages, validation
 from formsieve.plans.steps import cleaning
-from formsieve.sources.tables import read_sheets
+from formsieve.settings import HOT_GROUP_ROWS
+from formsieve.sources.tables import read_sheets, read_submissions, write_bundle
+from tests.compare import stored_rows
 
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -77,3 +81,34 @@ def test_a_submission_with_a_third_of_all_rooms_is_split_over_tasks(spark, confi
         ):
             joined.toArrow()
             assert "skew=true" in plan_of(joined)
+
+
+def test_rooms_are_joined_to_their_submissions_once_also_with_hot_groups(spark, configured, messy_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with configured({HOT_GROUP_ROWS.key: 3}):
+        plans.append(plan_of(cleaning.raw_room_audit(spark, messy_dir)))
+    assert len(re.findall(r"Join .*_parent_index", "".join(plans))) == 1
+    assert "".join(plans).count("hygiene_rooms.parquet") == 1 and "Union" in plans[-1]
+
+
+def test_reports_are_cut_by_bytes_when_one_site_has_many_large_groups(spark, configured, larger_sample_dir, output_dir):
+    copies = read_submissions(spark, larger_sample_dir, CHECKLIST).withColumn("copy", F.explode(F.lit([*range(12)])))
+    shared = {"_index": "_index * 12 + copy", "_uuid": "_uuid || copy"}
+    shared["site_id"] = "IF(site_id = 1, 1, site_id * 12 + copy)"
+    shared["visit_time"] = "IF(site_id = 1, CAST(trunc(visit_time, 'year') AS timestamp_ntz), visit_time)"
+    with configured({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        submissions = copies.withColumns({name: F.expr(value) for name, value in shared.items()})
+        reports = write_bundle(stages.submission_reports(submissions, CHECKLIST), output_dir)
+    for name in reports:
+        parts = [stored_rows(path) for path in sorted(Path(output_dir, name).glob("*.parquet"))]
+        sizes = [sum(len(row["uuids"]) + len(row["indexes"]) for row in part) for part in parts]
+        assert len(parts) == 32 and max(sizes) <= 2 * median(sizes)
+    numbers = [row["group_id"] for row in stored_rows(output_dir, "submission_report")]
+    counts = [row["submissions"] for row in stored_rows(output_dir, "submission_duplicates")]
+    assert numbers == list(range(1, len(counts) + 1)) and counts == sorted(counts, reverse=True)
