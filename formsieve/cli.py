@@ -1,4 +1,4 @@
-"""The command line: clean a dataset or a folder of spreadsheets, or run any single job."""
+"""The command line: clean a dataset or a folder of spreadsheets, or run any single stage or job."""
 
 import argparse
 import importlib
@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from formsieve import models, plans, streaming
 from formsieve.checklist import CHECKLIST, EXPORT_SCHEMAS
 from formsieve.functions.columns import SchemaError
+from formsieve.plans.edited_reports import EditableWorkflow
 from formsieve.plans.resume import ResumableWorkflow
 from formsieve.plans.stages import RoomPolicy, run_workflow
 from formsieve.plans.workbooks import clean_exports, store_as_workbooks
 from formsieve.session import get_session, shuffle_settings, unless_configured
+from formsieve.sources.export_folder import ExportFolder
 from formsieve.sources.scratch import require_apart
 from formsieve.sources.tables import read_bundle, write_table
-from formsieve.sources.workbooks import read_folder
 from formsieve.spec import FormSpec
 
 
@@ -29,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except SchemaError as error:
+    except (SchemaError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -53,8 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--input", required=True, help="the folder to read")
     folders.add_argument("--output", required=True, help="the folder to write")
     folders.add_argument("--master", help="a Spark master URL, if spark-submit does not set one")
-    cleaning = argparse.ArgumentParser(add_help=False, parents=[folders])
-    cleaning.add_argument("--form", type=Path, help="a JSON form description; the hygiene checklist by default")
+    form = argparse.ArgumentParser(add_help=False, parents=[folders])
+    form.add_argument("--form", type=Path, help="a JSON form description; the hygiene checklist by default")
+    cleaning = argparse.ArgumentParser(add_help=False, parents=[form])
     cleaning.add_argument("--policy", type=RoomPolicy, choices=list(RoomPolicy), default=RoomPolicy.DROP_OLDEST)
 
     parser = argparse.ArgumentParser(prog="formsieve", description=__doc__)
@@ -65,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     workbooks = commands.add_parser("clean-workbooks", parents=[cleaning], help="run the workflow on .xlsx files")
     workbooks.add_argument("--write-workbooks", action="store_true", help="also write each cleaned export as .xlsx")
     workbooks.set_defaults(action=_clean_workbooks)
+    for name in ("audit_submissions", "clean_submissions", "audit_rooms", "clean_rooms"):
+        stage = getattr(EditableWorkflow, name)
+        command = commands.add_parser(name.replace("_", "-"), parents=[form], help=inspect.getdoc(stage))
+        command.set_defaults(action=_run_stage, stage=stage)
+        if "report_path" in inspect.signature(stage).parameters:
+            command.add_argument("--report", required=True, help="the CSV report to clean by, a file or a folder")
     run = commands.add_parser("run", parents=[folders], help="run one job and store what it returns as 'result'")
     run.add_argument("job", choices=find_jobs(), metavar="job")
     run.set_defaults(action=_run)
@@ -84,9 +92,19 @@ def _clean(options: argparse.Namespace) -> None:
 def _clean_workbooks(options: argparse.Namespace) -> None:
     spec, schemas = _form(options), None if options.form else EXPORT_SCHEMAS
     with _session(options) as spark:
-        final = clean_exports(read_folder(spark, options.input), options.output, spec, schemas, options.policy)
+        exports = ExportFolder(spark, options.input).read()
+        cleaned = clean_exports(exports, options.output, spec, schemas, options.policy)
         if options.write_workbooks:
-            store_as_workbooks(final, options.output)
+            store_as_workbooks(exports, cleaned, options.output)
+
+
+def _run_stage(options: argparse.Namespace) -> None:
+    with _session(options) as spark:
+        workflow = EditableWorkflow(spark, options.input, options.output, _form(options))
+        if "report" in options:
+            options.stage(workflow, options.report)
+        else:
+            print(options.stage(workflow))
 
 
 def _run(options: argparse.Namespace) -> None:

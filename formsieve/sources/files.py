@@ -44,6 +44,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def changed_since_stored(spark: SparkSession, folder: str) -> bool:
+    """Whether a file in a table's folder is newer than the marker with which Spark finished the table."""
+    file_system, location = _open(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    times = {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
+    return "_SUCCESS" in times and max(times.values()) > times["_SUCCESS"]
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a new small file, which appears whole or not at all."""
     folder, name = posixpath.split(path)

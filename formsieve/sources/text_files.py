@@ -49,6 +49,14 @@ def read_csv(
     return tidy_text(table)
 
 
+def read_edited_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, or a folder of files, that a person has saved: all as text, with any kind of line end."""
+    # An edit leaves the checksum beside a local file out of date, so local files are read without checksums.
+    unchecked = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+    reader = spark.read.options(**_CSV_DIALECT, **unchecked, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    return tidy_text(reader.csv(path))
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Store one JSON document per row, replacing earlier output."""
     df.write.mode("overwrite").json(path)

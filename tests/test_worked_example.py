@@ -1,5 +1,6 @@
 """The four stages on another form, with ten submissions whose fate was traced by hand."""
 
+import csv
 import json
 from datetime import date, datetime
 
@@ -164,10 +165,36 @@ def test_command_line_on_tables(spark, tables, options, tmp_path, output_dir):
     assert survivors(spark, f"{output_dir}/final") == SURVIVORS["keep_latest"]
 
 
+def test_stage_by_stage_with_reports_that_come_back_edited(spark, tables, options, tmp_path, output_dir):
+    def finish(submission_report):
+        assert cli.main(["clean-submissions", *options, "--report", str(submission_report)]) == 0
+        assert cli.main(["audit-rooms", *options]) == 0
+        assert cli.main(["clean-rooms", *options, "--report", f"{output_dir}/handouts/room_report"]) == 0
+        return survivors(spark, f"{output_dir}/final")
+
+    def save(lines):
+        with handout.open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file).writerows(lines)
+
+    write_bundle(tables, str(tmp_path / "input"))
+    assert cli.main(["audit-submissions", *options]) == 0
+    (handout,) = tmp_path.glob("output/handouts/submission_report/*.csv")
+    header, *lines = csv.reader(handout.read_text().splitlines())
+    assert [line[header.index("indexes")] for line in lines] == [row[7] for row in SUBMISSION_REPORT]
+    assert finish(handout.parent) == SURVIVORS["drop_oldest"]
+
+    save([header, *lines[1:]])
+    spared = set(map(int, SUBMISSION_REPORT[0][7].split(", ")))
+    assert finish(handout)["Ward check"] == sorted({*KEPT, *spared}) != KEPT
+    assert cli.main(["audit-submissions", *options]) == 1 and handout.exists()
+    save(line[:3] for line in [header, *lines])
+    assert cli.main(["clean-submissions", *options, "--report", str(handout)]) == 1
+
+
 def test_command_line_on_a_spreadsheet_with_undeclared_columns(spark, options, tmp_path, output_dir):
     (tmp_path / "input" / "ward export (2).xlsx").write_bytes(workbook(SHEETS))
     assert cli.main(["clean-workbooks", *options, "--write-workbooks"]) == 0
-    assert len(list(tmp_path.glob("output/cleaned_workbooks/site-file*-ward-export-2-.xlsx"))) == 1
+    assert len(list(tmp_path.glob("output/cleaned_workbooks/*/*/site-file*-ward-export-2-.xlsx"))) == 1
     assert survivors(spark, f"{output_dir}/final") == SURVIVORS["drop_oldest"]
     assert [tuple(row.values())[1:] for row in stored_rows(output_dir, "reports", "room_report")] == ROOM_REPORT
     assert [row["weight"] for row in stored_rows(output_dir, "final", "notes")] == [2.5]
