@@ -4,16 +4,16 @@ from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
 from formsieve.checklist import ANSWERS, CHECKLIST, EXPORT_SCHEMAS, ROOM_ANSWERS
 from formsieve.plans import shared_sql, workbooks, workflow_sql
+from formsieve.plans.consolidation import consolidate_export_archive
 from formsieve.plans.rooms_sql import COMBINED_ROOMS
 from formsieve.plans.steps.cleaning_sql import VISIT_AUDIT
 from formsieve.sources import xlsx_reader, xlsx_writer
-from formsieve.sources.workbooks import load_exports, read_folder
+from formsieve.sources.export_folder import ExportFolder
 from formsieve.streaming.exports import stream_ingest_workbooks
 from tests import messy
 from tests.compare import assert_same_rows, dict_rows, sql_rows, stored_rows, tuples
@@ -88,8 +88,9 @@ def exports(tmp_path_factory):
     return Exports(tmp_path_factory.mktemp("exports"))
 
 
-def rejected(output_dir: str) -> dict[int, str]:
+def rejected(output_dir: str, file_name: str = "export.xlsx") -> dict[int, str]:
     rows = stored_rows(output_dir, "rejected_files")
+    assert {row["file_name"] for row in rows} == {file_name}
     assert all(row["reason"] for row in rows) and len({row["file_id"] for row in rows}) == len(rows)
     return {row["file_id"]: row["reason"] for row in rows}
 
@@ -112,7 +113,8 @@ def test_validation(spark, exports, output_dir):
 def test_discovered_columns(spark, exports):
     found = workbooks.discover_workbook_columns(spark, exports.data_dir)
     columns = {(row["sheet"], row["header"]): (row["files"], row["data_type"]) for row in dict_rows(found)}
-    assert len(columns) == sum(len(messy.SCHEMAS[name]) - 1 for name in CHECKLIST.all_sheets) + 2
+    assert len(columns) == sum(len(messy.SCHEMAS[name]) - 1 for name in CHECKLIST.all_sheets) + 3
+    assert columns["Checklists", "_index"] == (1, "bigint")
     assert columns["checklists", "form/_id"] == (3, "bigint")
     assert columns["checklists", "form/visit_time"] == (3, "double")
     assert columns["kmc_rooms", "form/remark_kmc"] == (4, "string")
@@ -163,26 +165,105 @@ def test_each_file_is_cleaned_alone(spark, exports, output_dir):
         assert {row["file_id"] for row in stored_rows(output_dir, "reports", report)} == {1, 2, 3}
 
 
-def test_cleaned_workbooks_read_back_as_the_final_tables(spark, exports, output_dir):
-    listed = workbooks.export_cleaned_workbooks(spark, exports.data_dir, output_dir)
-    folder = Path(output_dir, "cleaned_workbooks")
-    sizes = {f"site5-file{file_id}-export.xlsx": size for file_id, size in tuples(listed, "file_id", "size_bytes")}
-    assert {path.name: path.stat().st_size for path in folder.iterdir()} == sizes and len(sizes) == 3
-
-    def in_order(rows):
-        return [row | {"sheet_row": None} for row in sorted(rows, key=lambda row: (row["file_id"], row["sheet_row"]))]
-
-    again = load_exports(read_folder(spark, str(folder)), EXPORT_SCHEMAS)
-    for name in EXPORT_SCHEMAS:
-        assert in_order(dict_rows(again.sheet(name))) == in_order(stored_rows(output_dir, "final", name))
-
-
-def test_any_text_survives_being_written():
-    texts = ["\x00\x1f", "\r\n", "_x0041_", "_x0041\r", "<&>", "\uffff", " "]
-    rows = [{"file_id": 1, "sheet": "a & b", "sheet_row": n, "cells": [None, text]} for n, text in enumerate(texts)]
-    written = xlsx_writer.encode_file(pa.Table.from_pylist(rows[::-1]), {"a & b": {"n": "number", "t": "text"}})
-    decoded = xlsx_reader.decode_file(written["file_bytes"][0].as_py(), {"a & b": ["n", "t"]})
-    assert [cells for _, _, cells, _ in decoded[1:-1]] == [[None, text] for text in texts]
+def every_cell(content: bytes) -> list[tuple]:
+    return sorted(row[:3] for row in xlsx_reader.decode_file(content, None)[1:])
+
+
+def test_cleaned_workbooks_are_their_sources_less_the_deleted_rows(spark, exports, larger_sample_dir, output_dir):
+    workbooks.export_cleaned_workbooks(spark, exports.data_dir, output_dir)
+    listed = dict_rows(workbooks.export_cleaned_workbooks(spark, larger_sample_dir, output_dir))
+    assert {str(path) for path in Path(listed[0]["path"]).parents[1].glob("*/*")} == {row["path"] for row in listed}
+
+    sources = {row["file_id"]: row["file_bytes"] for row in stored_rows(larger_sample_dir, "workbooks.parquet")}
+    assert {row["file_id"] for row in [*listed, *stored_rows(output_dir, "rejected_files")]} == set(sources)
+    final = {name: stored_rows(output_dir, "final", name) for name in CHECKLIST.all_sheets}
+    kept = {(row["file_id"], name, row["sheet_row"]) for name, rows in final.items() for row in rows}
+    sheets, deleted = set(), 0
+    for row in listed:
+        before, after = every_cell(sources[row["file_id"]]), every_cell(Path(row["path"]).read_bytes())
+        left = [each for each in before if each[0] not in final or each[1] == 1 or (row["file_id"], *each[:2]) in kept]
+        assert [each[::2] for each in after] == [each[::2] for each in left]
+        sheets |= {each[0] for each in after}
+        deleted += len(before) - len(after)
+    assert deleted and sheets > set(final)
+
+
+@pytest.mark.parametrize("style", ["shared", "inline"])
+def test_removing_rows_closes_the_gaps_and_changes_no_cell(style):
+    texts = ["\r\n", "_x0041_", '<row r="3"></row>', " ", 1.5, True]
+    content = workbook({"a & b": [["g/n", None, "t"], *([None, n, text] for n, text in enumerate(texts))]}, style)
+    shortened = xlsx_writer.without_rows(content, [("a & b", 2), ("a & b", 5)])
+    cells = [["g/n", None, "t"], [None, "1", texts[1]], [None, "2", texts[2]], [None, "4", "1.5"], [None, "5", "TRUE"]]
+    assert every_cell(shortened) == [("a & b", number, row) for number, row in enumerate(cells, start=1)]
+
+
+def test_new_questions_are_compared_and_kept_and_like_named_files_stay_apart(spark, tmp_path, output_dir):
+    first = [
+        ["_index", "visit_time", None, "a/mould", "b/mould", "Remark", "hospital", "running_water", "_submission_time"],
+        [1, 45292, "x", " yes ", "p", "r", "h", "bad", 45292.1],
+        [2, 45292, "x", "no", "p", None, "h", None, 45292.2],
+        [3, 45293, "x", "no", "q", "r", " ", 1, 45293.1],
+    ]
+    rooms = [["_index", "room_a", "_parent_index", "lamps"], [1, 7, 1, "a"], [2, 7, 2, "b"], [3, 7, 2, "c"]]
+    rooms.append([4, 8, 3, "c"])
+    second = {"checklists": [["_index"], [1]], "kmc_rooms": [["x"]]}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "site1-file1.xlsx").write_bytes(workbook({"checklists": first, "kmc_rooms": rooms}))
+    (tmp_path / "in" / "site2-file1.xlsx").write_bytes(workbook(second))
+    found = workbooks.clean_undeclared_workbooks(spark, str(tmp_path / "in"), output_dir)
+    assert tuples(found.drop("file_id")) == [
+        ("checklists", 1, "_index", 1, None),
+        ("checklists", 1, "_index", 2, None),
+        ("checklists", 2, "visit_time", 2, None),
+        ("checklists", 4, "mould", 2, 1),
+        ("checklists", 5, "mould", 2, 0),
+        ("checklists", 6, "Remark", 1, 1),
+        ("checklists", 7, "hospital", 1, 0),
+        ("checklists", 8, "running_water", 1, 0),
+        ("checklists", 9, "_submission_time", 2, 1),
+        ("kmc_rooms", 1, "_index", 2, None),
+        ("kmc_rooms", 1, "x", 0, 0),
+        ("kmc_rooms", 2, "room_a", 2, None),
+        ("kmc_rooms", 3, "_parent_index", 2, None),
+        ("kmc_rooms", 4, "lamps", 2, 1),
+    ]
+    for report, question in (("submission_report", "mould, Remark_2"), ("room_report", "lamps")):
+        assert {row["col_discrep"] for row in stored_rows(output_dir, "reports", report)} == {question, None}
+    final = stored_rows(output_dir, "final", "checklists")
+    answers = {(row["site_id"], row["mould"], row["mould_2"]) for row in final}
+    assert answers == {(1, "no", "p"), (1, "no", "q"), (2, None, None)}
+
+
+def test_overlapping_exports_become_one_dataset(spark, tmp_path, output_dir):
+    visits, rooms = ["_id", "visit_time", "_submission_time"], ["_submission__id", "room_a"]
+    older = {
+        "checklists": [visits, [10, 45292, 45292.9], [11, 45293, None], [None, 45294, None]],
+        "kmc_rooms": [rooms, [10, 1], [11, 1], [11, 1], [11, None], [11, None], [12, 5], [99, 1], [None, 1]],
+        "cleanliness_rooms": [rooms[:1], [10], [10]],
+    }
+    newer = {
+        "checklists": [visits, [10, 45292, 45292.9], [10, 45292, 45292.1], [12, 45292, 45292.5], [13, 45292, 45292.5]],
+        "kmc_rooms": [rooms, [12, 2]],
+    }
+    archive = [
+        {"file_id": 1, "site_id": 1, "exported_at": datetime(2024, 1, 5), "file_bytes": workbook(newer)},
+        {"file_id": 2, "site_id": 1, "file_bytes": workbook(older)},
+        {"file_id": 3, "site_id": 2, "file_bytes": workbook({"kmc_rooms": [rooms, [10, 1]]})},
+        {"file_id": 4, "site_id": 2, "file_name": "export.xlsx"},
+    ]
+    found = consolidate_export_archive(spark, messy.write_tables({"workbooks": archive}, tmp_path / "in"), output_dir)
+    assert tuples(found) == [
+        (1, "checklists", 4, 1, 12),
+        (1, "kmc_rooms", 2, 1, 12),
+        (2, "checklists", 3, 1, 11),
+        *[(2, "cleanliness_rooms", number, 1, 10) for number in (2, 3)],
+        *[(2, "kmc_rooms", number, 1, 11) for number in (4, 5, 6)],
+        (2, "kmc_rooms", 8, 1, 99),
+        (3, "kmc_rooms", 2, 2, 10),
+    ]
+    reasons = sorted(row["reason"] for row in stored_rows(output_dir, "rows_without_id"))
+    assert reasons == ["no _id", "no _submission__id"]
+    assert set(rejected(output_dir)) == {4}
 
 
 def test_the_newest_copy_of_each_submission_wins(spark, exports, output_dir):
@@ -223,10 +304,10 @@ def test_any_folder_loads_with_a_schema_of_the_caller(spark, tmp_path, output_di
     (folder / "empty.xlsx").write_bytes(b"")
     (folder / "notes.txt").write_text("not an export")
     schema = T.StructType.fromDDL("ok boolean, n double, `a/n` string, day date, absent int")
-    loaded = workbooks.ingest_folder(spark, str(folder.parent), output_dir, "visits", schema)
+    loaded = workbooks.ingest_folder(ExportFolder(spark, str(folder.parent)), output_dir, "visits", schema)
     days = datetime(2024, 1, 1).date(), datetime(2024, 2, 3).date()
     assert tuples(loaded.drop("file_id")) == [(2, True, 1.5, "x", days[0], None), (4, None, 100.0, None, days[1], None)]
-    assert list(rejected(output_dir).values()) == ["the file is empty"]
+    assert list(rejected(output_dir, f"file:{folder}/empty.xlsx").values()) == ["the file is empty"]
 
 
 @pytest.mark.parametrize("style", ["shared", "inline", "rich"])
