@@ -1,23 +1,46 @@
-"""Parquet tables that jobs update batch by batch."""
+"""Parquet tables that jobs update batch by batch.
+
+A table may be cut into numbered parts by an expression over its key. A batch then reads only the
+:func:`touched_parts`, so its cost follows its own size and not that of the table.
+"""
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formsieve.functions.columns import literally
+from formsieve.functions.columns import ColumnOrName, col, literally
 from formsieve.operators.groups import distinct_keep_last
 from formsieve.operators.joins import anti_join
+from formsieve.operators.reshape import union_by_name
 from formsieve.settings import CHANGE_SETS_PER_SNAPSHOT
 from formsieve.sources import files
 from formsieve.sources.tables import write_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_PART = "__part"
+_MAX_PARTS = 4096
+
+Parts = Sequence[int] | None
+
+
+def range_part(number: ColumnOrName, width: int) -> Column:
+    """The part of a whole number: ``width`` consecutive ones share a part, and null has its own.
+
+    The numbering starts over after a few thousand parts, which bounds their count whatever the values.
+    """
+    return F.coalesce(F.pmod(F.floor(col(number) / width), F.lit(_MAX_PARTS)), F.lit(-1))
+
+
+def touched_parts(part: Column, *batches: DataFrame) -> list[int]:
+    """The values of a :func:`range_part` that occur in the ``batches``."""
+    parts = union_by_name(rows.select(part.alias(_PART)) for rows in batches)
+    return [number for (number,) in parts.distinct().collect()]
 
 
 class _Commit(NamedTuple):
@@ -40,6 +63,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    part: Column | None = None
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -51,10 +75,10 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.path} holds no finished batch")
         return self._resolve(commits)
 
-    def read_before(self, batch: int, like: DataFrame) -> DataFrame:
-        """The rows as ``batch`` found them, also on its retry. Before any batch: no rows, shaped ``like``."""
+    def read_before(self, batch: int, like: DataFrame, parts: Parts = None) -> DataFrame:
+        """The rows of ``parts`` as ``batch`` found them, also on its retry. At first: no rows, shaped ``like``."""
         commits = [commit for commit in self._commits() if commit.batch < batch]
-        return self._resolve(commits) if commits else like.where("false")
+        return self._resolve(commits, parts) if commits else like.where("false")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -86,12 +110,12 @@ class KeyedTable:
         if len(change_sets) >= CHANGE_SETS_PER_SNAPSHOT.get(self.spark):
             self._write(self.read(), _Commit(batch, _SNAPSHOT))
 
-    def _resolve(self, commits: list[_Commit]) -> DataFrame:
+    def _resolve(self, commits: list[_Commit], parts: Parts = None) -> DataFrame:
         snapshot, *change_sets = _since_snapshot(commits)
-        rows = self._load([snapshot])
+        rows = self._load([snapshot], parts)
         if not change_sets:
             return rows
-        changes = self._load(change_sets)
+        changes = self._load(change_sets, parts)
         last_changes = distinct_keep_last(changes, self.keys, "__batch") if len(change_sets) > 1 else changes
         upserts = last_changes.where("NOT __removed").drop("__removed", "__batch")
         return anti_join(rows, changes, self.keys).unionByName(upserts)
@@ -106,12 +130,13 @@ class KeyedTable:
     def _note(self, commit: _Commit) -> str:
         return files.join(self.path, "_commits", str(commit))
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
+    def _load(self, commits: list[_Commit], parts: Parts) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(files.read_note(self.spark, self._note(commits[-1]))))
-        return self.spark.read.schema(schema).parquet(*(files.join(self.path, str(commit)) for commit in commits))
+        return _read_folders(self.spark, [files.join(self.path, str(commit)) for commit in commits], schema, parts)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        rows.write.mode("overwrite").parquet(files.join(self.path, str(commit)))
+        writer = rows.write if self.part is None else rows.withColumn(_PART, self.part).write.partitionBy(_PART)
+        writer.mode("overwrite").parquet(files.join(self.path, str(commit)))
         files.write_note(self.spark, self._note(commit), rows.schema.json())
 
 
@@ -119,6 +144,13 @@ def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
     return commits[max(place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT) :]
 
 
+def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType, parts: Parts) -> DataFrame:
+    if parts is not None:
+        wanted = {f"{_PART}={number}" for number in parts}
+        folders = [files.join(each, name) for each in folders for name in wanted & set(files.list_names(spark, each))]
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+
 def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
     """Add a stream's batch to a table that only grows, and return it. A retry replaces its own rows."""
     return write_table(rows, path, f"{batch:012d}")

@@ -1,7 +1,8 @@
 """Dating and cleaning room rows that arrive apart from their submissions, before or after them.
 
-These jobs keep what they must remember in narrow tables and join each batch to them. A join of two
-streams would hold every room row forever, and all rows of one parent in a single task.
+These jobs keep what they must remember in tables that are cut into ranges of submission ids, or of visit
+days, and join each batch to the ranges that it touches. A join of two streams would hold every room row
+forever, and all rows of one parent in a single task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,19 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
-from formsieve.functions.columns import literally
+from formsieve.functions.columns import col, literally
 from formsieve.operators.groups import distinct_keep_last
 from formsieve.operators.joins import inner_join, left_join, matching_part, semi_join
 from formsieve.operators.resolve import KEPT, SUPERSEDED, with_verdict
 from formsieve.operators.rooms import cascade_rooms, dating_key, entry_key, stack_rooms
 from formsieve.operators.submissions import label_submissions, parent_lookup
 from formsieve.sources import files
-from formsieve.sources.keyed_table import KeyedTable, append_batch, read_batches
-from formsieve.sources.scratch import checkpoint, stash, state_folder
-from formsieve.sources.tables import Bundle, side_by_side
+from formsieve.sources.keyed_table import KeyedTable, append_batch, range_part, read_batches, touched_parts
+from formsieve.sources.scratch import state_folder
+from formsieve.sources.tables import Bundle, side_by_side, store
 from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY, FormSpec, RoomSheet
 from formsieve.streaming.replay import replay
-from formsieve.streaming.running import for_each_batch
+from formsieve.streaming.running import for_each_batch, work_path
+
+# The layout of the stored tables, which must not change while a stream's folder is in use.
+IDS_PER_PART = 2**20
+DAYS_PER_PART = 64
 
 _SHEETS = {name: TABLE_SCHEMAS[name] for name in CHECKLIST.linked_sheets}
 
@@ -36,43 +41,48 @@ def date_arriving_rooms(
 
     Until then the row stays in ``waiting``, which thus ends up with the rows that match no submission.
     """
-    key, fetched = dating_key(spec), [VISIT_DAY, *columns]
+    key, fetched, part = dating_key(spec), [VISIT_DAY, *columns], range_part(spec.parent_index, IDS_PER_PART)
 
     def handle(new: Bundle, batch: int) -> None:
         spark = new[spec.sheet].sparkSession
-        parents_path = files.join(folder, "parents")
+        parents = KeyedTable(spark, files.join(folder, "parents"), spec.parent_id, part)
+        waiting = KeyedTable(spark, files.join(folder, "waiting"), [*spec.room_id, spec.parent_index], part)
         lookup = parent_lookup(new[spec.sheet], spec).select(*literally([*key, *fetched]), F.lit(True).alias("found"))
-        new_parents = append_batch(lookup, parents_path, batch)
-
         rooms = stack_rooms(new, spec)
-        waiting = KeyedTable(spark, files.join(folder, "waiting"), spec.room_id)
-        released = inner_join(waiting.read_before(batch, like=rooms), new_parents, key)
-        parents = matching_part(read_batches(spark, parents_path, lookup.schema), rooms, spec.parent_id)
-        arrived = stash(left_join(rooms, parents, key))
-        append_batch(arrived.where("found").unionByName(released).drop("found"), files.join(folder, "dated"), batch)
-        waiting.merge(arrived.where("found IS NULL").drop("found", *fetched), removals=released, batch=batch)
+        parents.merge(lookup, batch=batch)
+
+        parts = touched_parts(part, lookup, rooms)
+        candidates = waiting.read_before(batch, rooms, parts).withColumn("waited", F.lit(True))
+        candidates = candidates.unionByName(rooms, allowMissingColumns=True)
+        matched = left_join(candidates, parents.read_before(batch + 1, lookup, parts), key)
+        changed = store(matched.where("found OR waited IS NULL"), work_path(folder, "matched"))
+        append_batch(changed.where("found").drop("found", "waited"), files.join(folder, "dated"), batch)
+        unmatched = changed.where("found IS NULL").select(*literally(rooms.columns))
+        waiting.merge(unmatched, removals=changed.where("waited"), batch=batch)
 
     return for_each_batch(streams, handle, folder)
 
 
 def clean_arriving_rooms(streams: Mapping[str, DataFrame], spec: FormSpec, folder: str) -> DataStreamWriter:
     """Keep :func:`cleaned_rooms` current: the last entry of each room whose submission is not superseded."""
+    part = range_part(spec.index, IDS_PER_PART)
 
     def handle(new: Bundle, batch: int) -> None:
         spark = new[spec.sheet].sparkSession
-        losers_path = files.join(folder, SUPERSEDED)
-        new_losers = append_batch(_contest_winners(new[spec.sheet], spec, folder, batch), losers_path, batch)
-        all_losers = read_batches(spark, losers_path, new_losers.schema)
-        from_parent = dict(zip(spec.row_id, spec.parent_id))
-        live = cascade_rooms(new, checkpoint(matching_part(all_losers, stack_rooms(new, spec), from_parent)), spec)
+        losers = KeyedTable(spark, files.join(folder, SUPERSEDED), spec.row_id, part)
+        new_losers = _contest_winners(new[spec.sheet], spec, folder, batch)
+        losers.merge(new_losers, batch=batch)
+        parts = touched_parts(part, new_losers, stack_rooms(new, spec).select(col(spec.parent_index).alias(spec.index)))
+        live = cascade_rooms(new, losers.read_before(batch + 1, new_losers, parts), spec)
 
         def update(sheet: RoomSheet) -> None:
             table = _room_table(spark, folder, sheet, spec)
             entries = live[sheet.name].withColumns(entry_key(spec, sheet))
-            stored = table.read_before(batch, like=entries)
-            rivals = entries.unionByName(matching_part(stored, entries, table.keys))
-            withdrawn = semi_join(stored, new_losers, spec.parent_link)
-            table.merge(distinct_keep_last(rivals, table.keys, spec.index), removals=withdrawn, batch=batch)
+            held = table.read_before(batch, entries, parts).select(*table.keys, col(spec.index).alias("__held"))
+            held = store(held, work_path(folder, sheet.name))
+            latest = left_join(distinct_keep_last(entries, table.keys, spec.index), held, table.keys)
+            newer = latest.where(F.isnull("__held") | (col(spec.index) > col("__held"))).drop("__held")
+            table.merge(newer, removals=semi_join(held, new_losers, dict(zip(table.keys, spec.row_id))), batch=batch)
 
         side_by_side(spark, {sheet.name: partial(update, sheet) for sheet in spec.room_sheets})
 
@@ -86,7 +96,9 @@ def cleaned_rooms(spark: SparkSession, folder: str, spec: FormSpec) -> Bundle:
 
 
 def _room_table(spark: SparkSession, folder: str, sheet: RoomSheet, spec: FormSpec) -> KeyedTable:
-    return KeyedTable(spark, files.join(folder, sheet.name), list(entry_key(spec, sheet)))
+    """Its key begins with the columns of the parent's id, of which the index is the last."""
+    keys = list(entry_key(spec, sheet))
+    return KeyedTable(spark, files.join(folder, sheet.name), keys, range_part(keys[len(spec.scope)], IDS_PER_PART))
 
 
 def _contest_winners(submissions: DataFrame, spec: FormSpec, folder: str, batch: int) -> DataFrame:
@@ -94,10 +106,13 @@ def _contest_winners(submissions: DataFrame, spec: FormSpec, folder: str, batch:
 
     A winner only ever gives way to a later upload, so a loser never comes back.
     """
-    winners = KeyedTable(submissions.sparkSession, files.join(folder, "winners"), spec.visit_key)
+    part = range_part(F.unix_date(col(VISIT_DAY)), DAYS_PER_PART)
+    winners = KeyedTable(submissions.sparkSession, files.join(folder, "winners"), spec.visit_key, part)
     challengers = label_submissions(submissions, spec).select(*literally([*spec.visit_key, spec.index, UPLOAD_TIME]))
-    holders = matching_part(winners.read_before(batch, like=challengers), challengers, spec.visit_key)
-    judged = checkpoint(with_verdict(challengers.unionByName(holders), spec.visit_key, UPLOAD_TIME, spec.index))
+    stored = winners.read_before(batch, challengers, touched_parts(part, challengers))
+    rivals = challengers.unionByName(matching_part(stored, challengers, spec.visit_key))
+    rivals = store(rivals, work_path(folder, "rivals"))
+    judged = store(with_verdict(rivals, spec.visit_key, UPLOAD_TIME, spec.index), work_path(folder, "verdicts"))
     winners.merge(judged.where(f"NOT {SUPERSEDED}").drop(KEPT, SUPERSEDED), batch=batch)
     return judged.where(SUPERSEDED).select(*literally(spec.row_id))
 

@@ -2,18 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from formsieve.checklist import CHECKLIST
+from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.functions.columns import col
 from formsieve.functions.dates import epoch_seconds, seconds_between
-from formsieve.operators.joins import inner_join
+from formsieve.operators.edits import changed_rows
+from formsieve.operators.joins import inner_join, matching_part
 from formsieve.operators.submissions import label_submissions
+from formsieve.sources import files
+from formsieve.sources.keyed_table import KeyedTable, range_part, touched_parts
 from formsieve.sources.scratch import state_folder
+from formsieve.sources.tables import Bundle, store
 from formsieve.spec import UPLOAD_TIME, VISIT_DAY
+from formsieve.streaming.replay import replay
+from formsieve.streaming.running import for_each_batch, work_path
 from formsieve.streaming.submissions import replay_checklists
 
 BURST_GAP_SECONDS = 600
 
+# The layout of the stored tables, which must not change while a stream's folder is in use.
+OBSERVERS_PER_PART = 1024
+
 _SLOT = ["observer_id", "slot"]
 _SLOT_FORM = [*_SLOT, "_uuid"]
 
@@ -30,15 +40,14 @@ def daily_uploads(checklists: DataFrame) -> DataFrame:
     )
 
 
-def upload_slots(checklists: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+def upload_slots(uploads: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     """The uploads of each form by each observer, in time slots as long as the gap that ends a burst.
 
     All uploads in one slot belong to one burst, and a late row changes only its own slot. Spark's
     session windows would need a watermark, which drops late rows and holds back the last burst.
     """
-    slotted = _timed(checklists).dropna(subset="observer_id")
     return (
-        slotted.withColumn("slot", F.floor(epoch_seconds(UPLOAD_TIME) / gap_seconds))
+        uploads.withColumn("slot", F.floor(epoch_seconds(UPLOAD_TIME) / gap_seconds))
         .groupBy(*_SLOT_FORM)
         .agg(F.min(UPLOAD_TIME).alias("first"), F.max(UPLOAD_TIME).alias("last"), F.count("*").alias("uploads"))
     )
@@ -69,6 +78,33 @@ def bursts(slots: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     return totals.where("uploads > 1")
 
 
+def track_bursts(checklists: DataFrame, folder: str, gap_seconds: int = BURST_GAP_SECONDS) -> DataStreamWriter:
+    """Keep :func:`burst_table` current. A batch revisits only its own observers, and stores only what changes."""
+
+    def handle(new: Bundle, batch: int) -> None:
+        spark = new[CHECKLIST.sheet].sparkSession
+        table = burst_table(spark, folder)
+        uploads = KeyedTable(spark, files.join(folder, "uploads"), ["observer_id", CHECKLIST.index], table.part)
+        arrived = _timed(new[CHECKLIST.sheet]).dropna(subset="observer_id").select(*uploads.keys, "_uuid", UPLOAD_TIME)
+        arrived = store(arrived, work_path(folder, "arrived"))
+        parts = touched_parts(table.part, arrived)
+        earlier = matching_part(uploads.read_before(batch, arrived, parts), arrived, ["observer_id"])
+        slots = store(upload_slots(earlier.unionByName(arrived), gap_seconds), work_path(folder, "slots"))
+        after = bursts(slots, gap_seconds)
+        before = matching_part(table.read_before(batch, after, parts), arrived, ["observer_id"])
+        changes = store(changed_rows(before, after, table.keys), work_path(folder, "changes"))
+        uploads.merge(arrived, batch=batch)
+        table.merge(changes.where("after IS NOT NULL").select("after.*"), changes.where("after IS NULL"), batch)
+
+    return for_each_batch({CHECKLIST.sheet: checklists}, handle, folder)
+
+
+def burst_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The bursts that :func:`track_bursts` keeps in ``folder``."""
+    part = range_part("observer_id", OBSERVERS_PER_PART)
+    return KeyedTable(spark, files.join(folder, "bursts"), ["observer_id", "burst_start"], part)
+
+
 def stream_late_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count per site and day the submissions that come after their visit day, and may reopen cleaned days."""
     folder = state_folder(spark, "stream_late_uploads", data_dir, output_dir)
@@ -78,7 +114,9 @@ def stream_late_uploads(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_upload_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect bursts of uploads by one observer, as when a device reconnects and sends its forms repeatedly."""
     folder = state_folder(spark, "stream_upload_bursts", data_dir, output_dir)
-    return bursts(replay_checklists(spark, data_dir, folder, upload_slots, _SLOT_FORM))
+    schemas = {CHECKLIST.sheet: TABLE_SCHEMAS[CHECKLIST.sheet]}
+    replay(spark, data_dir, schemas, folder, lambda new: [track_bursts(new[CHECKLIST.sheet], folder)])
+    return burst_table(spark, folder).read()
 
 
 def _timed(checklists: DataFrame) -> DataFrame:

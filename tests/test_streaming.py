@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS, VISIT_KEY
 from formsieve.plans import shared_sql
 from formsieve.sources import files
-from formsieve.streaming import room_rows, room_rows_sql, submissions, submissions_sql
+from formsieve.streaming import room_rows, room_rows_sql, submissions, submissions_sql, uploads, uploads_sql
 from formsieve.streaming.replay import stream_table
 from formsieve.streaming.running import STATE_STORE_SETTINGS, catch_up
 from tests import messy
-from tests.compare import assert_matches_sql, assert_same_rows, dict_rows, sql_rows, stored_rows, values
+from tests.compare import assert_matches_sql, assert_same_rows, dict_rows, sql_rows, stored_rows, tuples, values
 
 
 @pytest.mark.parametrize(
@@ -23,8 +24,9 @@ from tests.compare import assert_matches_sql, assert_same_rows, dict_rows, sql_r
         (submissions.stream_keep_latest, submissions_sql.LATEST_SUBMISSIONS, "current/_commits/000000000001"),
         (room_rows.stream_date_rooms, room_rows_sql.DATED_ROOMS, "waiting/_commits/000000000001"),
         (room_rows.stream_clean_rooms, room_rows_sql.CLEANED_ROOMS, "winners/_commits/000000000001"),
+        (uploads.stream_upload_bursts, uploads_sql.UPLOAD_BURSTS, "uploads/_commits/000000000001"),
     ],
-    ids=["keep latest", "date rooms", "clean rooms"],
+    ids=["keep latest", "date rooms", "clean rooms", "bursts"],
 )
 def test_a_failure_between_a_write_and_its_checkpoint_loses_and_doubles_nothing(
     spark, messy_dir, output_dir, monkeypatch, job, statement, fatal_note
@@ -80,3 +82,65 @@ def test_cleaned_rooms_follow_each_arrival_however_old_its_file(spark, tmp_path,
         streams = {name: stream_table(spark, inbox, TABLE_SCHEMAS[name], 1) for name, inbox in inboxes.items()}
         catch_up(spark, [room_rows.clean_arriving_rooms(streams, CHECKLIST, output_dir)])
         assert values(room_rows.cleaned_rooms(spark, output_dir, CHECKLIST)["kmc_rooms"], "_index") == expected
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Drop rows into the inboxes and give the streams that read them."""
+    inboxes = {name: files.make_folder(spark, str(tmp_path / name)) for name in CHECKLIST.linked_sheets}
+
+    def drop(**tables):
+        for name, rows in tables.items():
+            messy.write_tables({name: rows}, Path(inboxes[name], str(len(os.listdir(inboxes[name])))))
+        return {name: stream_table(spark, inbox, TABLE_SCHEMAS[name], 1) for name, inbox in inboxes.items()}
+
+    return drop
+
+
+def test_a_small_batch_reads_only_its_own_part_of_a_large_history(spark, deliver, output_dir):
+    def run(**tables):
+        streams = deliver(**tables)
+        jobs = {"dating": room_rows.date_arriving_rooms, "cleaning": room_rows.clean_arriving_rooms}
+        catch_up(spark, [job(streams, CHECKLIST, f"{output_dir}/{name}") for name, job in jobs.items()])
+
+    def visit(index, year, uploaded):
+        return {"_index": index, "hospital_code": 1, "unit_code": 3, "visit_time": datetime(year, 1, 1)} | {
+            "_submission_time": f"2024-01-{uploaded}"
+        }
+
+    def room(index, parent):
+        return {"_index": index, "room_a": 1, "_parent_index": parent}
+
+    scratch = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(scratch.rglob("*"))
+    old = [part * room_rows.IDS_PER_PART for part in range(12)]
+    run(checklists=[visit(index, 1970 + n, 1) for n, index in enumerate(old)], kmc_rooms=[room(n, n) for n in old])
+    # The other parts are corrupted for the test, so reading any of them would fail the batch.
+    others = {path: path.read_bytes() for path in Path(output_dir).rglob("__part=[1-9]*/*.parquet")}
+    for path in others:
+        path.write_bytes(b"torn")
+    run(checklists=[visit(1, 1970, 2)], kmc_rooms=[room(1, parent=0), room(2, parent=1)])
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len(others) >= 33 and set(scratch.rglob("*")) <= before
+    cleaned = room_rows.cleaned_rooms(spark, f"{output_dir}/cleaning", CHECKLIST)
+    assert values(cleaned["kmc_rooms"], "_index") == [2, *old[1:]]
+    assert sorted(row["_index"] for row in stored_rows(output_dir, "dating", "dated")) == sorted([1, 2, *old])
+
+
+def test_bursts_are_stored_after_each_batch_and_a_late_row_joins_two(spark, deliver, output_dir):
+    def after(*arrivals):
+        rows = [
+            {"_index": int(clock.replace(":", "")), "observer_id": 1, "_uuid": uuid}
+            | {"_submission_time": f"2024-01-01 {clock}"}
+            for clock, uuid in arrivals
+        ]
+        catch_up(spark, [uploads.track_bursts(deliver(checklists=rows)["checklists"], output_dir)])
+        stored = tuples(uploads.burst_table(spark, output_dir).read())
+        return [(str(start.time()), str(end.time()), *counts) for _, start, end, *counts in stored]
+
+    # Exactly 600 seconds continue a burst, and 601 do not.
+    first = [("10:00:00", "a"), ("10:10:00", "a"), ("10:20:01", "b"), ("10:21:00", None), ("12:00:00", "c")]
+    assert after(*first) == [("10:00:00", "10:10:00", 2, 1), ("10:20:01", "10:21:00", 2, 1)]
+    assert after(("10:15:00", "b")) == [("10:00:00", "10:21:00", 5, 2)]
