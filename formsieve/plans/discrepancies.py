@@ -110,10 +110,13 @@ def duplicate_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     place = ["zone_name", *WARD]
     levels = {"ward": place, "site": place[:2], "zone": place[:1]}
     level = first_label((F.grouping(columns[-1]) == 0, name) for name, columns in levels.items()).otherwise("all")
-    totals = zoned.groupingSets([*levels.values(), []], *place).agg(
+    # Grouping sets give no row for no input, so a row of zeros makes sure of the overall one.
+    zeros = spark.range(1).select(*(F.lit(0).alias(name) for name in counts))
+    totals = zoned.unionByName(zeros, allowMissingColumns=True).groupingSets([*levels.values(), []], *place).agg(
         level.alias("rollup_level"), *(F.sum(name).alias(name) for name in counts)
     )
-    surplus_share = "(submissions - visit_keys) / submissions AS surplus_share"
+    surplus_share = "try_divide(submissions - visit_keys, submissions) AS surplus_share"
+    totals = totals.where("submissions > 0 OR rollup_level = 'all'")
     return totals.selectExpr("rollup_level", *place, *counts, surplus_share)
 
 

@@ -46,12 +46,12 @@ GROUP BY site_id, question"""
 DUPLICATE_RATES = f"""{sql.LABELLED}
 SELECT CASE grouping(zone_name, {sql.WARD}) WHEN 0 THEN 'ward' WHEN 3 THEN 'site' WHEN 7 THEN 'zone' ELSE 'all' END
         AS rollup_level,
-    zone_name, {sql.WARD}, CAST(sum(copies) AS BIGINT) AS submissions, count(*) AS visit_keys,
+    zone_name, {sql.WARD}, CAST(coalesce(sum(copies), 0) AS BIGINT) AS submissions, count(*) AS visit_keys,
     {sql.count_where("copies > 1")} AS duplicated_keys, count(col_discrep) AS discrepant_keys,
     (submissions - visit_keys) / submissions AS surplus_share
 FROM (SELECT {sql.WARD}, count(*) AS copies, {sql.discrepancies()} FROM labelled GROUP BY {sql.VISIT_KEY})
 LEFT JOIN sites USING (site_id)
-GROUP BY GROUPING SETS ((zone_name, {sql.WARD}), (zone_name, site_id), (zone_name), ()) HAVING count(*) > 0"""
+GROUP BY GROUPING SETS ((zone_name, {sql.WARD}), (zone_name, site_id), (zone_name), ())"""
 
 REVIEW_QUEUES = f"""{sql.LABELLED}
 SELECT site_id,

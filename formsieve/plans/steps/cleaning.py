@@ -6,10 +6,17 @@ from formsieve.checklist import CHECKLIST, ROOM_ANSWERS, VISIT_KEY
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import discrepancy_summary, duplicate_report, index_list, uuid_list
 from formsieve.operators.joins import anti_join
-from formsieve.operators.resolve import superseded_rows
+from formsieve.operators.resolve import cascade_delete, superseded_rows
 from formsieve.operators.review import child_candidates, expand_report
-from formsieve.operators.submissions import compared_columns, keep_latest, label_submissions, submission_report
+from formsieve.operators.submissions import (
+    compared_columns,
+    keep_latest,
+    label_submissions,
+    submission_report,
+    superseded_ids,
+)
 from formsieve.plans.inputs import read_checklists, read_labelled, read_room_sheets, read_rooms
+from formsieve.plans.stages import cleaned_sheets
 from formsieve.sources.scratch import checkpoint
 from formsieve.sources.tables import read_sheets, read_table
 from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME
@@ -60,12 +67,16 @@ def collapsed_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascaded_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room rows that the cascade leaves, with their answers."""
-    return _remaining_rooms(spark, data_dir).select(*_ENTRY)
+    tables = read_sheets(spark, data_dir, CHECKLIST)
+    losers = checkpoint(superseded_ids(tables.pop(CHECKLIST.sheet), CHECKLIST))
+    cascaded = {name: cascade_delete(rooms, losers, CHECKLIST.parent_link) for name, rooms in tables.items()}
+    return room_ops.stack_rooms(cascaded, CHECKLIST).select(*_ENTRY)
 
 
 def dated_remaining_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room and day under which the room audit files each row that the cascade leaves."""
-    return _remaining_rooms(spark, data_dir).select(SHEET, "_index", "_parent_index", *CHECKLIST.room_key)
+    cleaned = cleaned_sheets(read_sheets(spark, data_dir, CHECKLIST), CHECKLIST)
+    return room_ops.combine_children(cleaned, CHECKLIST).select(SHEET, "_index", "_parent_index", *CHECKLIST.room_key)
 
 
 def remaining_room_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

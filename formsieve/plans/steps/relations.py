@@ -64,8 +64,8 @@ def observers_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_copy_of_each_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first submission of each uuid, whole."""
-    return distinct_keep_first(read_checklists(spark, data_dir).dropna(subset="_uuid"), ["_uuid"], ["_index"])
+    """The first submission of each uuid, whole. Those without a uuid count as one form."""
+    return distinct_keep_first(read_checklists(spark, data_dir), ["_uuid"], ["_index"])
 
 
 def upload_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ OBSERVERS_PER_VISIT = f"""{sql.LABELLED}
 SELECT {sql.VISIT_KEY}, {sql.value_count("observer_id")} AS observer_count, {sql.value_list("observer_id")} AS observers
 FROM labelled GROUP BY {sql.VISIT_KEY}"""
 
-FIRST_COPIES = "SELECT * FROM checklists WHERE _uuid IS NOT NULL QUALIFY _index = min(_index) OVER (PARTITION BY _uuid)"
+FIRST_COPIES = "SELECT * FROM checklists QUALIFY _index = min(_index) OVER (PARTITION BY _uuid)"
 
 UPLOAD_SEQUENCE = f"""{sql.LABELLED}
 SELECT _index, upload_time, row_number() OVER (ORDER BY upload_time NULLS LAST, _index) AS upload_no FROM labelled"""
