@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 
 BINS = 256
+PARITY_WORDS = 32
 
 # The chance that a pair exactly at the threshold shares no band.
 _MAX_MISS = 1e-4
@@ -41,6 +42,12 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap in which each hash flips one bit. Two sets differ in at least as many shingles as theirs do in bits."""
+    flips = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 class OnePermutationHasher:
     """Signatures, cut into the longest bands that still catch pairs of the given Jaccard ``similarity``."""
 

@@ -5,8 +5,9 @@
    instead of all pairs, and it settles nearly all buckets.
 3. A hub may be unlike members that are like each other. So a bucket stays open while its other members lie
    in several classes. Those who have too many shingles of their own to link to another class leave it,
-   and the rest draw further stars. No bucket is capped: any two members end in one class, or have been
-   compared, or are proven too different.
+   and the rest draw further stars, whose edges must first pass an exact test on small bitmaps. No bucket
+   is capped: any two members end in one class, or have been compared, or are proven too different. The
+   price is that a member which narrowly misses a large class is tested against each of its bitmaps.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 
 from formsieve.llm.batches import derive_columns, list_array, per_row, slices
 from formsieve.llm.columns import or_empty, packed
-from formsieve.llm.minhash import OnePermutationHasher, shingle_hashes, shingle_set
+from formsieve.llm.minhash import PARITY_WORDS, OnePermutationHasher, parities, shingle_hashes, shingle_set
 from formsieve.operators.components import connected_components
 from formsieve.sources.scratch import stash
 
 # Open buckets draw this many times more stars each round, up to the most that Spark picks before a shuffle.
-_HUB_GROWTH, _MAX_HUBS = 16, 1000
+_HUB_GROWTH, _MAX_HUBS = 64, 1000
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, seed: int = 0) -> DataFrame:
@@ -82,12 +83,14 @@ def _link_buckets(members: DataFrame, texts: DataFrame, width: int, percent: int
     members = _open_buckets(members.selectExpr("bucket", "node", "size", f"size * 100 div {percent} AS reach"), roots)
     if members.isEmpty():
         return roots
-    members, stars = _with_tight_reach(members, texts, width, percent), 1
+    members, stars = _with_bounds(members, texts, width, percent), 1
+    differences = " + ".join(f"bit_count(parities[{word}] ^ hub_parities[{word}])" for word in range(PARITY_WORDS))
+    possible = f"""root != hub_root AND size <= hub_reach AND hub_size <= reach
+        AND ({differences}) * {100 + percent} <= (size + hub_size) * {100 - percent}"""
     while not (members := _open_buckets(members, roots)).isEmpty():
         stars = min(stars * _HUB_GROWTH, _MAX_HUBS)
         hubs = stash(_choose_hubs(members, stars))
-        edges = members.join(hubs, "bucket").where("root != hub_root AND size <= hub_reach AND hub_size <= reach")
-        if not (links := stash(confirm(edges))).isEmpty():
+        if not (links := stash(confirm(members.join(hubs, "bucket").where(possible)))).isEmpty():
             roots = connected_components(roots.union(links))
         members = members.join(hubs.selectExpr("bucket", "hub AS node"), ["bucket", "node"], "anti")
     return roots
@@ -99,7 +102,7 @@ def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     ``reach`` is the size of the largest set that a member could link to. Of two linked sets the smaller
     must reach its own size, so a bucket without such a member is settled.
     """
-    rooted = members.select("bucket", "node", "size", "reach").join(roots.toDF("node", "root"), "node", "left")
+    rooted = members.drop("root").join(roots.toDF("node", "root"), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     limits = ["min(size) AS smallest", "max(reach) AS farthest"]
     is_open = "min(root) != max(root) AND max(reach - size) >= 0 AS is_open"
@@ -107,12 +110,12 @@ def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     return stash(rooted.join(buckets, "bucket").where("reach >= smallest AND size <= farthest").select(rooted.columns))
 
 
-def _with_tight_reach(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Lower each member's ``reach`` by the shingles that no member of another class holds.
+def _with_bounds(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Add each member's ``parities``, and lower its ``reach`` by the shingles that no member of another class holds.
 
     A link needs ``common * (100 + percent) >= percent * (size + other size)``, and such shingles cannot be common.
     """
-    classed = texts.join(members.select("node", "root").distinct(), "node")
+    classed = stash(texts.join(members.select("node", "root").distinct(), "node"))
     holders = stash(classed.mapInArrow(partial(_holders, width=width), "shingle long, root long, nodes array<long>"))
     spread = holders.groupBy("shingle").agg(F.expr("count(root) < count(*) OR min(root) != max(root) AS spread"))
     private = holders.where("root IS NOT NULL").join(spread.where("spread"), "shingle", "anti")
@@ -120,7 +123,10 @@ def _with_tight_reach(members: DataFrame, texts: DataFrame, width: int, percent:
     # The counts of a node with several texts are a sum over all of them, and bound none.
     counts = counts.join(texts.groupBy("node").count().where("count = 1"), "node", "semi")
     reach = F.expr(f"(size - coalesce(private, 0)) * {100 + percent} div {percent} - size")
-    return stash(members.join(stash(counts), "node", "left").withColumn("reach", reach))
+    bitmap = per_row(lambda text: (len(hashes := shingle_hashes(text, width)), parities(hashes)))
+    bitmaps = derive_columns(classed.drop("root"), ["text"], bitmap, "size long, parities array<long>")
+    bounds = stash(bitmaps.join(counts, "node", "left").withColumn("reach", reach).drop("private"))
+    return members.drop("reach").join(bounds.where(f"100 * reach >= {percent} * size"), ["node", "size"])
 
 
 def _holders(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -147,7 +153,8 @@ def _choose_hubs(members: DataFrame, stars: int) -> DataFrame:
     sided = members.join(largest, "bucket").withColumn("inside", F.expr("root = largest"))
     typical_first = Window.partitionBy("bucket", "inside").orderBy(F.expr("size - reach"), "node")
     hubs = sided.withColumn("place", F.row_number().over(typical_first)).where(F.col("place") <= stars)
-    return hubs.selectExpr("bucket", "node AS hub", "root AS hub_root", "size AS hub_size", "reach AS hub_reach")
+    described = (f"{name} AS hub_{name}" for name in ("root", "size", "reach", "parities"))
+    return hubs.selectExpr("bucket", "node AS hub", *described)
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
