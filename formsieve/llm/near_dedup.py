@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from formsieve.llm.batches import derive_columns, list_array, per_row, slices
 from formsieve.llm.columns import or_empty, packed
 from formsieve.llm.minhash import PARITY_WORDS, OnePermutationHasher, parities, shingle_hashes, shingle_set
+from formsieve.llm.selection import join_wanted
 from formsieve.operators.components import connected_components
 from formsieve.sources.scratch import stash
 
@@ -74,8 +75,8 @@ def _sketch(texts: DataFrame, width: int, hasher: OnePermutationHasher) -> DataF
 def _link_buckets(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links (``high``, ``low``) that connect every two similar members of a bucket."""
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    members = stash(members.join(stash(hubs.where("hub != last").drop("last")), "bucket"))
-    texts = stash(texts.join(stash(members.select("node").distinct()), "node", "semi").distinct())
+    members = stash(members.join(stash(hubs.where("hub != last").drop("last")).hint("merge"), "bucket"))
+    texts = stash(join_wanted(texts, stash(members.select("node").distinct()), "node").distinct())
     confirm = partial(_confirm, texts=texts, width=width, percent=percent)
 
     members = members.where("node != hub")
