@@ -30,6 +30,11 @@ def col(column: ColumnOrName) -> Column:
     return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
+def text_bytes(names: Iterable[str]) -> Column:
+    """The size of these text columns in a row."""
+    return sum((F.zeroifnull(F.octet_length(col(name))) for name in names), F.lit(0).cast("bigint"))
+
+
 def require_columns(columns: Sequence[str], needed: Iterable[str], table: str = "the table") -> None:
     """Raise a :class:`SchemaError` that names every needed column that ``columns`` lacks."""
     missing = [name for name in dict.fromkeys(needed) if name not in columns]

@@ -161,4 +161,5 @@ def conflicting_values(df: DataFrame, keys: Sequence[str], compared: Sequence[st
         return inner_join(lists.where("value_count > 1").hint("merge"), kept, cell)
 
     ranked = df.withColumn("__rank", lateness(time, index))
-    return by_group_size(ranked, keys, in_memory, in_pieces, row_id=[index])
+    texts = [name for name, data_type in df.dtypes if name in compared and data_type == "string"]
+    return by_group_size(ranked, keys, in_memory, in_pieces, row_id=[index], texts=texts)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsieve.functions.columns import literally, quoted
+from formsieve.functions.columns import literally, quoted, text_bytes
 from formsieve.functions.hashing import hash_bucket, uniform_hash
 from formsieve.operators.joins import inner_join
 from formsieve.settings import HOT_GROUP_ROWS
@@ -25,11 +25,19 @@ _PROBE_HITS = 20
 # With more hot groups than this, all rows take the hot path instead of being told apart by a list.
 _MAX_LISTED_GROUPS = 50_000
 
+# This much gathered text weighs as much as one more row.
+_BYTES_PER_ROW = 256
+
 _SALTS_PER_PARTITION = 4
 
 
 def by_group_size(
-    df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform, row_id: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    ordinary: Transform,
+    hot: Transform,
+    row_id: Sequence[str] = (),
+    texts: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit in a task and ``hot`` to the others, and stack the results.
 
@@ -38,10 +46,11 @@ def by_group_size(
     any size and number.
 
     ``row_id`` names columns that tell the rows of a group apart, if there are any. The probe is then a
-    plain filter that Spark pushes below the joins in ``df``.
+    plain filter that Spark pushes below the joins in ``df``. With it, ``texts`` may name the text columns
+    that ``ordinary`` gathers, so that a group is also hot if it has few rows but many bytes.
     """
     group_hash = f"xxhash64({', '.join(f'{quoted(key)}, isnull({quoted(key)})' for key in keys)})"
-    hashes = _probe(df, group_hash, row_id)
+    hashes = _probe(df, group_hash, row_id, texts)
     if not hashes:
         return ordinary(df)
     if len(hashes) > _MAX_LISTED_GROUPS:
@@ -50,12 +59,13 @@ def by_group_size(
     return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
 
 
-def _probe(df: DataFrame, group_hash: str, row_id: Sequence[str]) -> list[int]:
+def _probe(df: DataFrame, group_hash: str, row_id: Sequence[str], texts: Sequence[str]) -> list[int]:
     """The hashes of the hot groups, or one more than ``_MAX_LISTED_GROUPS`` of them."""
     threshold = HOT_GROUP_ROWS.get(df.sparkSession)
     hits = min(_PROBE_HITS, threshold)
     fraction = hits / threshold
-    met = df.where(uniform_hash(row_id) < fraction) if row_id else df.sample(fraction, seed=0)
+    weight = 1 + text_bytes(texts) / _BYTES_PER_ROW
+    met = df.where(uniform_hash(row_id) < fraction * weight) if row_id else df.sample(fraction, seed=0)
     groups = met.groupBy(F.expr(group_hash)).count().where(f"count >= {hits}")
     return sorted(row[0] for row in groups.take(_MAX_LISTED_GROUPS + 1))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsieve.functions.columns import ColumnOrName, col
+from formsieve.functions.columns import ColumnOrName, col, text_bytes
 from formsieve.sources.scratch import checkpoint
 
 
@@ -38,11 +38,6 @@ def sort_by_bytes(df: DataFrame, order: Sequence[ColumnOrName], texts: Sequence[
     return together.where("__stand_in IS NULL OR spark_partition_id() < 0").drop("__stand_in")
 
 
-def text_bytes(texts: Sequence[str]) -> Column:
-    """The size of these columns in a row."""
-    return sum(F.zeroifnull(F.octet_length(col(name))).cast("bigint") for name in texts)
-
-
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort ``df`` and add the column ``name``, which numbers the rows from 1."""
     return number_sorted(sort_rows(df, order), name)

@@ -9,13 +9,13 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsieve.functions.columns import ColumnOrName, SchemaError, require_columns
+from formsieve.functions.columns import ColumnOrName, SchemaError, require_columns, text_bytes
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import DISCREPANCY_COLUMNS
 from formsieve.operators.joins import anti_join
 from formsieve.operators.resolve import SUPERSEDED
 from formsieve.operators.review import flagged_slots
-from formsieve.operators.sorting import descending, number_sorted, sort_by_bytes, sort_rows, text_bytes
+from formsieve.operators.sorting import descending, number_sorted, sort_by_bytes, sort_rows
 from formsieve.operators.submissions import keep_latest, submission_report, superseded_ids
 from formsieve.sources import files
 from formsieve.sources.scratch import checkpoint, new_folder, stash

@@ -169,6 +169,13 @@ def test_only_oversized_groups_take_the_hot_path(spark, row_id):
     assert tuples(routed.groupBy("path").count()) == [("hot", 200_000), ("ordinary", 400_000)]
 
 
+def test_a_group_of_few_but_long_texts_takes_the_hot_path(spark):
+    rows = spark.range(10_000).selectExpr("id % 2 AS key", "id", "repeat('x', int(id % 2 * 10000)) AS remark")
+    ordinary, hot = (lambda df, path=path: df.select("key", F.lit(path).alias("path")) for path in ("ordinary", "hot"))
+    routed = skew.by_group_size(rows, ["key"], ordinary, hot, ["id"], texts=["remark"])
+    assert tuples(routed.distinct()) == [(0, "ordinary"), (1, "hot")]
+
+
 def test_with_too_many_hot_groups_all_rows_take_the_hot_path(table, configured, monkeypatch):
     expected = tuples(groups.duplicate_rows(table, [KEY], [ID]))
     monkeypatch.setattr(skew, "_MAX_LISTED_GROUPS", 1)
