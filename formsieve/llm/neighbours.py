@@ -44,10 +44,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
     Rows that repeat an id count once, as the smallest of their vectors. Other columns are ignored.
     """
-    finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    usable = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
-    usable = usable.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return _sound_rows(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 16_384, seed: int = 0) -> VectorIndex:
@@ -56,9 +53,9 @@ def build_index(vectors: DataFrame, sample_rows: int = 16_384, seed: int = 0) ->
     There are as many lists as the square root of the rows, up to a sixteenth of ``sample_rows``. Vectors
     shorter than the longest count as padded with zeros.
     """
-    usable = usable_vectors(vectors)
-    rows, dimensions = usable.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
-    sample = as_matrix(_sample(usable, rows, sample_rows, seed)["embedding"], dimensions)
+    sound, usable = _sound_rows(vectors), usable_vectors(vectors)
+    rows, dimensions = sound.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
+    sample = as_matrix(_sample(sound, rows, sample_rows, seed)["embedding"], dimensions)
     random = np.random.default_rng(seed)
     lists = max(1, min(math.isqrt(rows), len(sample) // _SAMPLE_ROWS_PER_LIST))
     centroids = _fit_centroids(unit_rows(sample)[0], lists, random) if len(sample) else np.ones((1, dimensions))
@@ -104,6 +101,12 @@ def search(
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
+def _sound_rows(vectors: DataFrame) -> DataFrame:
+    finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+
+
 def _sample(vectors: DataFrame, rows: int, limit: int, seed: int) -> pa.Table:
     draw = uniform_hash(["vec_id"], seed)
     return vectors.where(draw < 2 * limit / max(rows, 1)).orderBy(draw).limit(limit).toArrow()
