@@ -44,11 +44,15 @@ def _is_fixed(text: Term, pages: int = 0) -> bool:
     return text.constant is not None and len(text.witnesses) >= MIN_WITNESSES and 2 * text.count > pages
 
 
+def _is_mostly_links(term: Term) -> bool:
+    return term.link_chars > _MENU_LINK_SHARE * term.chars
+
+
 def _is_menu(term: Term) -> bool:
     """Whether ``term`` is mostly links, with no box of running text inside."""
-    if term.tag in _SENTENCE_TAGS or term.link_chars <= _MENU_LINK_SHARE * term.chars:
+    if term.tag in _SENTENCE_TAGS or not _is_mostly_links(term):
         return False
-    boxes = (box for box in term.walk() if box.tag not in _PROSE_TAGS and box.link_chars <= _MENU_LINK_SHARE * box.chars)
+    boxes = (box for box in term.walk() if box.tag not in _PROSE_TAGS and not _is_mostly_links(box))
     return not any(_running_text(box, 0) > _SIGNATURE_CHARS * box.count for box in boxes)
 
 
@@ -66,8 +70,8 @@ def _is_captioned(term: Term) -> bool:
     """Whether ``term`` is a box that always opens with the same heading, such as "Most read"."""
     if term.tag not in _BOX_TAGS or not term.children:
         return False
-    opening = term.children[0]
-    return opening.tag in HEADINGS and not opening.optional and opening.chars > 0 and all(map(_is_fixed, opening.children))
+    first = term.children[0]
+    return first.tag in HEADINGS and not first.optional and first.chars > 0 and all(map(_is_fixed, first.children))
 
 
 def _is_prose(term: Term) -> bool:
@@ -107,7 +111,7 @@ def _paths(path: Path) -> Iterator[Path]:
 
 
 def _headline(paths: list[Path], pages: int) -> Path:
-    """The first ``h1`` that is not the site's name, or else an ``h2`` that all pages have; in content markup if any is."""
+    """The first ``h1`` that is not the site's name, else an ``h2`` that all pages have; content markup wins."""
     headings = [path for path in paths if path[-1].tag == "h1" or path[-1].tag == "h2" and not path[-1].term.optional]
     varying = [path for path in headings if not all(_is_fixed(text.term, pages) for text in path[-1].children)]
     return max(varying, key=lambda path: (path[-1].tag == "h1", path[-1].in_content), default=[])

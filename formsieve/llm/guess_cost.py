@@ -25,7 +25,7 @@ _LOOKALIKES = str.maketrans("4@3!10$57", "aaeiiosst")
 
 _NEIGHBOUR_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 _LAYOUTS = [
-    {key: (row, column) for rows in pair for row, keys in enumerate(rows) for column, key in enumerate(keys) if key > " "}
+    {key: (row, at) for rows in pair for row, keys in enumerate(rows) for at, key in enumerate(keys) if key != " "}
     for pair in ((_KEY_ROWS, _SHIFTED_ROWS), ([_ALPHABET], [_ALPHABET.upper()]))
 ]
 

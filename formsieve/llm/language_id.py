@@ -81,7 +81,7 @@ def identify_languages(
 
     # ``declarations`` has one row per language.
     fused = scored.join(F.broadcast(declarations), "declared", "left").join(hosts, "host", "left")
-    fused = _normalised(fused.withColumn("prior", _smoothed("host_votes", "votes", "prior", prior_votes)), "prior")
+    fused = _refine_prior(fused, "host_votes", prior_votes)
     prior = F.coalesce("prior", F.lit((overall / overall.sum()).tolist()))
     if_declared = F.coalesce("if_declared", F.lit([1.0] * len(languages)))
     context = F.zip_with(prior, if_declared, lambda of_host, of_tag: (of_host + _FLOOR) * (of_tag + _FLOOR))
@@ -123,10 +123,9 @@ def _host_priors(voters: DataFrame, languages: list[str], overall: np.ndarray, p
             leaning = F.lit((_SUFFIX_TRUST * certain + (1 - _SUFFIX_TRUST) * overall).tolist())
             suggested = F.when(F.col("suffix").isin(SUFFIXES[language].split()), leaning).otherwise(suggested)
     domains = domains.join(suffixes.withColumn("prior", suggested), "suffix")
-    domains = _normalised(domains.withColumn("prior", _smoothed("suffix_votes", "votes", "prior", prior_votes)), "prior")
+    domains = _refine_prior(domains, "suffix_votes", prior_votes)
     hosts = hosts.join(stash(domains.selectExpr("domain", "votes AS domain_votes", "prior")), "domain")
-    hosts = _normalised(hosts.withColumn("prior", _smoothed("domain_votes", "votes", "prior", prior_votes)), "prior")
-    return hosts.selectExpr("host", "votes AS host_votes", "prior")
+    return _refine_prior(hosts, "domain_votes", prior_votes).selectExpr("host", "votes AS host_votes", "prior")
 
 
 def _declaration_likelihoods(votes: dict, languages: list[str], prior_votes: float) -> np.ndarray:
@@ -141,10 +140,11 @@ def _sum_votes(voters: DataFrame, keys: list[str], languages: int) -> DataFrame:
     return voters.groupBy(*keys).agg(sums)
 
 
-def _smoothed(votes: str, own_votes: str, prior: str, prior_votes: float) -> Column:
-    """The votes of all others, so that nothing is counted twice, plus ``prior_votes`` spread as ``prior``."""
-    others = F.zip_with(votes, own_votes, lambda total, own: F.greatest(total - own, F.lit(0.0)))
-    return F.zip_with(others, prior, lambda seen, expected: seen + prior_votes * expected)
+def _refine_prior(members: DataFrame, group_votes: str, prior_votes: float) -> DataFrame:
+    """Update each member's ``prior`` by the votes of its group less its own ``votes``, so that none counts twice."""
+    others = F.zip_with(group_votes, "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+    smoothed = F.zip_with(others, "prior", lambda seen, expected: seen + prior_votes * expected)
+    return _normalised(members.withColumn("prior", smoothed), "prior")
 
 
 def _normalised(df: DataFrame, name: str) -> DataFrame:

@@ -59,7 +59,7 @@ def test_every_token_repeated_letters_and_latin_characters(vocabulary, library):
     dice = random.Random(8)
     tokens = [token.removesuffix("</w>") for token in vocabulary.tokens.to_pylist()]
     texts = [" ".join(tokens), " ".join("".join(dice.sample(tokens, 3)) for _ in range(10_000))]
-    texts += [" ".join("".join(word) for length in range(1, 11) for word in product(pair, repeat=length)) for pair in ("ah", "!.")]
+    texts += [" ".join(map("".join, product(pair, repeat=length))) for pair in ("ah", "!.") for length in range(1, 11)]
     texts += [f"a{chr(code)}b {chr(code)} 1{chr(code)}'s" for code in range(0x400)]
     assert ours(vocabulary, texts) == library(texts)
 

@@ -9,9 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from formsieve.llm import jobs_sql, quotient_filter
+from formsieve.llm.__main__ import main
 from formsieve.llm.exact_dedup import exact_duplicates
 from formsieve.llm.jobs import find_exact_duplicates
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows, stored_rows
 from tests.llm.corpus import documents
 
 
@@ -45,3 +46,8 @@ def test_no_documents(spark):
 
 def test_on_the_sample_documents(spark, larger_sample_dir):
     assert_matches_sql(find_exact_duplicates(spark, larger_sample_dir), larger_sample_dir, jobs_sql.EXACT_DUPLICATES)
+
+
+def test_from_the_command_line(spark, sample_dir, output_dir):
+    main(["find_exact_duplicates", "--input", sample_dir, "--output", output_dir])
+    assert_same_rows(stored_rows(output_dir, "result"), sql_rows(sample_dir, jobs_sql.EXACT_DUPLICATES))

@@ -44,7 +44,8 @@ def test_planted_blocks_go_from_the_later_document(spark):
     }
     docs = documents(spark, [(number, "\n".join(lines)) for number, (lines, _) in cases.items()])
     found = tuples(deduplicate_lines(docs), "doc_id", "text", "removed_lines", "copied_from")
-    assert [row[:3] for row in found] == [(n, "\n".join(left), len(had) - len(left)) for n, (had, left) in cases.items()]
+    expected = [(number, "\n".join(left), len(had) - len(left)) for number, (had, left) in cases.items()]
+    assert [row[:3] for row in found] == expected
     assert [row[3] for row in found[:4]] == [[], [1], [1, 2], []]
 
 
@@ -54,7 +55,8 @@ def test_odd_rows(spark):
     docs = documents(spark, rows).withColumnRenamed("count", "removed_lines")
     found = deduplicate_lines(docs)
     assert found.columns == [*docs.columns, "copied_from"]
-    assert tuples(found, "doc_id", "text", "lines") == [(*row, "my lines") for row in [*rows[1:-1], (7, ""), (None, "")]]
+    expected = [*rows[1:-1], (7, ""), (None, "")]
+    assert tuples(found, "doc_id", "text", "lines") == [(*row, "my lines") for row in expected]
     assert deduplicate_lines(documents(spark, [])).isEmpty()
 
 

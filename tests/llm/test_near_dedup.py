@@ -71,7 +71,7 @@ def test_densified_signatures_estimate_similarity(size):
 
 def test_odd_rows(spark):
     long = sentence(random.Random(4), 150_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two\x0bWORDS"), (5, "two words"), (5, "two words"), (None, "two words")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two\x0bWORDS"), *[(5, "two words")] * 2, (None, "two words")]
     rows += [(6, "É"), (7, "é"), (8, "two words"), (9, long), (10, f"new {long}"), (11, "é"), (11, "É")]
     docs = documents(spark, rows)
     assert [row[:3] for row in tuples(near_duplicate_classes(docs))] == [
@@ -83,4 +83,5 @@ def test_odd_rows(spark):
 
 
 def test_on_the_sample_documents(spark, larger_sample_dir):
-    assert_matches_sql(find_near_duplicates(spark, larger_sample_dir), larger_sample_dir, jobs_sql.NEAR_DUPLICATE_CLASSES)
+    found = find_near_duplicates(spark, larger_sample_dir)
+    assert_matches_sql(found, larger_sample_dir, jobs_sql.NEAR_DUPLICATE_CLASSES)

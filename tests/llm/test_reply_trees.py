@@ -38,8 +38,8 @@ def test_best_branches_of_random_trees_read_back_exactly(spark):
             expected[tree, rank] = path[-1][1], [{"role": row[3], "text": row[4]} for row in path], trained
 
     formatted = format_reply_trees(table(spark, MESSAGES, rows), branches=3)
-    text = F.col("formatted")
-    found = dict_rows(formatted.withColumns({"turns": read_turns(text), "loss": masked_text(text, F.col("loss_spans"))}))
+    text, spans = F.col("formatted"), F.col("loss_spans")
+    found = dict_rows(formatted.withColumns({"turns": read_turns(text), "loss": masked_text(text, spans)}))
     assert {(r["tree_id"], r["branch_rank"]): (r["leaf_id"], r["turns"], r["loss"]) for r in found} == expected
     assert all(row["formatted"].count("</turn>") == len(row["turns"]) for row in found)
 

@@ -67,7 +67,8 @@ def test_values_in_context_count_only_if_they_are_hard_to_guess(spark):
     dictionary = frequent_words(docs, 1)
     assert dictionary == ["unremarkable"]
     for (_, spans), (text, secrets) in zip(tuples(scan_secrets(docs, dictionary)), cases.items()):
-        assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == [("password", s) for s in secrets]
+        assert [text[span["start"] : span["end"]] for span in spans] == secrets
+        assert all(span["kind"] == "password" for span in spans)
 
 
 def test_fixed_forms_equal_plain_matching_on_odd_rows(spark, tmp_path):
