@@ -111,10 +111,14 @@ def _paths(path: Path) -> Iterator[Path]:
 
 
 def _headline(paths: list[Path], pages: int) -> Path:
-    """The first ``h1`` that is not the site's name, else an ``h2`` that all pages have; content markup wins."""
-    headings = [path for path in paths if path[-1].tag == "h1" or path[-1].tag == "h2" and not path[-1].term.optional]
+    """An ``h1`` that is not the site's name, else what repeats the title, else an ``h2`` that all pages have."""
+
+    def signs(node: Node) -> tuple[bool, ...]:
+        return node.tag == "h1", node.is_title and len(node.children) == 1, node.tag == "h2" and not node.term.optional
+
+    headings = [path for path in paths[1:] if any(signs(path[-1]))]
     varying = [path for path in headings if not all(_is_fixed(text.term, pages) for text in path[-1].children)]
-    return max(varying, key=lambda path: (path[-1].tag == "h1", path[-1].in_content), default=[])
+    return max(varying, key=lambda path: (*signs(path[-1]), path[-1].in_content), default=[])
 
 
 def _body(paths: list[Path], headline: Path, pages: int) -> Path:
@@ -122,7 +126,7 @@ def _body(paths: list[Path], headline: Path, pages: int) -> Path:
 
     def weight(path: Path) -> float:
         node = path[-1]
-        hints = node.in_content + (node in headline[-2:])
+        hints = node.in_content + (node in headline[-2:-1])
         captioned = any(_is_captioned(box.term) for box in path if box not in headline)
         return _running_text(node.term, pages) / node.term.count * _HINT_WEIGHT**hints * _CAPTIONED_WEIGHT**captioned
 

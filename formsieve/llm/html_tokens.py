@@ -46,9 +46,11 @@ _MARKUP = re.compile(
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"(?<![^\s_-])[A-Za-z]*+\d++[A-Za-z][^\s_-]*")
+# Parts of names that say nothing of what an element is: generated ones, and those like "has-ads" or "tag-social".
+_UNTELLING_NAME = re.compile(r"(?<![^\s_-])(?:[A-Za-z]*+\d++[A-Za-z][^\s_-]*|(?:category|has|no|tag|with)[_-]\S*)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL = re.compile(r"[-_]\d+$")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -61,13 +63,14 @@ class Node:
     """A block element, or a block of text with the tag ``TEXT``.
 
     ``label`` is the token by which pages are aligned, and ``furniture`` says that the markup itself marks
-    the element as a menu, advert or the like. ``term`` is its place in a wrapper, once it has one.
+    the element as a menu, advert or the like. ``is_title`` says that it opens with most of the page's title.
+    ``term`` is its place in a wrapper, once it has one.
     """
 
     def __init__(self, tag: str, label: str, parent: "Node | None", text: str = "", link_chars: int = 0):
         self.tag, self.label, self.text, self.link_chars = tag, label, text, link_chars
         self.children: list[Node] = []
-        self.furniture, self.term = False, None
+        self.furniture, self.is_title, self.term = False, False, None
         self.in_content = parent is not None and parent.in_content
         if parent is not None:
             parent.children.append(self)
@@ -83,7 +86,8 @@ class Node:
 
 def parse_page(markup: str) -> Node:
     """The tree of a page. Its text blocks are decoded and trimmed, with single spaces inside."""
-    builder = _TreeBuilder()
+    title = _TITLE.search(markup)
+    builder = _TreeBuilder(" ".join(_decoded(title[1]).split()) if title else "")
     parts = _MARKUP.split(markup)
     builder.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -97,8 +101,8 @@ def parse_page(markup: str) -> Node:
 
 
 class _TreeBuilder:
-    def __init__(self):
-        self.root = Node("body", "body", None)
+    def __init__(self, title: str):
+        self.title, self.root = title, Node("body", "body", None)
         self.stack = [("body", self.root)]
         self.open_tags = Counter()
         self.pieces, self.link_chars, self.in_link = [], 0, False
@@ -108,8 +112,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         if self.muted:
             return
-        if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+        text = _decoded(text)
         self.pieces.append(text)
         if self.in_link:
             self.link_chars += len(text.strip())
@@ -139,11 +142,13 @@ class _TreeBuilder:
             self.in_link = False
 
     def finish(self) -> Node:
-        """Close the page, and overrule marks such as ``class="has-sidebar"`` on what holds the article itself."""
+        """Close the page, and overrule the marks on what holds the article itself, such as a page-wide form."""
         self._end_block()
         page_chars = _chars(self.root) if self.around_headline else 0
         for node, holds_article in self.around_headline.items():
-            if holds_article or node.tag not in ("header", "nav") and 2 * _chars(node) > page_chars:
+            holds_most = node.tag not in ("header", "nav") and 2 * _chars(node) > page_chars
+            heads_article = node.tag == "header" and any(child.is_title for child in node.children)
+            if holds_article or holds_most or heads_article:
                 node.furniture = False
         return self.root
 
@@ -184,10 +189,16 @@ class _TreeBuilder:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
                 label = LINK if 2 * self.link_chars > len(text) else TEXT
-                Node(TEXT, label, self.stack[-1][1], text, min(self.link_chars, len(text)))
+                parent = self.stack[-1][1]
+                parent.is_title |= not parent.children and len(self.title) < 2 * len(text) and text in self.title
+                Node(TEXT, label, parent, text, min(self.link_chars, len(text)))
             self.pieces, self.link_chars = [], 0
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _chars(node: Node) -> int:
     return sum(len(inner.text) for inner in node.walk())
 
@@ -205,6 +216,6 @@ def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
         return "", set(), False
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", names))}
+    words = {word.lower() for word in _NAME_WORD.findall(_UNTELLING_NAME.sub("", names))}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return _SERIAL.sub("", next(iter(names.split()), "")[:60]), words, bool(hidden)

@@ -24,7 +24,7 @@ MIN_WITNESSES = 3
 MAX_TERMS = 1000
 
 _MAX_PERIOD = 4
-_UNTELLING_LABELS = frozenset("div section table td tr".split())
+_UNTELLING_LABELS = frozenset("div li ol section table td tr ul".split())
 _CAPTION_CHARS = 40
 _DIGITS = re.compile(r"\d+")
 _STORED = ("tag", "label", "key", "optional", "repeated", "count", "chars", "link_chars", "constant", "witnesses")

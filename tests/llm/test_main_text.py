@@ -23,9 +23,9 @@ LAYOUTS = {
         <article><header><h1>{title}</h1></header>{body}<div class="ad">{noise}</div><footer>{noise}</footer></article>
         <section id="comments">{comments}</section></main><aside><p>{noise}</p></aside>
         <form><label>Mail</label><input><button>Go</button></form><footer>{noise}</footer>""",
-    "named": """<div class="page has-sidebar"><div id="topMenu">{menu}</div><div class="content">
-        <h1 class="post-title">{title}</h1><div class="post-body">{body}</div><div class="share">{noise}</div>
-        <div class="comment-list">{comments}</div></div><div class="sidebar">{noise}</div></div>""",
+    "named": """<form class="page"><div id="topMenu">{menu}</div><div class="content">
+        <h1 class="post-title">{title}</h1><div class="post-body has-ads">{body}</div><div class="share">{noise}</div>
+        <div class="comment-list">{comments}</div></div><div class="sidebar">{noise}</div></form>""",
     "unnamed": """<div class="k1">{menu}</div><div class="k2">We store small files on your device for good reasons.
         </div><div class="k3"><div class="k4"><h1>{title}</h1>{body}<div class="k5">Tell your friends about us</div>
         </div><div class="k6"><h3>What readers say</h3>{comments}</div></div><div class="k7">{noise}</div>""",
@@ -38,6 +38,10 @@ LAYOUTS = {
         <div class="e">{comments}</div>""",
     "subtitled": """<div class="a"><h1>Our site</h1>{menu}</div><div class="b"><h2>{title}</h2>{body}</div>
         <div class="e">{comments}</div><div class="f">{noise}</div>""",
+    "plain title": """<div class="a">{menu}</div><div class="b"><div class="c">{title}</div><div class="d">{body}
+        <ul>{menu}</ul></div></div><div class="e">{noise}</div>""",
+    "own header": """<header><h1>Our site</h1>{noise}</header><div class="b"><header><h1>{title}</h1></header>
+        {body}</div><ol class="e">{comments}</ol>""",
     "nested comments": """<div class="a">{menu}</div><article><h1>{title}</h1>{body}
         <div class="e"><h3>What readers say</h3>{comments}</div><ul class="g">{menu}</ul></article>""",
 }
@@ -68,7 +72,7 @@ def make_page(dice: random.Random, layout: str) -> tuple[str, str]:
             for _ in range(dice.randrange(8))
         ),
     )
-    return f"<!DOCTYPE html><html><head><title>{blocks[0]}</title></head><body>{page}</body></html>", "\n".join(blocks)
+    return f"<html><head><title>{blocks[0]} | Our site</title></head><body>{page}</body></html>", "\n".join(blocks)
 
 
 def infer(*pages: str) -> wrappers.Term:
