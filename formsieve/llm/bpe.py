@@ -1,7 +1,7 @@
 """Encoding and decoding a corpus with a byte-pair vocabulary that marks word ends.
 
 The results equal those of the ``tokenizers`` library. Nothing is shuffled: each task takes its texts a slice
-at a time, finds their distinct words, encodes those along their trie and spreads the ids back over the texts.
+at a time, encodes the distinct words that it has not met yet along their trie, and spreads the ids over the texts.
 """
 
 import json
@@ -22,8 +22,9 @@ from formsieve.llm.batches import derive_columns, list_array
 from formsieve.llm.bpe_trie import TrieEncoder
 from formsieve.llm.columns import or_empty
 
-# Larger slices share more words and prefixes, and take more memory.
-_SLICE_BYTES = 8 * 2**20
+# A slice takes some twenty times its size while it is encoded. What a task remembers is held compactly in Arrow.
+_SLICE_BYTES = 2**20
+_REMEMBERED_CHUNKS = 2**18
 _DECODED_ROWS = 1024
 
 _NORMALIZERS = [
@@ -59,20 +60,20 @@ class Vocabulary:
         self._latin_word = regex.compile(pattern)
         self._normalizer = Tokenizer.from_str(source).normalizer
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        self._chunks, self._chunk_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+        """The token ids of each text. No word spans white space, so each chunk between any is encoded once."""
         chunks = pc.ascii_split_whitespace(texts)
         coded = chunks.flatten().dictionary_encode()
-        places: dict[bytes | int, int] = {}
-        words, word_counts = array("i"), array("i")
-        for chunk in coded.dictionary.to_pylist():
-            found = self._words(chunk)
-            word_counts.append(len(found))
-            for word in found:
-                words.append(places.setdefault(word, len(places)))
-        per_chunk = _joined(self._encode_words(places).take(np.asarray(words)), word_counts)
-        return _joined(per_chunk.take(coded.indices), chunks.value_lengths().to_numpy())
+        distinct = coded.dictionary.cast(pa.string())
+        places = pc.index_in(distinct, self._chunks).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        ids = pa.concat_arrays([self._chunk_ids, self._encode_chunks(new.to_pylist())])
+        if len(ids) <= _REMEMBERED_CHUNKS:
+            self._chunks, self._chunk_ids = pa.concat_arrays([self._chunks, new]), ids
+        return _joined(ids.take(places[coded.indices.to_numpy()]), chunks.value_lengths().to_numpy())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's tokens, joined by spaces. Unknown and null ids are passed over, and a null list is empty."""
@@ -81,6 +82,16 @@ class Vocabulary:
         singles = list_array(tokens.drop_null(), tokens.is_valid().to_numpy(zero_copy_only=False))
         return pc.binary_join(_joined(singles, ids.value_lengths().fill_null(0).to_numpy()), " ")
 
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        places: dict[bytes | int, int] = {}
+        words, word_counts = array("i"), array("i")
+        for chunk in chunks:
+            found = self._words(chunk)
+            word_counts.append(len(found))
+            for word in found:
+                words.append(places.setdefault(word, len(places)))
+        return _joined(self._encode_words(places).take(np.asarray(words)), word_counts)
+
     def _words(self, chunk: str) -> list[bytes | int]:
         """The normalised words of a text without ASCII white space, and the ids of its special tokens."""
         if not self._unusual.search(chunk):
