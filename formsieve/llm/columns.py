@@ -24,8 +24,9 @@ def document_key(*content: str) -> Column:
     It is never null and tells apart different rows whose id is missing or reused, so verdicts that were
     reached on narrow tables join back to the right texts. It sorts by id, with missing ids last.
     """
-    unnamed, doc_id = F.isnull("doc_id").alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(unnamed, doc_id, fingerprint(content).alias("content")).alias("doc")
+    # The cast gives the key the very type that it has once stored, so joining the two needs no further shuffle.
+    key = F.struct(F.isnull("doc_id"), "doc_id", fingerprint(content))
+    return key.cast("struct<unnamed: boolean, doc_id: long, content: long>").alias("doc")
 
 
 def packed(docs: DataFrame, *keys: Column) -> DataFrame:

@@ -97,10 +97,10 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The unchanged rows of ``docs``, each as often as ``mix`` takes it.
 
     A source's last block may end inside a document. That one counts if the mix reaches its middle word.
+    Rows that agree in id, text and source pool their uses, and one of them stands for all.
     """
     middles = mix.pieces.where("(size - 1) div 2 BETWEEN first_word AND first_word + words - 1")
     uses = middles.groupBy("doc").agg(F.count("*").alias("uses"))
-    # Rows that differ only in further columns share one key, and with it their uses.
     rows = packed(docs, document_key("text", "source")).groupBy("doc").agg(F.any_value("row").alias("row"))
     return rows.join(uses, "doc").select("row", F.expr("explode(sequence(1, uses))")).select("row.*")
 
