@@ -8,6 +8,9 @@
    and the rest draw further stars, whose edges must first pass an exact test on small bitmaps. No bucket
    is capped: any two members end in one class, or have been compared, or are proven too different. The
    price is that a member which narrowly misses a large class is tested against each of its bitmaps.
+
+What is known of a bucket is aggregated before any shuffle, and joined back in a way that lets adaptive
+execution split a bucket of any size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,6 +27,7 @@ from formsieve.llm.columns import or_empty, packed
 from formsieve.llm.minhash import PARITY_WORDS, OnePermutationHasher, parities, shingle_hashes, shingle_set
 from formsieve.llm.selection import join_wanted
 from formsieve.operators.components import connected_components
+from formsieve.operators.joins import inner_join
 from formsieve.sources.scratch import stash
 
 # Open buckets draw this many times more stars each round, up to the most that Spark picks before a shuffle.
@@ -47,7 +51,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, min_percent:
     sketches = stash(_sketch(texts, shingle_words, OnePermutationHasher(min_percent / 100, seed)))
     linkable = sketches.where("node IS NOT NULL AND size > 0")
     firsts = linkable.groupBy("digest").agg(F.min("node").alias("low"), F.count("*").alias("copies"))
-    copies = linkable.join(stash(firsts.where("copies > 1")), "digest").selectExpr("node AS high", "low")
+    copies = inner_join(linkable, firsts.where("copies > 1"), ["digest"]).selectExpr("node AS high", "low")
 
     distinct = linkable.groupBy("digest", "size", "buckets").agg(F.min("node").alias("node"))
     members = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
@@ -75,7 +79,7 @@ def _sketch(texts: DataFrame, width: int, hasher: OnePermutationHasher) -> DataF
 def _link_buckets(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links (``high``, ``low``) that connect every two similar members of a bucket."""
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    members = stash(members.join(stash(hubs.where("hub != last").drop("last")).hint("merge"), "bucket"))
+    members = stash(inner_join(members, hubs.where("hub != last").drop("last"), ["bucket"]))
     texts = stash(join_wanted(texts, stash(members.select("node").distinct()), "node").distinct())
     confirm = partial(_confirm, texts=texts, width=width, percent=percent)
 
@@ -107,8 +111,9 @@ def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     limits = ["min(size) AS smallest", "max(reach) AS farthest"]
     is_open = "min(root) != max(root) AND max(reach - size) >= 0 AS is_open"
-    buckets = stash(rooted.groupBy("bucket").agg(*map(F.expr, [is_open, *limits])).where("is_open"))
-    return stash(rooted.join(buckets, "bucket").where("reach >= smallest AND size <= farthest").select(rooted.columns))
+    buckets = rooted.groupBy("bucket").agg(*map(F.expr, [is_open, *limits])).where("is_open")
+    hopeful = inner_join(rooted, buckets, ["bucket"]).where("reach >= smallest AND size <= farthest")
+    return stash(hopeful.select(rooted.columns))
 
 
 def _with_bounds(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -150,8 +155,8 @@ def _choose_hubs(members: DataFrame, stars: int) -> DataFrame:
     The former gather stragglers. The latter use up the outsiders, after which the bucket is settled.
     """
     classes = members.groupBy("bucket", "root").count()
-    largest = stash(classes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest")))
-    sided = members.join(largest, "bucket").withColumn("inside", F.expr("root = largest"))
+    largest = classes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"))
+    sided = inner_join(members, largest, ["bucket"]).withColumn("inside", F.expr("root = largest"))
     typical_first = Window.partitionBy("bucket", "inside").orderBy(F.expr("size - reach"), "node")
     hubs = sided.withColumn("place", F.row_number().over(typical_first)).where(F.col("place") <= stars)
     described = (f"{name} AS hub_{name}" for name in ("root", "size", "reach", "parities"))
