@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from formsieve.llm.columns import document_key, or_empty
 from formsieve.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter, build, entries, merge
+from formsieve.llm.selection import join_wanted
 from formsieve.sources.scratch import stash
 
 # Every run of ASCII white space that is not a single space already.
@@ -40,13 +41,14 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
     normal = F.regexp_replace("text", _IRREGULAR_SPACE, " ")
     texts = docs.select(document_key("text"), or_empty("text"))
     fingerprint = F.expr(f"shiftright(bigint(conv(left(text_sha256, 15), 16, 10)), {60 - fingerprint_bits})")
-    digests = stash(texts.select("doc", F.sha2(normal, 256).alias("text_sha256")).withColumn("fingerprint", fingerprint))
+    digests = texts.select("doc", F.sha2(normal, 256).alias("text_sha256"))
+    digests = stash(digests.withColumn("fingerprint", fingerprint))
     repeated = stash(repeated_fingerprints(digests.select("fingerprint"), fingerprint_bits))
 
     unique = digests.join(repeated, "fingerprint", "anti")
     unique = unique.selectExpr("doc.doc_id", "doc.doc_id AS keep_id", "1L AS group_size", "text_sha256")
     suspects = stash(digests.join(repeated, "fingerprint", "semi").select("doc", "text_sha256").distinct())
-    suspects = stash(texts.join(suspects, "doc").select("doc.doc_id", "text_sha256", normal.alias("normal")))
+    suspects = stash(join_wanted(texts, suspects, "doc").select("doc.doc_id", "text_sha256", normal.alias("normal")))
     groups = suspects.groupBy("text_sha256", "normal")
     groups = stash(groups.agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     verified = suspects.join(groups, ["text_sha256", "normal"]).select(unique.columns)
