@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,9 +34,8 @@ def deduplicate_lines(docs: DataFrame, min_block_chars: int = 30, rare_uses: int
         F.expr("sort_array(collect_set(source_id)) AS copied_from"),
     )
     marked = packed(docs, document_key("text")).join(stash(deletions), "doc", "left")
-    marked = marked.withColumn("lines", F.when(F.isnotnull("doomed"), F.split("row.text", "\n")))
-    remaining = F.expr("transform(array_except(sequence(0, array_size(lines) - 1), doomed), number -> lines[number])")
-    row = F.col("row").withField("text", F.coalesce(F.array_join(remaining, "\n"), "row.text"))
+    text = F.when(F.isnull("doomed"), F.col("row.text")).otherwise(_without_lines("row.text", "doomed"))
+    row = F.col("row").withField("text", text)
     row = row.withField("removed_lines", F.expr("bigint(coalesce(array_size(doomed), 0))"))
     row = row.withField("copied_from", F.expr("coalesce(copied_from, array())"))
     return marked.select(row.alias("row")).select("row.*")
@@ -64,6 +63,15 @@ def repeated_blocks(docs: DataFrame, min_block_chars: int = 30, rare_uses: int =
     return paired.mapInArrow(partial(_align, min_block_chars=min_block_chars), schema)
 
 
+def _without_lines(text: str, numbers: str) -> Column:
+    def join_others(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
+        return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
+
+    # As the variable of a lambda the text is split once. As a column, a later filter would split it once per line.
+    return F.transform(F.array(F.split(text, "\n")), join_others)[0]
+
+
 def _sections(docs: DataFrame) -> DataFrame:
     """One row per ``section``, with the ``hash``, ``chars`` and ``number`` of each of its non-blank ``lines``."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))

@@ -46,6 +46,13 @@ def test_later_stages_take_null_and_empty_texts(spark):
     assert values(corpus_pipeline.encode(spark, docs, ""), "n_tokens") == [0, 0]
 
 
+def test_a_document_of_very_many_lines_loses_its_copied_ones(spark):
+    lines = [f"line number {number}" for number in range(60_000)]
+    docs = documents(spark, [(1, "\n".join(lines[:100])), (2, "\n".join(lines))])
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert tuples(cleaned, "doc_id", "text")[1] == (2, "\n".join(lines[100:]))
+
+
 def test_a_run_on_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
