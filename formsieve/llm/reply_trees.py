@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formsieve.llm.chat_template import format_conversations
 from formsieve.llm.columns import or_empty
+from formsieve.operators.reshape import union_by_name
 from formsieve.sources.scratch import stash
 
 _BRANCH = ["leaf_id", "branch_rank", "branch_score"]
@@ -44,14 +45,20 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame, branches: int) -> DataFrame:
     """One row per message of each chosen branch, with its ``position`` counted from the root."""
     nodes = stash(_distinct_messages(messages))
-    *jumps, to_root = _climb(nodes)
+    jumps = _climb(nodes)
     answered = nodes.selectExpr("tree", "parent_id AS node").distinct()
-    paths = to_root.where("above IS NULL").join(answered, ["tree", "node"], "anti")
+    paths = union_by_name(jumps).where("above IS NULL").join(answered, ["tree", "node"], "anti")
     paths = paths.selectExpr("tree", "node", "node AS leaf_id", "total / depth AS branch_score", "depth AS position")
     ranking = Window.partitionBy("tree").orderBy(F.desc("branch_score"), F.desc("position"), "leaf_id")
-    members = paths.withColumn("branch_rank", F.row_number().over(ranking)).where(F.col("branch_rank") <= branches)
-    for level in reversed(range(len(jumps))):
-        members = _add_ancestors(members, jumps[level], 2**level)
+    ranked = paths.withColumn("branch_rank", F.row_number().over(ranking))
+    chosen = stash(ranked.where(F.col("branch_rank") <= branches))
+
+    # Ever shorter jumps fill in each path from its leaf. A path takes part from the first jump that fits into it.
+    members = chosen.where("false")
+    for level in reversed(range(len(jumps) - 1)):
+        entering = chosen.where(F.col("position").between(2**level + 1, 2 ** (level + 1)))
+        members = _add_ancestors(members.unionByName(entering), jumps[level], 2**level)
+    members = members.unionByName(chosen.where("position = 1"))
     return members.join(nodes, ["tree", "node"]).select("tree.tree_id", *_BRANCH, "position", "role", "text")
 
 
@@ -64,20 +71,24 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """Table k has, for each message, the path of up to 2**k messages that ends in it and the message ``above``."""
+    """Table k has the path of up to 2**k messages that ends in a message, and the message ``above`` that path.
+
+    A path that has reached its root is in no later table.
+    """
     tables = [nodes.selectExpr("tree", "node", "parent_id AS above", "1L AS depth", "score AS total")]
     before = None
     # If a round brings no further path to its root, only cycles are left.
-    while (unfinished := tables[-1].where("above IS NOT NULL").count()) not in (0, before):
-        upper = tables[-1].toDF("tree", "above", "beyond", "upper_depth", "upper_total")
-        joined = tables[-1].join(upper, ["tree", "above"], "left")
+    while (left := (climbing := tables[-1].where("above IS NOT NULL")).count()) not in (0, before):
+        upper = union_by_name(tables).where("above IS NULL").unionByName(climbing)
+        upper = upper.toDF("tree", "above", "beyond", "upper_depth", "upper_total")
+        joined = climbing.join(upper, ["tree", "above"], "left")
         sums = ["depth + coalesce(upper_depth, 0) AS depth", "total + coalesce(upper_total, 0) AS total"]
         tables.append(stash(joined.selectExpr("tree", "node", "beyond AS above", *sums)))
-        before = unfinished
+        before = left
     return tables
 
 
 def _add_ancestors(members: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:
-    joined = members.join(jumps.select("tree", "node", "above"), ["tree", "node"], "left")
+    joined = members.join(jumps.where("above IS NOT NULL").select("tree", "node", "above"), ["tree", "node"], "left")
     both = f"stack(2, node, position, above, position - {distance}) AS (node, position)"
     return joined.selectExpr("tree", *_BRANCH, both).where("position > 0")
