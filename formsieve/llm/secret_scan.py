@@ -7,6 +7,7 @@ hexadecimal string. Beyond those, any value that stands where a credential would
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from formsieve.llm.batches import derive_columns
 from formsieve.llm.columns import or_empty
 from formsieve.llm.guess_cost import MAX_WORD, MIN_WORD, GuessEstimator
+from formsieve.sources.scratch import stash
 
 # Per kind, the pattern whose last group is the secret value, and the least length of that value.
 FORMS = {
@@ -51,8 +53,12 @@ _SPANS = "spans array<struct<kind: string, start: long, end: long, guesses_log10
 def frequent_words(docs: DataFrame, size: int = 30_000) -> list[str]:
     """The ``size`` most frequent lower-cased words of all texts, ties in alphabetical order, as a dictionary."""
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(rf"\p{{L}}{{{MIN_WORD},}}"), 0)).alias("word"))
-    counts = words.where(F.length("word") <= MAX_WORD).groupBy(F.lower("word").alias("word")).count()
-    return [word for word, _ in counts.orderBy(F.desc("count"), "word").take(size)]
+    counts = stash(words.where(F.length("word") <= MAX_WORD).groupBy(F.lower("word")).count().toDF("word", "uses"))
+    # Without a floor, every partition would send its own best ``size`` words to be merged.
+    levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).take(size)
+    reached = zip(levels, accumulate(words_there for _, words_there in levels))
+    floor = next((level.uses for level, total in reached if total >= size), 0)
+    return [word for word, _ in counts.where(F.col("uses") >= floor).orderBy(F.desc("uses"), "word").take(size)]
 
 
 def scan_secrets(
