@@ -119,9 +119,10 @@ def test_a_wrapper_stays_bounded_and_no_text_is_lost():
 
 
 MARKUP = ["<p>", "</p>", "<div>", "</div>", "<h1>", "<article>", "<nav>", "<td>", "<li>", "<a href=x>", "<!--", "<"]
+MARKUP += ["<main>", "<tr>", "<header>", "<title>x</title>", "x", "y z"]
 
 
-@given(st.lists(st.lists(st.sampled_from([*MARKUP, "<main>", "<tr>", "x", "y z"])).map("".join), min_size=1, max_size=5))
+@given(st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), min_size=1, max_size=5))
 def test_no_markup_raises_an_error(pages):
     wrapper = infer(*pages)
     assert all(block for page in pages for block in article_blocks(parse_page(page), wrapper))
