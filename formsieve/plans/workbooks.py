@@ -5,7 +5,7 @@ also store ``source_files``, which gives the file behind each ``file_id``.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
@@ -227,32 +227,41 @@ def clean_undeclared_workbooks(spark: SparkSession, data_dir: str, output_dir: s
     ``kept_cells`` counts a column's filled cells in the final tables, and ``discrepant_groups`` the visits or
     rooms whose copies disagree on it. The latter is null for ids, links and sheets that are not audited.
     """
-    spec = EXPORTED_CHECKLIST
     folder = output_folder(spark, "clean_undeclared_workbooks", data_dir, output_dir)
     source = _folder_of_files(spark, data_dir)
     cleaned = clean_exports(source.read(), folder, archive=source.archive)
+    cascaded = read_bundle(spark, files.join(folder, "cleaned"), EXPORTED_CHECKLIST.linked_sheets)
 
-    rooms = combine_children(read_bundle(spark, files.join(folder, "cleaned"), spec.linked_sheets), spec)
-    groups = {spec.sheet: (label_submissions(cleaned.loaded[spec.sheet], spec), spec.visit_key)}
-    for name in spec.room_sheet_names:
-        groups[name] = rooms.where((col(SHEET) == name) & F.isnotnull(ROOM_NUMBER)), spec.room_key
-    kept, discrepant, audited = {}, {}, {}
+    kept, discrepant, compared = {}, {}, {}
     for name, table in cleaned.final.items():
-        kept[name] = _per_file(table, {column: f"count({quoted(column)})" for column in table.columns}, "kept_cells")
-    for name, (rows, key) in groups.items():
-        own = [column for column in cleaned.final[name].columns if column in rows.columns]
-        compared = columns_except(own, [*key, SHEET_ROW, spec.index, spec.uuid, spec.visit_time, *LINK_COLUMNS])
-        counts = {column: f"count_if(flags[{place}])" for place, column in enumerate(compared)}
-        discrepant[name] = _per_file(compare_groups(rows, key, compared), counts, "discrepant_groups")
-        audited[name] = name_array(compared)
+        kept[name] = _per_file(table, {column: f"count({quoted(column)})" for column in table.columns}, "kept")
+    for name, rows, key, questions in _audited_sheets(cleaned.loaded, cascaded, EXPORTED_CHECKLIST):
+        counts = {column: f"count_if(flags[{place}])" for place, column in enumerate(questions)}
+        discrepant[name] = _per_file(compare_groups(rows, key, questions), counts, "discrepant")
+        compared[name] = name_array(questions)
 
     columns = anti_join(cleaned.columns, cleaned.rejected, [FILE_ID])
     for totals in (kept, discrepant):
         columns = left_join(columns, stack_tables(totals, SHEET), [FILE_ID, SHEET, "stored_as"])
-    is_audited = F.array_contains(recode(SHEET, audited), col("stored_as"))
-    totals = {"kept_cells": F.zeroifnull("kept_cells")}
-    totals["discrepant_groups"] = F.when(is_audited, F.zeroifnull("discrepant_groups"))
-    return columns.withColumns(totals).select(FILE_ID, SHEET, "column_no", "column_name", *totals)
+    is_compared = F.array_contains(recode(SHEET, compared), col("stored_as"))
+    return columns.select(
+        FILE_ID,
+        SHEET,
+        "column_no",
+        "column_name",
+        F.zeroifnull("kept").alias("kept_cells"),
+        F.when(is_compared, F.zeroifnull("discrepant")).alias("discrepant_groups"),
+    )
+
+
+def _audited_sheets(loaded: Bundle, cascaded: Bundle, spec: FormSpec) -> Iterator[tuple[str, DataFrame, list, list]]:
+    """Each audited sheet's name, its rows as its audit sees them, their key, and its columns but for ids and links."""
+    ids = [*spec.room_key, SHEET_ROW, spec.index, spec.uuid, spec.visit_time, *LINK_COLUMNS]
+    submissions, rooms = loaded[spec.sheet], combine_children(cascaded, spec).where(F.isnotnull(ROOM_NUMBER))
+    yield spec.sheet, label_submissions(submissions, spec), spec.visit_key, columns_except(submissions.columns, ids)
+    for name in spec.room_sheet_names:
+        own = [column for column in loaded[name].columns if column in rooms.columns]
+        yield name, rooms.where(col(SHEET) == name), spec.room_key, columns_except(own, ids)
 
 
 def _per_file(rows: DataFrame, counts: Mapping[str, str], name: str) -> DataFrame:

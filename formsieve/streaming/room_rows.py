@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.functions.columns import col, literally
 from formsieve.operators.groups import distinct_keep_last
-from formsieve.operators.joins import inner_join, left_join, matching_part, semi_join
+from formsieve.operators.joins import left_join, matching_part, semi_join
 from formsieve.operators.resolve import KEPT, SUPERSEDED, with_verdict
 from formsieve.operators.rooms import cascade_rooms, dating_key, entry_key, stack_rooms
 from formsieve.operators.submissions import label_submissions, parent_lookup
