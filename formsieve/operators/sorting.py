@@ -29,7 +29,7 @@ def sort_by_bytes(df: DataFrame, order: Sequence[ColumnOrName], texts: Sequence[
 
     Spark cuts a sort's ranges by row count, which puts all large rows into one task if they sort together.
     So a row is accompanied through the sort by one stand-in without the texts for each further ``unit``
-    bytes of them. With the mean size as the unit, there are fewer stand-ins than rows. ``df`` is read twice.
+    bytes of them. The unit should be the size in an ordinary row. ``df`` is read twice.
     """
     further_units = F.floor((text_bytes(texts) - 1) / unit).cast("int")
     stand_ins = df.withColumn("__stand_in", F.explode(F.array_repeat(F.lit(True), further_units))).drop(*texts)

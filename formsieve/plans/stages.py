@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from formsieve.functions.columns import ColumnOrName, SchemaError, require_columns, text_bytes
+from formsieve.functions.columns import ColumnOrName, SchemaError, require_columns
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import DISCREPANCY_COLUMNS
 from formsieve.operators.joins import anti_join
@@ -24,7 +23,8 @@ from formsieve.spec import VISIT_DAY, FormSpec
 
 GROUP_ID = "group_id"
 
-_LISTS = ["uuids", "indexes"]
+# The columns in which reports list ids, and about what a single submission adds to them.
+_LISTS, _BYTES_PER_ID = ["uuids", "indexes"], 48
 
 
 class RoomPolicy(StrEnum):
@@ -49,7 +49,7 @@ def check_dataset(tables: Mapping[str, DataFrame], spec: FormSpec) -> None:
 
 def submission_reports(submissions: DataFrame, spec: FormSpec) -> Bundle:
     """Stage one: the duplicates, largest group first, and the same with discrepancies, worst first."""
-    report = submission_report(submissions, spec)
+    report = stash(submission_report(submissions, spec))
     return _report_pair(report, [descending("submissions"), VISIT_DAY, *spec.ward], "submission")
 
 
@@ -71,10 +71,9 @@ def cleaned_sheets(tables: Mapping[str, DataFrame], spec: FormSpec, losers: Data
     return {spec.sheet: _without(tables[spec.sheet], losers, spec), **room_ops.cascade_rooms(tables, losers, spec)}
 
 
-def room_reports(rooms: DataFrame, spec: FormSpec, *, stored: bool = False) -> Bundle:
+def room_reports(rooms: DataFrame, spec: FormSpec) -> Bundle:
     """Stage three: the same two reports on the dated ``rooms``. Ties are listed by the finest label first."""
-    order = [descending("uuid_count"), *dict.fromkeys([*spec.label_names[-1:], *spec.room_key])]
-    return _report_pair(room_ops.room_report(rooms, spec, stored=stored), order, "room")
+    return _room_report_pair(stash(room_ops.room_report(rooms, spec)), spec)
 
 
 def final_rooms(sheets: Mapping[str, DataFrame], report: DataFrame, spec: FormSpec, policy: RoomPolicy) -> Bundle:
@@ -121,13 +120,13 @@ def run_workflow(
     def clean_rooms(verdicts: DataFrame) -> Bundle:
         dated = write_bundle(room_ops.remaining_sheets(tables, verdicts, spec), new_folder(spark, "rooms"))
         cascaded = {name: rooms.drop(VISIT_DAY) for name, rooms in dated.items()}
-        rooms = room_ops.stack_rooms(dated, spec)
+        report = stash(room_ops.room_report(room_ops.stack_rooms(dated, spec), spec, stored=True))
         steps = {
+            "reports": lambda: write_bundle(_room_report_pair(report, spec), reports_dir),
+            "final": lambda: write_bundle(final_rooms(cascaded, report, spec, policy), final_dir),
             "cascaded": lambda: write_bundle(cascaded, cleaned_dir),
-            "reports": lambda: write_bundle(room_reports(rooms, spec, stored=True), reports_dir),
         }
-        stored = side_by_side(spark, steps)
-        return write_bundle(final_rooms(stored["cascaded"], stored["reports"]["room_report"], spec, policy), final_dir)
+        return side_by_side(spark, steps)["final"]
 
     return side_by_side(spark, {"audit": audit, "clean": clean})["clean"]
 
@@ -136,10 +135,13 @@ def _without(submissions: DataFrame, losers: DataFrame, spec: FormSpec) -> DataF
     return sort_rows(anti_join(submissions, losers, spec.row_id), spec.row_id)
 
 
+def _room_report_pair(report: DataFrame, spec: FormSpec) -> Bundle:
+    order = [descending("uuid_count"), *dict.fromkeys([*spec.label_names[-1:], *spec.room_key])]
+    return _report_pair(report, order, "room")
+
+
 def _report_pair(report: DataFrame, order: list[ColumnOrName], subject: str) -> Bundle:
-    """Both orders put the largest groups first, so both sorts are balanced by the size of the id lists."""
-    report = stash(report)
-    unit = report.agg(F.ceil(F.avg(text_bytes(_LISTS)))).first()[0] or 1
-    plain = sort_by_bytes(report.drop(*DISCREPANCY_COLUMNS), order, _LISTS, unit)
-    worst_first = sort_by_bytes(report, [descending("col_discrep_count"), *order], _LISTS, unit)
+    """A stored report in two orders. Both put the largest groups first, so the sorts are balanced by bytes."""
+    plain = sort_by_bytes(report.drop(*DISCREPANCY_COLUMNS), order, _LISTS, _BYTES_PER_ID)
+    worst_first = sort_by_bytes(report, [descending("col_discrep_count"), *order], _LISTS, _BYTES_PER_ID)
     return {f"{subject}_duplicates": plain, f"{subject}_report": number_sorted(worst_first, GROUP_ID)}
