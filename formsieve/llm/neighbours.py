@@ -25,7 +25,7 @@ _SAMPLE_ROWS_PER_LIST = 16
 _CLUSTERING_ROUNDS = 8
 _ROWS_AT_ONCE = 1024
 
-# Each side of a cell holds about this many numbers at most.
+# Each side of a cell holds about this many numbers at most, and fewer if that would leave cores idle.
 _CELL_VALUES = 2**19
 
 
@@ -84,7 +84,8 @@ def search(
     """
     queries, rotation = stash(usable_vectors(queries)), index.rotation
     pilots = _sample(queries, queries.count(), pilot_queries, seed=1)
-    cell_rows = max(k, _CELL_VALUES // len(rotation))
+    rows_per_core = math.ceil(index.list_sizes.sum() / queries.sparkSession.sparkContext.defaultParallelism)
+    cell_rows = max(k, min(_CELL_VALUES // len(rotation), max(rows_per_core, _ROWS_AT_ONCE)))
     shard_of_list = _pack_lists(index.list_sizes, cell_rows)
     routed = stash(_route(index, queries, _probes_needed(index, pilots, k, recall), k, shard_of_list))
 
