@@ -1,9 +1,10 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
 Documents are paired through the hashes of lines that they share, and each pair is aligned by patience
-diff. A line only ever pairs a document with the first one that holds it, so there are never more pairs than
-lines, however widely a passage is copied. Long documents are paired in overlapping sections, which bounds
-what a pair carries. Texts stay where they are until the deletions are joined to them.
+diff. A line that is too short to be a block is also hashed together with its neighbours. A hash only ever
+pairs a document with the first one that holds it, so there are at most three pairs per line, however widely
+a passage is copied. Long documents are paired in overlapping sections, which bounds what a pair carries.
+Texts stay where they are until the deletions are joined to them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +19,8 @@ from formsieve.llm.columns import document_key, packed
 from formsieve.llm.patience import common_blocks
 from formsieve.sources.scratch import stash
 
-_SECTION_LINES, _SECTION_OVERLAP = 256, 32
+# A new section starts after this many lines.
+_SECTION_STEP = 224
 
 
 def deduplicate_lines(docs: DataFrame, min_block_chars: int = 30, rare_uses: int = 16) -> DataFrame:
@@ -45,15 +47,15 @@ def repeated_blocks(docs: DataFrame, min_block_chars: int = 30, rare_uses: int =
     """The aligned blocks of at least ``min_block_chars``: ``doc``, ``source_id``, ``first_line``, ``last_line``.
 
     One shared line that the corpus uses at most ``rare_uses`` times is reason enough to align two documents.
-    A frequent line says little by itself, so frequent lines pair two documents only where together they are
-    long enough to be a block. No line is too frequent for that.
+    A frequent line says little by itself, so it pairs two documents only as part of a run that is long
+    enough to be a block, even if each line of that run first appears elsewhere. No run is too frequent for that.
 
     Lines count from 0 and are compared by length and 64-bit hash, without their outer white space. Blank
     lines neither start nor break a block. The document with the smaller id is the earlier one; missing ids
     come last, and equal ids go by a hash of the text. Rows that agree in id and text are one document, and
     repeats inside a document are no blocks.
     """
-    sections = stash(_sections(docs))
+    sections = stash(_sections(docs, overlap=min_block_chars))
     pairs = _overlapping_pairs(sections, min_block_chars, rare_uses)
     later = sections.selectExpr("section", "doc", "lines")
     earlier = sections.selectExpr("section AS first_section", "doc.doc_id AS source_id", "lines AS source_lines")
@@ -72,28 +74,43 @@ def _without_lines(text: str, numbers: str) -> Column:
     return F.transform(F.array(F.split(text, "\n")), join_others)[0]
 
 
-def _sections(docs: DataFrame) -> DataFrame:
-    """One row per ``section``, with the ``hash``, ``chars`` and ``number`` of each of its non-blank ``lines``."""
+def _sections(docs: DataFrame, overlap: int) -> DataFrame:
+    """One row per ``section``, with the ``hash``, ``chars`` and ``number`` of each of its non-blank ``lines``.
+
+    Any run of ``overlap`` lines lies wholly within one section.
+    """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     lines = F.transform(
         trimmed,
         lambda line, at: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), at.alias("number")),
     )
     hashed = docs.select(document_key("text"), F.filter(lines, lambda line: line["chars"] > 0).alias("lines"))
-    starts = f"sequence(1, greatest(array_size(lines) - {_SECTION_OVERLAP}, 1), {_SECTION_LINES - _SECTION_OVERLAP})"
-    cut = hashed.selectExpr("doc", f"explode(transform({starts}, at -> slice(lines, at, {_SECTION_LINES}))) AS lines")
+    starts = f"sequence(1, greatest(array_size(lines) - {overlap}, 1), {_SECTION_STEP})"
+    sections = f"transform({starts}, at -> slice(lines, at, {_SECTION_STEP + overlap}))"
+    cut = hashed.selectExpr("doc", f"explode({sections}) AS lines")
     return cut.withColumn("section", F.monotonically_increasing_id())
 
 
 def _overlapping_pairs(sections: DataFrame, min_block_chars: int, rare_uses: int) -> DataFrame:
-    """Each ``section`` with the ``first_section`` of other documents in which its lines first appear."""
-    uses = sections.selectExpr("doc", "section", "inline(lines)")
-    shared = uses.groupBy("hash").agg(F.expr("count(*) AS uses"), F.expr("min(struct(doc, section)) AS first"))
-    shared = stash(shared.where("uses > 1"))
-    repeats = uses.join(shared, "hash").where("doc != first.doc")
-    pairs = repeats.groupBy("section", F.col("first.section").alias("first_section"))
-    promising = F.expr(f"min(uses) <= {rare_uses} OR sum(chars) >= {min_block_chars} AS promising")
-    return pairs.agg(promising).where("promising")
+    """Each ``section`` with the ``first_section`` of other documents in which its lines and runs first appear."""
+    # Each direction has its own seed, or a run would match its mirror image.
+    onward, backward = (_shortest_runs(name, min_block_chars, seed) for seed, name in enumerate(["lines", "reversed"]))
+    keys = f"concat(transform(lines, line -> struct(line.hash AS hash, line.chars AS chars)), {onward}, {backward})"
+    uses = sections.withColumn("reversed", F.reverse("lines")).selectExpr("doc", "section", f"inline({keys})")
+    tally = F.expr("count(*) AS uses"), F.expr("min(struct(doc, section)) AS first")
+    shared = uses.groupBy("hash", "chars").agg(*tally)
+    shared = stash(shared.where(f"uses > 1 AND (uses <= {rare_uses} OR chars >= {min_block_chars})").drop("uses"))
+    repeats = uses.join(shared, ["hash", "chars"]).where("doc != first.doc")
+    return repeats.selectExpr("section", "first.section AS first_section").distinct()
+
+
+def _shortest_runs(lines: str, min_chars: int, seed: int) -> str:
+    """SQL for the ``hash`` and ``chars`` of the shortest run of ``min_chars`` that starts at each shorter line."""
+    longer = "struct(xxhash64(run.hash, later.hash) AS hash, run.chars + later.chars AS chars)"
+    step = f"(run, later) -> IF(run.chars < {min_chars}, {longer}, run)"
+    run = f"aggregate(slice({lines}, at + 1, {min_chars}), struct({seed}L AS hash, 0 AS chars), {step})"
+    runs = f"transform({lines}, (line, at) -> IF(line.chars < {min_chars}, {run}, NULL))"
+    return f"filter({runs}, run -> run.chars >= {min_chars})"
 
 
 def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,26 @@ def test_planted_blocks_go_from_the_later_document(spark):
     assert [row[3] for row in found[:4]] == [[], [1], [1, 2], []]
 
 
+def test_blocks_of_short_lines_equal_those_of_a_search_in_all_earlier_documents(spark):
+    dice = random.Random(5)
+    pool = [f"item {number} " + "x" * dice.randrange(1, 14) for number in range(14)] + [sentence(dice, 10)]
+    texts = [[line] for line in pool] + [dice.sample(pool, dice.randrange(2, 9)) for _ in range(150)]
+    expected, seen = [], set()
+    for lines in texts:
+        runs = {tuple(lines[start:stop]) for stop in range(len(lines) + 1) for start in range(stop)}
+        copied = {line for run in runs & seen if len("".join(run)) >= 30 for line in run}
+        expected.append("\n".join(line for line in lines if line not in copied))
+        seen |= runs
+    docs = documents(spark, list(enumerate(map("\n".join, texts))))
+    assert tuples(deduplicate_lines(docs), "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_long_block_of_short_lines_is_found_across_sections(spark):
+    lines = [f"{number:03}" for number in range(700)]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(["own", *lines[180:280]]))])
+    assert tuples(deduplicate_lines(docs, min_block_chars=300), "doc_id", "removed_lines") == [(1, 0), (2, 100)]
+
+
 def test_odd_rows(spark):
     line, long = "a line that is long enough to be a block", "word " * 400_000
     rows = [(None, line), (2, line), (2, line), (2, "other"), (3, None), (4, ""), (5, "\n \n"), (6, long), (7, long)]
