@@ -2,14 +2,24 @@ r"""A chat template that can be read back exactly, whatever the texts contain.
 
 A turn is ``<turn>user<text>Hello</turn>`` and a line break. Inside a role or text, a backslash is doubled
 and a control string gets a backslash after its ``<``, as in ``<\/turn>``, so no text can forge a turn.
+
+A conversation is one row unless it has very many turns. It then continues in further rows, its parts, so
+that it is formatted by many tasks and none has to hold it whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from hashlib import sha256
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formsieve.llm.batches import slices
+from formsieve.sources.scratch import stash
+
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
+PART_TURNS = 512
 
 _CLOSING = TURN_END + "\n"
 _NEEDS_BACKSLASH = rf"\\|<(?={TURN_START[1:]}|{TEXT_START[1:]}|{TURN_END[1:]})"
@@ -25,12 +35,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def format_conversations(turns: DataFrame, keys: Sequence[str], trained_role: str = "assistant") -> DataFrame:
-    """Join rows of ``keys``, ``position``, ``role`` and ``text`` into one ``formatted`` text per conversation.
+def format_conversations(
+    turns: DataFrame, keys: Sequence[str], trained_role: str = "assistant", part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Join rows of ``keys``, ``role``, ``text`` and a ``position`` from 1 to ``n_turns`` into ``formatted`` texts.
 
-    ``loss_spans`` is the loss mask: the ``start`` and exclusive ``end``, in code points, of each text of
-    ``trained_role``. A conversation becomes one value, so it must stay below Spark's limit of 2 GB.
+    Each row of the result is one ``part``, counted from 0, of its conversation's ``parts``, and holds up to
+    ``part_turns`` turns. End to end they are the whole conversation. ``loss_spans`` is the loss mask: the
+    ``start`` and exclusive ``end``, in code points of that row, of each text of ``trained_role``.
     """
+    part, parts = F.expr(f"(position - 1) div {part_turns}"), F.expr(f"(n_turns - 1) div {part_turns} + 1")
+    turns, keys = turns.withColumns({"part": part, "parts": parts}), [*keys, "part", "parts"]
     text = escape(F.col("text"))
     turn = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START), text, F.lit(_CLOSING))
     marked = turns.select(*keys, "position", "role", turn.alias("turn"), F.length(text).alias("text_chars"))
@@ -57,15 +72,47 @@ def masked_text(formatted: Column, spans: Column) -> Column:
 
 
 def read_back(conversations: DataFrame, key: Column) -> DataFrame:
-    """Counts and digests of what formatted conversations hold, for checking them against their source."""
+    """Per ``key``, counts and digests of what a formatted conversation holds, for checking it against its source.
+
+    Parts are read where they are. Only a digest has to see them in order, and takes them one at a time.
+    """
     formatted = F.col("formatted")
     turns = F.transform(read_turns(formatted), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    trained = masked_text(formatted, F.col("loss_spans"))
-    return conversations.withColumns({"turns": turns, "trained": trained}).select(
-        key,
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+    read = conversations.withColumns({"turns": turns, "trained": masked_text(formatted, F.col("loss_spans"))})
+    read = read.withColumns({"key": F.struct(key), "said": F.array_join("turns", "")}).selectExpr(
+        "key",
+        "bigint(size(turns)) AS n_turns",
+        "IF(parts = 1, sha2(said, 256), NULL) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "IF(parts = 1, sha2(trained, 256), NULL) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        "IF(parts > 1, struct(part, said, trained), NULL) AS unfinished",
     )
+    read = stash(read)
+    whole = read.where("unfinished IS NULL").drop("unfinished")
+    parts = read.where("unfinished IS NOT NULL").select(*whole.columns, "unfinished.*")
+    continued = parts.repartition("key").sortWithinPartitions("key", "part").mapInArrow(_digest_parts, whole.schema)
+    return whole.union(continued).select("key.*", *whole.columns[1:])
+
+
+def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts and digests of each conversation, from its adjacent and ordered parts."""
+    rows = (pair for batch in slices(batches, "said") for pair in zip(batch["key"], batch.to_pylist()))
+    for key, parts in groupby(rows, lambda pair: pair[0]):
+        said, trained, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+        for _, part in parts:
+            said.update(part["said"].encode())
+            trained.update(part["trained"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += part["loss_chars"]
+            formatted_chars += part["formatted_chars"]
+        yield pa.record_batch(
+            {
+                "key": pa.repeat(key, 1),
+                "n_turns": [n_turns],
+                "turns_sha256": [said.hexdigest()],
+                "loss_chars": [loss_chars],
+                "loss_sha256": [trained.hexdigest()],
+                "formatted_chars": [formatted_chars],
+            }
+        )

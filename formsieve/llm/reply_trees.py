@@ -9,18 +9,22 @@ only; just the chosen paths are spelled out and joined to their texts.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formsieve.llm.chat_template import format_conversations
+from formsieve.llm.chat_template import PART_TURNS, format_conversations
 from formsieve.llm.columns import or_empty
 from formsieve.operators.reshape import union_by_name
+from formsieve.operators.skew import by_group_size, join_group_aggregates
+from formsieve.operators.sorting import number_rows, sort_keys
 from formsieve.sources.scratch import stash
 
-_BRANCH = ["leaf_id", "branch_rank", "branch_score"]
+_BRANCH = ["leaf_id", "branch_rank", "branch_score", "n_turns"]
+_TURN_ORDER = ["turn", "role", "text"]
 
 
-def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_reply_trees(messages: DataFrame, branches: int = 1, part_turns: int = PART_TURNS) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each tree, each as one conversation.
 
-    Returns ``tree_id``, ``leaf_id``, ``branch_rank``, ``branch_score``, ``formatted`` and ``loss_spans``.
+    Returns ``tree_id``, ``leaf_id``, ``branch_rank``, ``branch_score``, ``n_turns``, ``part``, ``parts``,
+    ``formatted`` and ``loss_spans``. A path of more than ``part_turns`` messages continues in further parts.
     A branch scores the mean of its messages' scores. Ties go to the longer branch, then to the smaller leaf.
 
     A null role or text is empty and a null or NaN score is 0. Rows without a tree id form one tree. A message
@@ -28,17 +32,28 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     them. Messages without an id, and those on or below a cycle, lie on no path. Other columns are ignored,
     and no messages give no rows.
     """
-    return format_conversations(best_branches(messages, branches), ["tree_id", *_BRANCH])
+    return format_conversations(best_branches(messages, branches), ["tree_id", *_BRANCH], part_turns=part_turns)
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
 
     Every row is a message, also a repeated one. Null turns come last, and equal turns go by role and text.
+    An oversized conversation is sorted and numbered by the whole cluster.
     """
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("tree_id").orderBy(*sort_keys(_TURN_ORDER))
+        return rows.withColumn("message_id", F.row_number().over(in_order).cast("long"))
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        # ``origin`` lets a range end amid the copies of one row.
+        placed = number_rows(rows.withColumn("origin", F.spark_partition_id()), [*rows.columns, "origin"], "place")
+        placed = join_group_aggregates(placed, ["tree_id"], {"first_place": F.min("place")}, ["place"])
+        return placed.selectExpr(*rows.columns, "place - first_place + 1 AS message_id")
+
     turns = turns.select(F.col("conv_id").alias("tree_id"), "turn", or_empty("role"), or_empty("text"))
-    place = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = turns.select("tree_id", place.alias("message_id"), "role", "text", F.lit(0.0).alias("score"))
+    numbered = by_group_size(turns, ["tree_id"], in_one_task, in_ranges).drop("turn").withColumn("score", F.lit(0.0))
     return numbered.withColumn("parent_id", F.expr("nullif(message_id - 1, 0)"))
 
 
@@ -48,9 +63,9 @@ def best_branches(messages: DataFrame, branches: int) -> DataFrame:
     jumps = _climb(nodes)
     answered = nodes.selectExpr("tree", "parent_id AS node").distinct()
     paths = union_by_name(jumps).where("above IS NULL").join(answered, ["tree", "node"], "anti")
-    paths = paths.selectExpr("tree", "node", "node AS leaf_id", "total / depth AS branch_score", "depth AS position")
-    ranking = Window.partitionBy("tree").orderBy(F.desc("branch_score"), F.desc("position"), "leaf_id")
-    ranked = paths.withColumn("branch_rank", F.row_number().over(ranking))
+    paths = paths.selectExpr("tree", "node", "node AS leaf_id", "total / depth AS branch_score", "depth AS n_turns")
+    ranking = Window.partitionBy("tree").orderBy(F.desc("branch_score"), F.desc("n_turns"), "leaf_id")
+    ranked = paths.withColumns({"branch_rank": F.row_number().over(ranking), "position": F.col("n_turns")})
     chosen = stash(ranked.where(F.col("branch_rank") <= branches))
 
     # Ever shorter jumps fill in each path from its leaf. A path takes part from the first jump that fits into it.

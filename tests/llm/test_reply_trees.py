@@ -5,9 +5,10 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from formsieve.llm.chat_template import masked_text, read_turns
+from formsieve.llm.chat_template import PART_TURNS, masked_text, read_back, read_turns
 from formsieve.llm.jobs import summarise_formatted_chats
-from formsieve.llm.reply_trees import format_reply_trees
+from formsieve.llm.reply_trees import as_reply_chains, format_reply_trees
+from formsieve.settings import HOT_GROUP_ROWS
 from tests.compare import dict_rows, tuples
 from tests.llm.corpus import table
 
@@ -16,6 +17,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<turn>", "</turn>", "<text>", "</turn", "<", "\\", "\\\\", "\n", "$1", "a", "\U0001f600", "<\\turn>"]
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def test_best_branches_of_random_trees_read_back_exactly(spark):
     dice = random.Random(1)
     rows = [
@@ -61,10 +66,7 @@ def test_odd_messages(spark):
     assert format_reply_trees(table(spark, MESSAGES, [])).isEmpty()
 
 
-def test_flat_conversations_keep_every_row_in_order(spark):
-    def digest(text):
-        return sha256(text.encode()).hexdigest()
-
+def test_flat_conversations_keep_every_row_in_order(spark, either_path):
     long = "é\\" * 500_000
     rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 2, None, None)]
     rows += [(None, 0, "assistant", long)] * 2
@@ -72,3 +74,33 @@ def test_flat_conversations_keep_every_row_in_order(spark):
         (1, 4, digest("\n\nuser\na\nuser\nb\nuser\nlast\n"), 0, digest("")),
         (None, 2, digest(f"assistant\n{long}\n" * 2), 2_000_000, digest(long * 2)),
     ]
+
+
+def test_parts_add_up_to_the_whole_conversation(spark):
+    dice = random.Random(2)
+    rows = [
+        (conversation, turn, dice.choice(["user", "assistant"]), "".join(dice.choices(FRAGMENTS, k=4)))
+        for conversation, length in [(1, 1), (2, 3), (3, 4), (None, 7)]
+        for turn in range(length)
+    ]
+    chains = as_reply_chains(table(spark, TURNS, rows))
+    whole, parted = format_reply_trees(chains), format_reply_trees(chains, part_turns=3)
+    parts = tuples(parted, "tree_id", "part", "parts", "formatted")
+    assert [row[1:3] for row in parts] == [(0, 1), (0, 1), (0, 2), (1, 2), (0, 3), (1, 3), (2, 3)]
+    for tree, formatted in tuples(whole, "tree_id", "formatted"):
+        assert "".join(row[3] for row in parts if row[0] == tree) == formatted
+    assert tuples(read_back(parted, F.col("tree_id"))) == tuples(read_back(whole, F.col("tree_id")))
+
+
+def test_an_oversized_conversation_is_whole_and_in_order(spark, configured):
+    turns = [(7, turn, ("user", "assistant")[turn % 2], f"é {turn} </turn>") for turn in range(PART_TURNS + 9)]
+    turns += [(7, None, "assistant", "again")] * 300
+    with configured({HOT_GROUP_ROWS.key: 20}):
+        found = summarise_formatted_chats(table(spark, TURNS, [*turns, (8, 0, "user", "hi")]))
+    said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
+    trained = "".join(text for _, _, role, text in turns if role == "assistant")
+    assert [row[:5] for row in tuples(found)] == [
+        (7, len(turns), digest(said), len(trained), digest(trained)),
+        (8, 1, digest("user\nhi\n"), 0, digest("")),
+    ]
+    assert summarise_formatted_chats(table(spark, TURNS, [])).isEmpty()
