@@ -61,7 +61,10 @@ def _is_signed_record(term: Term) -> bool:
     if not term.repeated or term.tag not in _BOX_TAGS and term.tag != "li":
         return False
     opening, *rest = [child for child in term.children if not child.optional] or [None]
-    if not rest or opening.repeated or opening.tag in ("h1", "h2", "h3") or (term.label, opening.tag) == ("li", TEXT):
+    if not rest or opening.repeated or (term.label, opening.tag) == ("li", TEXT):
+        return False
+    # Comments set names in small headings too, but are no sections.
+    if opening.tag in (HEADINGS if term.tag == "section" else ("h1", "h2", "h3")):
         return False
     return opening.chars <= _SIGNATURE_CHARS * opening.count
 

@@ -20,6 +20,7 @@ _BLOCKS = HEADINGS | frozenset(
 _BREAKS = frozenset("body br head hr html tbody tfoot thead".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 _CONTROLS = frozenset("audio button canvas label object select video".split())
+_SECTIONS = frozenset("article body main section".split())
 _UNREAD = "script|style|title|textarea|noscript|iframe|template|svg"
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -37,10 +38,11 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     navigation newsletter notice pager pagination popup recommended related replies reply respond responses search
     share sharing side sidebar signup social subscribe toolbar topbar trending widget""".split()
 )
+_CAPTION_WORDS = _FURNITURE_WORDS | {"heading", "title"}
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
+    rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | ({_UNREAD})(?:\s[^>]*+)?(?<!/)>.*?(?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
            | [!?/][^>]*+>? )""",
@@ -52,6 +54,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Parts of names that say nothing of what an element is: generated ones, and those like "has-ads" or "tag-social".
 _UNTELLING_NAME = re.compile(r"(?<![^\s_-])(?:[A-Za-z]*+\d++[A-Za-z][^\s_-]*|(?:category|has|no|tag|with)[_-]\S*)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/$""")
 _SERIAL = re.compile(r"[-_]\d+$")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -106,11 +109,12 @@ class _TreeBuilder:
         self.stack = [("body", self.root)]
         self.open_tags = Counter()
         self.pieces, self.link_chars, self.in_link = [], 0, False
-        self.muted: list[str] = []
+        # The open inline elements whose content is left out, and the depth of the block that holds them.
+        self.muted, self.muted_depth = Counter(), 0
         self.around_headline: dict[Node, bool] = {}
 
     def add_text(self, text: str) -> None:
-        if self.muted:
+        if self.muted or not self.pieces and text.isspace():
             return
         text = _decoded(text)
         self.pieces.append(text)
@@ -122,11 +126,15 @@ class _TreeBuilder:
             self._end_block()
             while self._ends(self.stack[-1][0], tag):
                 self._pop()
+            if tag in ("article", "main", "h1"):
+                self.muted.clear()
             self._push(tag, attributes)
         elif tag in _BREAKS:
-            self._end_block()
-        elif tag in _CONTROLS or tag in self.muted or tag not in _VOID and _is_inline_furniture(attributes):
-            self.muted.append(tag)
+            if not self.muted:
+                self._end_block()
+        elif self._mutes(tag, attributes):
+            self.muted_depth = self.muted_depth if self.muted else len(self.stack)
+            self.muted[tag] += 1
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
 
@@ -137,7 +145,9 @@ class _TreeBuilder:
                 while self._pop() != tag:
                     pass
         elif tag in self.muted:
-            self.muted.remove(tag)
+            self.muted[tag] -= 1
+            if not self.muted[tag]:
+                del self.muted[tag]
         elif tag == "a":
             self.in_link = False
 
@@ -158,9 +168,21 @@ class _TreeBuilder:
             return True
         return tag in _ENDED_BY.get(innermost, ())
 
+    def _mutes(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is a control, hidden, an advert, or other furniture outside any sentence."""
+        if tag in _VOID or attributes.endswith("/") and _SELF_CLOSING.search(attributes):
+            return False
+        if tag in _CONTROLS or tag in self.muted:
+            return True
+        if not any(sign in attributes for sign in ("class", "hidden", "style")):
+            return False
+        _, words, hidden = _read_attributes(tag, attributes)
+        on_its_own = self.stack[-1][0] in _SECTIONS and not self.pieces
+        return hidden or not words.isdisjoint(_FURNITURE_WORDS if on_its_own else _ADVERT_WORDS)
+
     def _push(self, tag: str, attributes: str) -> None:
         node = parent = self.stack[-1][1]
-        name, words, hidden = _read_attributes(attributes)
+        name, words, hidden = _read_attributes(tag, attributes)
         words.add(tag)
         in_content = parent.in_content or not words.isdisjoint(_CONTENT_WORDS)
         furniture = hidden or not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and not in_content
@@ -182,16 +204,20 @@ class _TreeBuilder:
     def _pop(self) -> str:
         tag, _ = self.stack.pop()
         self.open_tags[tag] -= 1
-        self.in_link, self.muted = False, []
+        self.in_link = False
+        if len(self.stack) < self.muted_depth:
+            self.muted.clear()
         return tag
 
     def _end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                label = LINK if 2 * self.link_chars > len(text) else TEXT
                 parent = self.stack[-1][1]
                 parent.is_title |= not parent.children and len(self.title) < 2 * len(text) and text in self.title
-                Node(TEXT, label, parent, text, min(self.link_chars, len(text)))
+                # A headline that links to its own page is no menu entry.
+                is_headline = parent.tag in HEADINGS and parent.is_title or parent.tag == "h1" and parent.in_content
+                link_chars = 0 if is_headline else min(self.link_chars, len(text))
+                Node(TEXT, LINK if 2 * link_chars > len(text) else TEXT, parent, text, link_chars)
             self.pieces, self.link_chars = [], 0
 
 
@@ -203,18 +229,14 @@ def _chars(node: Node) -> int:
     return sum(len(inner.text) for inner in node.walk())
 
 
-def _is_inline_furniture(attributes: str) -> bool:
-    if not any(sign in attributes for sign in ("class", "hidden", "style")):
-        return False
-    _, words, hidden = _read_attributes(attributes)
-    return hidden or not words.isdisjoint(_ADVERT_WORDS)
-
-
-def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's first class or its id, the words in its names, and whether it is hidden."""
     if not attributes:
         return "", set(), False
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    # The id of a heading mostly spells its text, as "related-work" does, and is then no name.
+    if tag in HEADINGS and not _CAPTION_WORDS.issuperset(map(str.lower, _NAME_WORD.findall(values.get("id", "")))):
+        del values["id"]
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in _NAME_WORD.findall(_UNTELLING_NAME.sub("", names))}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))

@@ -106,6 +106,26 @@ def test_marked_up_pages_need_no_neighbours(layout):
         assert "\n".join(article_blocks(parse_page(page), None)) == article
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("<section><h4>One</h4><p>a</p></section><section><h4>Two</h4><p>b</p></section>", ["One", "a", "Two", "b"]),
+        ("<h2 id='related-work'>Related work</h2><h2 id='comments-title'>Comments</h2>", ["Related work"]),
+        ("<p>a <button/> b <i aria-hidden='true'/> c <a class=ad href=/x/>no</a></p>", ["a b c"]),
+        ("<p>a <button>no<br>no</button> b</p>", ["a b"]),
+        ("<a class='ad' href='/x'><h3>no</h3><p>no</p></a><button><div>no</div><div>no</div></button>", []),
+        ("\n<span class='share'>no</span> <a class='comments-link' href='#c'>no</a>", []),
+        ("<pre><span class='comment'># a</span></pre>", ["# a"]),
+        ("<!--><p>a</p><!---><p>b</p><!-- no --!><p>c</p>", ["a", "b", "c"]),
+        pytest.param("<p>a" + "<label>no<b>no</b>" * 60_000, ["a"], id="unclosed labels"),
+    ],
+)
+def test_what_belongs_to_an_article(markup, blocks):
+    closing = "The last paragraph of the article is long enough to be its running text."
+    page = f"<label>unclosed<article><header><h1><a href='/self'>Title</a></h1></header>{markup}<p>{closing}</article>"
+    assert article_blocks(parse_page(page), None) == ["Title", *blocks, closing]
+
+
 def test_copies_of_an_article_are_not_taken_for_template():
     page, article = make_page(random.Random(0), "semantic")
     assert "\n".join(article_blocks(parse_page(page), infer(*[page] * 5))) == article
