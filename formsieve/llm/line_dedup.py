@@ -4,7 +4,8 @@ Documents are paired through the hashes of lines that they share, and each pair
 diff. A line that is too short to be a block is also hashed together with its neighbours. A hash only ever
 pairs a document with the first one that holds it, so there are at most three pairs per line, however widely
 a passage is copied. Long documents are paired in overlapping sections, which bounds what a pair carries.
-Texts stay where they are until the deletions are joined to them.
+A short line that many documents hold is a block by itself, and needs no alignment. Texts stay where they are
+until the deletions are joined to them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -44,10 +45,13 @@ def deduplicate_lines(docs: DataFrame, min_block_chars: int = 30, rare_uses: int
 
 
 def repeated_blocks(docs: DataFrame, min_block_chars: int = 30, rare_uses: int = 16) -> DataFrame:
-    """The aligned blocks of at least ``min_block_chars``: ``doc``, ``source_id``, ``first_line``, ``last_line``.
+    """The blocks that an earlier document has: ``doc``, ``source_id``, ``first_line``, ``last_line``.
+
+    A line that more than ``rare_uses`` documents hold is a block however short it is. Rarer lines may agree
+    by chance, so they count only in aligned blocks of at least ``min_block_chars``. Blocks may overlap.
 
     One shared line that the corpus uses at most ``rare_uses`` times is reason enough to align two documents.
-    A frequent line says little by itself, so it pairs two documents only as part of a run that is long
+    A frequent line says little about its neighbours, so it aligns two documents only as part of a run that is long
     enough to be a block, even if each line of that run first appears elsewhere. No run is too frequent for that.
 
     Lines count from 0 and are compared by length and 64-bit hash, without their outer white space. Blank
@@ -62,7 +66,8 @@ def repeated_blocks(docs: DataFrame, min_block_chars: int = 30, rare_uses: int =
     paired = pairs.join(later, "section").join(earlier, "first_section")
     paired = paired.select("doc", "source_id", "lines", "source_lines")
     schema = T.StructType(paired.schema.fields[:2]).add("first_line", "integer").add("last_line", "integer")
-    return paired.mapInArrow(partial(_align, min_block_chars=min_block_chars), schema)
+    aligned = paired.mapInArrow(partial(_align, min_block_chars=min_block_chars), schema)
+    return aligned.unionByName(_common_short_lines(sections, min_block_chars, rare_uses))
 
 
 def _without_lines(text: str, numbers: str) -> Column:
@@ -91,6 +96,16 @@ def _sections(docs: DataFrame, overlap: int) -> DataFrame:
     return cut.withColumn("section", F.monotonically_increasing_id())
 
 
+def _common_short_lines(sections: DataFrame, min_block_chars: int, rare_uses: int) -> DataFrame:
+    """One block for each later use of a short line that more than ``rare_uses`` documents hold."""
+    uses = sections.selectExpr("doc", f"inline(filter(lines, line -> line.chars < {min_block_chars}))")
+    tally = F.expr("count(*) AS holders"), F.expr("min(doc) AS first")
+    lines = uses.select("hash", "chars", "doc").distinct().groupBy("hash", "chars").agg(*tally)
+    common = stash(lines.where(f"holders > {rare_uses}").drop("holders"))
+    repeats = uses.join(common, ["hash", "chars"]).where("doc != first")
+    return repeats.selectExpr("doc", "first.doc_id AS source_id", "number AS first_line", "number AS last_line")
+
+
 def _overlapping_pairs(sections: DataFrame, min_block_chars: int, rare_uses: int) -> DataFrame:
     """Each ``section`` with the ``first_section`` of other documents in which its lines and runs first appear."""
     # Each direction has its own seed, or a run would match its mirror image.

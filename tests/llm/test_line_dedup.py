@@ -1,6 +1,7 @@
 """Patience alignment and the deletion of repeated blocks, on planted copies."""
 
 import random
+from collections import Counter
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -53,16 +54,30 @@ def test_blocks_of_short_lines_equal_those_of_a_search_in_all_earlier_documents(
     dice = random.Random(5)
     pool = [f"item {number} " + "x" * dice.randrange(1, 14) for number in range(14)] + [sentence(dice, 10)]
     texts = [[line] for line in pool] + [dice.sample(pool, dice.randrange(2, 9)) for _ in range(150)]
+    for group in "abcdefgh":
+        rarer = [f"{group}{line[1:]}" for line in pool]
+        texts += [[line] for line in rarer] + [dice.sample(rarer, dice.randrange(2, 9)) for _ in range(35)]
+    holders = Counter(line for lines in texts for line in lines)
     expected, seen = [], set()
     for lines in texts:
         runs = {tuple(lines[start:stop]) for stop in range(len(lines) + 1) for start in range(stop)}
         copied = {line for run in runs & seen if len("".join(run)) >= 30 for line in run}
+        copied |= {line for line in lines if (line,) in seen and holders[line] > 16}
         expected.append("\n".join(line for line in lines if line not in copied))
         seen |= runs
     docs = documents(spark, list(enumerate(map("\n".join, texts))))
     assert tuples(deduplicate_lines(docs), "doc_id", "text") == list(enumerate(expected))
 
 
+def test_a_short_line_goes_by_itself_once_many_documents_hold_it(spark):
+    rows = [(number, f"top {number}\nAll rights reserved.\nend {number}") for number in range(17)]
+    rare = [(number, f"top {number}\nYes.\nmiddle {number}\nYes.") for number in range(17, 33)]
+    found = tuples(deduplicate_lines(documents(spark, rows + rare)), "doc_id", "text", "removed_lines", "copied_from")
+    assert found[0] == (*rows[0], 0, [])
+    assert found[1:17] == [(number, f"top {number}\nend {number}", 1, [0]) for number in range(1, 17)]
+    assert found[17:] == [(*row, 0, []) for row in rare]
+
+
 def test_a_long_block_of_short_lines_is_found_across_sections(spark):
     lines = [f"{number:03}" for number in range(700)]
     docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(["own", *lines[180:280]]))])
