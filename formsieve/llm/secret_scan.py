@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formsieve.functions.hashing import fingerprint
 from formsieve.llm.batches import derive_columns
 from formsieve.llm.columns import or_empty
 from formsieve.llm.guess_cost import MAX_WORD, MIN_WORD, GuessEstimator
@@ -47,12 +48,19 @@ _INDIRECT = re.compile(r"\$[{(].*|\$[A-Z_]+|\{.*|<.*>|%\w+%|%\(.*|[A-Za-z_.]+[(\
 # Texts in which this finds nothing hold no span, and are never turned into Python strings.
 _ANY_SIGN = "|".join([*(pattern for pattern, _ in FORMS.values()), rf"(?i:{_NAMES}|pass|pin\W|authorization:)|://\S*@"])
 
+_LETTERS = re.compile(r"[^\W\d_]+")
+
 _SPANS = "spans array<struct<kind: string, start: long, end: long, guesses_log10: double, patterns: array<string>>>"
 
 
 def frequent_words(docs: DataFrame, size: int = 30_000) -> list[str]:
-    """The ``size`` most frequent lower-cased words of all texts, ties in alphabetical order, as a dictionary."""
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(rf"\p{{L}}{{{MIN_WORD},}}"), 0)).alias("word"))
+    """The ``size`` most frequent lower-cased words of all texts, ties in alphabetical order, as a dictionary.
+
+    No secret may pass for a word by being leaked. So copies of a text count once, and a text does not count
+    for any word that it has in a credential's place.
+    """
+    prose = derive_columns(_distinct_texts(docs), ["text"], _without_credentials, "text string")
+    words = prose.select(F.explode(F.regexp_extract_all("text", F.lit(rf"\p{{L}}{{{MIN_WORD},}}"), 0)).alias("word"))
     counts = stash(words.where(F.length("word") <= MAX_WORD).groupBy(F.lower("word")).count().toDF("word", "uses"))
     # Without a floor, every partition would send its own best ``size`` words to be merged.
     levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).take(size)
@@ -105,6 +113,26 @@ def find_spans(text: str, estimator: GuessEstimator, min_guesses_log10: float) -
     return sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0])))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those whose hash recurs are compared."""
+    texts = docs.select("text", fingerprint(["text"]).alias("hash")).where("text IS NOT NULL")
+    copied = stash(texts.groupBy("hash").count().where("count > 1").select("hash"))
+    return texts.join(copied, "hash", "anti").union(texts.join(copied, "hash", "semi").distinct()).select("text")
+
+
+def _without_credentials(texts: pa.Array) -> list[pa.Array]:
+    """Each text less all uses of the words in its possible secrets."""
+
+    def blanked(text: str) -> str:
+        matches = [*_CONTEXT.finditer(text), *(found for _, found in _formed(text))]
+        secret = {word.lower() for found in matches for word in _LETTERS.findall(found[found.lastindex])}
+        return _LETTERS.sub(lambda word: "" if word[0].lower() in secret else word[0], text) if secret else text
+
+    signs = pc.match_substring_regex(texts, _ANY_SIGN)
+    suspects = pa.array(map(blanked, texts.filter(signs).to_pylist()), texts.type)
+    return [pc.replace_with_mask(texts, signs, suspects)]
+
+
 def _formed(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, shortest) in _COMPILED_FORMS.items():
         yield from ((kind, found) for found in pattern.finditer(text) if len(found[1]) >= shortest)

@@ -71,6 +71,21 @@ def test_values_in_context_count_only_if_they_are_hard_to_guess(spark):
         assert all(span["kind"] == "password" for span in spans)
 
 
+def test_a_password_of_letters_is_found_however_often_it_is_copied(spark, tmp_path):
+    # These passwords are made up for the test.
+    texts = ["pwd: xkqzvbnmtrwp", *["pwd: jwqhzrkvmdxt"] * 1000]
+    texts += [f"pwd: gzpwkxrqmvhb so type gzpwkxrqmvhb at desk {number}" for number in range(50)]
+    prose = ["the password is unremarkable", "an unremarkable day"]
+    documents(spark, list(enumerate(texts + prose))).write.parquet(str(tmp_path / "documents"))
+    found = tuples(find_secrets(spark, str(tmp_path)), "doc_id", "spans")
+    assert found == list(enumerate(["password:5:17"] * len(texts) + [""] * len(prose)))
+
+
+def test_copies_of_a_text_count_once_in_the_dictionary(spark):
+    docs = documents(spark, list(enumerate(["copied"] * 9 + ["usual words", "usual", None])))
+    assert frequent_words(docs) == ["usual", "copied", "words"]
+
+
 def test_fixed_forms_equal_plain_matching_on_odd_rows(spark, tmp_path):
     dice = random.Random(9)
     fragments = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "0123456789", "abcdef"]
