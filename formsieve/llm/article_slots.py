@@ -39,6 +39,14 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     return [text for part in _span(body, headline) for text in _texts(part, spared)]
 
 
+def layout_of(page: Node) -> str:
+    """The labels of the elements around the headline of a described page. Optional parts leave them as they are."""
+    paths = [path for path in _paths([page]) if not any(node.furniture for node in path)]
+    headings = [path for path in paths if path[-1].tag in ("h1", "h2") or path[-1].is_title]
+    headline = max(headings, key=lambda path: (path[-1].tag == "h1", bool(path[-1].is_title)), default=[])
+    return " ".join(node.label for node in headline[:-1])
+
+
 def _is_fixed(text: Term, pages: int = 0) -> bool:
     """Whether several different pages, and most of ``pages``, have one and the same text here."""
     return text.constant is not None and len(text.witnesses) >= MIN_WITNESSES and 2 * text.count > pages

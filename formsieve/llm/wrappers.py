@@ -11,7 +11,7 @@ import math
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 
 from formsieve.llm.html_tokens import TEXT, Node
 
@@ -20,7 +20,7 @@ GROUP = "()"
 # A text counts as part of the template once this many different pages agree on it.
 MIN_WITNESSES = 3
 
-# A wrapper takes no further terms beyond this. A part of a page that it lacks is judged on that page alone.
+# A host that needs more terms than this gets one wrapper per layout instead, each as large as it has to be.
 MAX_TERMS = 1000
 
 _MAX_PERIOD = 4
@@ -77,20 +77,41 @@ class Term:
 
 
 class Wrapper:
-    """The expression that all pages added so far have in common."""
+    """The expression that all pages added so far have in common, if it fits into ``room`` terms."""
 
-    def __init__(self):
-        self.root, self.room = Term("body", "body", []), MAX_TERMS
-        self.root.count = 0
+    def __init__(self, room: float = MAX_TERMS):
+        self.root, self.room = Term("body", "body", []), room
+        self.root.count, self.overflowed = 0, False
 
     def add(self, expression: Term) -> None:
         """Generalise the wrapper until it also matches ``expression``, a page or another wrapper's root."""
         self.room = _generalise(self.root, expression, self.room)
+        self.overflowed |= self.room < 0
 
 
 def describe(page: Node) -> Term:
     """The expression of a single page. Each of its nodes learns its ``term``."""
-    return _describe(page, _checksum(page, 0))
+    return _describe(page, witness(page))
+
+
+def names(expression: Term) -> list[str]:
+    """The labels in ``expression`` that say more than a tag."""
+    return sorted({term.label for term in expression.walk() if "." in term.label})
+
+
+def anonymise(node: Node, labels: Container[str]) -> Node:
+    """Number the ``labels`` among their siblings, so that pages align although each has its own names for them."""
+    numbers = {}
+    for child in node.children:
+        if child.label in labels:
+            child.label = f"{child.tag}.*{numbers.setdefault(child.label, len(numbers))}"
+        anonymise(child, labels)
+    return node
+
+
+def witness(page: Node) -> int:
+    """What tells a page from all others but the copies of its article."""
+    return _checksum(page, 0)
 
 
 def match(wrapper: Term, expression: Term) -> None:
@@ -162,7 +183,7 @@ def _repeated(run: list[Term], period: int) -> Term:
 
 
 def _generalise(ours: Term, theirs: Term, room: float) -> float:
-    """Make ``ours`` match what ``theirs`` does, adding at most ``room`` terms. Returns the room left."""
+    """Make ``ours`` match what ``theirs`` does, in ``room`` more terms. Returns the room left, -1 if too little."""
     theirs.merged_into = ours
     if ours.children or theirs.children:
         merged, our_next, their_next = [], 0, 0
@@ -175,6 +196,8 @@ def _generalise(ours: Term, theirs: Term, room: float) -> float:
                     new.optional |= ours.count > 0
                     merged.append(new)
                     room -= size
+                else:
+                    room = -1
             if our < len(ours.children):
                 room = _generalise(ours.children[our], theirs.children[their], room)
                 merged.append(ours.children[our])

@@ -13,6 +13,7 @@ from formsieve.llm.article_slots import article_blocks
 from formsieve.llm.html_tokens import parse_page
 from formsieve.llm.jobs import extract_page_texts
 from formsieve.llm.main_text import extract_main_text, infer_wrappers
+from formsieve.sources.scratch import stash
 from tests.compare import stored_rows, tuples
 from tests.llm.corpus import sentence, table
 
@@ -138,6 +139,38 @@ def test_a_wrapper_stays_bounded_and_no_text_is_lost():
     assert article_blocks(parse_page(pages[-1]), wrapper) == ["title 399x", "text399"]
 
 
+def make_boxed_page(dice: random.Random, name: str, notice: str, boxes: int = 0) -> tuple[str, str]:
+    """A page with unmarked boilerplate inside its article's element, and that article."""
+    title, *texts = (sentence(dice, count) for count in (5, 40, 40))
+    menu = "".join(f"<div class='m{number}x'><a href='/'>more</a></div>" for number in range(boxes))
+    page = f"""<div class='{name}'>{menu}<article><h1>{title}</h1><p>{texts[0]}<p>{texts[1]}</p>
+        <div class='k'>{notice}</div><div class='e'><h3>What readers say</h3><p>{sentence(dice, 9)}</div></article>"""
+    return page, "\n".join([title, *texts])
+
+
+def test_boilerplate_goes_on_hosts_that_outgrow_one_wrapper(spark):
+    dice = random.Random(7)
+    notices = [sentence(dice, 8) for _ in range(150)]
+    sites = {
+        "templates": [make_boxed_page(dice, f"n{n}x", notice) for n, notice in enumerate(notices) for _ in range(3)],
+        "names": [make_boxed_page(dice, f"n{n}x", notices[0]) for n in range(200)],
+        "large": [make_boxed_page(dice, "outer", notices[0], boxes=600) for _ in range(3)],
+        "small": [make_boxed_page(dice, "outer", notices[0]) for _ in range(3)],
+    }
+    page, article = make_boxed_page(dice, "single", notices[0])
+    sites["names"].append((re.sub("<h1>.*</h1>", r"<header>\g<0></header>", page), article))
+    cases = list(enumerate((f"https://{site}.example/", *case) for site, made in sites.items() for case in made))
+    rows = [(number, url, page) for number, (url, page, _) in cases]
+    expected = [(number, url, text) for number, (url, _, text) in cases]
+    assert tuples(extract_main_text(table(spark, PAGES, rows, partitions=5))) == expected
+
+    learnt = stash(infer_wrappers(table(spark, PAGES, rows[::-1], partitions=1)))
+    assert tuples(extract_main_text(table(spark, PAGES, rows[::7]), wrappers=learnt)) == expected[::7]
+    opened = {key: wrappers.from_bytes(stored) for key, stored in tuples(learnt) if stored}
+    assert sum(wrapper.count for wrapper in opened.values()) == len(rows)
+    assert all(wrapper.size() < 20 for key, wrapper in opened.items() if not key.startswith("large"))
+
+
 MARKUP = ["<p>", "</p>", "<div>", "</div>", "<h1>", "<article>", "<nav>", "<td>", "<li>", "<a href=x>", "<!--", "<"]
 MARKUP += ["<main>", "<tr>", "<header>", "<title>x</title>", "x", "y z"]
 
