@@ -60,13 +60,19 @@ def identify_languages(
     A null or unknown declaration and a null address are no evidence. A text that is null, has no letters
     or is mostly in an unknown alphabet gets no language and confidence 0, and is not accepted. Texts are
     read whole, ties go to the first language in the alphabet, and a repeated row votes and returns each time.
+
+    The model cannot judge a text that declares one of its ``unmodelled`` languages. If that text has letters,
+    it is accepted as declared, with a null ``confidence`` and ``text_language``, and does not vote.
     """
     languages = list(model.languages)
     evidence = [language_code("declared").alias("declared"), host_of("address").alias("host"), or_empty("text")]
     score = per_row(lambda text: (model.score(text),))
     rows = items.select(F.struct(*keep).alias("kept"), *evidence)
+    unjudged = F.col("declared").isin(list(model.unmodelled)) & F.col("text").rlike(r"\p{L}")
+    rows = rows.withColumn("unjudged", F.coalesce(unjudged, F.lit(False)))
     scored = stash(derive_columns(rows, ["text"], score, "log_likelihood array<double>"))
-    scored = scored.withColumn("votes", F.transform("log_likelihood", lambda value: F.exp(value)))
+    likelihoods = F.transform("log_likelihood", lambda value: F.exp(value))
+    scored = scored.withColumn("votes", F.when(~F.col("unjudged"), likelihoods))
     scored = _normalised(scored, "votes")
 
     voters = scored.where("votes IS NOT NULL")
@@ -89,10 +95,10 @@ def identify_languages(
     confidence = F.coalesce(F.array_max("posterior"), F.lit(0.0))
     return fused.select(
         "kept.*",
-        _likeliest("posterior", languages).alias("language"),
-        F.round(confidence, 9).alias("confidence"),
+        F.when(F.col("unjudged"), F.col("declared")).otherwise(_likeliest("posterior", languages)).alias("language"),
+        F.when(~F.col("unjudged"), F.round(confidence, 9)).alias("confidence"),
         _likeliest("votes", languages).alias("text_language"),
-        (F.isnotnull("votes") & (F.round(confidence, 9) >= min_confidence)).alias("accepted"),
+        (F.col("unjudged") | F.isnotnull("votes") & (F.round(confidence, 9) >= min_confidence)).alias("accepted"),
     )
 
 

@@ -30,12 +30,16 @@ _ALPHABET_SHARE = 1e-5
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of the features, one row per language, and the letters that any of the languages uses."""
+    """Log-probabilities of the features, one row per language, and the letters that any of the languages uses.
+
+    ``unmodelled`` are the labels of the training rows for which the model had no room.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
     is_letter: np.ndarray
     in_alphabet: np.ndarray
+    unmodelled: tuple[str, ...] = ()
 
     def score(self, text: str) -> list[float] | None:
         """The log-likelihood of the whole text in each language, less the largest.
@@ -59,9 +63,11 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 3000, max
     """Fit a model on about ``rows_per_language`` rows of ``text`` for each of the most frequent values of ``lang``.
 
     Rows without text or label teach nothing. If no row has a label, the model knows one language, ``und``.
+    Labels beyond the ``max_languages`` most frequent are listed as ``unmodelled``, so that their rows keep them.
     """
     rows = labelled.select(language_code("lang").alias("lang"), "text")
-    counts = rows.groupBy("lang").count().orderBy(F.isnull("lang"), F.desc("count"), "lang").take(max_languages)
+    counts = rows.groupBy("lang").count().orderBy(F.isnull("lang"), F.desc("count"), "lang").collect()
+    counts, unmodelled = counts[:max_languages], tuple(lang for lang, _ in counts[max_languages:] if lang)
     sizes = {lang: size for lang, size in counts if lang} or {None: sum(size for _, size in counts) or 1}
     labels = sorted(sizes)
     place = F.lit(1) if None in sizes else F.nullif(F.array_position(F.lit(labels), F.col("lang")), F.lit(0))
@@ -76,7 +82,8 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 3000, max
     # Counts are scaled to a common total, or else unseen features would speak for the least documented language.
     smoothed = seen * (seen.sum(axis=1).mean() / np.maximum(seen.sum(axis=1, keepdims=True), 1)) + _SMOOTHING
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(tuple(label or UNDETERMINED for label in labels), log_probabilities, is_letter, in_alphabet)
+    languages = tuple(label or UNDETERMINED for label in labels)
+    return LanguageModel(languages, log_probabilities, is_letter, in_alphabet, unmodelled)
 
 
 def _count_features(sample: DataFrame, languages: int, is_letter: np.ndarray) -> np.ndarray:

@@ -70,6 +70,15 @@ def test_filtering_relabels_and_leaves_other_columns_alone(spark, model):
     ]
 
 
+def test_languages_beyond_the_model_keep_their_rows_and_labels(spark):
+    labelled = [(text_in(language, seed), language) for language in ("de", "fr") for seed in range(5)]
+    labelled += [(text_in("de", 9), "nl"), ("привет мир", "ru")]
+    rows = [(number, *row) for number, row in enumerate(labelled)]
+    docs = documents(spark, [*rows, (20, "12 + 3", "ru"), (21, None, "nl")])
+    kept = keep_identified(docs, train_language_model(docs, max_languages=2))
+    assert tuples(kept, "doc_id", "text", "lang") == rows
+
+
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_one(spark, model):
     items = table(spark, ITEMS, [("tie", NEUTRAL)])
     assert tuples(identify_languages(items, model, ["name"]), "language", "confidence") == [("de", 0.5)]
