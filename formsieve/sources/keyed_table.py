@@ -145,10 +145,9 @@ def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
 
 
 def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType, parts: Parts) -> DataFrame:
-    if parts is not None:
-        wanted = {f"{_PART}={number}" for number in parts}
-        folders = [files.join(each, name) for each in folders for name in wanted & set(files.list_names(spark, each))]
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+    partitioned = T.StructType([*schema, T.StructField(_PART, T.LongType())])
+    rows = union_by_name(spark.read.schema(partitioned).parquet(folder) for folder in folders)
+    return (rows if parts is None else rows.where(F.col(_PART).isin(list(parts)))).drop(_PART)
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:

@@ -15,7 +15,7 @@ from formsieve.plans.resume import ResumableWorkflow
 from formsieve.plans.steps.cleaning_sql import VISIT_AUDIT
 from formsieve.settings import CHANGE_SETS_PER_SNAPSHOT
 from formsieve.sources import scratch
-from formsieve.sources.keyed_table import KeyedTable
+from formsieve.sources.keyed_table import KeyedTable, range_part
 from formsieve.sources.tables import read_bundle
 from formsieve.sources.text_files import read_csv, write_csv
 from tests import messy
@@ -141,6 +141,18 @@ def test_keyed_table(spark, configured, output_dir):
     assert tuples(table.read_before(2, like=rows())) == [(2, "a"), (3, "b"), (None, "b")]
 
 
+def test_spark_prunes_the_parts_of_a_keyed_table(spark, output_dir, capsys):
+    table = KeyedTable(spark, output_dir, ["id"], range_part("id", 10))
+    table.merge(spark.range(25))
+    table.merge(spark.range(25, 40), removals=spark.range(20, 22))
+    table.merge(spark.range(0))
+    rows = table.read_before(3, like=spark.range(0), parts=[2, 7])
+    rows.explain("formatted")
+    assert "PartitionFilters: [__part" in capsys.readouterr().out
+    assert tuples(rows) == [(number,) for number in range(22, 30)]
+    assert table.read_before(3, like=spark.range(0), parts=[]).isEmpty()
+
+
 def test_edits_merge_alike_in_any_order_and_when_repeated(spark, messy_dir, output_dir):
     checklists, log = read_bundle(spark, messy_dir, ["checklists", "checklist_edits"]).values()
     table = KeyedTable(spark, output_dir, ["_index"])
