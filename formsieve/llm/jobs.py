@@ -1,12 +1,15 @@
 """The corpus operators, applied to the whole tables of a folder."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsieve.llm.bpe import Vocabulary, encode_texts
 from formsieve.llm.chat_template import read_back
+from formsieve.llm.chunk_encoding import TokenizerFile
+from formsieve.llm.digests import digest_pieces
 from formsieve.llm.exact_dedup import exact_duplicates
 from formsieve.llm.language_id import declared_in_markup, identify_languages
 from formsieve.llm.language_model import train_language_model
@@ -15,9 +18,13 @@ from formsieve.llm.main_text import extract_main_text
 from formsieve.llm.mixing import cyclic_weights, plan_mix
 from formsieve.llm.near_dedup import near_duplicate_classes
 from formsieve.llm.neighbours import build_index, search
+from formsieve.llm.prefix_trie import PrefixTrie, build_prefix_trie, ordered_turns
 from formsieve.llm.reply_trees import as_reply_chains, format_reply_trees
 from formsieve.llm.secret_scan import FORMS, frequent_words, scan_secrets
-from formsieve.operators.skew import spread
+from formsieve.llm.token_counts import count_tokens
+from formsieve.llm.vector_codes import compress_vectors
+from formsieve.operators.skew import join_group_aggregates, spread
+from formsieve.sources.scratch import stash
 from formsieve.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -26,7 +33,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return Vocabulary(_vocabulary_path(tokenizer_dir))
 
 
 def summarise_formatted_chats(turns: DataFrame) -> DataFrame:
@@ -108,3 +115,38 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the first of those whose text differs from it in white space at most."""
     return exact_duplicates(spread(read_table(spark, data_dir, "documents")))
+
+
+def count_document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, context_tokens: int = 2048
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is over the limit of a model's context."""
+    tokenizer = TokenizerFile.read(_vocabulary_path(tokenizer_dir), drops_white_space=True)
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {context_tokens} AS over_limit", "n_chunks")
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code in hex, its error, that of its whole label, and a digest of the codebooks."""
+    compressed = compress_vectors(spread(read_table(spark, data_dir, "embeddings")), ["vec_id", "label"])
+    codes = join_group_aggregates(stash(compressed.codes), ["label"], {"label_error": F.sum("error")}, ["vec_id"])
+    digest = sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return codes.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def find_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sequence of turns that conversations open with, and the code points that sharing it saves."""
+    return summarise_trie(build_prefix_trie(ordered_turns(read_table(spark, data_dir, "conversations"))))
+
+
+def summarise_trie(trie: PrefixTrie) -> DataFrame:
+    """The figures of each node, and a digest of the ids of the conversations that end in it, joined by commas."""
+    listed = trie.endings.select("node", "piece", F.array_join(F.col("conv_ids").cast("array<string>"), ","))
+    digests = digest_pieces(listed.toDF("key", "piece", "text"), separator=",").toDF("node", "ends_sha256")
+    nodes = trie.nodes.join(digests, "node", "left").drop("node", "parent")
+    return nodes.fillna({"ends_sha256": sha256().hexdigest()})
+
+
+def _vocabulary_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)

@@ -31,3 +31,38 @@ reached AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+ORDERED_TURNS = """
+SELECT conv_id, coalesce(role, '') AS role, coalesce(text, '') AS text, row_number() OVER (
+    PARTITION BY conv_id ORDER BY turn NULLS FIRST, coalesce(role, ''), coalesce(text, '')) AS position
+FROM conversations WHERE conv_id IS NOT NULL
+"""
+
+# The nodes of the trie of ``turns``, in which the conversations of ``listed`` all have at least the root.
+TRIE_NODES = """
+WITH paths AS (
+    SELECT conv_id, coalesce(list((role, text) ORDER BY position) FILTER (position IS NOT NULL), []) AS path
+    FROM listed LEFT JOIN turns USING (conv_id) GROUP BY conv_id),
+members AS (
+    SELECT conv_id, depth, path[:depth] AS prefix, depth = len(path) AS ends
+    FROM (SELECT *, unnest(range(len(path) + 1)) AS depth FROM paths)),
+nodes AS (
+    SELECT prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        (count(*) - 1) * coalesce(length(prefix[depth][2]), 0) AS saved,
+        sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (ends), '')) AS ends_sha256
+    FROM members GROUP BY prefix, depth),
+family AS (
+    SELECT *,
+        (SELECT count(*) FROM nodes c WHERE c.depth = n.depth + 1 AND c.prefix[:c.depth - 1] = n.prefix) AS n_children,
+        (SELECT conv_id FROM nodes p WHERE p.depth = n.depth - 1 AND p.prefix = n.prefix[:n.depth - 1]) AS parent
+    FROM nodes n),
+subtrees AS (
+    SELECT prefix[:top] AS prefix, count(*) FILTER (n_children = 0) AS n_leaves, sum(saved)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM family) GROUP BY 1)
+SELECT conv_id, depth, parent AS parent_conv_id, n_convs, n_children, n_leaves, saved_tokens, ends_sha256
+FROM family JOIN subtrees USING (prefix)
+"""
+
+SHARED_PREFIXES = f"""
+WITH turns AS ({ORDERED_TURNS}), listed AS (SELECT DISTINCT conv_id FROM turns) SELECT * FROM ({TRIE_NODES})
+"""
