@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _open(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that two spellings of one folder compare equal."""
     file_system, location = _open(spark, path)
@@ -36,6 +41,21 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is not taken. Hadoop would move it into a folder of that name."""
+    file_system, location = _open(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} is in the way; is another run writing to the same folder?")
+    if not (file_system.mkdirs(location.getParent()) and file_system.rename(_open(spark, source)[1], location)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all its content. It must be one that the caller has made itself."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of a small folder; none if it does not exist."""
     file_system, location = _open(spark, folder)

@@ -1,15 +1,24 @@
-"""Parquet tables, and bundles: named tables that are stored together, one subfolder each."""
+"""Parquet tables, and bundles: named tables that are stored together, one subfolder each.
 
-from collections.abc import Callable, Iterable, Mapping
+A table has every column that any of its files has (:mod:`formsieve.sources.editions`). The tables of one write
+replace their earlier versions all or nothing (:mod:`formsieve.sources.publishing`).
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from formsieve.functions.columns import SchemaError, require_columns
 from formsieve.sources import files
+from formsieve.sources.editions import read_parquet
+from formsieve.sources.publishing import READY, staged
 from formsieve.spec import FormSpec
 
 Bundle = dict[str, DataFrame]
@@ -20,7 +29,7 @@ _CONCURRENT_ACTIONS = 8
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of the table ``name`` in ``folder``, stored as ``<name>.parquet`` or as ``<name>``."""
-    paths = (files.join(folder, entry) for entry in (f"{name}.parquet", name))
+    paths = (files.join(folder, entry) for entry in (f"{READY}/{name}", f"{name}.parquet", name))
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
@@ -35,7 +44,7 @@ def read_bundle(spark: SparkSession, folder: str, names: Iterable[str]) -> Bundl
     missing = [name for name, path in paths.items() if path is None]
     if missing:
         raise SchemaError(f"{folder} lacks the table(s) {', '.join(missing)}")
-    return side_by_side(spark, {name: partial(spark.read.parquet, path) for name, path in paths.items()})
+    return side_by_side(spark, {name: partial(read_parquet, spark, path) for name, path in paths.items()})
 
 
 def read_sheets(spark: SparkSession, folder: str, spec: FormSpec, names: Iterable[str] | None = None) -> Bundle:
@@ -52,24 +61,54 @@ def read_submissions(spark: SparkSession, folder: str, spec: FormSpec) -> DataFr
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` in the folder ``path``, replacing an earlier version, and return the stored table."""
+    """Compute ``df`` into the working folder ``path``, which nobody else reads, and return the stored table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class DraftBundle:
+    """Tables that are being written to ``path``, and will appear in ``folder`` together."""
+
+    spark: SparkSession
+    folder: str
+    path: str
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
+
+    def write(self, tables: Mapping[str, DataFrame]) -> Bundle:
+        """Add tables to the draft, and return them as stored there. They can be read until it is published."""
+        for name in tables:
+            if not name or name.startswith((".", "_")) or "/" in name:
+                raise ValueError(f"{name!r} cannot be the name of a table")
+        self.schemas.update({name: df.schema for name, df in tables.items()})
+        writes = {name: partial(store, df, files.join(self.path, name)) for name, df in tables.items()}
+        return side_by_side(self.spark, writes)
+
+    def published(self) -> Bundle:
+        """The tables in their final places."""
+        paths = {name: files.join(self.folder, name) for name in self.schemas}
+        return {name: self.spark.read.schema(self.schemas[name]).parquet(path) for name, path in paths.items()}
+
+
+@contextmanager
+def draft_bundle(spark: SparkSession, folder: str) -> Iterator[DraftBundle]:
+    """For a bundle that is written in several steps. It is published if the block ends without an error."""
+    with staged(spark, folder) as path:
+        yield DraftBundle(spark, folder, path)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """:func:`store` for the table ``name`` of a bundle. A name cannot reach outside ``folder``."""
-    if name in ("", ".", "..") or "/" in name:
-        raise ValueError(f"{name!r} cannot be the name of a table")
-    return store(df, files.join(folder, name))
+    """:func:`write_bundle` for one table."""
+    return write_bundle({name: df}, folder)[name]
 
 
 def write_bundle(tables: Mapping[str, DataFrame], folder: str) -> Bundle:
-    """Store each table under its name, replacing earlier versions, and return the stored tables."""
+    """Store each table under its name, and return the stored tables. If one fails, all earlier versions stay."""
     if not tables:
         return {}
-    spark = next(iter(tables.values())).sparkSession
-    return side_by_side(spark, {name: partial(write_table, df, folder, name) for name, df in tables.items()})
+    with draft_bundle(next(iter(tables.values())).sparkSession, folder) as draft:
+        draft.write(tables)
+    return draft.published()
 
 
 def extend_bundle(original: Mapping[str, DataFrame], added: Mapping[str, DataFrame], folder: str) -> Bundle:

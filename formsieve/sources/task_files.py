@@ -1,12 +1,13 @@
 """File operations that run inside tasks, so that no folder of exports is listed or written from one machine."""
 
+import json
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 
 
 def write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
@@ -39,6 +40,19 @@ def find_empty(batches: Iterator[pa.RecordBatch], folder_uri: str, recursive: bo
         yield pa.record_batch({"path": pa.array(found, pa.string())})
 
 
+def describe_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to the ``path`` of each Parquet file its ``columns``: the names and types in its footer, as JSON."""
+
+    def columns_of(uri: str) -> str:
+        folder_uri, name = posixpath.split(uri)
+        file_system, folder = _open_folder(folder_uri)
+        schema = parquet.read_schema(posixpath.join(folder, name), filesystem=file_system)
+        return json.dumps([(field.name, str(field.type)) for field in schema])
+
+    for batch in batches:
+        yield batch.append_column("columns", pa.array(map(columns_of, batch["path"].to_pylist()), pa.string()))
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a Hadoop URI."""
     scheme, _, path = uri.partition(":")

@@ -1,9 +1,13 @@
 """Tables as CSV and JSON lines, for partners who cannot read Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from formsieve.operators.cells import tidy_text
+from formsieve.sources import files
+from formsieve.sources.publishing import staged
 
 _CSV_DIALECT = {
     "header": True,
@@ -18,15 +22,16 @@ _CSV_ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Store ``df`` as comma-separated files with header lines, replacing earlier output."""
-    df.write.mode("overwrite").options(
+    """Store ``df`` as comma-separated files with header lines, replacing earlier output once all are written."""
+    writer = df.write.format("csv").options(
         **_CSV_DIALECT,
         lineSep="\n",
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_CSV_ROWS_PER_FILE,
-    ).csv(path)
+    )
+    _publish(df.sparkSession, writer, path)
 
 
 def read_csv(
@@ -58,10 +63,16 @@ def read_edited_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Store one JSON document per row, replacing earlier output."""
-    df.write.mode("overwrite").json(path)
+    """Store one JSON document per row, replacing earlier output once all are written."""
+    _publish(df.sparkSession, df.write.format("json"), path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read JSON documents of a declared shape. A malformed one stops the job."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def _publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    folder, name = posixpath.split(files.qualified(spark, path))
+    with staged(spark, folder) as draft:
+        writer.save(files.join(draft, name))
