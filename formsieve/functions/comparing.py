@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import ColumnOrName, col, quoted
 
+_BITS_PER_MASK = 32
+
 
 def count_distinct_with_null(value: ColumnOrName) -> Column:
     """Aggregate: the exact number of distinct values, null counting as one."""
@@ -30,6 +32,20 @@ def disagreements(names: Sequence[str]) -> Column:
     )
 
 
+def difference_masks(names: Sequence[str], other: str) -> dict[str, Column]:
+    """Named whole numbers with one bit per column, which is set if the row differs there from the struct ``other``."""
+    masks = {}
+    for place, name in enumerate(map(quoted, names)):
+        mask, bit = _mask_and_bit(place)
+        masks.setdefault(mask, []).append(f"IF({name} <=> {quoted(other)}.{name}, 0L, {bit})")
+    return {mask: F.expr(" | ".join(bits)) for mask, bits in masks.items()}
+
+
+def mask_flags(columns: int) -> Column:
+    """The bits of the :func:`difference_masks` of that many columns, as an array of booleans."""
+    return _flags("{} & {} != 0".format(*_mask_and_bit(place)) for place in range(columns))
+
+
 def conflicts(names: Sequence[str]) -> Column:
     """Aggregate: like :func:`disagreements`, but blanks do not count."""
     return _flags(f"NOT (min({name}) <=> max({name}))" for name in map(quoted, names))
@@ -53,5 +69,9 @@ def flagged_names(flags: ColumnOrName, names: Sequence[str]) -> Column:
     return F.when(F.array_contains(col(flags), True), flagged).otherwise(name_array([]))
 
 
+def _mask_and_bit(place: int) -> tuple[str, str]:
+    return f"__mask_{place // _BITS_PER_MASK}", f"{1 << place % _BITS_PER_MASK}L"
+
+
 def _flags(conditions: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(conditions)}) AS array<boolean>)")

@@ -3,13 +3,14 @@
 It works on any flat table. Null keys group together, and a blank against an answer is a disagreement.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, columns_except, literally, quoted, require_columns
-from formsieve.functions.comparing import disagreements, flagged_names
+from formsieve.functions.comparing import difference_masks, disagreements, flagged_names, mask_flags
 from formsieve.operators.groups import distinct_keep_last, lateness
 from formsieve.operators.joins import inner_join, semi_join
 from formsieve.operators.lists import (
@@ -28,6 +29,9 @@ from formsieve.sources.scratch import checkpoint, stash
 
 DISCREPANCY_COLUMNS = ["col_discrep_count", "col_discrep"]
 
+# A function of the positional arguments of :func:`audit_duplicates`.
+Audit = Callable[..., DataFrame]
+
 
 def uuid_list(column: str) -> ValueList:
     """Report ``column`` as ``uuid_count`` and ``uuids``."""
@@ -49,6 +53,27 @@ def compare_groups(df: DataFrame, keys: Sequence[str], compared: Sequence[str],
     return df.groupBy(*literally(keys)).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
+def compare_small_groups(df: DataFrame, keys: Sequence[str], compared: Sequence[str], **extra: Column) -> DataFrame:
+    """:func:`compare_groups` for groups that fit into a task, with one number of state per 32 columns.
+
+    Such groups hardly shrink before a shuffle, so their rows are shuffled as they are. A group disagrees on a column
+    exactly if some row differs there from its first, whichever that is. So each row packs those differences into
+    bits, and ``bit_or`` combines them.
+    """
+    first = F.first(F.expr(f"struct({', '.join(map(quoted, compared))})")).over(Window.partitionBy(*literally(keys)))
+    masks = difference_masks(compared, "__first")
+    masked = df.repartition(*literally(keys)).withColumn("__first", first).withColumns(masks)
+    aggregates = {"submissions": F.count("*"), **{mask: F.bit_or(mask) for mask in masks}, **extra}
+    groups = masked.groupBy(*literally(keys)).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return groups.select(*literally(keys), "submissions", mask_flags(len(compared)).alias("flags"), *extra)
+
+
+def compare_duplicates(df: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """:func:`compare_groups` for the keys that have several rows, each in the way that suits its size."""
+    small, large = (partial(way, keys=keys, compared=compared) for way in (compare_small_groups, compare_groups))
+    return by_group_size(df, keys, small, large).where("submissions > 1")
+
+
 def name_discrepancies(groups: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Replace ``flags`` by ``col_discrep_count`` and ``col_discrep``, both null where the group agrees."""
     named = groups.withColumn("flags", flagged_names("flags", compared))
@@ -60,14 +85,14 @@ def name_discrepancies(groups: DataFrame, compared: Sequence[str]) -> DataFrame:
 def discrepancy_flags(df: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """One row per duplicated key, with a boolean for each column outside the keys and ``ignore``."""
     compared = columns_except(df.columns, [*keys, *ignore])
-    groups = compare_groups(df, keys, compared).where("submissions > 1")
+    groups = compare_duplicates(df, keys, compared)
     flags = (f"flags[{place}] AS {quoted(name)}" for place, name in enumerate(compared))
     return groups.selectExpr(*map(quoted, keys), *flags)
 
 
 def discrepancy_summary(df: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """One row per key whose rows disagree: ``submissions``, and how many and which columns differ."""
-    return name_discrepancies(compare_groups(df, keys, compared).where(F.array_contains("flags", True)), compared)
+    return name_discrepancies(compare_duplicates(df, keys, compared).where(F.array_contains("flags", True)), compared)
 
 
 def duplicate_report(
@@ -100,9 +125,7 @@ def audit_duplicates(
     require_columns(df.columns, needed)
 
     def in_memory(rows: DataFrame) -> DataFrame:
-        # Ordinary groups hardly shrink before the shuffle, and their state is three times as wide as a row.
-        together = rows.repartition(*literally(keys))
-        groups = compare_groups(together, keys, compared, **{MEMBERS: sorted_members(order_by, listed)})
+        groups = compare_small_groups(rows, keys, compared, **{MEMBERS: sorted_members(order_by, listed)})
         return groups.select(*literally(keys), "submissions", "flags", *list_members(ids))
 
     def in_pieces(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ An edit holds ``edit_id`` (larger is later), ``is_deleted`` and the whole new ve
 Edits may arrive twice and in any order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from formsieve.operators.groups import distinct_keep_last, whole_row, with_previ
 from formsieve.operators.joins import anti_join, left_join, matching_part, semi_join
 from formsieve.operators.reshape import union_by_name, unpivot_array
 from formsieve.operators.resolve import SUPERSEDED
+from formsieve.operators.rooms import cascade_rooms
 from formsieve.operators.submissions import (
     compared_columns,
     judge_submissions,
@@ -22,7 +23,7 @@ from formsieve.operators.submissions import (
     submission_report,
     superseded_ids,
 )
-from formsieve.sources.scratch import checkpoint
+from formsieve.sources.scratch import checkpoint, stash
 from formsieve.spec import FormSpec
 
 EDIT_ID = "edit_id"
@@ -36,6 +37,14 @@ def deciding_edits(edits: DataFrame, spec: FormSpec) -> DataFrame:
     return distinct_keep_last(edits, spec.row_id, EDIT_ID)
 
 
+def edited_dataset(tables: Mapping[str, DataFrame], edits: DataFrame, spec: FormSpec) -> dict[str, DataFrame]:
+    """The dataset after ``edits``. A deletion also removes the room rows that name its submission."""
+    submissions, deciding = tables[spec.sheet], stash(deciding_edits(edits, spec))
+    new_versions = deciding.where(f"NOT {IS_DELETED}").select(*literally(submissions.columns))
+    edited = stash(anti_join(submissions, deciding, spec.row_id).unionByName(new_versions))
+    return {**tables, spec.sheet: edited, **cascade_rooms(tables, deciding.where(IS_DELETED), spec)}
+
+
 def as_unedited(submissions: DataFrame) -> DataFrame:
     """The first state of an edited table. Deleted rows will stay in it, marked, to fend off older edits."""
     return submissions.withColumns({LAST_EDIT_ID: F.lit(None).cast("bigint"), IS_DELETED: F.lit(False)})

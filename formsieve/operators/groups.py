@@ -86,11 +86,13 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[
         group = Window.partitionBy(*literally(keys)).orderBy(*sort_keys(order_by))
         return rows.withColumn(name, F.row_number().over(group).cast("bigint"))
 
-    def by_sorting(rows: DataFrame) -> DataFrame:
-        placed = _with_group_span(rows, keys, order_by)
-        return placed.select(*literally(rows.columns), F.expr("__place - __first + 1").alias(name))
+    return by_group_size(df, keys, by_window, lambda rows: number_by_sorting(rows, keys, order_by, name), order_by)
 
-    return by_group_size(df, keys, by_window, by_sorting, row_id=order_by)
+
+def number_by_sorting(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
+    """:func:`number_within_groups` through one sort of the whole table, which spreads a group of any size."""
+    placed = _with_group_span(df, keys, order_by)
+    return placed.select(*literally(df.columns), F.expr("__place - __first + 1").alias(name))
 
 
 def with_previous(

@@ -4,15 +4,19 @@
 columns, then the right columns other than the keys.
 
 No side is forced into a broadcast: Spark broadcasts one only if its size allows. Put the side in which
-a key may be hot on the left, where adaptive execution can split it for every join type.
+a key may be hot on the left, where adaptive execution can split it for every join type. For a
+left join with hot keys on the right, see :func:`formsieve.operators.skew.left_join_in_fragments`.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formsieve.functions.columns import columns_except, quoted, require_columns, require_unused
+from formsieve.functions.columns import col, columns_except, quoted, require_columns, require_unused
+from formsieve.operators.key_filter import KeyFilter
+from formsieve.sources.scratch import stash
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
@@ -37,9 +41,34 @@ def anti_join(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
     return _join(left, right, on, "anti")
 
 
+def filtered_anti_joins(tables: Sequence[DataFrame], right: DataFrame, on: JoinKeys) -> list[DataFrame]:
+    """:func:`anti_join` for each of some wide tables in which most rows have no match.
+
+    If the right keys are too many to broadcast, a Bloom filter of them is broadcast instead. The rows that it
+    clears stay where they are, at the price of a second scan, and only the others are shuffled and joined. A filter
+    that is too full to clear most rows is left out. The result is exact in any case.
+    """
+    pairs = key_pairs(on)
+    require_columns(right.columns, pairs.values(), "the right table")
+    for table in tables:
+        require_columns(table.columns, pairs, "the left table")
+    keys = right.select(*map(quoted, pairs.values()))
+    if not tables or _can_be_broadcast(keys) or _can_be_broadcast(keys := stash(keys)):
+        return [anti_join(table, keys, on) for table in tables]
+
+    # Equal numbers hash alike only if they have the same type.
+    common = reduce(DataFrame.union, (table.select(*map(quoted, pairs)) for table in tables), keys).schema
+    ours, theirs = ([col(name).cast(to.dataType) for name, to in zip(names, common)] for names in zip(*pairs.items()))
+    key_filter = KeyFilter.build(keys, theirs)
+    if key_filter.is_full:
+        return [anti_join(table, keys, on) for table in tables]
+    parted = (key_filter.split(table, ours) for table in tables)
+    return [cleared.unionByName(anti_join(suspects, keys, on)) for suspects, cleared in parted]
+
+
 def exclude_keys(df: DataFrame, column: str, excluded: DataFrame, excluded_column: str) -> DataFrame:
     """Drop rows whose value occurs in another table. Unlike ``NOT IN``, a null only excludes nulls."""
-    return anti_join(df, excluded, {column: excluded_column})
+    return filtered_anti_joins([df], excluded, {column: excluded_column})[0]
 
 
 def matching_part(history: DataFrame, batch: DataFrame, on: JoinKeys) -> DataFrame:
@@ -56,6 +85,12 @@ def key_pairs(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
+def _can_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's planner takes ``df`` for small enough. PySpark has no wrapper for its estimate."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     pairs = key_pairs(on)
     if not pairs:

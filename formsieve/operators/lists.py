@@ -2,7 +2,8 @@
 
 The list of a hot group is deduplicated, sorted and cut into pieces by the whole cluster. All that is
 left to a single task is to put the finished pieces end to end in the cell that shows them. A list
-beyond Spark's limit of 2 GB for one value fails the job.
+beyond Spark's limit of 2 GB for one value fails the job; :mod:`formsieve.operators.report_parts` has
+no such limit.
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ SEPARATOR = ", "
 NULL_TEXT = "NA"
 
 MEMBERS = "__members"
+LISTED_COLUMN = "listed_column"
 
 
 @dataclass(frozen=True)
@@ -89,18 +91,23 @@ def concat_in_pieces(
     df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str]
 ) -> DataFrame:
     """:func:`concat_unique` for groups of any size."""
-    one_list = [*keys, "listed_column"]
+    pieces = _pieces(first_appearances(df, keys, lists, order_by), [*keys, LISTED_COLUMN], ["__order"])
+    return pieces.groupBy(*literally(keys)).agg(*(column for wanted in lists for column in _join_pieces(wanted)))
+
+
+def first_appearances(
+    df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str]
+) -> DataFrame:
+    """One row per group, ``listed_column`` and distinct ``__value`` as text, with the ``__order`` of its first row."""
     ordered = df.withColumn("__order", F.struct(*literally(order_by)))
     listed = list(dict.fromkeys(wanted.column for wanted in lists))
-    values = unpivot_columns(ordered, [*keys, "__order"], listed, "listed_column", "__value", "string")
-    distinct = values.groupBy(*literally(one_list), "__value").agg(F.min("__order").alias("__order"))
-    pieces = _pieces(distinct, one_list, ["__order"])
-    return pieces.groupBy(*literally(keys)).agg(*(column for wanted in lists for column in _join_pieces(wanted)))
+    values = unpivot_columns(ordered, [*keys, "__order"], listed, LISTED_COLUMN, "__value", "string")
+    return values.groupBy(*literally(keys), LISTED_COLUMN, "__value").agg(F.min("__order").alias("__order"))
 
 
 def _join_pieces(wanted: ValueList) -> list[Column]:
     """Aggregates: the count and the text of one list."""
-    is_wanted = col("listed_column") == wanted.column
+    is_wanted = col(LISTED_COLUMN) == wanted.column
     piece = F.struct("piece_no", F.array_join("__values", SEPARATOR, NULL_TEXT).alias("text"))
     texts = F.sort_array(F.collect_list(F.when(is_wanted, piece)))["text"]
     count = F.sum(F.when(is_wanted, F.size("__values")))

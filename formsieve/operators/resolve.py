@@ -1,13 +1,13 @@
 """Resolving duplicates in any parent table, and carrying the deletions through to its children."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import ColumnOrName, literally, quoted
 from formsieve.operators.groups import lateness, with_group_aggregates
-from formsieve.operators.joins import JoinKeys, anti_join, key_pairs
+from formsieve.operators.joins import JoinKeys, filtered_anti_joins, key_pairs
 
 KEPT = "kept"
 SUPERSEDED = "superseded"
@@ -37,8 +37,13 @@ def cascade_delete(children: DataFrame, deleted: DataFrame, on: JoinKeys) -> Dat
 
     Children that name no parent or an unknown one stay, which a join to the surviving parents would lose.
     """
+    return cascade_deletes({"children": children}, deleted, on)["children"]
+
+
+def cascade_deletes(tables: Mapping[str, DataFrame], deleted: DataFrame, on: JoinKeys) -> dict[str, DataFrame]:
+    """:func:`cascade_delete` for several child tables. Children that certainly stay are not shuffled."""
     has_id = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key_pairs(on).values())
-    return anti_join(children, deleted.where(has_id), on)
+    return dict(zip(tables, filtered_anti_joins(list(tables.values()), deleted.where(has_id), on)))
 
 
 def merge_answers(

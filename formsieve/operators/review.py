@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, literally
 from formsieve.functions.parsing import first_whole_number, to_integer
-from formsieve.operators.groups import with_group_aggregates
-from formsieve.operators.joins import inner_join, matching_part
-from formsieve.operators.reshape import LIST_SEPARATOR, split_rows
-from formsieve.spec import SHEET, FormSpec
+from formsieve.operators.groups import lateness, with_group_aggregates
+from formsieve.operators.joins import anti_join, inner_join, matching_part
+from formsieve.operators.reshape import LIST_SEPARATOR, split_rows, union_by_name
+from formsieve.operators.submissions import label_submissions
+from formsieve.sources.scratch import stash
+from formsieve.spec import SHEET, UPLOAD_TIME, FormSpec
 
 ITEM_NO = "item_no"
 
@@ -25,6 +27,26 @@ def expand_report(report: DataFrame, column: str, submissions: DataFrame, spec:
     return inner_join(items, submissions, spec.row_id)
 
 
+def apply_lists(
+    lists: DataFrame, list_id: str, column: str, submissions: DataFrame, spec: FormSpec
+) -> tuple[DataFrame, DataFrame]:
+    """Let the last upload of each list win, the earliest item on a tie. Returns the survivors and the losers' ids.
+
+    Lists are applied as they are, even if they overlap. A submission survives once for every list that it wins,
+    with that ``list_id``, or once without one if no list names it. It is a loser if it loses any list.
+    """
+    index, row_id = col(spec.index), literally(spec.row_id)
+    uploads = label_submissions(submissions, spec).select(*row_id, UPLOAD_TIME)
+    items = expand_report(lists.select(*literally([*spec.scope, list_id, column])), column, uploads, spec)
+    winner = {"__winner": F.max_by(index, lateness(UPLOAD_TIME, ITEM_NO))}
+    judged = with_group_aggregates(items, [list_id], winner, row_id=[ITEM_NO])
+    outcomes = stash(judged.select(*row_id, F.when(index == col("__winner"), col(list_id)).alias(list_id)).distinct())
+
+    unlisted = anti_join(submissions, outcomes.select(*row_id).distinct(), spec.row_id)
+    winners = inner_join(submissions, outcomes.where(F.isnotnull(col(list_id))), spec.row_id)
+    return union_by_name([unlisted, winners]), outcomes.where(F.isnull(col(list_id))).select(*row_id)
+
+
 def flagged_slots(report: DataFrame, column: str, spec: FormSpec) -> DataFrame:
     """The room report's rows that claim several entries and name one submission, added as the parent."""
     named = report.where("submissions >= 2").withColumn(spec.parent_index, to_integer(column))

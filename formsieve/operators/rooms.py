@@ -4,7 +4,7 @@
 the branch columns are folded into labels and a room number.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from operator import and_
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, columns_except, literally, quoted, require_unused
 from formsieve.functions.labels import label_first_present, recode
-from formsieve.operators.audit import DISCREPANCY_COLUMNS, audit_duplicates, index_list, uuid_list
+from formsieve.operators.audit import DISCREPANCY_COLUMNS, Audit, audit_duplicates, index_list, uuid_list
 from formsieve.operators.groups import distinct_keep_last, with_group_aggregates
-from formsieve.operators.joins import anti_join, left_join, semi_join
+from formsieve.operators.joins import filtered_anti_joins, left_join, semi_join
 from formsieve.operators.lists import ValueList
 from formsieve.operators.reshape import union_by_name
-from formsieve.operators.resolve import KEPT, SUPERSEDED, cascade_delete
+from formsieve.operators.resolve import KEPT, SUPERSEDED, cascade_deletes
 from formsieve.operators.submissions import judge_submissions, parent_lookup
 from formsieve.sources.scratch import checkpoint, stash
 from formsieve.sources.tables import Bundle
@@ -27,6 +27,9 @@ from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY, FormSpec,
 
 Sheets = Mapping[str, DataFrame]
 
+# A function that does what :func:`with_parent` does.
+ParentJoin = Callable[[DataFrame, DataFrame, FormSpec, Sequence[str]], DataFrame]
+
 OLD_PARENT = "old_parent_index"
 
 
@@ -95,19 +98,21 @@ def judge_rooms(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> DataFram
     return _judge(stack_rooms(sheets, spec), {name: col(name) for name in spec.label_names}, verdicts, spec)
 
 
-def remaining_sheets(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> Bundle:
+def remaining_sheets(sheets: Sheets, verdicts: DataFrame, spec: FormSpec, join: ParentJoin = with_parent) -> Bundle:
     """Each room sheet as the cascade leaves it, with the visit day added. Stacked, they are :func:`remaining_rooms`."""
     labels = {sheet.name: room_labels(sheet, spec) for sheet in spec.room_sheets}
-    judged = {name: _judge(sheets[name], labels[name], verdicts, spec) for name in labels}
+    judged = {name: _judge(sheets[name], labels[name], verdicts, spec, join) for name in labels}
     return {name: rooms.where(f"NOT {SUPERSEDED}").drop(SUPERSEDED) for name, rooms in judged.items()}
 
 
-def _judge(rooms: DataFrame, labels: Mapping[str, Column], verdicts: DataFrame, spec: FormSpec) -> DataFrame:
+def _judge(
+    rooms: DataFrame, labels: Mapping[str, Column], verdicts: DataFrame, spec: FormSpec, join: ParentJoin = with_parent
+) -> DataFrame:
     require_unused(rooms.columns, [VISIT_DAY, SUPERSEDED], "a room sheet")
     shared, parent = {spec.uuid: col(spec.parent_uuid), **labels}, col("parent")
     agrees = reduce(and_, (own.eqNullSafe(parent[name]) for name, own in shared.items()))
     verdict = {VISIT_DAY: F.when(agrees, parent[VISIT_DAY]), SUPERSEDED: parent[SUPERSEDED].eqNullSafe(True)}
-    return with_parent(rooms, verdicts, spec, [*shared, *verdict]).withColumns(verdict).drop("parent")
+    return join(rooms, verdicts, spec, [*shared, *verdict]).withColumns(verdict).drop("parent")
 
 
 def remaining_rooms(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> DataFrame:
@@ -115,9 +120,14 @@ def remaining_rooms(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> Data
     return judge_rooms(sheets, verdicts, spec).where(f"NOT {SUPERSEDED}").drop(SUPERSEDED)
 
 
+def cascaded_stack(tables: Sheets, spec: FormSpec) -> DataFrame:
+    """:func:`remaining_rooms` of a dataset, for a single reader: the verdicts are not stored on the way."""
+    return remaining_rooms(tables, judge_submissions(tables[spec.sheet], spec, [spec.uuid]), spec)
+
+
 def cascade_rooms(sheets: Sheets, deleted: DataFrame, spec: FormSpec) -> Bundle:
     """Each room sheet without the rows of the ``deleted`` submissions. Orphans stay."""
-    return {name: cascade_delete(sheets[name], deleted, spec.parent_link) for name in spec.room_sheet_names}
+    return cascade_deletes({name: sheets[name] for name in spec.room_sheet_names}, deleted, spec.parent_link)
 
 
 def room_duplicate_report(rooms: DataFrame, spec: FormSpec) -> DataFrame:
@@ -125,7 +135,7 @@ def room_duplicate_report(rooms: DataFrame, spec: FormSpec) -> DataFrame:
     return room_report(rooms, replace(spec, room_compared=None)).drop(*DISCREPANCY_COLUMNS)
 
 
-def room_report(rooms: DataFrame, spec: FormSpec, *, stored: bool = False) -> DataFrame:
+def room_report(rooms: DataFrame, spec: FormSpec, *, stored: bool = False, audit: Audit = audit_duplicates) -> DataFrame:
     """:func:`room_duplicate_report` with the answers on which a room's entries disagree.
 
     Rows without a room number are not known to describe one room, so they are never compared. The audit
@@ -139,7 +149,7 @@ def room_report(rooms: DataFrame, spec: FormSpec, *, stored: bool = False) -> Da
         rooms = stash(rooms.select(SHEET, *literally([*ids, *compared])))
     answers = {name: F.expr(f"IF({ROOM_NUMBER} IS NULL, NULL, {quoted(name)})") for name in compared}
     ordered, order_by = _in_sheet_order(rooms.withColumns(answers), spec)
-    return audit_duplicates(ordered, spec.room_key, _parent_ids(spec), compared, order_by)
+    return audit(ordered, spec.room_key, _parent_ids(spec), compared, order_by)
 
 
 def repeated_slots(rooms: DataFrame, spec: FormSpec) -> DataFrame:
@@ -183,7 +193,7 @@ def doomed_entries(sheets: Sheets, verdicts: DataFrame, spec: FormSpec) -> DataF
 def remove_entries(sheets: Sheets, entries: DataFrame, spec: FormSpec) -> Bundle:
     """Each room sheet without the rows that ``entries`` names by sheet and id."""
     return {
-        name: anti_join(sheets[name], entries.where(col(SHEET) == name), spec.row_id)
+        name: filtered_anti_joins([sheets[name]], entries.where(col(SHEET) == name), spec.row_id)[0]
         for name in spec.room_sheet_names
     }
 

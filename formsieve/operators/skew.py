@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import literally, quoted, text_bytes
 from formsieve.functions.hashing import hash_bucket, uniform_hash
-from formsieve.operators.joins import inner_join
+from formsieve.operators.joins import JoinKeys, inner_join, key_pairs, left_join
 from formsieve.settings import HOT_GROUP_ROWS
+from formsieve.sources.scratch import stash
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -49,24 +50,57 @@ def by_group_size(
     plain filter that Spark pushes below the joins in ``df``. With it, ``texts`` may name the text columns
     that ``ordinary`` gathers, so that a group is also hot if it has few rows but many bytes.
     """
-    group_hash = f"xxhash64({', '.join(f'{quoted(key)}, isnull({quoted(key)})' for key in keys)})"
-    hashes = _probe(df, group_hash, row_id, texts)
+    hashes = _probe(df, keys, row_id, texts)
     if not hashes:
         return ordinary(df)
     if len(hashes) > _MAX_LISTED_GROUPS:
         return hot(df)
-    is_hot = F.expr(f"{group_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+    is_hot = _is_listed(keys, hashes)
     return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
 
 
-def _probe(df: DataFrame, group_hash: str, row_id: Sequence[str], texts: Sequence[str]) -> list[int]:
+def in_hot_group(df: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column:
+    """A condition that holds for all rows of the groups that :func:`by_group_size` would take for hot."""
+    hashes = _probe(df, keys, row_id, ())
+    return _is_listed(keys, hashes) if 0 < len(hashes) <= _MAX_LISTED_GROUPS else F.lit(bool(hashes))
+
+
+def left_join_in_fragments(left: DataFrame, right: DataFrame, on: JoinKeys, row_id: Sequence[str]) -> DataFrame:
+    """A left join in which a key may hold any share of the right rows, which ``row_id`` tells apart.
+
+    Adaptive execution cannot split the right side of a left join. So the right rows of each hot key are dealt
+    into fragments, and a left row with that key is replicated, but only to fragments that have rows. Every copy
+    thus finds a match, and a left row without one appears once. All other keys join as usual, in fragment 0.
+    """
+    pairs = key_pairs(on)
+    keys = list(pairs.values())
+    fragment = F.when(in_hot_group(right, keys, row_id), 1 + hash_bucket(row_id, _salts(right))).otherwise(0)
+    dealt = right.withColumn("__fragment", fragment)
+    in_use = dealt.where("__fragment > 0").select(*literally(keys), "__fragment").distinct()
+    replicated = left_join(left, stash(in_use), on).withColumn("__fragment", F.zeroifnull("__fragment"))
+    return left_join(replicated, dealt, pairs | {"__fragment": "__fragment"}).drop("__fragment")
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'{quoted(key)}, isnull({quoted(key)})' for key in keys)})"
+
+
+def _is_listed(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.expr(f"{_group_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
+def _salts(df: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _probe(df: DataFrame, keys: Sequence[str], row_id: Sequence[str], texts: Sequence[str]) -> list[int]:
     """The hashes of the hot groups, or one more than ``_MAX_LISTED_GROUPS`` of them."""
     threshold = HOT_GROUP_ROWS.get(df.sparkSession)
     hits = min(_PROBE_HITS, threshold)
     fraction = hits / threshold
     weight = 1 + text_bytes(texts) / _BYTES_PER_ROW
     met = df.where(uniform_hash(row_id) < fraction * weight) if row_id else df.sample(fraction, seed=0)
-    groups = met.groupBy(F.expr(group_hash)).count().where(f"count >= {hits}")
+    groups = met.groupBy(F.expr(_group_hash(keys))).count().where(f"count >= {hits}")
     return sorted(row[0] for row in groups.take(_MAX_LISTED_GROUPS + 1))
 
 
@@ -78,8 +112,7 @@ def join_group_aggregates(
     A group's aggregates are copied only to the salts that its rows use, so the copies never outnumber
     the rows.
     """
-    salts = _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("__salt", hash_bucket(row_id, salts))
+    salted = df.withColumn("__salt", hash_bucket(row_id, _salts(df)))
     per_group = salted.groupBy(*literally(keys)).agg(
         F.collect_set("__salt").alias("__salt"), *(value.alias(name) for name, value in aggregates.items())
     )

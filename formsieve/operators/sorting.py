@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import ColumnOrName, col, text_bytes
 from formsieve.sources.scratch import checkpoint
 
+# The sizes of this many partitions are summed by one task.
+PARTITIONS_PER_BLOCK = 1024
+
+_IDS_PER_PARTITION = 2**33
+
 
 def descending(column: ColumnOrName) -> Column:
     """Largest first, nulls last."""
@@ -46,18 +51,28 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
 def number_sorted(df: DataFrame, name: str) -> DataFrame:
     """Number the rows of a sorted table from 1 in the column ``name``.
 
-    A window without a partition would sort everything in one task. Here each range partition numbers
-    its own rows and adds the sizes of those before it, so only one count per partition is collected.
-    The sorted rows are checkpointed first, which fixes the partitions even if executors are lost.
+    A window without a partition would sort everything in one task. Here each range partition numbers its own
+    rows, and a table of prefix sums tells it how many come before them. Nothing is collected, and the plan is the
+    same for any number of partitions. The sorted rows are checkpointed first, which fixes the partitions even if
+    executors are lost.
     """
-    marks = {"__partition": F.spark_partition_id(), "__mark": F.monotonically_increasing_id()}
+    # The lower bits of a generated id count the rows of its partition from 0.
+    marks = {"__partition": F.spark_partition_id(), "__row": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
     marked = checkpoint(df.withColumns(marks))
-    partitions = marked.groupBy("__partition").agg(F.min("__mark"), F.count("*")).collect()
-
-    shifts = [0] * (1 + max((partition for partition, _, _ in partitions), default=0))
-    next_number = 1
-    for partition, first_mark, size in sorted(partitions):
-        shifts[partition] = next_number - first_mark
-        next_number += size
-    number = F.expr(f"__mark + array({', '.join(f'{shift}L' for shift in shifts)})[__partition]")
-    return marked.withColumn(name, number).drop(*marks)
+    offsets = _with_rows_before(marked.groupBy("__partition").agg(F.count("*").alias("size")))
+    # The broadcast has one row per partition, and unlike a shuffle it leaves the rows in their order.
+    joined = marked.join(F.broadcast(offsets.selectExpr("__partition", "rows_before AS __offset")), "__partition")
+    return joined.withColumn(name, F.expr("__offset + __row + 1")).drop(*marks, "__offset")
+
+
+def _with_rows_before(sizes: DataFrame) -> DataFrame:
+    """A prefix sum in two levels: within each block of partitions, and then in one task over one total per block."""
+
+    def sum_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    blocked = sizes.withColumn("block", F.expr(f"__partition div {PARTITIONS_PER_BLOCK}"))
+    totals = blocked.groupBy("block").agg(F.sum("size").alias("size"))
+    blocks = totals.select("block", sum_before(Window.orderBy("block")).alias("before_block"))
+    in_block = blocked.withColumn("in_block", sum_before(Window.partitionBy("block").orderBy("__partition")))
+    return in_block.join(F.broadcast(blocks), "block").withColumn("rows_before", F.expr("before_block + in_block"))

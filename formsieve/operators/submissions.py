@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from formsieve.functions.columns import ColumnOrName, columns_except, literally, require_unused
 from formsieve.functions.labels import recode
 from formsieve.functions.parsing import as_timestamp
-from formsieve.operators.audit import audit_duplicates, index_list, uuid_list
+from formsieve.operators.audit import Audit, audit_duplicates, index_list, uuid_list
 from formsieve.operators.groups import distinct_keep_first, earliest_per_group, latest_per_group
 from formsieve.operators.resolve import SUPERSEDED, with_verdict
 from formsieve.spec import UPLOAD_TIME, VISIT_DAY, FormSpec
@@ -35,9 +35,11 @@ def compared_columns(submissions: DataFrame, spec: FormSpec) -> list[str]:
     return columns_except(spec.compared.resolve(submissions.columns), [spec.index, spec.uuid, spec.visit_time])
 
 
-def submission_report(submissions: DataFrame, spec: FormSpec, order_by: str | None = None) -> DataFrame:
+def submission_report(
+    submissions: DataFrame, spec: FormSpec, order_by: str | None = None, audit: Audit = audit_duplicates
+) -> DataFrame:
     """One row per visit key, with its submissions' ids and the columns on which they disagree."""
-    return audit_duplicates(
+    return audit(
         label_submissions(submissions, spec),
         spec.visit_key,
         [uuid_list(spec.uuid), index_list(spec.index)],

@@ -11,9 +11,11 @@ from formsieve.operators.joins import anti_join, exclude_keys, inner_join, left_
 from formsieve.operators.lists import ValueList, concat_unique
 from formsieve.operators.reshape import split_rows, union_by_name, unpivot_columns
 from formsieve.operators.rooms import combine_children
+from formsieve.operators.skew import left_join_in_fragments
 from formsieve.operators.sorting import descending, number_rows
 from formsieve.operators.submissions import compared_columns
 from formsieve.plans.inputs import read_checklists, read_labelled, read_room_sheets, read_rooms
+from formsieve.sources.scratch import stash
 from formsieve.sources.tables import read_sheets, read_table
 from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME, VISIT_DAY
 
@@ -32,6 +34,13 @@ def visits_with_room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return left_join(submissions_per_visit(spark, data_dir), room_counts, VISIT_KEY)
 
 
+def visits_with_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ward and day with every room row dated to it, or once with nulls. Undated rooms make keys of any size."""
+    rooms = combine_children(read_sheets(spark, data_dir, CHECKLIST), CHECKLIST)
+    rooms = stash(rooms.select(*CHECKLIST.room_id, *CHECKLIST.room_key))
+    return left_join_in_fragments(submissions_per_visit(spark, data_dir), rooms, VISIT_KEY, CHECKLIST.room_id)
+
+
 def rooms_with_observer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room rows whose submission is found by both index and uuid, with its observer."""
     rooms = read_rooms(spark, data_dir).select(SHEET, "_index", "_parent_index", "_submission__uuid", ROOM_NUMBER)

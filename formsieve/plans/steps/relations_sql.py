@@ -11,6 +11,10 @@ SELECT v.*, r.room_rows FROM ({SUBMISSIONS_PER_VISIT}) v
 LEFT JOIN (SELECT {sql.VISIT_KEY}, count(*) AS room_rows FROM rooms GROUP BY ALL) r
     ON {sql.same("v", "r", sql.VISIT_KEY)}"""
 
+VISITS_WITH_ROOMS = f"""{sql.ROOMS}
+SELECT v.*, sheet, _index, room_number FROM ({SUBMISSIONS_PER_VISIT}) v
+LEFT JOIN rooms r ON {sql.same("v", "r", sql.VISIT_KEY)}"""
+
 ROOMS_WITH_OBSERVER = f"""
 SELECT sheet, r._index, _parent_index, _submission__uuid, room_number, observer_id
 FROM {sql.STACKED} r JOIN checklists c ON _parent_index = c._index AND _submission__uuid IS NOT DISTINCT FROM _uuid"""
