@@ -4,6 +4,7 @@ Each stage maps DataFrames to a bundle of DataFrames. :func:`run_workflow` chain
 """
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,17 @@ from pyspark.sql import DataFrame
 from formsieve.functions.columns import ColumnOrName, SchemaError, require_columns
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import DISCREPANCY_COLUMNS
-from formsieve.operators.joins import anti_join
+from formsieve.operators.bucketed_rooms import JOINING_IN_BUCKETS, BucketedRooms
+from formsieve.operators.joins import filtered_anti_joins
 from formsieve.operators.resolve import SUPERSEDED
 from formsieve.operators.review import flagged_slots
+from formsieve.operators.rooms import remaining_sheets
 from formsieve.operators.sorting import descending, number_sorted, sort_by_bytes, sort_rows
 from formsieve.operators.submissions import keep_latest, submission_report, superseded_ids
+from formsieve.session import unless_configured
 from formsieve.sources import files
-from formsieve.sources.scratch import checkpoint, new_folder, stash
-from formsieve.sources.tables import Bundle, side_by_side, write_bundle
+from formsieve.sources.scratch import new_folder, stash
+from formsieve.sources.tables import Bundle, draft_bundle, side_by_side, write_bundle
 from formsieve.spec import VISIT_DAY, FormSpec
 
 GROUP_ID = "group_id"
@@ -62,7 +66,7 @@ def cascaded_rooms(tables: Mapping[str, DataFrame], spec: FormSpec) -> Bundle:
     """The room sheets without the rows of superseded submissions."""
     if not spec.room_sheets:
         return {}
-    return room_ops.cascade_rooms(tables, checkpoint(superseded_ids(tables[spec.sheet], spec)), spec)
+    return room_ops.cascade_rooms(tables, stash(superseded_ids(tables[spec.sheet], spec)), spec)
 
 
 def cleaned_sheets(tables: Mapping[str, DataFrame], spec: FormSpec, losers: DataFrame | None = None) -> Bundle:
@@ -76,63 +80,79 @@ def room_reports(rooms: DataFrame, spec: FormSpec) -> Bundle:
     return _room_report_pair(stash(room_ops.room_report(rooms, spec)), spec)
 
 
-def final_rooms(sheets: Mapping[str, DataFrame], report: DataFrame, spec: FormSpec, policy: RoomPolicy) -> Bundle:
+def final_rooms(
+    sheets: Mapping[str, DataFrame] | BucketedRooms, report: DataFrame, spec: FormSpec, policy: RoomPolicy
+) -> Bundle:
     """Stage four: the cascaded room sheets, cleaned of the repeats that the room ``report`` shows."""
+    in_buckets, lines = isinstance(sheets, BucketedRooms), report.where("index_count = 1")
     if policy == RoomPolicy.KEEP_LATEST:
-        return room_ops.keep_latest_entries(sheets, spec)
-    return without_oldest(sheets, report.where("index_count = 1"), spec)
+        return sheets.latest_entries() if in_buckets else room_ops.keep_latest_entries(sheets, spec)
+    if in_buckets:
+        return sheets.without_oldest(flagged_slots(lines, "indexes", spec))
+    return without_oldest(sheets, lines, spec)
 
 
 def without_oldest(sheets: Mapping[str, DataFrame], report: DataFrame, spec: FormSpec) -> Bundle:
     """The room sheets less the oldest entry of each line of ``report`` that has several, from one submission."""
     oldest = room_ops.oldest_entries(room_ops.stack_rooms(sheets, spec), flagged_slots(report, "indexes", spec), spec)
-    return room_ops.remove_entries(sheets, oldest, spec)
+    return room_ops.remove_entries(sheets, stash(oldest), spec)
 
 
 def run_workflow(
-    tables: Mapping[str, DataFrame], spec: FormSpec, output_dir: str, policy: str = RoomPolicy.DROP_OLDEST
+    tables: Mapping[str, DataFrame],
+    spec: FormSpec,
+    output_dir: str,
+    policy: str = RoomPolicy.DROP_OLDEST,
+    bucketed: BucketedRooms | None = None,
 ) -> Bundle:
     """Run all four stages, replacing earlier output, and return the final tables as stored.
 
-    ``output_dir`` gets three bundles: ``reports``, ``cleaned`` (after stage two) and ``final``. Each stage
-    reads what the one before it stored, so a lost executor costs at most one stage. The submissions are
-    ranked once, and one join per room sheet both cascades and dates it. Whatever feeds no later stage runs
-    beside the rest.
+    ``output_dir`` gets three bundles: ``reports``, ``cleaned`` (after stage two) and ``final``. None of them is
+    replaced until every table of all three is written. Each stage reads what the one before it stored, so a lost
+    executor costs at most one stage. The submissions are ranked once, and one join per room sheet both cascades
+    and dates it. Whatever feeds no later stage runs beside the rest.
+
+    If the room sheets are also at hand ``bucketed``, they are cascaded, dated and cleaned within their buckets.
     """
     policy = RoomPolicy(policy)
     check_dataset(tables, spec)
     spark = tables[spec.sheet].sparkSession
-    reports_dir, cleaned_dir, final_dir = (files.join(output_dir, name) for name in ("reports", "cleaned", "final"))
-
-    def audit() -> Bundle:
-        return write_bundle(submission_reports(tables[spec.sheet], spec), reports_dir)
 
-    def clean() -> Bundle:
+    def clean() -> None:
         verdicts = room_ops.parent_verdicts(tables, spec)
         kept = _without(tables[spec.sheet], verdicts.where(SUPERSEDED), spec)
         steps = {
-            "submissions": lambda: write_bundle(write_bundle({spec.sheet: kept}, cleaned_dir), final_dir),
-            "rooms": lambda: clean_rooms(verdicts) if spec.room_sheets else {},
-            "others": lambda: write_bundle({name: tables[name] for name in spec.other_sheets}, final_dir),
+            "submissions": lambda: final.write(cleaned.write({spec.sheet: kept})),
+            "rooms": lambda: spec.room_sheets and clean_rooms(verdicts),
+            "others": lambda: final.write({name: tables[name] for name in spec.other_sheets}),
         }
-        return {name: table for stored in side_by_side(spark, steps).values() for name, table in stored.items()}
+        side_by_side(spark, steps)
 
-    def clean_rooms(verdicts: DataFrame) -> Bundle:
-        dated = write_bundle(room_ops.remaining_sheets(tables, verdicts, spec), new_folder(spark, "rooms"))
+    def clean_rooms(verdicts: DataFrame) -> None:
+        scratch = new_folder(spark, "rooms")
+        in_buckets = bucketed and bucketed.remaining(verdicts).stored_in(scratch)
+        dated = in_buckets.plain() if bucketed else write_bundle(remaining_sheets(tables, verdicts, spec), scratch)
         cascaded = {name: rooms.drop(VISIT_DAY) for name, rooms in dated.items()}
+        to_clean = in_buckets.without(VISIT_DAY) if bucketed else cascaded
         report = stash(room_ops.room_report(room_ops.stack_rooms(dated, spec), spec, stored=True))
         steps = {
-            "reports": lambda: write_bundle(_room_report_pair(report, spec), reports_dir),
-            "final": lambda: write_bundle(final_rooms(cascaded, report, spec, policy), final_dir),
-            "cascaded": lambda: write_bundle(cascaded, cleaned_dir),
+            "reports": lambda: reports.write(_room_report_pair(report, spec)),
+            "final": lambda: final.write(final_rooms(to_clean, report, spec, policy)),
+            "cascaded": lambda: cleaned.write(cascaded),
         }
-        return side_by_side(spark, steps)["final"]
+        side_by_side(spark, steps)
 
-    return side_by_side(spark, {"audit": audit, "clean": clean})["clean"]
+    with ExitStack() as drafts, unless_configured(spark, JOINING_IN_BUCKETS if bucketed else {}):
+        folders = (files.join(output_dir, name) for name in ("final", "cleaned", "reports"))
+        final, cleaned, reports = (drafts.enter_context(draft_bundle(spark, folder)) for folder in folders)
+        steps = {"audit": lambda: reports.write(submission_reports(tables[spec.sheet], spec)), "clean": clean}
+        side_by_side(spark, steps)
+    stored = final.published()
+    return {name: stored[name] for name in spec.all_sheets}
 
 
 def _without(submissions: DataFrame, losers: DataFrame, spec: FormSpec) -> DataFrame:
-    return sort_rows(anti_join(submissions, losers, spec.row_id), spec.row_id)
+    return sort_rows(filtered_anti_joins([submissions], losers, spec.row_id)[0], spec.row_id)
 
 
 def _room_report_pair(report: DataFrame, spec: FormSpec) -> Bundle:

@@ -80,8 +80,7 @@ def audit_rooms(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Stores ``room_duplicates`` and ``room_report``, and returns the latter.
     """
     folder = output_folder(spark, "audit_rooms", data_dir, output_dir)
-    tables = read_sheets(spark, data_dir, CHECKLIST)
-    rooms = room_ops.remaining_rooms(tables, room_ops.parent_verdicts(tables, CHECKLIST), CHECKLIST)
+    rooms = room_ops.cascaded_stack(read_sheets(spark, data_dir, CHECKLIST), CHECKLIST)
     return write_bundle(stages.room_reports(rooms, CHECKLIST), folder)["room_report"]
 
 
@@ -117,8 +116,13 @@ def clean_dataset(
     tables = read_sheets(spark, data_dir, CHECKLIST, CHECKLIST.all_sheets)
     for name in CHECKLIST.other_sheets:
         require_columns(tables[name].columns, ["_index", "site_id", "_parent_index", "_submission__uuid"], name)
-    final = stack_tables(stages.run_workflow(tables, CHECKLIST, folder, policy), SHEET)
-    return final.selectExpr(SHEET, "_index", "site_id", "_parent_index", "coalesce(_uuid, _submission__uuid) AS uuid")
+    return final_ids(stages.run_workflow(tables, CHECKLIST, folder, policy))
+
+
+def final_ids(final: Mapping[str, DataFrame]) -> DataFrame:
+    """The sheet, ids and link of every row of a dataset."""
+    uuid = "coalesce(_uuid, _submission__uuid) AS uuid"
+    return stack_tables(final, SHEET).selectExpr(SHEET, "_index", "site_id", "_parent_index", uuid)
 
 
 def _list_rooms(sheets: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from formsieve.plans import (
+    bucketed,
+    bucketed_sql,
     discrepancies,
     discrepancies_sql,
     duplicates,
@@ -17,6 +19,8 @@ from formsieve.plans import (
     other_schemas_sql,
     rates,
     rates_sql,
+    report_parts,
+    report_parts_sql,
     resume,
     resume_sql,
     reviews,
@@ -54,6 +58,9 @@ STATEMENTS = {
     workflow.clean_rooms_keep_latest: workflow_sql.LATEST_ROOMS,
     workflow.clean_dataset: workflow_sql.FINAL_DATASET_IDS,
     resume.resume_cleaning_run: resume_sql.RESUMED_RUN_INVENTORY,
+    report_parts.store_reports_in_parts: report_parts_sql.REPORTS_IN_FIVES,
+    bucketed.date_bucketed_rooms: bucketed_sql.DATED_ROOM_KEYS,
+    bucketed.clean_bucketed_dataset: workflow_sql.FINAL_DATASET_IDS,
     intake.scan_sheet_rows: intake_sql.TYPED_SHEET_ROWS,
     intake.infer_column_types: intake_sql.INFERRED_TYPES,
     intake.exchange_checklists_as_csv: intake_sql.TIDY_CHECKLISTS,
@@ -126,6 +133,7 @@ STATEMENTS = {
     projections.flags_claiming_repeats: projections_sql.FLAGS_CLAIMING_REPEATS,
     projections.numbered_rooms: projections_sql.NUMBERED_ROOMS,
     relations.visits_with_room_counts: relations_sql.VISITS_WITH_ROOM_COUNTS,
+    relations.visits_with_rooms: relations_sql.VISITS_WITH_ROOMS,
     relations.rooms_with_observer: relations_sql.ROOMS_WITH_OBSERVER,
     relations.checklists_without_rooms: relations_sql.CHECKLISTS_WITHOUT_ROOMS,
     relations.rooms_of_unedited_checklists: relations_sql.ROOMS_OF_UNEDITED_CHECKLISTS,
@@ -172,6 +180,9 @@ JOBS_WITH_A_HOT_PATH = [
     workflow.audit_submissions,
     workflow.audit_rooms,
     workflow.clean_dataset,
+    bucketed.clean_bucketed_dataset,
+    relations.visits_with_rooms,
+    discrepancies.discrepancy_flags,
     duplicates.duplicate_submission_rows,
     duplicates.superseded_submissions,
     duplicates.audit_reused_uuids,
