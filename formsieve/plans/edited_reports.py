@@ -1,6 +1,7 @@
 """The workflow with a person in the loop: each audit is handed out as CSV, and cleaning follows what comes back.
 
 Deleting a line of a report spares that group, and striking an id from its ``indexes`` spares that submission.
+A report may come back as CSV or as a spreadsheet.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,10 +9,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formsieve.checklist import CHECKLIST
-from formsieve.functions.columns import SchemaError, col, literally, require_columns
+from formsieve.functions.columns import SchemaError, literally
 from formsieve.functions.parsing import to_integer
 from formsieve.operators.resolve import superseded_rows
 from formsieve.operators.review import expand_report
@@ -19,9 +19,10 @@ from formsieve.operators.rooms import combine_children, stack_rooms
 from formsieve.operators.submissions import label_submissions
 from formsieve.plans import stages
 from formsieve.sources import files
+from formsieve.sources.returned_reports import LINE, read_report, with_typed_keys
 from formsieve.sources.scratch import stash
 from formsieve.sources.tables import Bundle, read_sheets, read_submissions, side_by_side, write_bundle
-from formsieve.sources.text_files import read_edited_csv, write_csv
+from formsieve.sources.text_files import write_csv
 from formsieve.spec import ROOM_NUMBER, UPLOAD_TIME, FormSpec
 
 
@@ -45,11 +46,10 @@ class EditableWorkflow:
     def clean_submissions(self, report_path: str) -> Bundle:
         """Stage two: of the submissions on each line of the report, keep the last upload, and cascade."""
         spec, tables = self.spec, read_sheets(self.spark, self.data_dir, self.spec)
-        lines = self._take_back(report_path, tables[spec.sheet], spec.scope, ["indexes"])
+        lines = self._take_back(report_path, "submission_report", tables[spec.sheet], spec.scope, ["indexes"])
         uploads = label_submissions(tables[spec.sheet], spec).select(*literally(spec.row_id), UPLOAD_TIME)
-        lines = stash(lines.withColumn("line", F.monotonically_increasing_id()))
         listed = stash(expand_report(lines, "indexes", uploads, spec))
-        losers = superseded_rows(listed, ["line"], UPLOAD_TIME, spec.index).select(*literally(spec.row_id))
+        losers = superseded_rows(listed, [LINE], UPLOAD_TIME, spec.index).select(*literally(spec.row_id))
         return write_bundle(stages.cleaned_sheets(tables, spec, losers), files.join(self.output_dir, "cleaned"))
 
     def audit_rooms(self) -> str:
@@ -61,7 +61,7 @@ class EditableWorkflow:
         """Stage four: delete the oldest entry of each line with several from one submission, and store the result."""
         spec, final = self.spec, self._cleaned()
         keys = [*spec.scope, ROOM_NUMBER]
-        lines = self._take_back(report_path, stack_rooms(final, spec), keys, ["submissions", "indexes"])
+        lines = self._take_back(report_path, "room_report", stack_rooms(final, spec), keys, ["submissions", "indexes"])
         final |= stages.without_oldest(final, stash(lines.withColumn("submissions", to_integer("submissions"))), spec)
         final |= read_sheets(self.spark, self.data_dir, spec, spec.other_sheets)
         return write_bundle(final, files.join(self.output_dir, "final"))
@@ -79,8 +79,7 @@ class EditableWorkflow:
         side_by_side(self.spark, {name: partial(write_csv, reports[name], path) for name, path in paths.items()})
         return paths
 
-    def _take_back(self, path: str, like: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    def _take_back(self, path: str, name: str, like: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
         """The columns ``texts`` of an edited report, and its ``keys`` with the types that they have in ``like``."""
-        report = read_edited_csv(self.spark, path)
-        require_columns(report.columns, [*keys, *texts], f"the report {path}")
-        return report.select(*(col(name).cast(like.schema[name].dataType) for name in keys), *texts)
+        lines = read_report(self.spark, path, name, [*keys, *texts])
+        return with_typed_keys(lines, {key: like.schema[key].dataType for key in keys})

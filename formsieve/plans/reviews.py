@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from formsieve.checklist import CHECKLIST, VISIT_KEY
 from formsieve.operators import rooms as room_ops
-from formsieve.operators.groups import lateness, with_group_aggregates
-from formsieve.operators.joins import anti_join, inner_join, left_join
-from formsieve.operators.reshape import union_by_name
-from formsieve.operators.review import ITEM_NO, child_candidates, expand_report, flagged_slots
-from formsieve.operators.submissions import label_submissions
-from formsieve.plans.inputs import read_checklists, read_room_sheets, read_rooms
+from formsieve.operators.joins import left_join
+from formsieve.operators.review import ITEM_NO, apply_lists, child_candidates, expand_report, flagged_slots
+from formsieve.plans.inputs import read_labelled, read_room_sheets, read_rooms
 from formsieve.sources.scratch import checkpoint, output_folder
 from formsieve.sources.tables import read_sheets, read_table, write_bundle
 from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME
@@ -18,7 +15,9 @@ from formsieve.spec import ROOM_NUMBER, SHEET, UPLOAD_TIME
 
 def expand_review_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the hand-typed lists of duplicates and fetch the submission that each item names."""
-    return _listed_submissions(read_table(spark, data_dir, "review_lists"), read_checklists(spark, data_dir))
+    lists = read_table(spark, data_dir, "review_lists").select("list_id", "index_list")
+    submissions = read_labelled(spark, data_dir).select("_index", "_uuid", *VISIT_KEY, UPLOAD_TIME)
+    return expand_report(lists, "index_list", submissions, CHECKLIST).select("list_id", ITEM_NO, *submissions.columns)
 
 
 def apply_review_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,17 +29,10 @@ def apply_review_lists(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, "apply_review_lists", data_dir, output_dir)
     tables = read_sheets(spark, data_dir, CHECKLIST)
-    checklists = tables[CHECKLIST.sheet]
-    items = _listed_submissions(read_table(spark, data_dir, "review_lists"), checklists)
-    winner = {"winner": F.max_by("_index", lateness(UPLOAD_TIME, ITEM_NO))}
-    judged = with_group_aggregates(items, ["list_id"], winner, row_id=[ITEM_NO])
-    outcomes = judged.selectExpr("_index", "IF(_index = winner, list_id, NULL) AS list_id", "_index != winner AS lost")
-    outcomes = checkpoint(outcomes.distinct())
-
-    unlisted = anti_join(checklists, outcomes.select("_index").distinct(), ["_index"])
-    remaining = union_by_name([unlisted, inner_join(checklists, outcomes.where("NOT lost"), ["_index"])])
-    cascaded = room_ops.cascade_rooms(tables, outcomes.where("lost"), CHECKLIST)
-    stored = write_bundle({CHECKLIST.sheet: remaining.drop("list_id", "lost"), **cascaded}, folder)
+    lists = read_table(spark, data_dir, "review_lists")
+    remaining, losers = apply_lists(lists, "list_id", "index_list", tables[CHECKLIST.sheet], CHECKLIST)
+    cascaded = room_ops.cascade_rooms(tables, losers, CHECKLIST)
+    stored = write_bundle({CHECKLIST.sheet: remaining.drop("list_id"), **cascaded}, folder)
 
     room_counts = room_ops.stack_rooms(stored, CHECKLIST).groupBy("_parent_index").count()
     counted = left_join(remaining, room_counts, {"_index": "_parent_index"})
@@ -66,12 +58,6 @@ def apply_room_flags(spark: SparkSession, data_dir: str, output_dir: str | None
     return room_ops.stack_rooms(stored, CHECKLIST).select(SHEET, "_index", "site_id", "_parent_index", ROOM_NUMBER)
 
 
-def _listed_submissions(lists: DataFrame, checklists: DataFrame) -> DataFrame:
-    submissions = label_submissions(checklists, CHECKLIST).select("_index", "_uuid", *VISIT_KEY, UPLOAD_TIME)
-    items = expand_report(lists.select("list_id", "index_list"), "index_list", submissions, CHECKLIST)
-    return items.select("list_id", ITEM_NO, *submissions.columns)
-
-
 def _read_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = flagged_slots(read_table(spark, data_dir, "room_flags"), "index_list", CHECKLIST)
     return flags.select("flag_id", *CHECKLIST.room_slot)

@@ -36,9 +36,13 @@ class ExportFolder:
     archive: DataFrame | None = None
 
     def read(self) -> DataFrame:
-        """All exports."""
-        found = self.spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(self.path)
-        return self._as_exports(spread(found)).unionByName(self.empty_files())
+        """All exports, or the one that ``path`` itself is."""
+        exports = self._as_exports(spread(self._filled_files()))
+        return exports if files.is_file(self.spark, self.path) else exports.unionByName(self.empty_files())
+
+    def holds_any(self) -> bool:
+        """Whether there is an export that is not empty."""
+        return not self._filled_files().isEmpty()
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The exports as they appear, without the :meth:`empty_files`."""
@@ -54,6 +58,9 @@ class ExportFolder:
         paths = empty.where("path ILIKE '%.xlsx'").select(F.concat(F.lit(uri), "path").alias("path"))
         return self._as_exports(paths.withColumn("content", F.lit(b"")))
 
+    def _filled_files(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(self.path)
+
     def _as_exports(self, found: DataFrame) -> DataFrame:
         site_id, file_id = (F.regexp_extract("path", _NAME_PATTERN, group).try_cast("bigint") for group in (1, 2))
         return found.select(

@@ -98,7 +98,7 @@ def load_exports(
     """
     file_columns = columns_except(exports.columns, [FILE_BYTES])
     wanted = {name: columns_except(schema.names, file_columns) for name, schema in schemas.items()}
-    return LoadedExports(_decode(exports, wanted, path), schemas, file_columns, archive)
+    return LoadedExports(decode_sheets(exports, wanted, path), schemas, file_columns, archive)
 
 
 def load_every_column(
@@ -111,7 +111,7 @@ def load_every_column(
     any case, or the file has it twice. It then gets a number, as in ``remark_2``.
     """
     spark, file_columns = exports.sparkSession, columns_except(exports.columns, [FILE_BYTES])
-    decoded = _decode(exports, dict.fromkeys(known))
+    decoded = decode_sheets(exports, dict.fromkeys(known))
     columns = stash(_headed_columns(decoded))
     distinct = columns.groupBy("sheet", "column_name", "use").agg(F.avg("column_no").alias("position"))
     taken = {name.lower() for name in (*reserved, *file_columns, SHEET_ROW, BAD_COLUMNS)}
@@ -169,7 +169,7 @@ def describe_columns(exports: DataFrame, sheets: Sequence[str] | None = None) ->
 
     The type is the narrowest that reads all its cells in all files, so none is lost by loading with it.
     """
-    decoded = _decode(exports.select(FILE_ID, FILE_BYTES), None if sheets is None else dict.fromkeys(sheets))
+    decoded = decode_sheets(exports.select(FILE_ID, FILE_BYTES), None if sheets is None else dict.fromkeys(sheets))
     cells = decoded.select(FILE_ID, "sheet", SHEET_ROW, F.posexplode("cells").alias("place", "cell"))
     is_header = col(SHEET_ROW) == HEADER_ROW
     per_file = cells.groupBy(FILE_ID, "sheet", "place").agg(
@@ -205,6 +205,14 @@ def remove_rows(exports: DataFrame, rows: DataFrame) -> DataFrame:
     return left_join(ordered, deletions, [FILE_ID]).mapInArrow(xlsx_writer.shorten_files, ordered.schema)
 
 
+def decode_sheets(exports: DataFrame, wanted: xlsx_reader.SheetColumns, path: str | None = None) -> DataFrame:
+    """The other columns of ``exports`` beside the rows of :func:`~formsieve.sources.xlsx_reader.decode_file`."""
+    ordered = _bytes_last(exports)
+    shape = T.StructType(ordered.schema.fields[:-1] + from_arrow_schema(xlsx_reader.DECODED_FIELDS).fields)
+    decoded = ordered.mapInArrow(partial(xlsx_reader.decode_files, wanted=wanted), shape)
+    return store(decoded, path or new_folder(exports.sparkSession, "decoded"))
+
+
 def _all_of(columns: DataFrame) -> list[Row]:
     found = columns.take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
@@ -214,10 +222,3 @@ def _all_of(columns: DataFrame) -> list[Row]:
 
 def _bytes_last(exports: DataFrame) -> DataFrame:
     return exports.select(*columns_except(exports.columns, [FILE_BYTES]), FILE_BYTES)
-
-
-def _decode(exports: DataFrame, wanted: xlsx_reader.SheetColumns, path: str | None = None) -> DataFrame:
-    ordered = _bytes_last(exports)
-    shape = T.StructType(ordered.schema.fields[:-1] + from_arrow_schema(xlsx_reader.DECODED_FIELDS).fields)
-    decoded = ordered.mapInArrow(partial(xlsx_reader.decode_files, wanted=wanted), shape)
-    return store(decoded, path or new_folder(exports.sparkSession, "decoded"))
