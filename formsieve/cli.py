@@ -15,14 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from formsieve import models, plans, streaming
 from formsieve.checklist import CHECKLIST, EXPORT_SCHEMAS
 from formsieve.functions.columns import SchemaError
+from formsieve.operators.bucketed_rooms import BucketedRooms
+from formsieve.plans.bucketed import lay_out_rooms
 from formsieve.plans.edited_reports import EditableWorkflow
+from formsieve.plans.evolving import clean_evolving_table
+from formsieve.plans.report_parts import reports_in_parts
+from formsieve.plans.report_workbooks import clean_by_report_workbooks
+from formsieve.plans.republishing import publish_cleaned_dataset
 from formsieve.plans.resume import ResumableWorkflow
 from formsieve.plans.stages import RoomPolicy, run_workflow
 from formsieve.plans.workbooks import clean_exports, store_as_workbooks
 from formsieve.session import get_session, shuffle_settings, unless_configured
 from formsieve.sources.export_folder import ExportFolder
 from formsieve.sources.scratch import require_apart
-from formsieve.sources.tables import read_bundle, write_table
+from formsieve.sources.tables import read_bundle, read_sheets, read_table, write_bundle, write_table
 from formsieve.spec import FormSpec
 
 
@@ -62,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="formsieve", description=__doc__)
     commands = parser.add_subparsers(required=True)
     clean = commands.add_parser("clean", parents=[cleaning], help="run the workflow on Parquet tables")
-    clean.add_argument("--resumable", action="store_true", help="record progress, and skip finished stages")
+    way = clean.add_mutually_exclusive_group()
+    way.add_argument("--resumable", action="store_true", help="record progress, and skip finished stages")
+    way.add_argument("--bucketed", help="the folder in which bucket-rooms has laid out the same room sheets")
     clean.set_defaults(action=_clean)
     workbooks = commands.add_parser("clean-workbooks", parents=[cleaning], help="run the workflow on .xlsx files")
     workbooks.add_argument("--write-workbooks", action="store_true", help="also write each cleaned export as .xlsx")
@@ -72,7 +80,18 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name.replace("_", "-"), parents=[form], help=inspect.getdoc(stage))
         command.set_defaults(action=_run_stage, stage=stage)
         if "report_path" in inspect.signature(stage).parameters:
-            command.add_argument("--report", required=True, help="the CSV report to clean by, a file or a folder")
+            command.add_argument("--report", required=True, help="a file or folder with the report as CSV or .xlsx")
+    for action, option, settings in [
+        (_publish, "--edits", {"help": "the table of the input folder that holds later edits"}),
+        (_clean_by_reports, "--reports", {"required": True, "help": "the folder of the .xlsx reports"}),
+        (_audit_in_parts, "--values-per-part", {"type": int, "default": 500, "help": "the ids of a list in one row"}),
+        (_clean_evolving, None, {}),
+        (_bucket_rooms, None, {}),
+    ]:
+        command = commands.add_parser(action.__name__[1:].replace("_", "-"), parents=[form], help=action.__doc__)
+        command.set_defaults(action=action)
+        if option:
+            command.add_argument(option, **settings)
     run = commands.add_parser("run", parents=[folders], help="run one job and store what it returns as 'result'")
     run.add_argument("job", choices=find_jobs(), metavar="job")
     run.set_defaults(action=_run)
@@ -86,7 +105,44 @@ def _clean(options: argparse.Namespace) -> None:
         if options.resumable:
             ResumableWorkflow(spark, options.input, options.output, spec, options.policy).run()
         else:
-            run_workflow(read_bundle(spark, options.input, spec.all_sheets), spec, options.output, options.policy)
+            tables = read_bundle(spark, options.input, spec.all_sheets)
+            bucketed = BucketedRooms.open(spark, options.bucketed, spec) if options.bucketed else None
+            run_workflow(tables, spec, options.output, options.policy, bucketed)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Replace the cleaned dataset in the output folder, all or nothing."""
+    spec = _form(options)
+    with _session(options) as spark:
+        edits = read_table(spark, options.input, options.edits) if options.edits else None
+        publish_cleaned_dataset(read_bundle(spark, options.input, spec.all_sheets), options.output, spec, edits)
+
+
+def _clean_by_reports(options: argparse.Namespace) -> None:
+    """Clean by the lists and flags that people have handed in as spreadsheets."""
+    with _session(options) as spark:
+        clean_by_report_workbooks(spark, options.input, options.reports, options.output, _form(options))
+
+
+def _audit_in_parts(options: argparse.Namespace) -> None:
+    """Store both reports in continuation rows, for groups of any size."""
+    spec = _form(options)
+    with _session(options) as spark:
+        reports = reports_in_parts(read_sheets(spark, options.input, spec), spec, options.values_per_part)
+        write_bundle(reports, options.output)
+
+
+def _clean_evolving(options: argparse.Namespace) -> None:
+    """Audit and clean one table whose files, in the input folder, hold different editions of the form."""
+    with _session(options) as spark:
+        clean_evolving_table(spark, options.input, options.output, _form(options))
+
+
+def _bucket_rooms(options: argparse.Namespace) -> None:
+    """Store the room sheets in buckets of their submission, in the subfolder 'bucketed'."""
+    spec = _form(options)
+    with _session(options) as spark:
+        lay_out_rooms(read_sheets(spark, options.input, spec), spec, options.output)
 
 
 def _clean_workbooks(options: argparse.Namespace) -> None:
