@@ -2,27 +2,35 @@
 
 The wrapper shows what no single page can: which texts never change, which parts are mostly links, which
 are lists of signed records, and which element carries the most running text over the whole site. The
-article is that element together with its headline, less the parts that are none of its own.
+article runs from the headline through that element to the last section beside it.
+
+Within the article, text stays unless two signs agree against it: links on this page and on the site, a fixed
+text and a box of its own or a place after all running text, or a caption such as "Comments" and either its being
+fixed or the signed records below it. A recurring heading or one word of a name is never enough.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from formsieve.llm.html_tokens import HEADINGS, TEXT, Node
+from formsieve.llm.page_roles import announces_furniture
 from formsieve.llm.wrappers import GROUP, MIN_WITNESSES, Term, describe, match
 
 # The elements from the root of a page down to one of them.
 Path = list[Node]
 
 _SENTENCE_TAGS = HEADINGS | {TEXT, *"blockquote caption dd dt figcaption li p pre td th tr".split()}
-_PROSE_TAGS = (_SENTENCE_TAGS | {GROUP, *"dl figure ol table ul".split()}) - {"td"}
+_LIST_TAGS = frozenset("dl ol table tr ul".split())
+_PROSE_TAGS = (_SENTENCE_TAGS | _LIST_TAGS | {GROUP, "figure"}) - {"td"}
 _BOX_TAGS = frozenset("article div section".split())
 
 # A box is a menu from this share of linked text, and a record is signed if it opens with a text this short.
 _MENU_LINK_SHARE = 0.6
 _SIGNATURE_CHARS = 40
 
-# Running text counts double beside the headline and again in markup that says "content", but little under a caption.
-_HINT_WEIGHT, _CAPTIONED_WEIGHT = 2, 0.05
+# In the search for the body, running text counts double beside the headline and again in markup that says
+# "content". It counts little where one sign speaks against it.
+_HINT_WEIGHT, _DOUBT_WEIGHT = 2, 0.05
 
 
 def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
@@ -30,21 +38,167 @@ def article_blocks(page: Node, wrapper: Term | None) -> list[str]:
     expression = describe(page)
     if wrapper is not None:
         match(wrapper, expression)
-    pages = expression.general().count
-    _prune(page, pages)
-    paths = list(_paths([page]))
-    headline = _headline(paths, pages)
-    body = _body(paths, headline, pages)
-    spared = {*body, *headline}
-    return [text for part in _span(body, headline) for text in _texts(part, spared)]
-
-
-def layout_of(page: Node) -> str:
-    """The labels of the elements around the headline of a described page. Optional parts leave them as they are."""
-    paths = [path for path in _paths([page]) if not any(node.furniture for node in path)]
-    headings = [path for path in paths if path[-1].tag in ("h1", "h2") or path[-1].is_title]
-    headline = max(headings, key=lambda path: (path[-1].tag == "h1", bool(path[-1].is_title)), default=[])
-    return " ".join(node.label for node in headline[:-1])
+    return _MatchedPage(page).article()
+
+
+def layout_of(page: Node) -> list[Node]:
+    """The elements around the headline of a page, which its optional parts leave as they are."""
+    nodes = list(page.walk(furniture=False))
+    headings = [node for node in nodes[1:] if node.tag in ("h1", "h2") or node.is_title]
+    headline = max(headings, key=lambda node: (node.tag == "h1", node.is_title), default=page)
+    return [node for node in _path_to(headline, nodes)[:-1] if node.tag not in ("header", "hgroup")]
+
+
+class _MatchedPage:
+    """A page without its furniture and menus, whose nodes point to their terms in the wrapper."""
+
+    def __init__(self, root: Node):
+        root.term = root.term.general()
+        self.pages, self.varying = root.term.count, set()
+        self._running_text: dict[Term, int] = {}
+        self._prune(root)
+        self.nodes = list(root.walk())
+        self.headline = self._find_headline()
+        self.body = self._find_body()
+        self.spared = {*self.headline, *self.body}
+        # Where no running text varies, the other pages are copies of this one and show no template.
+        self.varying.update(self.spared if self.body[-1] in self.varying else self.nodes)
+
+    def article(self) -> list[str]:
+        blocks = list(self._blocks(self._trim_to_article()))
+        while blocks and blocks[-1][1]:
+            blocks.pop()
+        return [text for text, _ in blocks]
+
+    def _prune(self, root: Node) -> None:
+        """Remove furniture, menus and what that leaves empty, and note the nodes that hold ``varying`` text."""
+        with_running_text = set()
+        for node in reversed(list(root.walk(furniture=False))):
+            term = node.term = node.term.general()
+            kept = [child for child in node.children if not child.furniture and (child.text or child.children)]
+            holds_text = node.tag not in _PROSE_TAGS and self._running(term) > _SIGNATURE_CHARS * term.count
+            if holds_text and not _is_mostly_links(term) or not with_running_text.isdisjoint(kept):
+                with_running_text.add(node)
+            elif node is not root and node.tag not in _SENTENCE_TAGS and all(map(_is_mostly_links, (node, term))):
+                kept = []
+            node.adopt(kept)
+            # A named box need not be on most pages for its text to be fixed.
+            pages = 0 if node.label.startswith("div.") else self.pages
+            self.varying.update(child for child in kept if child.text and not _is_fixed(child.term, pages))
+            if not self.varying.isdisjoint(kept):
+                self.varying.add(node)
+
+    def _running(self, term: Term) -> int:
+        """The changing, unlinked characters that the site has in the paragraphs directly inside ``term``."""
+        if term not in self._running_text:
+            pending, chars = [term], 0
+            while pending:
+                inner = pending.pop()
+                if inner.tag == TEXT and not _is_fixed(inner, self.pages):
+                    chars += inner.chars - inner.link_chars
+                pending += filter(_is_prose, inner.children)
+            self._running_text[term] = chars
+        return self._running_text[term]
+
+    def _find_headline(self) -> Path:
+        """An ``h1`` that is not the site's name, else what repeats the title, else an ``h2`` that all pages have."""
+
+        def signs(node: Node) -> tuple[bool, ...]:
+            on_all_pages = node.tag == "h2" and not node.term.optional
+            return node.tag == "h1", node.is_title and len(node.children) == 1, on_all_pages
+
+        headings = [node for node in self.nodes[1:] if any(signs(node)) and node in self.varying]
+        best = max(headings, key=lambda node: (*signs(node), node.in_content), default=None)
+        return _path_to(best, self.nodes) if best else []
+
+    def _find_body(self) -> Path:
+        """The element with the most running text per use, within the ``article`` or ``main`` around an ``h1``."""
+        headline, around, doubtful = self.headline, set(self.headline), set()
+        scopes = [node for node in headline if node.tag in ("article", "main") and headline[-1].tag == "h1"]
+        candidates = list(scopes[-1].walk()) if scopes else self.nodes
+        for node in candidates:
+            if node in doubtful or node not in around and _is_doubtful(node):
+                doubtful.update([node, *node.children])
+
+        def weight(node: Node) -> float:
+            hints = node.in_content + (node in headline[-2:-1])
+            per_use = self._running(node.term) / node.term.count
+            return per_use * _HINT_WEIGHT**hints * _DOUBT_WEIGHT ** (node in doubtful)
+
+        body = _path_to(max((node for node in candidates if node.tag not in _PROSE_TAGS), key=weight), self.nodes)
+        # A body that lies in an <article>, or in one of several alike sections, stands for the whole.
+        around.difference_update(headline[-2:])
+        for depth, node in enumerate(body):
+            if node.tag == "article" or node.tag in _BOX_TAGS and node.term.repeated and node not in around:
+                return body[: depth + 1]
+        return body
+
+    def _trim_to_article(self) -> Node:
+        """The element that holds the headline and the body, less what comes before and after the article."""
+        holder, around = self.body[-1], set(self.headline)
+        shared = sum(node in around for node in self.body) or len(self.body) - (holder.tag != "article")
+        if holder in around and holder.term.repeated and holder.tag != "article":
+            shared -= 1
+        way_down = self.body[max(shared, 1) - 1 :]
+        for node, inner in pairwise(way_down if holder.tag == "article" else [*way_down, None]):
+            places = list(self._belonging(node, inner, around))
+            node.children = node.children[places[0] : places[-1] + 1] if places else []
+        return way_down[0]
+
+    def _belonging(self, node: Node, inner: Node | None, around: set[Node]) -> Iterator[int]:
+        """The places of the children that are surely in the article. The body is ``node`` itself or in ``inner``."""
+        holder, is_past_headline = self.body[-1], around.isdisjoint(node.children)
+        # Beside an <article>, or at the top of the page, a box with a heading is rather a sidebar than a section.
+        takes_sections = not inner or bool(around) and holder.tag != "article" and node is not self.nodes[0]
+        takes_alike = inner is holder and holder.tag != "article" and ("." in holder.label or holder.term.repeated)
+        for place, child in enumerate(node.children):
+            is_past_headline |= child in around
+            is_prose = _is_prose(child.term) and not (inner and child.tag == "tr") and not _holds_signed_records(child)
+            if child in self.varying and (
+                child in self.spared
+                or (is_prose and not inner)
+                or (takes_alike and child.term.key == holder.term.key)
+                or (takes_sections and is_past_headline and (is_prose or _is_section(child)))
+            ):
+                yield place
+
+    def _blocks(self, article: Node) -> Iterator[tuple[str, bool]]:
+        """Each text, and whether it is a fixed label that belongs to the article only if some of that follows."""
+        pending = [(article, False)]
+        while pending:
+            node, is_label = pending.pop()
+            if node.text:
+                yield node.text, is_label
+            for child in reversed(self._without_announced(node.children)):
+                is_fixed = child not in self.varying and child.tag != "h1"
+                if not is_fixed or node.tag in _LIST_TAGS or node.tag in _SENTENCE_TAGS and node not in self.spared:
+                    pending.append((child, is_label))
+                elif is_label or not _is_notice(child):
+                    pending.append((child, True))
+
+    def _without_announced(self, siblings: list[Node]) -> list[Node]:
+        """Leave out each caption such as "Comments" with the boxes below it, if a second sign agrees."""
+        kept, below_caption = [], False
+        for node, following in pairwise([*siblings, None]):
+            heading = node.heading
+            if heading and node not in self.spared and announces_furniture(heading.children[0].text):
+                is_bare = heading.chars == node.chars
+                below = following if is_bare else node
+                if heading not in self.varying or below is None or _holds_signed_records(below):
+                    below_caption = is_bare
+                    continue
+            is_own_text = node in self.spared or _is_prose(node.term) and not _holds_signed_records(node)
+            below_caption &= not is_own_text
+            if not below_caption:
+                kept.append(node)
+        return kept
+
+
+def _path_to(target: Node, nodes: list[Node]) -> Path:
+    parents, path = {child: node for node in nodes for child in node.children}, [target]
+    while path[-1] in parents:
+        path.append(parents[path[-1]])
+    return path[::-1]
 
 
 def _is_fixed(text: Term, pages: int = 0) -> bool:
@@ -52,16 +206,37 @@ def _is_fixed(text: Term, pages: int = 0) -> bool:
     return text.constant is not None and len(text.witnesses) >= MIN_WITNESSES and 2 * text.count > pages
 
 
-def _is_mostly_links(term: Term) -> bool:
-    return term.link_chars > _MENU_LINK_SHARE * term.chars
+def _is_mostly_links(part: Node | Term) -> bool:
+    return part.link_chars > _MENU_LINK_SHARE * part.chars
 
 
-def _is_menu(term: Term) -> bool:
-    """Whether ``term`` is mostly links, with no box of running text inside."""
-    if term.tag in _SENTENCE_TAGS or not _is_mostly_links(term):
-        return False
-    boxes = (box for box in term.walk() if box.tag not in _PROSE_TAGS and not _is_mostly_links(box))
-    return not any(_running_text(box, 0) > _SIGNATURE_CHARS * box.count for box in boxes)
+def _is_prose(term: Term) -> bool:
+    return term.tag in _PROSE_TAGS or term.repeated and all(child.tag == TEXT for child in term.children)
+
+
+def _is_section(node: Node) -> bool:
+    """Whether a box is marked as a section, or opens with a heading or a question."""
+    first_text = next(inner.text for inner in node.walk() if inner.text)
+    return node.tag in ("section", "details") or node.heading is not None or first_text.endswith("?")
+
+
+def _is_notice(fixed: Node) -> bool:
+    """Whether a part without varying text is set apart in a box or by a name, and is more than a heading."""
+    is_set_apart = fixed.tag not in _PROSE_TAGS or "." in fixed.label
+    return is_set_apart and not (fixed.heading and fixed.heading.chars == fixed.chars)
+
+
+def _is_doubtful(node: Node) -> bool:
+    """Whether an element has a suspect name, is a signed record, or always opens with the same heading."""
+    heading = node.heading if node.tag in _BOX_TAGS else None
+    is_captioned = heading is not None and all(_is_fixed(text.term) for text in heading.children)
+    return node.suspect or is_captioned or _is_signed_record(node.term)
+
+
+def _holds_signed_records(node: Node) -> bool:
+    """Whether ``node`` is a record like a reader's comment, or a list of those, or a box around such a list."""
+    inner = [node, *node.children, *(grandchild for child in node.children for grandchild in child.children)]
+    return any(map(_is_signed_record, {each.term for each in inner}))
 
 
 def _is_signed_record(term: Term) -> bool:
@@ -75,104 +250,3 @@ def _is_signed_record(term: Term) -> bool:
     if opening.tag in (HEADINGS if term.tag == "section" else ("h1", "h2", "h3")):
         return False
     return opening.chars <= _SIGNATURE_CHARS * opening.count
-
-
-def _is_captioned(term: Term) -> bool:
-    """Whether ``term`` is a box that always opens with the same heading, such as "Most read"."""
-    if term.tag not in _BOX_TAGS or not term.children:
-        return False
-    first = term.children[0]
-    return first.tag in HEADINGS and not first.optional and first.chars > 0 and all(map(_is_fixed, first.children))
-
-
-def _is_prose(term: Term) -> bool:
-    return term.tag in _PROSE_TAGS or term.repeated and all(child.tag == TEXT for child in term.children)
-
-
-def _running_text(term: Term, pages: int) -> int:
-    """The changing, unlinked characters that the site has in the paragraphs directly inside ``term``."""
-    if term.tag == TEXT:
-        return 0 if _is_fixed(term, pages) else term.chars - term.link_chars
-    return sum(_running_text(child, pages) for child in term.children if _is_prose(child))
-
-
-def _prune(node: Node, pages: int) -> None:
-    """Remove furniture and what is left empty, and point the rest straight to their terms in the wrapper."""
-    node.term, kept = node.term.general(), []
-    for child in node.children:
-        if child.furniture or child.term is None:
-            continue
-        term = child.term = child.term.general()
-        if child.text:
-            # Headlines and the heads of tables may well be fixed. A named box need not be on most pages to be.
-            if node.tag in ("h1", "th") or not _is_fixed(term, 0 if node.label.startswith("div.") else pages):
-                kept.append(child)
-        elif not (_is_menu(term) or _is_signed_record(term)):
-            _prune(child, pages)
-            kept += [child] if child.children else []
-    node.children = kept
-
-
-def _paths(path: Path) -> Iterator[Path]:
-    """The way to each element, in page order."""
-    yield path
-    for child in path[-1].children:
-        if child.children:
-            yield from _paths([*path, child])
-
-
-def _headline(paths: list[Path], pages: int) -> Path:
-    """An ``h1`` that is not the site's name, else what repeats the title, else an ``h2`` that all pages have."""
-
-    def signs(node: Node) -> tuple[bool, ...]:
-        return node.tag == "h1", node.is_title and len(node.children) == 1, node.tag == "h2" and not node.term.optional
-
-    headings = [path for path in paths[1:] if any(signs(path[-1]))]
-    varying = [path for path in headings if not all(_is_fixed(text.term, pages) for text in path[-1].children)]
-    return max(varying, key=lambda path: (*signs(path[-1]), path[-1].in_content), default=[])
-
-
-def _body(paths: list[Path], headline: Path, pages: int) -> Path:
-    """The element with the most running text per use, within the ``article`` or ``main`` around an ``h1``."""
-
-    def weight(path: Path) -> float:
-        node = path[-1]
-        hints = node.in_content + (node in headline[-2:-1])
-        captioned = any(_is_captioned(box.term) for box in path if box not in headline)
-        return _running_text(node.term, pages) / node.term.count * _HINT_WEIGHT**hints * _CAPTIONED_WEIGHT**captioned
-
-    scopes = [node for node in headline if node.tag in ("article", "main") and headline[-1].tag == "h1"]
-    candidates = (path for path in paths if path[-1].tag not in _PROSE_TAGS and all(node in path for node in scopes))
-    return max(candidates, key=weight)
-
-
-def _span(body: Path, headline: Path) -> list[Node]:
-    """The nodes from the headline, if it comes first, to the end of the body."""
-    # A body that lies in an <article>, or in one of several alike sections, stands for the whole.
-    for depth, node in enumerate(body):
-        if node.tag == "article" or node.tag in _BOX_TAGS and node.term.repeated and node not in headline[:-2]:
-            body = body[: depth + 1]
-            break
-    holder = body[-1]
-    if holder.tag == "article":
-        parts = [holder]
-    elif len(body) > 1 and (holder.term.repeated or holder not in headline):
-        alike = [place for place, node in enumerate(body[-2].children) if node.term.key == holder.term.key]
-        parts = body[-2].children[alike[0] : alike[-1] + 1] if "." in holder.label or holder.term.repeated else [holder]
-    else:
-        places = [place for place, node in enumerate(holder.children) if node in headline or _is_prose(node.term)]
-        return holder.children[places[0] : places[-1] + 1] if places else []
-    if not headline or any(part in headline for part in parts):
-        return parts
-    shared = sum(ours is theirs for ours, theirs in zip(body, headline))
-    level = body[shared - 1].children
-    first = headline[shared] if shared < len(headline) else level[0]
-    return level[level.index(first) : level.index(parts[0] if shared + 1 == len(body) else body[shared])] + parts
-
-
-def _texts(node: Node, spared: set[Node]) -> Iterator[str]:
-    if node.text:
-        yield node.text
-    elif node in spared or not _is_captioned(node.term):
-        for child in node.children:
-            yield from _texts(child, spared)

@@ -9,6 +9,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+from formsieve.llm.page_roles import Role, announces_furniture, read_role, words_of
+
 TEXT, LINK = "#text", "#link"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -30,17 +32,6 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Tag names, and words in classes, ids and roles, by which authors say what a part of a page is for.
-_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    """alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog discussion disqus foot footer form gdpr login masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup recommended related replies reply respond responses search
-    share sharing side sidebar signup social subscribe toolbar topbar trending widget""".split()
-)
-_CAPTION_WORDS = _FURNITURE_WORDS | {"heading", "title"}
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | ({_UNREAD})(?:\s[^>]*+)?(?<!/)>.*?(?:</\1\s*>|\Z)
@@ -49,42 +40,44 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _TITLE = re.compile(r"<title\b[^<>]*+>([^<]*)", re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Parts of names that say nothing of what an element is: generated ones, and those like "has-ads" or "tag-social".
-_UNTELLING_NAME = re.compile(r"(?<![^\s_-])(?:[A-Za-z]*+\d++[A-Za-z][^\s_-]*|(?:category|has|no|tag|with)[_-]\S*)")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/$""")
-_SERIAL = re.compile(r"[-_]\d+$")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# Deeper elements are read as part of their ancestor at this depth, which bounds all recursion over a page.
-_MAX_DEPTH = 80
+_WITHOUT_ATTRIBUTES = {tag: read_role(tag, "") for tag in _BLOCKS}
 
 
 class Node:
-    """A block element, or a block of text with the tag ``TEXT``.
+    """A block element that holds some text, or a block of text with the tag ``TEXT``.
 
-    ``label`` is the token by which pages are aligned, and ``furniture`` says that the markup itself marks
-    the element as a menu, advert or the like. ``is_title`` says that it opens with most of the page's title.
-    ``term`` is its place in a wrapper, once it has one.
+    ``label`` is the token by which pages are aligned. ``furniture`` says that the markup itself marks the element
+    as a menu, advert or the like, and ``suspect`` that it hints so. ``is_title`` says that it opens with most of the
+    page's title, and ``heading`` is the heading that it is or opens with. ``chars`` and ``link_chars`` count all
+    its text. ``term`` is its place in a wrapper, once it has one.
     """
 
-    def __init__(self, tag: str, label: str, parent: "Node | None", text: str = "", link_chars: int = 0):
-        self.tag, self.label, self.text, self.link_chars = tag, label, text, link_chars
+    furniture = suspect = is_title = in_content = False
+    term = _heading = None
+
+    def __init__(self, tag: str, label: str, text: str = "", link_chars: int = 0):
+        self.tag, self.label, self.text, self.chars, self.link_chars = tag, label, text, len(text), link_chars
         self.children: list[Node] = []
-        self.furniture, self.is_title, self.term = False, False, None
-        self.in_content = parent is not None and parent.in_content
-        if parent is not None:
-            parent.children.append(self)
 
-    def walk(self) -> Iterator["Node"]:
-        """This node and all below it, in page order."""
+    @property
+    def heading(self) -> "Node | None":
+        return self if self.tag in HEADINGS else self._heading
+
+    def adopt(self, children: list["Node"]) -> None:
+        """Replace the children by these finished nodes."""
+        self.children, self._heading = children, children[0].heading if children else None
+
+    def walk(self, furniture: bool = True) -> Iterator["Node"]:
+        """This node and all below it in page order, with or without the ``furniture``."""
         pending = [self]
         while pending:
             node = pending.pop()
-            yield node
-            pending += reversed(node.children)
+            if furniture or not node.furniture:
+                yield node
+                pending += reversed(node.children)
 
 
 def parse_page(markup: str) -> Node:
@@ -105,13 +98,13 @@ def parse_page(markup: str) -> Node:
 
 class _TreeBuilder:
     def __init__(self, title: str):
-        self.title, self.root = title, Node("body", "body", None)
+        self.title, self.root = title, Node("body", "body")
         self.stack = [("body", self.root)]
         self.open_tags = Counter()
         self.pieces, self.link_chars, self.in_link = [], 0, False
         # The open inline elements whose content is left out, and the depth of the block that holds them.
         self.muted, self.muted_depth = Counter(), 0
-        self.around_headline: dict[Node, bool] = {}
+        self.elements: list[tuple[Node, Role | None]] = [(self.root, None)]
 
     def add_text(self, text: str) -> None:
         if self.muted or not self.pieces and text.isspace():
@@ -152,14 +145,25 @@ class _TreeBuilder:
             self.in_link = False
 
     def finish(self) -> Node:
-        """Close the page, and overrule the marks on what holds the article itself, such as a page-wide form."""
+        """Close the page, drop its empty elements, and overrule the marks on what is part of the article."""
         self._end_block()
-        page_chars = _chars(self.root) if self.around_headline else 0
-        for node, holds_article in self.around_headline.items():
-            holds_most = node.tag not in ("header", "nav") and 2 * _chars(node) > page_chars
-            heads_article = node.tag == "header" and any(child.is_title for child in node.children)
-            if holds_article or holds_most or heads_article:
-                node.furniture = False
+        page_chars = sum(child.chars for node, _ in self.elements for child in node.children)
+        around_headline, around_article = set(), set()
+        for node, role in reversed(self.elements):
+            node.adopt([child for child in node.children if child.chars])
+            for child in node.children:
+                node.chars += child.chars
+                node.link_chars += child.link_chars
+            if node.tag == "h1" or not around_headline.isdisjoint(node.children):
+                around_headline.add(node)
+                if node.tag in ("article", "main") or not around_article.isdisjoint(node.children):
+                    around_article.add(node)
+                holds_most = node.tag not in ("header", "nav") and 2 * node.chars > page_chars
+                heads_article = node.tag == "header" and any(child.is_title for child in node.children)
+                node.furniture &= not (node in around_article or holds_most or heads_article)
+            if node.furniture and role.anchor and node.heading and node.chars:
+                heading = node.heading.children[0].text
+                node.furniture = not role.anchor <= words_of(heading) or announces_furniture(heading)
         return self.root
 
     def _ends(self, innermost: str, tag: str) -> bool:
@@ -176,31 +180,19 @@ class _TreeBuilder:
             return True
         if not any(sign in attributes for sign in ("class", "hidden", "style")):
             return False
-        _, words, hidden = _read_attributes(tag, attributes)
-        on_its_own = self.stack[-1][0] in _SECTIONS and not self.pieces
-        return hidden or not words.isdisjoint(_FURNITURE_WORDS if on_its_own else _ADVERT_WORDS)
+        role, on_its_own = read_role(tag, attributes), self.stack[-1][0] in _SECTIONS and not self.pieces
+        return role.hidden or role.advert or role.furniture and on_its_own
 
     def _push(self, tag: str, attributes: str) -> None:
-        node = parent = self.stack[-1][1]
-        name, words, hidden = _read_attributes(tag, attributes)
-        words.add(tag)
-        in_content = parent.in_content or not words.isdisjoint(_CONTENT_WORDS)
-        furniture = hidden or not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and not in_content
-        if len(self.stack) < _MAX_DEPTH or furniture and not parent.furniture:
-            node = Node(tag, f"{tag}.{name}" if name else tag, parent)
-            node.furniture, node.in_content = furniture, in_content
-        if tag == "h1":
-            self._note_headline()
+        parent, role = self.stack[-1][1], read_role(tag, attributes) if attributes else _WITHOUT_ATTRIBUTES[tag]
+        node = Node(tag, role.label)
+        node.in_content, node.suspect = parent.in_content or role.content, role.suspect
+        node.furniture = role.furniture or role.header and not node.in_content
+        parent.children.append(node)
+        self.elements.append((node, role))
         self.stack.append((tag, node))
         self.open_tags[tag] += 1
 
-    def _note_headline(self) -> None:
-        in_article = False
-        for tag, node in reversed(self.stack[:_MAX_DEPTH]):
-            in_article |= tag in ("article", "main")
-            if node.furniture:
-                self.around_headline[node] = in_article or self.around_headline.get(node, False)
-
     def _pop(self) -> str:
         tag, _ = self.stack.pop()
         self.open_tags[tag] -= 1
@@ -217,27 +209,9 @@ class _TreeBuilder:
                 # A headline that links to its own page is no menu entry.
                 is_headline = parent.tag in HEADINGS and parent.is_title or parent.tag == "h1" and parent.in_content
                 link_chars = 0 if is_headline else min(self.link_chars, len(text))
-                Node(TEXT, LINK if 2 * link_chars > len(text) else TEXT, parent, text, link_chars)
+                parent.children.append(Node(TEXT, LINK if 2 * link_chars > len(text) else TEXT, text, link_chars))
             self.pieces, self.link_chars = [], 0
 
 
 def _decoded(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
-
-
-def _chars(node: Node) -> int:
-    return sum(len(inner.text) for inner in node.walk())
-
-
-def _read_attributes(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's first class or its id, the words in its names, and whether it is hidden."""
-    if not attributes:
-        return "", set(), False
-    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading mostly spells its text, as "related-work" does, and is then no name.
-    if tag in HEADINGS and not _CAPTION_WORDS.issuperset(map(str.lower, _NAME_WORD.findall(values.get("id", "")))):
-        del values["id"]
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(_UNTELLING_NAME.sub("", names))}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return _SERIAL.sub("", next(iter(names.split()), "")[:60]), words, bool(hidden)

@@ -1,47 +1,35 @@
-"""The main text of web pages, found through a wrapper that is inferred from all pages of their host.
+"""The main text of web pages, found through wrappers that are inferred from all pages of their host.
 
-``pages`` has the columns ``url`` and ``html``. Each task aligns the pages that it reads into partial
-wrappers, and those are aligned with each other in two steps, the first salted, so a host of any size is shared
-by all tasks.
+``pages`` has the columns ``url`` and ``html``. A host has one wrapper per layout, which is the way from the top of
+a page to its headline. Each task aligns the pages that it reads into partial wrappers, and those are aligned with
+each other in two steps, the first salted, so a host of any size is shared by all tasks.
 
-A host that outgrows one wrapper is learnt again, with one wrapper per layout. Class names that too few of its
-pages share are made anonymous first, so they neither keep alike pages apart nor add terms with every page.
+Layouts that differ only in class names and ids form a family, whose wrappers are aligned once more. A layout with
+too few pages to show a template, as on sites that name their elements anew on each page, takes that of its family.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formsieve.functions.hashing import fingerprint, hash_bucket
+from formsieve.functions.hashing import hash_bucket
 from formsieve.llm.article_slots import article_blocks, layout_of
-from formsieve.llm.batches import derive_columns, per_row, slices
+from formsieve.llm.batches import derive_columns, slices
 from formsieve.llm.columns import host_of, or_empty
 from formsieve.llm.html_tokens import Node, parse_page
-from formsieve.llm.wrappers import (
-    MAX_TERMS,
-    MIN_WITNESSES,
-    Term,
-    Wrapper,
-    anonymise,
-    describe,
-    from_bytes,
-    names,
-    to_bytes,
-    witness,
-)
+from formsieve.llm.wrappers import MIN_WITNESSES, Term, describe, from_bytes, generalise, to_bytes
 from formsieve.sources.scratch import stash
 
-_WRAPPERS = "host string, wrapper binary"
-_NAMED_PAGE = ("html", "own_names", "host")
+_KEY = ["host", "family", "layout"]
+_WRAPPERS = "host string, family binary, layout binary, witnesses long, wrapper binary"
 _SALTS = 256
 
-# A task holds at most this many wrappers at a time.
-_OPEN_WRAPPERS = 256
+# A task holds at most this many wrappers at a time, and all wrappers are broadcast only up to this many bytes.
+_OPEN_WRAPPERS, _BROADCAST_BYTES = 256, 16 * 2**20
 
 
 def extract_main_text(
@@ -50,116 +38,58 @@ def extract_main_text(
     """The columns ``keep`` and the ``text`` of each page's article, one line per block.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out. Pass
-    ``wrappers`` from :func:`infer_wrappers` to reuse those of an earlier crawl.
+    stored ``wrappers`` from :func:`infer_wrappers` to reuse those of an earlier crawl.
 
-    Every row gives one row, also a repeated one. Null or empty markup, or a page without an article, gives
-    an empty text. Broken markup is repaired and no page is too long. A page without a host, or the only one
-    of its host, is judged by its own structure. Of equally strong parts the first is the article.
+    Every row gives one row, also a repeated one, and no rows give none. Null or empty markup, or a page without
+    an article, gives an empty text. Broken markup is repaired, and no page is too long or too deep. A page without
+    a host, or without others of its kind, is judged by its own structure. Of equally strong parts the first is the
+    article. Other columns are ignored whatever their names.
     """
     wrappers = stash(infer_wrappers(pages)) if wrappers is None else wrappers
+    (size,) = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()
     hosted = pages.select(F.struct(*keep).alias("kept"), host_of("url").alias("host"), or_empty("html"))
-    hosted = hosted.withColumn("own_names", F.lit(None).cast("array<string>"))
-    crowded = _crowded_hosts(wrappers)
-    if not crowded.isEmpty():
-        laid_out = _key_by_layout(hosted.drop("own_names").join(crowded, "host", "semi"), wrappers)
-        hosted = hosted.join(crowded, "host", "anti").unionByName(laid_out)
-    paired = hosted.join(wrappers, "host", "left").drop("host")
-    return derive_columns(paired, ["html", "own_names", "wrapper"], _extract, "text string").select("kept.*", "text")
+    keyed = derive_columns(hosted, ["html"], _with_layouts, "html string, layout binary")
+    strategy = "broadcast" if (size or 0) <= _BROADCAST_BYTES else "merge"
+    paired = keyed.join(wrappers.hint(strategy), ["host", "layout"], "left").select("kept", "html", "wrapper")
+    return derive_columns(paired, ["html", "wrapper"], _extract, "text string").select("kept.*", "text")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` with its ``wrapper``, which :func:`formsieve.llm.wrappers.from_bytes` opens.
-
-    A host that is too varied for one wrapper has null, and a further row ``host/layout`` for each of its layouts.
-    """
+    """The ``wrapper`` of each ``host`` and ``layout``, which :func:`formsieve.llm.wrappers.from_bytes` opens."""
     hosted = pages.select(host_of("url").alias("host"), "html").dropna()
-    of_hosts = stash(_combine(hosted.mapInArrow(_align_pages, _WRAPPERS), MAX_TERMS))
-    crowded = _crowded_hosts(of_hosts)
-    if crowded.isEmpty():
-        return of_hosts
-    hosted = hosted.join(crowded, "host", "semi")
-    uses = stash(_name_uses(hosted))
-    witnesses = uses.groupBy("host", "name").agg(F.count_distinct("witness").alias("pages"))
-    named = _with_own_names(hosted, uses, witnesses.where(F.col("pages") >= MIN_WITNESSES))
-    layouts = stash(_combine(named.mapInArrow(_align_layouts, _WRAPPERS), math.inf))
-    return of_hosts.unionByName(_combine(_pool_rare_layouts(layouts, layouts), math.inf))
-
-
-def _crowded_hosts(wrappers: DataFrame) -> DataFrame:
-    return wrappers.where("wrapper IS NULL").select("host")
-
-
-def _name_uses(hosted: DataFrame) -> DataFrame:
-    """One row for each ``name`` on each ``page`` of a ``host``, with that page's ``witness``."""
-
-    def read(html: str) -> tuple:
-        page = parse_page(html)
-        return witness(page), names(describe(page))
-
-    keyed = hosted.select("host", fingerprint(["html"]).alias("page"), "html")
-    listed = derive_columns(keyed, ["html"], per_row(read), "witness long, names array<string>")
-    return listed.selectExpr("host", "page", "witness", "explode(names) AS name")
-
+    layouts = stash(_combine(hosted.mapInArrow(_align_pages, _WRAPPERS)))
+    rare = layouts.where(F.col("witnesses") < MIN_WITNESSES).select(*_KEY)
+    relatives = layouts.join(rare.select("host", "family").distinct(), ["host", "family"], "semi")
+    families = _combine(relatives.withColumn("layout", F.col("family"))).drop("layout")
+    own = layouts.where(F.col("witnesses") >= MIN_WITNESSES)
+    return own.unionByName(rare.join(families, ["host", "family"])).select("host", "layout", "wrapper")
 
-def _with_own_names(hosted: DataFrame, uses: DataFrame, shared: DataFrame) -> DataFrame:
-    """``hosted`` with each page's ``own_names``: those that are not among the ``shared`` ones of its host."""
-    own = uses.join(stash(shared), ["host", "name"], "anti")
-    own = stash(own.groupBy("host", "page").agg(F.collect_set("name").alias("own_names")))
-    return hosted.withColumn("page", fingerprint(["html"])).join(own, ["host", "page"], "left").drop("page")
 
+def _layout_keys(page: Node) -> tuple[bytes, bytes]:
+    """The family and the layout of a page."""
+    way = layout_of(page)
+    tags, labels = " ".join(node.tag for node in way), " ".join(node.label for node in way)
+    return xxhash.xxh3_128_digest(tags.encode()), xxhash.xxh3_128_digest(labels.encode())
 
-def _key_by_layout(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """``hosted`` with the ``own_names`` that no wrapper of its host knows, and ``host/layout`` as its ``host``."""
-    layouts = wrappers.where("host LIKE '%/%'")
-    list_names = per_row(lambda stored: (names(from_bytes(stored)),))
-    known = derive_columns(layouts, ["wrapper"], list_names, "names array<string>")
-    known = known.selectExpr("substring_index(host, '/', 1) AS host", "explode(names) AS name").distinct()
-    named = _with_own_names(hosted, _name_uses(hosted), known)
-    rekey = per_row(lambda html, own, host: (html, own, _describe_layout(html, own, host)[0]))
-    keyed = derive_columns(named, _NAMED_PAGE, rekey, "html string, own_names array<string>, host string")
-    return _pool_rare_layouts(keyed, layouts)
 
+def _with_layouts(markups: pa.Array) -> list:
+    return [markups, [_layout_keys(parse_page(html))[1] for html in markups.to_pylist()]]
 
-def _pool_rare_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Move the ``rows`` whose layout has too few pages to show a template to the most used layout of their host."""
-    count_pages = per_row(lambda stored: (from_bytes(stored).count,))
-    sizes = stash(derive_columns(layouts, ["wrapper"], count_pages, "pages long"))
-    site = F.substring_index("host", "/", 1).alias("site")
-    usual = stash(sizes.groupBy(site).agg(F.expr("max(struct(pages, host)).host AS usual")))
-    marked = rows.select("*", site).join(sizes, "host", "left").join(usual, "site", "left")
-    return marked.withColumn("host", F.expr(f"IF(pages >= {MIN_WITNESSES}, host, usual)")).select(rows.columns)
 
-
-def _parse(html: str, own_names: list[str] | None) -> Node:
-    page = parse_page(html)
-    return anonymise(page, set(own_names)) if own_names else page
-
-
-def _describe_layout(html: str, own_names: list[str] | None, host: str) -> tuple[str, Term]:
-    page = _parse(html, own_names)
-    expression = describe(page)
-    return f"{host}/{layout_of(page)}", expression
-
-
-def _combine(wrappers: DataFrame, room: float) -> DataFrame:
-    for keys in (["host", hash_bucket(["wrapper"], _SALTS)], ["host"]):
-        wrappers = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = wrappers.mapInArrow(partial(_align_wrappers, room=room), _WRAPPERS)
+def _combine(wrappers: DataFrame) -> DataFrame:
+    for keys in ([*_KEY, hash_bucket(["wrapper"], _SALTS)], _KEY):
+        wrappers = wrappers.repartition(*keys).sortWithinPartitions(*_KEY, "wrapper")
+        wrappers = wrappers.mapInArrow(_align_wrappers, _WRAPPERS)
     return wrappers
 
 
 def _align_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = _rows(batches, ["html", "host"])
-    return _align_by_host(((host, describe(parse_page(html))) for html, host in rows), MAX_TERMS)
+    pages = ((host, parse_page(html)) for html, host in _rows(batches, ["html", "host"]))
+    return _align_by_key(((host, *_layout_keys(page)), describe(page)) for host, page in pages)
 
 
-def _align_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _align_by_host((_describe_layout(*row) for row in _rows(batches, _NAMED_PAGE)), math.inf)
-
-
-def _align_wrappers(batches: Iterable[pa.RecordBatch], room: float) -> Iterator[pa.RecordBatch]:
-    rows = _rows(batches, ["wrapper", "host"])
-    return _align_by_host(((host, stored and from_bytes(stored)) for stored, host in rows), room)
+def _align_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _align_by_key((tuple(key), from_bytes(stored)) for stored, *key in _rows(batches, ["wrapper", *_KEY]))
 
 
 def _rows(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple]:
@@ -167,30 +97,24 @@ def _rows(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator
         yield from zip(*(part.column(name).to_pylist() for name in columns))
 
 
-def _align_by_host(expressions: Iterable[tuple[str, Term | None]], room: float) -> Iterator[pa.RecordBatch]:
-    """Wrappers of the expressions. A host gets exactly one if its expressions are adjacent.
-
-    On both sides, null stands for a wrapper that has outgrown ``room``.
-    """
-    wrappers = defaultdict(partial(Wrapper, room))
-    for host, expression in expressions:
-        if host not in wrappers and len(wrappers) == _OPEN_WRAPPERS:
+def _align_by_key(expressions: Iterable[tuple[tuple, Term]]) -> Iterator[pa.RecordBatch]:
+    """Wrappers of the expressions. A key gets exactly one if its expressions are adjacent."""
+    wrappers = {}
+    for key, expression in expressions:
+        if key not in wrappers and len(wrappers) == _OPEN_WRAPPERS:
             yield _as_batch(wrappers)
             wrappers.clear()
-        if expression is None:
-            wrappers[host].overflowed = True
-        else:
-            wrappers[host].add(expression)
+        wrappers[key] = generalise(wrappers[key], expression) if key in wrappers else expression
     if wrappers:
         yield _as_batch(wrappers)
 
 
-def _as_batch(wrappers: dict[str, Wrapper]) -> pa.RecordBatch:
-    stored = [None if each.overflowed else to_bytes(each.root) for each in wrappers.values()]
-    return pa.record_batch({"host": list(wrappers), "wrapper": pa.array(stored, pa.binary())})
+def _as_batch(wrappers: dict[tuple, Term]) -> pa.RecordBatch:
+    rows = ((*key, len(wrapper.witnesses), to_bytes(wrapper)) for key, wrapper in wrappers.items())
+    return pa.record_batch(list(map(pa.array, zip(*rows))), [*_KEY, "witnesses", "wrapper"])
 
 
-def _extract(markups: pa.Array, own_names: pa.Array, wrappers: pa.Array) -> list[list[str]]:
+def _extract(markups: pa.Array, wrappers: pa.Array) -> list[list[str]]:
     opened = lru_cache(_OPEN_WRAPPERS)(from_bytes)
-    pages = zip(map(_parse, markups.to_pylist(), own_names.to_pylist()), (stored.as_py() for stored in wrappers))
+    pages = zip(map(parse_page, markups.to_pylist()), (stored.as_py() for stored in wrappers))
     return [["\n".join(article_blocks(page, stored and opened(stored))) for page, stored in pages]]

@@ -1,44 +1,46 @@
-"""Wrappers: union-free regular expressions that describe all pages of a site.
+"""Wrappers: union-free regular expressions that describe the pages of a site.
 
 After Crescenzi, Mecca and Merialdo, "RoadRunner: Towards Automatic Data Extraction from Large Web Sites"
 (2001). A page is the expression of its own tokens, with adjacent repeats folded into ``(...)+``. Aligning
-two expressions resolves their mismatches: texts that differ become a slot, and tags that one side lacks
-become ``(...)?``. The result is again an expression, so partial wrappers combine just as pages do.
+two expressions resolves their mismatches: texts that differ become a slot, as do the names of elements that
+are otherwise alike, and tags that one side lacks become ``(...)?``. So a wrapper grows only with new structure.
+The result is again an expression, and partial wrappers combine just as pages do.
+
+Nothing here is recursive, so pages may be nested to any depth.
 """
 
 import json
-import math
-import re
 import zlib
 from collections import defaultdict
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import xxhash
 
 from formsieve.llm.html_tokens import TEXT, Node
+from formsieve.llm.periodic import runs_of_period
 
 GROUP = "()"
 
 # A text counts as part of the template once this many different pages agree on it.
 MIN_WITNESSES = 3
 
-# A host that needs more terms than this gets one wrapper per layout instead, each as large as it has to be.
-MAX_TERMS = 1000
-
-_MAX_PERIOD = 4
-_UNTELLING_LABELS = frozenset("div li ol section table td tr ul".split())
-_CAPTION_CHARS = 40
-_DIGITS = re.compile(r"\d+")
-_STORED = ("tag", "label", "key", "optional", "repeated", "count", "chars", "link_chars", "constant", "witnesses")
+# Elements that are told apart by what they open with.
+_UNTELLING_TAGS = frozenset("div li ol section table td tr ul".split())
+_STORED = "tag label key shape optional repeated count chars link_chars constant witnesses".split()
 
 
 class Term:
     """An element, a group of siblings or a text in an expression, with totals over all that it has matched.
 
     ``constant`` is the checksum of a text that has never differed, or None for a slot, and ``witnesses``
-    are checksums of a few pages that showed it. Terms align only if their ``key`` is equal.
+    are checksums of a few pages that showed it. Terms align if their ``key`` is equal, or else their ``shape``,
+    which is the same without class names and ids.
     """
 
     def __init__(self, tag: str, label: str, children: list["Term"]):
-        self.tag, self.label, self.key, self.children = tag, label, label, children
+        self.tag, self.label, self.children = tag, label, children
+        self.key, self.shape = label, label if tag == TEXT else tag
         self.optional = self.repeated = False
         self.count, self.chars, self.link_chars = 1, 0, 0
         self.constant, self.witnesses, self.merged_into = None, [], None
@@ -46,9 +48,11 @@ class Term:
             self.chars += child.chars
             self.link_chars += child.link_chars
         if tag == GROUP:
-            self.key = f"({' '.join(child.label for child in children)})"
-        elif children and label in _UNTELLING_LABELS:
-            self.key = f"{label}>{children[0].key}"[:80]
+            self.key = _digest(tag, *(child.label for child in children))
+            self.shape = _digest(tag, *(child.tag for child in children))
+        elif children and tag in _UNTELLING_TAGS:
+            self.shape = _digest(tag, children[0].shape)
+            self.key = _digest(tag, children[0].key) if label == tag else label
 
     def general(self) -> "Term":
         """The most general term that this one has been aligned with."""
@@ -58,118 +62,137 @@ class Term:
         return term
 
     def walk(self) -> Iterator["Term"]:
-        """This term and all within it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        """This term and all within it, in order."""
+        pending = [self]
+        while pending:
+            term = pending.pop()
+            yield term
+            pending += reversed(term.children)
 
     def size(self) -> int:
-        return 1 + sum(child.size() for child in self.children)
+        return sum(1 for _ in self.walk())
 
     def __str__(self) -> str:
-        body = "".join(map(str, self.children))
-        if self.tag == TEXT:
-            body = "#slot" if self.constant is None else "#fixed"
-        elif self.tag != GROUP:
-            body = f"<{self.label}>{body}</{self.tag}>"
-        mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){mark}" if mark else body
-
-
-class Wrapper:
-    """The expression that all pages added so far have in common, if it fits into ``room`` terms."""
-
-    def __init__(self, room: float = MAX_TERMS):
-        self.root, self.room = Term("body", "body", []), room
-        self.root.count, self.overflowed = 0, False
-
-    def add(self, expression: Term) -> None:
-        """Generalise the wrapper until it also matches ``expression``, a page or another wrapper's root."""
-        self.room = _generalise(self.root, expression, self.room)
-        self.overflowed |= self.room < 0
+        written = []
+        for term in reversed(list(self.walk())):
+            body = "".join(written.pop() for _ in term.children)
+            if term.tag == TEXT:
+                body = "#slot" if term.constant is None else "#fixed"
+            elif term.tag != GROUP:
+                body = f"<{term.label}>{body}</{term.tag}>"
+            mark = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
+            written.append(f"({body}){mark}" if mark else body)
+        return written[0]
 
 
 def describe(page: Node) -> Term:
-    """The expression of a single page. Each of its nodes learns its ``term``."""
-    return _describe(page, witness(page))
-
-
-def names(expression: Term) -> list[str]:
-    """The labels in ``expression`` that say more than a tag."""
-    return sorted({term.label for term in expression.walk() if "." in term.label})
-
-
-def anonymise(node: Node, labels: Container[str]) -> Node:
-    """Number the ``labels`` among their siblings, so that pages align although each has its own names for them."""
-    numbers = {}
-    for child in node.children:
-        if child.label in labels:
-            child.label = f"{child.tag}.*{numbers.setdefault(child.label, len(numbers))}"
-        anonymise(child, labels)
-    return node
-
-
-def witness(page: Node) -> int:
-    """What tells a page from all others but the copies of its article."""
-    return _checksum(page, 0)
+    """The expression of a single page, with the page as the witness of its root. Each node learns its ``term``."""
+    witnesses = [_witness(page)]
+    for node in reversed(list(page.walk())):
+        children = [child.term for child in node.children]
+        term = node.term = Term(node.tag, node.label, _fold_repeats(children) if len(children) > 1 else children)
+        if node.text or node is page:
+            term.chars, term.link_chars = node.chars, node.link_chars
+            term.constant, term.witnesses = zlib.crc32(node.text.encode()), witnesses
+    return page.term
+
+
+def generalise(wrapper: Term, expression: Term) -> Term:
+    """Change ``wrapper`` until it also matches ``expression``, a page or another wrapper, and return it."""
+    pending = [(wrapper, expression)]
+    while pending:
+        ours, theirs = pending.pop()
+        if ours.children or theirs.children:
+            pairs = align(ours.children, theirs.children)
+            pending += ((ours.children[our], theirs.children[their]) for our, their in pairs)
+            ours.children = _interleave(ours.children, theirs.children, pairs)
+        _absorb(ours, theirs)
+    return wrapper
 
 
 def match(wrapper: Term, expression: Term) -> None:
     """Point the terms of ``expression`` to those of ``wrapper`` that match them, leaving the wrapper as it is."""
-    expression.merged_into = wrapper
-    for ours, theirs in _align(wrapper.children, expression.children):
-        match(wrapper.children[ours], expression.children[theirs])
+    pending = [(wrapper, expression)]
+    while pending:
+        ours, theirs = pending.pop()
+        theirs.merged_into = ours
+        pairs = align(ours.children, theirs.children)
+        pending += ((ours.children[our], theirs.children[their]) for our, their in pairs)
+
+
+def align(ours: Sequence[Term], theirs: Sequence[Term]) -> list[tuple[int, int]]:
+    """Index pairs of a longest common subsequence of keys, and within each of its gaps of one of shapes."""
+    pairs = common_subsequence([term.key for term in ours], [term.key for term in theirs])
+    if len(pairs) in (len(ours), len(theirs)):
+        return pairs
+    for (our_last, their_last), (our_next, their_next) in pairwise([(-1, -1), *pairs, (len(ours), len(theirs))]):
+        gaps = ours[our_last + 1 : our_next], theirs[their_last + 1 : their_next]
+        alike = common_subsequence(*([term.shape for term in gap] for gap in gaps))
+        pairs += ((our_last + 1 + our, their_last + 1 + their) for our, their in alike)
+    return sorted(pairs)
+
+
+def common_subsequence(ours: Sequence[str], theirs: Sequence[str]) -> list[tuple[int, int]]:
+    """The index pairs of a longest common subsequence, by Allison and Dix's bit-string method."""
+    if ours == theirs:
+        return [(place, place) for place in range(len(ours))]
+    places, rows = defaultdict(int), [0]
+    for place, key in enumerate(ours):
+        places[key] |= 1 << place
+    for key in theirs:
+        bits = places[key] | rows[-1]
+        rows.append(bits & ((bits - (rows[-1] << 1 | 1)) ^ bits))
+    pairs, our = [], len(ours)
+    for their in reversed(range(len(theirs))):
+        with_it, without = rows[their + 1] & ((1 << our) - 1), rows[their] & ((1 << our) - 1)
+        if with_it.bit_count() > without.bit_count():
+            our = with_it.bit_length() - 1
+            pairs.append((our, their))
+    return pairs[::-1]
 
 
 def to_bytes(term: Term) -> bytes:
     """An expression in the form in which tables hold it."""
-    text = json.dumps(term, default=lambda inner: [inner.children, *(getattr(inner, name) for name in _STORED)])
-    return zlib.compress(text.encode())
+    rows = [[len(inner.children), *(getattr(inner, name) for name in _STORED)] for inner in term.walk()]
+    return zlib.compress(json.dumps(rows).encode())
 
 
 def from_bytes(stored: bytes) -> Term:
     """The inverse of :func:`to_bytes`."""
-
-    def restore(children: list, *values) -> Term:
-        term = Term("", "", [restore(*child) for child in children])
+    restored = []
+    for children, *values in reversed(json.loads(zlib.decompress(stored))):
+        term = Term("", "", [restored.pop() for _ in range(children)])
         vars(term).update(zip(_STORED, values))
-        return term
-
-    return restore(*json.loads(zlib.decompress(stored)))
+        restored.append(term)
+    return restored[0]
 
 
-def _checksum(node: Node, value: int) -> int:
-    """A checksum of the text outside marked furniture, in which copies of one article agree."""
-    for child in node.children:
-        if not child.furniture:
-            value = zlib.crc32(child.text.encode(), value) if child.text else _checksum(child, value)
-    return value
+def _digest(*parts: str) -> str:
+    return xxhash.xxh3_64_hexdigest(" ".join(parts).encode())
 
 
-def _describe(node: Node, page: int) -> Term:
-    children = [_describe(child, page) for child in node.children if child.text or child.children]
-    term = node.term = Term(node.tag, node.label, _fold_repeats(children) if len(children) > 1 else children)
-    if node.text:
-        wording = _DIGITS.sub("0", node.text) if len(node.text) <= _CAPTION_CHARS and " " in node.text else node.text
-        term.chars, term.link_chars = len(node.text), node.link_chars
-        term.constant, term.witnesses = zlib.crc32(wording.encode()), [page]
-    return term
+def _witness(page: Node) -> int:
+    """A checksum of the text outside marked furniture, in which copies of one article agree."""
+    checksum = 0
+    for node in page.walk(furniture=False):
+        checksum = zlib.crc32(node.text.encode(), checksum)
+    return checksum
 
 
 def _fold_repeats(terms: list[Term]) -> list[Term]:
     """Replace each run of adjacent, alike stretches by one repeated term, shortest stretches first."""
-    for period in range(1, _MAX_PERIOD + 1):
-        if len(terms) < 2 * period:
-            break
-        keys, folded, start = [term.key for term in terms], [], 0
-        while start < len(terms):
-            stop = start + period
-            while keys[stop : stop + period] == keys[start : start + period]:
-                stop += period
-            repeats = stop > start + period
-            folded.append(_repeated(terms[start:stop], period) if repeats else terms[start])
-            start = stop if repeats else start + 1
-        terms = folded
+    period, keys = 1, [term.key for term in terms]
+    while 2 * period <= len(terms):
+        folded, done = [], 0
+        for run in runs_of_period(keys, period):
+            start = max(run.start, done)
+            if (times := (run.stop - start) // period) > 1:
+                folded += [*terms[done:start], _repeated(terms[start : start + times * period], period)]
+                done = start + times * period
+        if folded:
+            terms = folded + terms[done:]
+            keys = [term.key for term in terms]
+        period += 1
     return terms
 
 
@@ -177,33 +200,29 @@ def _repeated(run: list[Term], period: int) -> Term:
     if period > 1:
         run = [Term(GROUP, GROUP, run[start : start + period]) for start in range(0, len(run), period)]
     for other in run[1:]:
-        _generalise(run[0], other, math.inf)
+        generalise(run[0], other)
     run[0].repeated = True
     return run[0]
 
 
-def _generalise(ours: Term, theirs: Term, room: float) -> float:
-    """Make ``ours`` match what ``theirs`` does, in ``room`` more terms. Returns the room left, -1 if too little."""
+def _interleave(ours: list[Term], theirs: list[Term], pairs: list[tuple[int, int]]) -> list[Term]:
+    """Our terms with their unpaired ones in between. What only one side has becomes optional."""
+    if len(pairs) == len(ours) == len(theirs):
+        return ours
+    merged = []
+    for (our_last, their_last), (our, their) in pairwise([(-1, -1), *pairs, (len(ours), len(theirs))]):
+        for unpaired in [*ours[our_last + 1 : our], *theirs[their_last + 1 : their]]:
+            unpaired.optional = True
+            merged.append(unpaired)
+        merged += ours[our : our + 1]
+    return merged
+
+
+def _absorb(ours: Term, theirs: Term) -> None:
     theirs.merged_into = ours
-    if ours.children or theirs.children:
-        merged, our_next, their_next = [], 0, 0
-        for our, their in [*_align(ours.children, theirs.children), (len(ours.children), len(theirs.children))]:
-            for lacking in ours.children[our_next:our]:
-                lacking.optional = True
-                merged.append(lacking)
-            for new in theirs.children[their_next:their]:
-                if (size := new.size()) <= room:
-                    new.optional |= ours.count > 0
-                    merged.append(new)
-                    room -= size
-                else:
-                    room = -1
-            if our < len(ours.children):
-                room = _generalise(ours.children[our], theirs.children[their], room)
-                merged.append(ours.children[our])
-            our_next, their_next = our + 1, their + 1
-        ours.children = merged
-    elif ours.constant != theirs.constant:
+    if ours.key != theirs.key:
+        ours.key, ours.label = ours.shape, ours.label if ours.label == theirs.label else f"{ours.tag}.*"
+    if ours.constant != theirs.constant:
         ours.constant, ours.witnesses = None, []
     elif ours.constant is not None:
         ours.witnesses = sorted({*ours.witnesses, *theirs.witnesses})[:MIN_WITNESSES]
@@ -212,24 +231,3 @@ def _generalise(ours: Term, theirs: Term, room: float) -> float:
     ours.count += theirs.count
     ours.chars += theirs.chars
     ours.link_chars += theirs.link_chars
-    return room
-
-
-def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> list[tuple[int, int]]:
-    """The index pairs of a longest common subsequence of keys, by Allison and Dix's bit-string method."""
-    our_keys, their_keys = [term.key for term in ours], [term.key for term in theirs]
-    if our_keys == their_keys:
-        return [(place, place) for place in range(len(ours))]
-    places, rows = defaultdict(int), [0]
-    for place, key in enumerate(our_keys):
-        places[key] |= 1 << place
-    for key in their_keys:
-        bits = places[key] | rows[-1]
-        rows.append(bits & ((bits - (rows[-1] << 1 | 1)) ^ bits))
-    pairs, our = [], len(ours)
-    for their in reversed(range(len(theirs))):
-        with_it, without = rows[their + 1] & ((1 << our) - 1), rows[their] & ((1 << our) - 1)
-        if with_it.bit_count() > without.bit_count():
-            our = with_it.bit_length() - 1
-            pairs.append((our, their))
-    return pairs[::-1]

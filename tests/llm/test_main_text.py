@@ -3,6 +3,8 @@
 import html
 import random
 import re
+from functools import cache, reduce
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -77,10 +79,31 @@ def make_page(dice: random.Random, layout: str) -> tuple[str, str]:
 
 
 def infer(*pages: str) -> wrappers.Term:
-    wrapper = wrappers.Wrapper()
-    for page in pages:
-        wrapper.add(wrappers.describe(parse_page(page)))
-    return wrappers.from_bytes(wrappers.to_bytes(wrapper.root))
+    wrapper = reduce(wrappers.generalise, (wrappers.describe(parse_page(page)) for page in pages))
+    return wrappers.from_bytes(wrappers.to_bytes(wrapper))
+
+
+def extract(page: str, wrapper: wrappers.Term | None) -> str:
+    return "\n".join(article_blocks(parse_page(page), wrapper))
+
+
+@given(st.text("abc", max_size=14), st.text("abcd", max_size=14))
+def test_the_alignment_is_as_long_as_that_of_the_plain_recurrence(ours, theirs):
+    @cache
+    def longest(one: str, other: str) -> int:
+        if not one or not other:
+            return 0
+        return max(longest(one[1:], other), longest(one, other[1:]), longest(one[1:], other[1:]) + (one[0] == other[0]))
+
+    pairs = wrappers.common_subsequence(ours, theirs)
+    assert len(pairs) == longest(ours, theirs) and all(ours[our] == theirs[their] for our, their in pairs)
+    assert all(before[0] < after[0] and before[1] < after[1] for before, after in pairwise(pairs))
+
+
+def test_groups_of_any_length_become_repeats_and_differing_names_become_slots():
+    record = "".join(f"<div class='{'field' * 20}{number}x'>{number}</div>" for number in range(40))
+    assert [(term.tag, term.repeated, term.count) for term in infer(record * 3).children] == [("()", True, 3)]
+    assert str(infer("<div id=one>a</div>", "<div id=other>a</div>")) == "<body><div.*>#fixed</div></body>"
 
 
 def test_mismatches_become_slots_options_and_repeats():
@@ -135,10 +158,58 @@ def test_copies_of_an_article_are_not_taken_for_template():
 def test_a_wrapper_stays_bounded_and_no_text_is_lost():
     pages = [f"<div class='n{number}x'><h1>title {number}x</h1><p>text{number}</p></div>" for number in range(400)]
     wrapper = infer(*pages)
-    assert wrapper.size() <= wrappers.MAX_TERMS + 1
+    assert wrapper.size() == 6
     assert article_blocks(parse_page(pages[-1]), wrapper) == ["title 399x", "text399"]
 
 
+# Parts of articles that resemble boilerplate. Each ~ is a sentence, each ^ two words and each # a number.
+LOOKALIKES = {
+    "recipe": "<section><h2>Ingredients</h2><ul><li>^<li>^</ul></section><section><h2>Method</h2><p>~<p>~</section>",
+    "recipe card": "<div class=card><div><h3>Ingredients</h3><p>^</div><div><h3>Method</h3><p>~ ~ ~ ~<p>~</div></div>",
+    "steps": "<div class=step><h4>^</h4><p>~</p></div>" * 4,
+    "captioned steps": f"<div class=m><h2>Method</h2>{'<div class=step><div class=n>#</div><p>~</p></div>' * 3}</div>",
+    "questions": f"<ul>{'<li><div class=q>^?</div><p>~</p></li>' * 3}</ul>",
+    "question boxes": "<div class=qa><div class=q>^?</div><p>~</p></div>" * 3,
+    "ids": "<section id=side-effects><h2>Side effects</h2><p>~</section><section id=social-impact><p>~</section>",
+    "classes": "<div class=side-effects><h2>Risks</h2><p>~</p></div><div class=binary-search><h2>^</h2><p>~</p></div>",
+    "paper": "<h2>Abstract</h2><p>~</p><h2 id=search>Search</h2><p>~<div id=discussion><h2>Discussion</h2>~</div>",
+    "boxed heading": "<div class=t><h2>Background</h2></div><p>~</p>",
+    "price": "<div class=cost>Price: # euros</div><p>~</p>",
+    "facts": "<p class=a>~<dl><dt>Serves<dd>#</dl><table><tr><th>Weight<td>#<tr><th>Colour<td>red</table>",
+}
+FRAMES = {
+    "article": "<nav>^</nav><main><article>{}</article></main><div class=k>All rights are ours.</div>",
+    "div": "<div class=a><a href=/>^</a></div><div class=b>{}</div><footer>^</footer>",
+}
+
+
+def filled(dice: random.Random, pattern: str) -> str:
+    made = {"~": lambda: sentence(dice, 25), "^": lambda: sentence(dice, 2), "#": lambda: str(dice.randrange(10**6))}
+    return re.sub("[~^#]", lambda mark: made[mark[0]](), pattern)
+
+
+@pytest.mark.parametrize("frame", FRAMES)
+@pytest.mark.parametrize("part", LOOKALIKES)
+def test_the_whole_article_stays_on_hosts_of_any_size(part, frame):
+    dice = random.Random(part)
+    articles = [filled(dice, f"<h1>^</h1><p>~</p>{LOOKALIKES[part]}") for _ in range(200)]
+    pages = [filled(dice, FRAMES[frame]).format(article) for article in articles]
+    expected = ["\n".join(filter(None, re.split("<[^>]*>", article))) for article in articles]
+    for size in (1, 2, 3, 50, 200):
+        wrapper = infer(*pages[:size])
+        assert [extract(page, wrapper) for page in pages[:size]] == expected[:size]
+
+
+@pytest.mark.parametrize("layout", ["semantic", "unnamed", "sections"])
+def test_nesting_of_any_depth_changes_nothing(layout):
+    dice = random.Random(layout)
+    pages, articles = zip(*(make_page(dice, layout) for _ in range(8)))
+    for depth in (5, 500, 3000):
+        nested = [page.replace("<body>", "<body>" + "<div>" * depth) for page in pages]
+        wrapper = infer(*nested)
+        assert [extract(page, wrapper) for page in nested] == list(articles)
+
+
 def make_boxed_page(dice: random.Random, name: str, notice: str, boxes: int = 0) -> tuple[str, str]:
     """A page with unmarked boilerplate inside its article's element, and that article."""
     title, *texts = (sentence(dice, count) for count in (5, 40, 40))
@@ -148,12 +219,14 @@ def make_boxed_page(dice: random.Random, name: str, notice: str, boxes: int = 0)
     return page, "\n".join([title, *texts])
 
 
-def test_boilerplate_goes_on_hosts_that_outgrow_one_wrapper(spark):
+def test_boilerplate_goes_alike_on_small_and_large_hosts_of_any_variety(spark):
     dice = random.Random(7)
     notices = [sentence(dice, 8) for _ in range(150)]
     sites = {
         "templates": [make_boxed_page(dice, f"n{n}x", notice) for n, notice in enumerate(notices) for _ in range(3)],
         "names": [make_boxed_page(dice, f"n{n}x", notices[0]) for n in range(200)],
+        "some-names": [make_boxed_page(dice, f"n{n}x", notices[0]) for n in range(50)],
+        "few-names": [make_boxed_page(dice, f"n{n}x", notices[0]) for n in range(3)],
         "large": [make_boxed_page(dice, "outer", notices[0], boxes=600) for _ in range(3)],
         "small": [make_boxed_page(dice, "outer", notices[0]) for _ in range(3)],
     }
@@ -166,9 +239,9 @@ def test_boilerplate_goes_on_hosts_that_outgrow_one_wrapper(spark):
 
     learnt = stash(infer_wrappers(table(spark, PAGES, rows[::-1], partitions=1)))
     assert tuples(extract_main_text(table(spark, PAGES, rows[::7]), wrappers=learnt)) == expected[::7]
-    opened = {key: wrappers.from_bytes(stored) for key, stored in tuples(learnt) if stored}
-    assert sum(wrapper.count for wrapper in opened.values()) == len(rows)
-    assert all(wrapper.size() < 20 for key, wrapper in opened.items() if not key.startswith("large"))
+    opened = [(host, wrappers.from_bytes(stored)) for host, stored in tuples(learnt.drop("layout").distinct())]
+    assert sum(wrapper.count for _, wrapper in opened) == len(rows)
+    assert all(wrapper.size() < 20 for host, wrapper in opened if not host.startswith("large"))
 
 
 MARKUP = ["<p>", "</p>", "<div>", "</div>", "<h1>", "<article>", "<nav>", "<td>", "<li>", "<a href=x>", "<!--", "<"]
@@ -200,7 +273,7 @@ def test_sites_spread_over_partitions_and_odd_pages(spark):
     expected = [(number, url, text) for number, (url, _, text) in enumerate(cases)] + [(None, *cases[0][::2])] * 2
     pages = table(spark, PAGES, rows, partitions=5)
     assert tuples(extract_main_text(pages)) == expected
-    stored = dict(tuples(infer_wrappers(pages)))
+    stored = dict(tuples(infer_wrappers(pages), "host", "wrapper"))
     assert wrappers.from_bytes(stored["site1.example"]).count == 30
     assert extract_main_text(table(spark, PAGES, [])).isEmpty()
 
