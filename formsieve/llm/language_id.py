@@ -6,17 +6,21 @@ The last two factors are estimated from the corpus itself, in which every text v
 posterior. A host's prior is its other texts' votes, smoothed towards those of the other hosts of its domain,
 these towards the other domains under its suffix, and these towards what the suffix suggests and the corpus
 holds. So the text decides where it is long, and its neighbours decide where it is short.
+
+Votes are rows of a text and a language, so nothing here grows with the square of the languages, and none of it
+reaches the driver.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formsieve.functions.labels import recode
 from formsieve.llm.batches import derive_columns, per_row
 from formsieve.llm.columns import document_key, host_of, or_empty, packed
-from formsieve.llm.language_model import LanguageModel, language_code
+from formsieve.llm.language_model import LanguageBlock, LanguageModel, language_code
 from formsieve.sources.scratch import stash
 
 # Country-code suffixes under which one language prevails.
@@ -27,10 +31,16 @@ SUFFIXES = {
 }
 
 # How far a suffix and a declaration are believed before the corpus has shown how reliable they are.
-_SUFFIX_TRUST, _DECLARATION_TRUST = 0.7, 0.9
+SUFFIX_TRUST, DECLARATION_TRUST = 0.7, 0.9
 
 # No declaration or host rules a language out: each keeps at least this probability.
-_FLOOR = 1e-3
+FLOOR = 1e-3
+
+# So they shift the odds by a million at most, and a language whose log-likelihood is this far below the best one's
+# stays below the precision of a double.
+_HOPELESS = 52
+
+_CANDIDATES = "array<struct<language: string, log_likelihood: double>>"
 
 _DOMAIN = r"([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
 _MARKUP_DECLARATIONS = (
@@ -60,46 +70,23 @@ def identify_languages(
     A null or unknown declaration and a null address are no evidence. A text that is null, has no letters
     or is mostly in an unknown alphabet gets no language and confidence 0, and is not accepted. Texts are
     read whole, ties go to the first language in the alphabet, and a repeated row votes and returns each time.
-
-    The model cannot judge a text that declares one of its ``unmodelled`` languages. If that text has letters,
-    it is accepted as declared, with a null ``confidence`` and ``text_language``, and does not vote.
+    Other columns are ignored whatever their names, and no rows give no rows.
     """
-    languages = list(model.languages)
-    evidence = [language_code("declared").alias("declared"), host_of("address").alias("host"), or_empty("text")]
-    score = per_row(lambda text: (model.score(text),))
-    rows = items.select(F.struct(*keep).alias("kept"), *evidence)
-    unjudged = F.col("declared").isin(list(model.unmodelled)) & F.col("text").rlike(r"\p{L}")
-    rows = rows.withColumn("unjudged", F.coalesce(unjudged, F.lit(False)))
-    scored = stash(derive_columns(rows, ["text"], score, "log_likelihood array<double>"))
-    likelihoods = F.transform("log_likelihood", lambda value: F.exp(value))
-    scored = scored.withColumn("votes", F.when(~F.col("unjudged"), likelihoods))
-    scored = _normalised(scored, "votes")
-
-    voters = scored.where("votes IS NOT NULL")
-    known = F.when(F.col("declared").isin(languages), F.col("declared"))
-    by_declaration = dict(_sum_votes(voters.withColumn("declared", known), ["declared"], len(languages)).collect())
-    overall = 1 + np.sum([np.zeros(len(languages)), *by_declaration.values()], axis=0)
-    hosts = stash(_host_priors(voters, languages, overall / overall.sum(), prior_votes))
-    declarations = items.sparkSession.createDataFrame(
-        zip(languages, _declaration_likelihoods(by_declaration, languages, prior_votes).tolist()),
-        "declared string, if_declared array<double>",
-    )
-
-    # ``declarations`` has one row per language.
-    fused = scored.join(F.broadcast(declarations), "declared", "left").join(hosts, "host", "left")
-    fused = _refine_prior(fused, "host_votes", prior_votes)
-    prior = F.coalesce("prior", F.lit((overall / overall.sum()).tolist()))
-    if_declared = F.coalesce("if_declared", F.lit([1.0] * len(languages)))
-    context = F.zip_with(prior, if_declared, lambda of_host, of_tag: (of_host + _FLOOR) * (of_tag + _FLOOR))
-    fused = _normalised(fused.withColumn("posterior", F.zip_with("votes", context, lambda a, b: a * b)), "posterior")
-    confidence = F.coalesce(F.array_max("posterior"), F.lit(0.0))
-    return fused.select(
-        "kept.*",
-        F.when(F.col("unjudged"), F.col("declared")).otherwise(_likeliest("posterior", languages)).alias("language"),
-        F.when(~F.col("unjudged"), F.round(confidence, 9)).alias("confidence"),
-        _likeliest("votes", languages).alias("text_language"),
-        (F.col("unjudged") | F.isnotnull("votes") & (F.round(confidence, 9) >= min_confidence)).alias("accepted"),
+    evidence = {"declared": language_code("declared"), "host": host_of("address"), "text": F.col("text")}
+    rows = items.select(F.struct(*keep).alias("kept"), *(value.alias(name) for name, value in evidence.items()))
+    votes = _votes(rows.fillna(""), model)
+    context = stash(_context(votes, model, prior_votes))
+    fused = votes.join(context, ["host", "declared", "language"], "left")
+    prior = F.when(F.col("host") == "", F.col("overall")).otherwise(_smoothed("host", "vote", F.lit(1), prior_votes))
+    weighted = fused.withColumn("weight", F.col("vote") * (prior + FLOOR) * (F.col("if_declared") + FLOOR))
+    verdicts = weighted.groupBy("item").agg(
+        F.first("kept").alias("kept"),
+        F.expr("min(struct(-weight, language)).language AS language"),
+        F.expr("coalesce(round(max(weight) / sum(weight), 9), 0) AS confidence"),
+        F.expr("min(struct(-vote, language)).language AS text_language"),
     )
+    accepted = F.isnotnull("language") & (F.col("confidence") >= min_confidence)
+    return verdicts.select("kept.*", "language", "confidence", "text_language", accepted.alias("accepted"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
@@ -115,49 +102,78 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_confidence: float
     return kept.select(F.col("row").withField("lang", F.coalesce("language", "row.lang")).alias("row")).select("row.*")
 
 
-def _host_priors(voters: DataFrame, languages: list[str], overall: np.ndarray, prior_votes: float) -> DataFrame:
-    """Per ``host``, its ``host_votes`` and the ``prior`` that the levels above it give."""
-    hosts = _sum_votes(voters.where("host IS NOT NULL"), ["host"], len(languages))
-    domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host")
-    hosts = stash(hosts.withColumns({"domain": domain, "suffix": F.regexp_extract("host", r"\.([^.]+)$", 1)}))
-    domains = _sum_votes(hosts, ["suffix", "domain"], len(languages))
-    suffixes = _sum_votes(hosts, ["suffix"], len(languages)).toDF("suffix", "suffix_votes")
-
-    suggested = F.lit(overall.tolist())
-    for certain, language in zip(np.eye(len(languages)), languages):
-        if language in SUFFIXES:
-            leaning = F.lit((_SUFFIX_TRUST * certain + (1 - _SUFFIX_TRUST) * overall).tolist())
-            suggested = F.when(F.col("suffix").isin(SUFFIXES[language].split()), leaning).otherwise(suggested)
-    domains = domains.join(suffixes.withColumn("prior", suggested), "suffix")
-    domains = _refine_prior(domains, "suffix_votes", prior_votes)
-    hosts = hosts.join(stash(domains.selectExpr("domain", "votes AS domain_votes", "prior")), "domain")
-    return _refine_prior(hosts, "domain_votes", prior_votes).selectExpr("host", "votes AS host_votes", "prior")
-
-
-def _declaration_likelihoods(votes: dict, languages: list[str], prior_votes: float) -> np.ndarray:
-    """P(declared | language), with one row per declared language."""
-    counts = np.array([votes.get(language, np.zeros(len(languages))) for language in languages])
-    counts += prior_votes * (_DECLARATION_TRUST * np.eye(len(languages)) + (1 - _DECLARATION_TRUST) / len(languages))
-    return counts / counts.sum(axis=0)
+def _votes(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row per ``item`` and ``language`` that it might be in, with its text-only posterior as ``vote``.
 
-
-def _sum_votes(voters: DataFrame, keys: list[str], languages: int) -> DataFrame:
-    sums = F.expr(f"array({', '.join(f'sum(votes[{place}])' for place in range(languages))}) AS votes")
-    return voters.groupBy(*keys).agg(sums)
-
-
-def _refine_prior(members: DataFrame, group_votes: str, prior_votes: float) -> DataFrame:
-    """Update each member's ``prior`` by the votes of its group less its own ``votes``, so that none counts twice."""
-    others = F.zip_with(group_votes, "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
-    smoothed = F.zip_with(others, "prior", lambda seen, expected: seen + prior_votes * expected)
-    return _normalised(members.withColumn("prior", smoothed), "prior")
-
-
-def _normalised(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with the array ``name`` scaled to sum to one."""
-    scale = f"aggregate({name}, 0D, (total, value) -> total + value, total -> transform({name}, v -> v / total))"
-    return df.withColumn(name, F.expr(scale))
-
-
-def _likeliest(name: str, languages: list[str]) -> Column:
-    return F.get(F.lit(languages), F.array_position(name, F.array_max(name)).cast("int") - 1)
+    An item without any has one row with nulls.
+    """
+    rows, scored = rows.withColumn("candidates", F.lit(None).cast(_CANDIDATES)), 0
+    for block in model.blocks():
+        scored += len(block.languages)
+        is_last = scored == model.size
+        rescore = per_row(partial(_rescored, block=block, keep_text=not is_last))
+        added = f"candidates {_CANDIDATES}" if is_last else f"candidates {_CANDIDATES}, text string"
+        rows = derive_columns(rows, ["text", "candidates"], rescore, added)
+        rows = rows if is_last else stash(rows)
+    odds = "exp({} - array_max(candidates.log_likelihood))".format
+    total = f"aggregate(candidates, 0D, (total, each) -> total + {odds('each.log_likelihood')})"
+    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS item", f"{total} AS total")
+    long = numbered.selectExpr("*", "inline_outer(candidates)")
+    vote = f"{odds('log_likelihood')} / total AS vote"
+    return stash(long.selectExpr("item", "kept", "host", "declared", "language", vote))
+
+
+def _rescored(text: str, earlier: list[dict] | None, block: LanguageBlock, keep_text: bool) -> tuple:
+    scores = {each["language"]: each["log_likelihood"] for each in earlier or ()} | block.score(text)
+    least = max(scores.values(), default=0) - _HOPELESS
+    candidates = [(language, score) for language, score in scores.items() if score > least]
+    return (candidates, text) if keep_text else (candidates,)
+
+
+def _context(votes: DataFrame, model: LanguageModel, prior_votes: float) -> DataFrame:
+    """What the corpus says of each ``host``, ``declared`` tag and ``language`` that some text has together.
+
+    That is the language's share ``overall``, its ``prior`` from the levels above the host, the host's own votes,
+    and ``if_declared``: how likely that language is to carry that tag.
+    """
+    cells = votes.where("vote IS NOT NULL").groupBy("host", "declared", "language").agg(F.sum("vote").alias("vote"))
+    domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host")
+    # Names without a dot share the empty suffix. Texts without an address must not vote there.
+    suffix = F.when(F.col("host") == "", ".").otherwise(F.regexp_extract("host", r"\.([^.]+)$", 1))
+    cells = cells.withColumns({"domain": domain, "suffix": suffix})
+    known = model.languages.selectExpr("language AS declared", "true AS is_known")
+    cells = stash(cells.join(known, "declared", "left"))
+
+    (texts,) = cells.agg(F.zeroifnull(F.sum("vote"))).first()
+    overall = ((1 + F.sum("vote")) / (model.size + texts)).alias("overall")
+    languages = cells.groupBy("language").agg(overall, F.expr("sum(IF(is_known, vote, 0)) AS tagged_votes"))
+    tags = cells.groupBy("declared", "language").agg(F.sum("vote").alias("tag_votes"))
+    context = cells.join(languages, "language").join(tags, ["declared", "language"])
+    for level in ("suffix", "domain", "host"):
+        context = context.join(_tally(cells, level), [level, "language"])
+
+    usual = recode("suffix", {code: language for language, codes in SUFFIXES.items() for code in codes.split()})
+    hinted = model.languages.where(F.col("language").isin(*SUFFIXES)).toDF("usual")
+    leaning = SUFFIX_TRUST * F.expr("int(usual = language)") + (1 - SUFFIX_TRUST) * F.col("overall")
+    # ``hinted`` has at most one row per entry of ``SUFFIXES``.
+    context = context.join(F.broadcast(hinted), usual == F.col("usual"), "left")
+    context = context.withColumn("prior", F.coalesce(leaning, "overall"))
+    for level, below in (("suffix", "domain"), ("domain", "host")):
+        context = context.withColumn("prior", _smoothed(level, f"{below}_votes", F.col(f"{below}_texts"), prior_votes))
+
+    expected = DECLARATION_TRUST * F.expr("int(declared = language)") + (1 - DECLARATION_TRUST) / model.size
+    if_known = (F.col("tag_votes") + prior_votes * expected) / (F.col("tagged_votes") + prior_votes)
+    if_declared = F.when(F.col("is_known"), if_known).otherwise(1.0).alias("if_declared")
+    return context.select("host", "declared", "language", "overall", "prior", "host_votes", "host_texts", if_declared)
+
+
+def _tally(cells: DataFrame, level: str) -> DataFrame:
+    """The votes of each group of a level for each language, and its texts. A window has one row per language."""
+    votes = cells.groupBy(level, "language").agg(F.sum("vote").alias(f"{level}_votes"))
+    return votes.withColumn(f"{level}_texts", F.sum(f"{level}_votes").over(Window.partitionBy(level)))
+
+
+def _smoothed(level: str, own_votes: str, own_texts: Column, prior_votes: float) -> Column:
+    """``prior`` updated by the votes of a level's group less those of the member itself, so that none counts twice."""
+    votes = F.greatest(F.col(f"{level}_votes") - F.col(own_votes), F.lit(0.0))
+    return (votes + prior_votes * F.col("prior")) / (F.col(f"{level}_texts") - own_texts + prior_votes)

@@ -1,7 +1,12 @@
-"""Text likelihoods per language: naive Bayes over hashed letters and letter trigrams."""
+"""Text likelihoods per language: naive Bayes over hashed letters and letter trigrams.
+
+The model is a table of counts, so it may have any number of languages. It is applied in blocks of languages, and
+neither the driver nor a task ever holds more than one block.
+"""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +15,12 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.hashing import uniform_hash
 from formsieve.llm.batches import slices
+from formsieve.sources.scratch import stash
 
 UNDETERMINED = "und"
 
 _FEATURE_BITS = 16
+_FEATURES = 2 * 2**_FEATURE_BITS
 _SMOOTHING = 0.1
 _WINDOW_CHARS = 2**15
 _CODE_POINTS = 0x110000
@@ -29,29 +36,53 @@ _ALPHABET_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Log-probabilities of the features, one row per language, and the letters that any of the languages uses.
+class LanguageBlock:
+    """Log-probabilities of the features, one row per language, and the letters that any language of the model uses."""
 
-    ``unmodelled`` are the labels of the training rows for which the model had no room.
-    """
-
-    languages: tuple[str, ...]
+    languages: list[str]
     log_probabilities: np.ndarray
     is_letter: np.ndarray
     in_alphabet: np.ndarray
-    unmodelled: tuple[str, ...] = ()
 
-    def score(self, text: str) -> list[float] | None:
-        """The log-likelihood of the whole text in each language, less the largest.
+    def score(self, text: str) -> dict[str, float]:
+        """The log-likelihood of the whole text in each language.
 
-        None if it has no letters, or if most of them belong to no alphabet that the model knows.
+        There is none if it has no letters, or if most of them belong to no alphabet that the model knows.
         """
         totals, letters, known = np.zeros(len(self.languages)), 0, 0
         for singles, trigrams in _features(text, self.is_letter):
-            totals += self.log_probabilities.take(np.concatenate([singles, trigrams]), axis=1).sum(axis=1)
+            weights = self.log_probabilities.take(np.concatenate([singles, trigrams]), axis=1)
+            totals += weights.sum(axis=1, dtype=float)
             letters += len(singles)
             known += np.count_nonzero(self.in_alphabet.take(singles))
-        return ((totals - totals.max()) / _OVERCOUNT).tolist() if 2 * known > letters else None
+        return dict(zip(self.languages, (totals / _OVERCOUNT).tolist())) if 2 * known > letters else {}
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """How often each ``language`` has ``seen`` each ``feature``, and the table of the ``size`` languages."""
+
+    counts: DataFrame
+    languages: DataFrame
+    size: int
+    mean_total: float
+    in_alphabet: np.ndarray
+    block_languages: int
+
+    def blocks(self) -> Iterator[LanguageBlock]:
+        """All languages in alphabetical order, ``block_languages`` at a time."""
+        last = ""
+        for _ in range(0, self.size, self.block_languages):
+            rows = self.languages.where(F.col("language") > last).orderBy("language").take(self.block_languages)
+            names, last = [row.language for row in rows], rows[-1].language
+            counts = self.counts.where(F.col("language").between(names[0], last))
+            cells = counts.select(F.array_position(F.lit(names), F.col("language")) - 1, "feature", "seen").toArrow()
+            seen = np.zeros((len(names), _FEATURES))
+            seen[cells[0].to_numpy(), cells[1].to_numpy()] = cells[2].to_numpy()
+            # Counts are scaled to a common total, or unseen features would speak for the least documented language.
+            seen = seen * (self.mean_total / np.maximum(seen.sum(axis=1, keepdims=True), 1)) + _SMOOTHING
+            log_probabilities = np.log(seen / seen.sum(axis=1, keepdims=True), dtype=np.float32)
+            yield LanguageBlock(names, log_probabilities, _letters(), self.in_alphabet)
 
 
 def language_code(tag: Column | str) -> Column:
@@ -59,50 +90,52 @@ def language_code(tag: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(tag, r"^\s*([^\s,;_-]*)", 1)), F.lit(""))
 
 
-def train_language_model(labelled: DataFrame, rows_per_language: int = 3000, max_languages: int = 128) -> LanguageModel:
-    """Fit a model on about ``rows_per_language`` rows of ``text`` for each of the most frequent values of ``lang``.
+def train_language_model(
+    labelled: DataFrame, rows_per_language: int = 3000, block_languages: int = 64
+) -> LanguageModel:
+    """Fit a model on about ``rows_per_language`` rows of ``text`` for every value of ``lang``.
 
-    Rows without text or label teach nothing. If no row has a label, the model knows one language, ``und``.
-    Labels beyond the ``max_languages`` most frequent are listed as ``unmodelled``, so that their rows keep them.
+    Rows without a label or without letters teach nothing. If no row teaches anything, the model knows one
+    language, ``und``, from all texts. Each ``block_languages`` cost one pass over the texts that are to be identified.
     """
-    rows = labelled.select(language_code("lang").alias("lang"), "text")
-    counts = rows.groupBy("lang").count().orderBy(F.isnull("lang"), F.desc("count"), "lang").collect()
-    counts, unmodelled = counts[:max_languages], tuple(lang for lang, _ in counts[max_languages:] if lang)
-    sizes = {lang: size for lang, size in counts if lang} or {None: sum(size for _, size in counts) or 1}
-    labels = sorted(sizes)
-    place = F.lit(1) if None in sizes else F.nullif(F.array_position(F.lit(labels), F.col("lang")), F.lit(0))
-    share = F.get(F.lit([rows_per_language / sizes[label] for label in labels]), "language")
-    sample = rows.select((place - 1).cast("int").alias("language"), "text").dropna()
-    sample = sample.where(uniform_hash(["text"]) < share).distinct()
-
-    is_letter = np.char.isalpha(np.arange(_CODE_POINTS, dtype="<u4").view("<U1"))
-    seen = _count_features(sample, len(labels), is_letter)
-    singles = seen[:, : 2**_FEATURE_BITS]
-    in_alphabet = (singles > _ALPHABET_SHARE * singles.sum(axis=1, keepdims=True)).any(axis=0)
-    # Counts are scaled to a common total, or else unseen features would speak for the least documented language.
-    smoothed = seen * (seen.sum(axis=1).mean() / np.maximum(seen.sum(axis=1, keepdims=True), 1)) + _SMOOTHING
-    log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
-    languages = tuple(label or UNDETERMINED for label in labels)
-    return LanguageModel(languages, log_probabilities, is_letter, in_alphabet, unmodelled)
-
-
-def _count_features(sample: DataFrame, languages: int, is_letter: np.ndarray) -> np.ndarray:
-    """How often each language has each feature. The result's size depends on the number of languages alone."""
-    shape = (languages, 2 * 2**_FEATURE_BITS)
+    rows = labelled.select(language_code("lang").alias("language"), "text")
+    counts = _count_features(rows.where("language IS NOT NULL"), rows_per_language)
+    if counts.isEmpty():
+        counts = _count_features(rows.withColumn("language", F.lit(UNDETERMINED)), rows_per_language)
+        counts = counts.union(labelled.sparkSession.sql(f"SELECT '{UNDETERMINED}', 0L, 0L"))
+
+    is_single = F.col("feature") < 2**_FEATURE_BITS
+    totals = F.sum("seen").alias("total"), F.sum(F.when(is_single, F.col("seen"))).alias("letters")
+    languages = stash(counts.groupBy("language").agg(*totals))
+    used = counts.where(is_single).join(languages, "language").where(F.col("seen") > _ALPHABET_SHARE * F.col("letters"))
+    in_alphabet = np.zeros(2**_FEATURE_BITS, bool)
+    in_alphabet[used.select("feature").distinct().toArrow()[0].to_numpy()] = True
+    size, mean_total = languages.agg(F.count("*"), F.avg("total")).first()
+    return LanguageModel(counts, languages.select("language"), size, mean_total, in_alphabet, block_languages)
+
+
+def _count_features(rows: DataFrame, rows_per_language: int) -> DataFrame:
+    """How often each language has each feature in its sample. A task counts one language at a time."""
+    is_letter = _letters()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(shape, np.uint32)
-        for part in slices(batches, "text"):
-            for language, text in zip(part["language"].to_pylist(), part["text"].to_pylist()):
-                for features in _features(text, is_letter):
-                    np.add.at(seen[language], np.concatenate(features), np.uint32(1))
-        cells = np.flatnonzero(seen)
-        yield pa.record_batch({"cell": cells, "seen": seen.ravel()[cells].astype(np.int64)})
-
-    sums = sample.mapInArrow(count, "cell long, seen long").groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
-    seen = np.zeros(shape, np.float32)
-    seen.ravel()[sums["cell"].to_numpy()] = sums["seen"].to_numpy()
-    return seen
+        examples = (row for part in slices(batches, "text") for row in part.to_pylist())
+        for language, of_language in groupby(examples, lambda row: row["language"]):
+            seen = np.zeros(_FEATURES, np.int64)
+            for row in of_language:
+                for features in _features(row["text"], is_letter):
+                    np.add.at(seen, np.concatenate(features), 1)
+            used = np.flatnonzero(seen)
+            yield pa.record_batch({"language": pa.repeat(language, len(used)), "feature": used, "seen": seen[used]})
+
+    sized = rows.dropna().join(stash(rows.groupBy("language").count()), "language")
+    sample = sized.where(uniform_hash(["text"]) < rows_per_language / F.col("count")).drop("count").distinct()
+    counts = sample.sortWithinPartitions("language").mapInArrow(count, "language string, feature long, seen long")
+    return stash(counts.groupBy("language", "feature").agg(F.sum("seen").alias("seen")))
+
+
+def _letters() -> np.ndarray:
+    return np.char.isalpha(np.arange(_CODE_POINTS, dtype="<u4").view("<U1"))
 
 
 def _features(text: str, is_letter: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,11 +1,13 @@
 """Language identification: held-out accuracy, and each kind of evidence deciding where the text cannot."""
 
+import math
 import random
+from functools import cache
 
 import pytest
 
 from formsieve.llm.jobs import identify_corpus_languages
-from formsieve.llm.language_id import declared_in_markup, identify_languages, keep_identified
+from formsieve.llm.language_id import FLOOR, declared_in_markup, identify_languages, keep_identified
 from formsieve.llm.language_model import train_language_model
 from formsieve.sources.tables import read_table
 from tests.compare import dict_rows, tuples, values
@@ -70,20 +72,71 @@ def test_filtering_relabels_and_leaves_other_columns_alone(spark, model):
     ]
 
 
-def test_languages_beyond_the_model_keep_their_rows_and_labels(spark):
-    labelled = [(text_in(language, seed), language) for language in ("de", "fr") for seed in range(5)]
-    labelled += [(text_in("de", 9), "nl"), ("привет мир", "ru")]
-    rows = [(number, *row) for number, row in enumerate(labelled)]
-    docs = documents(spark, [*rows, (20, "12 + 3", "ru"), (21, None, "nl")])
-    kept = keep_identified(docs, train_language_model(docs, max_languages=2))
-    assert tuples(kept, "doc_id", "text", "lang") == rows
+def test_posteriors_equal_those_of_plain_sums(spark, model):
+    dice, (block,), languages = random.Random(6), model.blocks(), ["de", "fr"]
+    hosts = [None, "wiki", "a.one.com", "b.one.com", "two.com", "a.one.fr", "b.one.fr", "two.fr", "one.it"]
+    texts = [" ".join(dice.choices(["a", "m", NEUTRAL], k=3)) for _ in range(60)] + [text_in("fr", 0)] * 3
+    declared = [*languages, "xx", None]
+    rows = [(f"{number:02}", text, dice.choice(declared), dice.choice(hosts)) for number, text in enumerate(texts)]
+
+    def normalised(weights: dict) -> dict:
+        return {language: weight / sum(weights.values()) for language, weight in weights.items()}
+
+    @cache
+    def vote(text: str) -> dict:
+        scores = block.score(text)
+        return normalised({language: math.exp(score - max(scores.values())) for language, score in scores.items()})
+
+    def votes(voters: list, language: str) -> float:
+        return sum(vote(row[1])[language] for row in voters)
+
+    def within(row: tuple, parts: int) -> list:
+        return [other for other in rows if other[3] and other[3].split(".")[-parts:] == row[3].split(".")[-parts:]]
+
+    def posterior(row: tuple) -> dict:
+        prior = normalised({language: 1 + votes(rows, language) for language in languages})
+        if row[3]:
+            if row[3].endswith(".fr"):
+                prior = {language: 0.7 * (language == "fr") + 0.3 * prior[language] for language in languages}
+            levels = [within(row, 1), within(row, 2), [other for other in rows if other[3] == row[3]], [row]]
+            for group, member in zip(levels, levels[1:]):
+                others = [other for other in group if other not in member]
+                prior = normalised({language: votes(others, language) + 5 * prior[language] for language in languages})
+        weights = {}
+        for language in languages:
+            tags = {tag: votes([other for other in rows if other[2] == tag], language) for tag in languages}
+            if_declared = normalised({tag: tags[tag] + 0.25 + 4.5 * (tag == language) for tag in tags}).get(row[2], 1)
+            weights[language] = vote(row[1])[language] * (prior[language] + FLOOR) * (if_declared + FLOOR)
+        return normalised(weights)
+
+    found = tuples(identify_languages(table(spark, ITEMS, rows), model, ["name"]), "name", "language", "confidence")
+    expected = [posterior(row) for row in rows]
+    assert [row[1] for row in found] == [max(each, key=each.get) for each in expected]
+    assert [row[2] for row in found] == pytest.approx([max(each.values()) for each in expected], abs=1e-8)
+    assert min(row[2] for row in found) < 0.7
+
+
+def test_every_one_of_two_hundred_labels_is_modelled(spark):
+    dice = random.Random(8)
+    alphabets = {f"l{number}": "".join(chr(0x4E00 + 3 * number + at) for at in range(5)) for number in range(200)}
+    labelled = [(None, sentence(dice, 60, letters), label) for label, letters in alphabets.items()]
+    unlabelled = [(number, sentence(dice, 20, letters)) for number, letters in enumerate(alphabets.values())]
+    model = train_language_model(documents(spark, labelled))
+    kept = keep_identified(documents(spark, [*unlabelled, (200, "12 + 3", "l7"), (201, None, "l8")]), model)
+    assert model.size == 200 and tuples(kept, "doc_id", "lang") == list(enumerate(alphabets))
+
+
+def test_no_documents_and_no_pages(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents"))
+    table(spark, "page_id long, url string, html string", []).write.parquet(str(tmp_path / "pages"))
+    assert identify_corpus_languages(spark, str(tmp_path)).isEmpty()
 
 
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_one(spark, model):
     items = table(spark, ITEMS, [("tie", NEUTRAL)])
     assert tuples(identify_languages(items, model, ["name"]), "language", "confidence") == [("de", 0.5)]
     unlabelled = train_language_model(documents(spark, [(1, NEUTRAL)]))
-    assert unlabelled.languages == ("und",) and unlabelled.score(NEUTRAL) == [0.0]
+    assert [list(block.score(NEUTRAL)) for block in unlabelled.blocks()] == [["und"]]
 
 
 def test_declarations_in_markup(spark):
