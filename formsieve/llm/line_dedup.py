@@ -4,8 +4,7 @@ Documents are paired through the hashes of lines that they share, and each pair
 diff. A line that is too short to be a block is also hashed together with its neighbours. A hash only ever
 pairs a document with the first one that holds it, so there are at most three pairs per line, however widely
 a passage is copied. Long documents are paired in overlapping sections, which bounds what a pair carries.
-A short line that many documents hold is a block by itself, and needs no alignment. Texts stay where they are
-until the deletions are joined to them.
+Every deletion comes from an alignment. Texts stay where they are until the deletions are joined to them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,13 +22,17 @@ from formsieve.sources.scratch import stash
 # A new section starts after this many lines.
 _SECTION_STEP = 224
 
+# A line that says something without its neighbours has a letter or digit. It is not indented, and does not end
+# like a statement of a program or the start of a block.
+_STANDS_ALONE = r"(?s)\A(?![ \t])(?=.*[\p{L}\p{N}]).*[^;{}\s]\s*\z"
+
 
 def deduplicate_lines(docs: DataFrame, min_block_chars: int = 30, rare_uses: int = 16) -> DataFrame:
     """``docs`` with each ``text`` less its :func:`repeated_blocks`, and two columns that say what went.
 
     ``removed_lines`` counts the deleted lines and ``copied_from`` lists the ids of the documents that had
     them first. They replace columns of the same names; all other columns and all rows stay. A null or empty
-    text stays as it is, and a whole copy becomes empty.
+    text stays as it is, a whole copy becomes empty, no text is too long, and no rows give no rows.
     """
     blocks = repeated_blocks(docs, min_block_chars, rare_uses)
     deletions = blocks.groupBy("doc").agg(
@@ -47,27 +50,27 @@ def deduplicate_lines(docs: DataFrame, min_block_chars: int = 30, rare_uses: int
 def repeated_blocks(docs: DataFrame, min_block_chars: int = 30, rare_uses: int = 16) -> DataFrame:
     """The blocks that an earlier document has: ``doc``, ``source_id``, ``first_line``, ``last_line``.
 
-    A line that more than ``rare_uses`` documents hold is a block however short it is. Rarer lines may agree
-    by chance, so they count only in aligned blocks of at least ``min_block_chars``. Blocks may overlap.
+    Short lines may agree by chance, so an aligned block counts only from ``min_block_chars``. That floor is waived
+    for boilerplate: a line that stands alone in more than ``rare_uses`` documents, as "All rights reserved." does
+    but a closing brace or an indented statement never. Blocks may overlap.
 
     One shared line that the corpus uses at most ``rare_uses`` times is reason enough to align two documents.
-    A frequent line says little about its neighbours, so it aligns two documents only as part of a run that is long
-    enough to be a block, even if each line of that run first appears elsewhere. No run is too frequent for that.
+    A frequent line says little about its neighbours, so it aligns two documents only if it could be a block, alone
+    or as part of a run, even if each line of that run first appears elsewhere. No run is too frequent for that.
 
     Lines count from 0 and are compared by length and 64-bit hash, without their outer white space. Blank
     lines neither start nor break a block. The document with the smaller id is the earlier one; missing ids
     come last, and equal ids go by a hash of the text. Rows that agree in id and text are one document, and
     repeats inside a document are no blocks.
     """
-    sections = stash(_sections(docs, overlap=min_block_chars))
+    sections = stash(_sections(docs, min_block_chars))
     pairs = _overlapping_pairs(sections, min_block_chars, rare_uses)
     later = sections.selectExpr("section", "doc", "lines")
     earlier = sections.selectExpr("section AS first_section", "doc.doc_id AS source_id", "lines AS source_lines")
     paired = pairs.join(later, "section").join(earlier, "first_section")
-    paired = paired.select("doc", "source_id", "lines", "source_lines")
+    paired = paired.select("doc", "source_id", "lines", "source_lines", "boilerplate")
     schema = T.StructType(paired.schema.fields[:2]).add("first_line", "integer").add("last_line", "integer")
-    aligned = paired.mapInArrow(partial(_align, min_block_chars=min_block_chars), schema)
-    return aligned.unionByName(_common_short_lines(sections, min_block_chars, rare_uses))
+    return paired.mapInArrow(partial(_align, min_block_chars=min_block_chars), schema)
 
 
 def _without_lines(text: str, numbers: str) -> Column:
@@ -79,16 +82,24 @@ def _without_lines(text: str, numbers: str) -> Column:
     return F.transform(F.array(F.split(text, "\n")), join_others)[0]
 
 
-def _sections(docs: DataFrame, overlap: int) -> DataFrame:
+def _sections(docs: DataFrame, min_block_chars: int) -> DataFrame:
     """One row per ``section``, with the ``hash``, ``chars`` and ``number`` of each of its non-blank ``lines``.
 
-    Any run of ``overlap`` lines lies wholly within one section.
+    ``alone`` marks the lines that are too short for a block but stand alone. Sections overlap by enough lines for
+    any shortest block to lie wholly within one.
     """
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    lines = F.transform(
-        trimmed,
-        lambda line, at: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), at.alias("number")),
-    )
+
+    def described(line: Column, number: Column) -> Column:
+        trimmed = F.btrim(line, F.lit(" \t\r"))
+        return F.struct(F.xxhash64(trimmed).alias("hash"), F.length(trimmed).alias("chars"), number.alias("number"))
+
+    def marked(line: Column, text: Column) -> Column:
+        return line.withField("alone", (line["chars"] < min_block_chars) & text.rlike(_STANDS_ALONE))
+
+    def all_lines(texts: Column) -> Column:
+        return F.zip_with(F.transform(texts, described), texts, marked)
+
+    lines, overlap = F.transform(F.array(F.split("text", "\n")), all_lines)[0], min_block_chars
     hashed = docs.select(document_key("text"), F.filter(lines, lambda line: line["chars"] > 0).alias("lines"))
     starts = f"sequence(1, greatest(array_size(lines) - {overlap}, 1), {_SECTION_STEP})"
     sections = f"transform({starts}, at -> slice(lines, at, {_SECTION_STEP + overlap}))"
@@ -96,18 +107,20 @@ def _sections(docs: DataFrame, overlap: int) -> DataFrame:
     return cut.withColumn("section", F.monotonically_increasing_id())
 
 
-def _common_short_lines(sections: DataFrame, min_block_chars: int, rare_uses: int) -> DataFrame:
-    """One block for each later use of a short line that more than ``rare_uses`` documents hold."""
-    uses = sections.selectExpr("doc", f"inline(filter(lines, line -> line.chars < {min_block_chars}))")
-    tally = F.expr("count(*) AS holders"), F.expr("min(doc) AS first")
-    lines = uses.select("hash", "chars", "doc").distinct().groupBy("hash", "chars").agg(*tally)
-    common = stash(lines.where(f"holders > {rare_uses}").drop("holders"))
-    repeats = uses.join(common, ["hash", "chars"]).where("doc != first")
-    return repeats.selectExpr("doc", "first.doc_id AS source_id", "number AS first_line", "number AS last_line")
+def _boilerplate_pairs(sections: DataFrame, rare_uses: int) -> DataFrame:
+    """Each ``section`` with the ``hash`` of each of its boilerplate lines and that line's ``first_section``."""
+    uses = sections.selectExpr("doc", "section", "explode(filter(lines, line -> line.alone).hash) AS hash")
+    holders = uses.groupBy("hash", "doc").agg(F.min("section").alias("section"))
+    lines = holders.groupBy("hash").agg(F.expr("count(*) AS holders"), F.expr("min(struct(doc, section)) AS first"))
+    repeats = uses.join(stash(lines.where(f"holders > {rare_uses}")), "hash").where("doc != first.doc")
+    return repeats.selectExpr("section", "first.section AS first_section", "hash")
 
 
 def _overlapping_pairs(sections: DataFrame, min_block_chars: int, rare_uses: int) -> DataFrame:
-    """Each ``section`` with the ``first_section`` of other documents in which its lines and runs first appear."""
+    """Each ``section`` with the ``first_section`` of other documents in which its lines and runs first appear.
+
+    ``boilerplate`` has the hashes of the boilerplate lines among them.
+    """
     # Each direction has its own seed, or a run would match its mirror image.
     onward, backward = (_shortest_runs(name, min_block_chars, seed) for seed, name in enumerate(["lines", "reversed"]))
     keys = f"concat(transform(lines, line -> struct(line.hash AS hash, line.chars AS chars)), {onward}, {backward})"
@@ -116,7 +129,9 @@ def _overlapping_pairs(sections: DataFrame, min_block_chars: int, rare_uses: int
     shared = uses.groupBy("hash", "chars").agg(*tally)
     shared = stash(shared.where(f"uses > 1 AND (uses <= {rare_uses} OR chars >= {min_block_chars})").drop("uses"))
     repeats = uses.join(shared, ["hash", "chars"]).where("doc != first.doc")
-    return repeats.selectExpr("section", "first.section AS first_section").distinct()
+    pairs = repeats.selectExpr("section", "first.section AS first_section", "NULL AS hash")
+    pairs = pairs.unionByName(_boilerplate_pairs(sections, rare_uses))
+    return pairs.groupBy("section", "first_section").agg(F.collect_set("hash").alias("boilerplate"))
 
 
 def _shortest_runs(lines: str, min_chars: int, seed: int) -> str:
@@ -131,13 +146,14 @@ def _shortest_runs(lines: str, min_chars: int, seed: int) -> str:
 def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, firsts, lasts = [], [], []
-        for row, (later, earlier) in enumerate(zip(_unpack(batch["lines"]), _unpack(batch["source_lines"]))):
-            hashes, chars, numbers = later
+        pairs = zip(_unpack(batch["lines"]), _unpack(batch["source_lines"]), batch["boilerplate"].to_pylist())
+        for row, ((hashes, chars, numbers), earlier, boilerplate) in enumerate(pairs):
             for block in set(common_blocks(list(zip(*earlier[:2])), list(zip(hashes, chars)))):
-                if sum(chars[block.start : block.stop]) >= min_block_chars:
+                is_long = sum(chars[block.start : block.stop]) >= min_block_chars
+                for counted in [block] if is_long else [[line] for line in block if hashes[line] in boilerplate]:
                     rows.append(row)
-                    firsts.append(numbers[block[0]])
-                    lasts.append(numbers[block[-1]])
+                    firsts.append(numbers[counted[0]])
+                    lasts.append(numbers[counted[-1]])
         found = batch.select(["doc", "source_id"]).take(pa.array(rows, pa.int32()))
         found = found.append_column("first_line", pa.array(firsts, pa.int32()))
         yield found.append_column("last_line", pa.array(lasts, pa.int32()))
@@ -145,7 +161,7 @@ def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[
 
 def _unpack(sections: pa.ListArray) -> Iterator[list[list[int]]]:
     """The hashes, lengths and numbers of each section's lines."""
-    fields, start = [field.to_numpy() for field in sections.flatten().flatten()], 0
+    fields, start = [field.to_numpy() for field in sections.flatten().flatten()[:3]], 0
     for length in sections.value_lengths().to_pylist():
         yield [field[start : start + length].tolist() for field in fields]
         start += length

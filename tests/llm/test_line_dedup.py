@@ -78,6 +78,13 @@ def test_a_short_line_goes_by_itself_once_many_documents_hold_it(spark):
     assert found[17:] == [(*row, 0, []) for row in rare]
 
 
+def test_programs_keep_their_braces_and_statements(spark):
+    program = "int f#(int x) {\n  if (x > #) {\n    g(#);\n  }\n  else\n    h(#);\nreturn 0;\n}"
+    programs = [program.replace("#", str(number)) for number in range(40)]
+    docs = documents(spark, [(number, f"{text}\nMIT licence.") for number, text in enumerate(programs)])
+    assert tuples(deduplicate_lines(docs), "doc_id", "text")[1:] == list(enumerate(programs))[1:]
+
+
 def test_a_long_block_of_short_lines_is_found_across_sections(spark):
     lines = [f"{number:03}" for number in range(700)]
     docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(["own", *lines[180:280]]))])
