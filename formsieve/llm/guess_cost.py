@@ -1,16 +1,21 @@
 """How many guesses a password takes, as the cheapest way to cut it into guessable pieces.
 
 After Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (2016). Costs are base-10 logarithms of
-guesses, so they add up along a segmentation, and one pass over the value finds the minimum.
+guesses, so they add up along a segmentation, and one pass over the value finds the minimum. Pieces
+are streamed, so a long value takes only a few numbers per character.
 """
 
+import heapq
 import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, groupby, pairwise
+from collections.abc import Iterator, Mapping
+from itertools import groupby, pairwise
 from math import inf, log10
 from typing import NamedTuple
 
+from formsieve.llm.periodic import Run, shortest_runs
+
 # Much-used passwords and placeholders, the likeliest first.
 COMMON_PASSWORDS = """password admin changeme secret test example your here token key api none null true false todo
     default root user login letmein welcome master dragon monkey football baseball iloveyou sunshine princess shadow
@@ -40,8 +45,9 @@ _DATES = [
     ]
 ]
 
-MIN_WORD, MAX_WORD = 3, 24
-_MIN_WALK, _MAX_PERIOD = 3, 16
+MIN_WORD, _MIN_WALK, _MIN_REPEAT = 3, 3, 2
+
+PATTERNS = ["word", "date", "keyboard_walk", "repeat", "brute_force"]
 
 # Every piece after the first also costs the choice of its pattern.
 JOINT_COST = log10(4)
@@ -61,76 +67,104 @@ def brute_force_cost(character: str) -> float:
     return log10(2 if character in " -_." else 10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
+def spellings(value: str) -> list[str]:
+    """``value`` in lower case, as it stands and with its lookalikes read as letters."""
+    lowered = value.lower() if value.isascii() else "".join(character.lower()[0] for character in value)
+    return list(dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)]))
+
+
 class GuessEstimator:
-    """An attacker who tries the common passwords and then ``words``, in that order."""
+    """An attacker who tries the common passwords and then the words of a dictionary, given by their rank in it."""
 
-    def __init__(self, words: Iterable[str] = ()):
-        ranked = dict.fromkeys([*COMMON_PASSWORDS, *words])
-        self.ranks = {word: rank for rank, word in enumerate(ranked, 1) if MIN_WORD <= len(word) <= MAX_WORD}
-        self._openings = {word[:MIN_WORD] for word in self.ranks}
+    def __init__(self, dictionary: Mapping[str, int] | None = None):
+        self.ranks = {word: len(COMMON_PASSWORDS) + rank for word, rank in (dictionary or {}).items()}
+        self.ranks |= {word: rank for rank, word in enumerate(COMMON_PASSWORDS, 1)}
+        self._lengths = defaultdict(set)
+        for word in self.ranks:
+            self._lengths[word[:MIN_WORD]].add(len(word))
 
     def cheapest(self, value: str) -> tuple[float, list[Piece]]:
-        """The lowest cost of guessing ``value``, and the pieces that give it."""
-        ending_at = defaultdict(list)
-        for piece in self.pieces(value):
-            ending_at[piece.end].append(piece)
-        forced = [0.0, *accumulate(map(brute_force_cost, value))]
-        costs, last_pieces, opening, opening_cost = [-JOINT_COST], [None], 0, inf
-        for end in range(1, len(value) + 1):
-            # Of all places at which a brute-force span could open, only the cheapest so far matters.
-            if costs[end - 1] - forced[end - 1] < opening_cost:
-                opening, opening_cost = end - 1, costs[end - 1] - forced[end - 1]
-            span = Piece(opening, end, "brute_force", forced[end] - forced[opening])
-            best = min([*ending_at.pop(end, ()), span], key=lambda piece: costs[piece.start] + piece.cost)
-            costs.append(costs[best.start] + best.cost + JOINT_COST)
-            last_pieces.append(best)
-        pieces, end = [], len(value)
+        """The lowest cost of guessing ``value``, and the pieces that give it.
+
+        A brute-force span may start anywhere, and a repeat anywhere after the first period of its run. Of all those
+        starts only the cheapest so far matters. Every other piece is offered to its end when its start is reached.
+        """
+        best = _Prefixes(len(value))
+        pieces, runs = self._fixed_pieces(value), sorted(shortest_runs(value), key=_first_end, reverse=True)
+        piece, repeating, span_start, span_cost = next(pieces, None), {}, 0, 0.0
+        for place, character in enumerate(value):
+            while piece and piece.start == place:
+                best.offer(*piece)
+                piece = next(pieces, None)
+            end = place + 1
+            while runs and _first_end(runs[-1]) == end:
+                repeating[runs[-1]] = runs[-1].start + runs[-1].period
+                runs.pop()
+            repeating = {
+                run: min(start, end - max(run.period, _MIN_REPEAT), key=best.costs.__getitem__)
+                for run, start in repeating.items()
+                if end <= run.stop
+            }
+            for run, start in repeating.items():
+                best.offer(start, end, "repeat", log10(run.stop - run.start))
+            if best.costs[place] < best.costs[span_start] + span_cost:
+                span_start, span_cost = place, 0.0
+            span_cost += brute_force_cost(character)
+            best.offer(span_start, end, "brute_force", span_cost)
+        return max(best.costs[-1], 0.0), best.pieces()
+
+    def _fixed_pieces(self, value: str) -> Iterator[Piece]:
+        """All words, keyboard walks and dates in ``value``, by their start."""
+        words = (self._words(value, plain) for plain in spellings(value))
+        walks, dates = (_walks(value, layout) for layout in _LAYOUTS), (_dates(value, *kind) for kind in _DATES)
+        return heapq.merge(*words, *walks, *dates, key=lambda piece: piece.start)
+
+    def _words(self, value: str, plain: str) -> Iterator[Piece]:
+        for start in range(len(value) - MIN_WORD + 1):
+            for length in self._lengths.get(plain[start : start + MIN_WORD], ()):
+                if start + length <= len(value) and (word := plain[start : start + length]) in self.ranks:
+                    written = value[start : start + length]
+                    changes = 1 if written == word.upper() != word else sum(map(str.__ne__, written, word))
+                    yield Piece(start, start + length, "word", log10(self.ranks[word]) + changes * log10(2))
+
+
+class _Prefixes:
+    """For each prefix of a value, the lowest cost found so far and the last piece of that segmentation."""
+
+    def __init__(self, length: int):
+        self.costs = array("d", [-JOINT_COST]) + array("d", [inf]) * length
+        self._starts, self._patterns = array("I", [0]) * (length + 1), bytearray(length + 1)
+
+    def offer(self, start: int, end: int, pattern: str, cost: float) -> None:
+        if (total := self.costs[start] + cost + JOINT_COST) < self.costs[end]:
+            self.costs[end], self._starts[end], self._patterns[end] = total, start, PATTERNS.index(pattern)
+
+    def pieces(self) -> list[Piece]:
+        pieces, end = [], len(self.costs) - 1
         while end:
-            pieces.append(last_pieces[end])
-            end = pieces[-1].start
-        return max(costs[-1], 0.0), pieces[::-1]
-
-    def pieces(self, value: str) -> Iterator[Piece]:
-        """All words, dates, repeats and keyboard walks in ``value``."""
-        yield from self._words(value)
-        yield from _repeats(value)
-        for layout in _LAYOUTS:
-            yield from _walks(value, layout)
-        for pattern, guesses in _DATES:
-            yield from (Piece(*found.span(1), "date", log10(guesses)) for found in pattern.finditer(value))
-
-    def _words(self, value: str) -> Iterator[Piece]:
-        lowered = "".join(character.lower()[0] for character in value)
-        for plain in dict.fromkeys([lowered, lowered.translate(_LOOKALIKES)]):
-            for start in range(len(value)):
-                if plain[start : start + MIN_WORD] in self._openings:
-                    for end in range(start + MIN_WORD, min(start + MAX_WORD, len(value)) + 1):
-                        if rank := self.ranks.get(word := plain[start:end]):
-                            written = value[start:end]
-                            changes = 1 if written == word.upper() else sum(map(str.__ne__, written, word))
-                            yield Piece(start, end, "word", log10(rank * 2**changes))
-
-
-def _repeats(value: str) -> Iterator[Piece]:
-    """Stretches that only repeat what comes just before them, which leaves the period and the count to guess."""
-    for period in range(1, min(_MAX_PERIOD, len(value) // 2) + 1):
-        for start, end in _runs(map(str.__eq__, value, value[period:]), max(period, 2)):
-            yield Piece(start + period, end + period, "repeat", log10(period + end - start))
+            start = self._starts[end]
+            cost = self.costs[end] - self.costs[start] - JOINT_COST
+            pieces.append(Piece(start, end, PATTERNS[self._patterns[end]], cost))
+            end = start
+        return pieces[::-1]
+
+
+def _first_end(run: Run) -> int:
+    """Where the first repeat within a run ends. A repeat leaves only the length of its run to guess."""
+    return run.start + run.period + max(run.period, _MIN_REPEAT)
+
+
+def _dates(value: str, pattern: re.Pattern, guesses: int) -> Iterator[Piece]:
+    return (Piece(*found.span(1), "date", log10(guesses)) for found in pattern.finditer(value))
 
 
 def _walks(value: str, layout: dict[str, tuple[int, int]]) -> Iterator[Piece]:
     """Runs of neighbouring keys, which leave the first key, the length and each turn to guess."""
-    steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(map(layout.get, value))]
-    for start, end in _runs((step in _NEIGHBOUR_STEPS for step in steps), _MIN_WALK - 1):
-        turns = sum(before != after for before, after in pairwise(steps[start:end]))
-        cost = log10(len(layout) * (end + 1 - start)) + turns * log10(len(_NEIGHBOUR_STEPS))
-        yield Piece(start, end + 1, "keyboard_walk", cost)
-
-
-def _runs(flags: Iterable[bool], shortest: int) -> Iterator[tuple[int, int]]:
-    start = 0
-    for flag, run in groupby(flags):
-        length = len(list(run))
-        if flag and length >= shortest:
-            yield start, start + length
-        start += length
+    steps, start = (a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(map(layout.get, value))), 0
+    for is_walk, run in groupby(steps, _NEIGHBOUR_STEPS.__contains__):
+        straights = array("I", (sum(1 for _ in straight) for _, straight in groupby(run)))
+        keys = sum(straights) + 1
+        if is_walk and keys >= _MIN_WALK:
+            cost = log10(len(layout) * keys) + (len(straights) - 1) * log10(len(_NEIGHBOUR_STEPS))
+            yield Piece(start, start + keys, "keyboard_walk", cost)
+        start += keys - 1

@@ -20,7 +20,7 @@ from formsieve.llm.near_dedup import near_duplicate_classes
 from formsieve.llm.neighbours import build_index, search
 from formsieve.llm.prefix_trie import PrefixTrie, build_prefix_trie, ordered_turns
 from formsieve.llm.reply_trees import as_reply_chains, format_reply_trees
-from formsieve.llm.secret_scan import FORMS, frequent_words, scan_secrets
+from formsieve.llm.secret_scan import FORMS, corpus_dictionary, scan_secrets
 from formsieve.llm.token_counts import count_tokens
 from formsieve.llm.vector_codes import compress_vectors
 from formsieve.operators.skew import join_group_aggregates, spread
@@ -103,7 +103,7 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return scan_secrets(docs, frequent_words(docs)).select(
+    return scan_secrets(docs, corpus_dictionary(docs)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in FORMS),
         F.sha2(listed(of_kind(*FORMS)), 256).alias("base_sha256"),

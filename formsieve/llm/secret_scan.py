@@ -7,7 +7,6 @@ hexadecimal string. Beyond those, any value that stands where a credential would
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsieve.functions.hashing import fingerprint
-from formsieve.llm.batches import derive_columns
+from formsieve.llm.batches import derive_columns, per_row
 from formsieve.llm.columns import or_empty
-from formsieve.llm.guess_cost import MAX_WORD, MIN_WORD, GuessEstimator
+from formsieve.llm.dictionary import rank_words, with_known_words
+from formsieve.llm.guess_cost import GuessEstimator
 from formsieve.sources.scratch import stash
 
 # Per kind, the pattern whose last group is the secret value, and the least length of that value.
@@ -28,7 +28,6 @@ FORMS = {
 }
 HARD_TO_GUESS = "password"
 
-_KINDS = [*FORMS, HARD_TO_GUESS]
 _COMPILED_FORMS = {kind: (re.compile(pattern, re.ASCII), shortest) for kind, (pattern, shortest) in FORMS.items()}
 
 _NAMES = r"pass(?:word|wd|wort|phrase|code)|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[ _-]?key"
@@ -50,67 +49,83 @@ _ANY_SIGN = "|".join([*(pattern for pattern, _ in FORMS.values()), rf"(?i:{_NAME
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
-_SPANS = "spans array<struct<kind: string, start: long, end: long, guesses_log10: double, patterns: array<string>>>"
+_FOUND = """formed array<struct<kind: string, start: long, end: long, guesses_log10: double, patterns: array<string>>>,
+    placed array<struct<start: long, end: long, value: string>>"""
 
 
-def frequent_words(docs: DataFrame, size: int = 30_000) -> list[str]:
-    """The ``size`` most frequent lower-cased words of all texts, ties in alphabetical order, as a dictionary.
+def corpus_dictionary(docs: DataFrame) -> DataFrame:
+    """Every ``word`` of all texts with its ``rank``. See :func:`formsieve.llm.dictionary.rank_words`.
 
     No secret may pass for a word by being leaked. So copies of a text count once, and a text does not count
     for any word that it has in a credential's place.
     """
-    prose = derive_columns(_distinct_texts(docs), ["text"], _without_credentials, "text string")
-    words = prose.select(F.explode(F.regexp_extract_all("text", F.lit(rf"\p{{L}}{{{MIN_WORD},}}"), 0)).alias("word"))
-    counts = stash(words.where(F.length("word") <= MAX_WORD).groupBy(F.lower("word")).count().toDF("word", "uses"))
-    # Without a floor, every partition would send its own best ``size`` words to be merged.
-    levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).take(size)
-    reached = zip(levels, accumulate(words_there for _, words_there in levels))
-    floor = next((level.uses for level, total in reached if total >= size), 0)
-    return [word for word, _ in counts.where(F.col("uses") >= floor).orderBy(F.desc("uses"), "word").take(size)]
+    return rank_words(derive_columns(_distinct_texts(docs), ["text"], _without_credentials, "text string"))
 
 
 def scan_secrets(
     docs: DataFrame,
-    dictionary: Sequence[str] = (),
+    dictionary: DataFrame | None = None,
     keep: Sequence[Column | str] = ("doc_id",),
     min_guesses_log10: float = 7.0,
 ) -> DataFrame:
     """The columns ``keep`` and the ``spans`` of the secrets in each row's whole ``text``.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the ``guesses_log10`` of its
-    value, and the ``patterns`` in that value's cheapest segmentation. Spans go by start and then by kind. A
-    value outside the :data:`FORMS` gets the kind ``password`` if it costs at least ``min_guesses_log10``
-    to an attacker who knows ``dictionary``, a list of words with the likeliest first.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans go by start and then by kind.
+    A value outside the :data:`FORMS` gets the kind ``password`` if it costs at least ``min_guesses_log10`` to an
+    attacker who knows the whole ``dictionary``, a table of each ``word`` with its ``rank``. Such a span also has
+    the ``guesses_log10`` of its value and the ``patterns`` in that value's cheapest segmentation.
 
-    A null or empty text has no spans. Every row gives one row, also a repeated one, and nothing is shuffled.
+    Only the values are shuffled, and each distinct one is priced once. A null or empty text has no spans, and no
+    text or value is too long. Every row gives one row, also a repeated one, and no rows give none. Other columns
+    are ignored whatever their names.
     """
-    estimator = GuessEstimator(dictionary)
 
-    def scan(texts: pa.Array) -> list[list]:
+    def scan(texts: pa.Array) -> Iterator[tuple]:
         suspects = zip(texts, pc.match_substring_regex(texts, _ANY_SIGN).to_pylist())
-        return [[find_spans(text.as_py(), estimator, min_guesses_log10) if sign else [] for text, sign in suspects]]
+        return zip(*(_find(text.as_py()) if sign else ([], []) for text, sign in suspects))
 
     texts = docs.select(F.struct(*keep).alias("kept"), or_empty("text"))
-    return derive_columns(texts, ["text"], scan, _SPANS).select("kept.*", "spans")
+    found = stash(derive_columns(texts, ["text"], scan, _FOUND).withColumn("item", F.monotonically_increasing_id()))
+    placed = found.selectExpr("item", "inline(placed)")
+    hard = stash(_priced(placed.select("value").distinct(), dictionary).where(F.col("cost") >= min_guesses_log10))
+    span = F.struct(F.lit(HARD_TO_GUESS), "start", "end", "cost", "patterns")
+    spans = F.collect_list(span).cast(found.schema["formed"].dataType).alias("passwords")
+    together = found.join(placed.join(hard, "value").groupBy("item").agg(spans), "item", "left")
+    return together.select("kept.*", _in_order(F.expr("concat(formed, coalesce(passwords, array()))")).alias("spans"))
+
+
+def _find(text: str) -> tuple[list[tuple], list[tuple]]:
+    """The spans that have one of the forms, and the other values in a credential's place with their spans."""
+    formed, covered = [], bytearray(len(text))
+    for kind, found in _formed(text):
+        formed.append((kind, *found.span(), None, None))
+        covered[found.start() : found.end()] = b"\1" * (found.end() - found.start())
+    placed = []
+    for found in _CONTEXT.finditer(text):
+        (start, end), value = found.span(found.lastindex), found[found.lastindex]
+        if 0 in covered[start:end] and not _INDIRECT.fullmatch(value):
+            placed.append((start, end, value))
+    return formed, placed
 
 
-def find_spans(text: str, estimator: GuessEstimator, min_guesses_log10: float) -> list[tuple]:
-    """The spans of one text, as tuples in the order of their fields."""
+def _priced(values: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    def price(value: str, words: list[dict] | None) -> tuple:
+        cost, pieces = GuessEstimator({each["word"]: each["rank"] for each in words or ()}).cheapest(value)
+        return value, cost, list(dict.fromkeys(piece.pattern for piece in pieces))
 
-    def priced(kind: str, start: int, end: int, value: str) -> tuple:
-        cost, pieces = estimator.cheapest(value)
-        return kind, start, end, cost, list(dict.fromkeys(piece.pattern for piece in pieces))
+    if dictionary is None:
+        dictionary = values.sparkSession.sql("SELECT '' AS word, 0L AS rank LIMIT 0")
+    added = "value string, cost double, patterns array<string>"
+    return derive_columns(with_known_words(stash(values), dictionary), ["value", "words"], per_row(price), added)
 
-    spans, covered = [], bytearray(len(text))
-    for kind, found in _formed(text):
-        spans.append(priced(kind, *found.span(), found[1]))
-        covered[found.start() : found.end()] = b"\1" * len(found[0])
-    for found in _CONTEXT.finditer(text):
-        (start, end), value = found.span(found.lastindex), found[found.lastindex]
-        if not all(covered[start:end]) and not _INDIRECT.fullmatch(value):
-            if (span := priced(HARD_TO_GUESS, start, end, value))[3] >= min_guesses_log10:
-                spans.append(span)
-    return sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0])))
+
+def _in_order(spans: Column) -> Column:
+    kinds = [*FORMS, HARD_TO_GUESS]
+
+    def place(span: Column) -> Column:
+        return span["start"] * len(kinds) + F.array_position(F.lit(kinds), span["kind"])
+
+    return F.array_sort(spans, lambda one, other: F.signum(place(one) - place(other)).cast("int"))
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:

@@ -4,18 +4,20 @@ import random
 import re
 from functools import cache
 from hashlib import sha256
+from itertools import combinations
+from math import log10
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formsieve.llm.guess_cost import JOINT_COST, GuessEstimator, brute_force_cost
+from formsieve.llm.guess_cost import COMMON_PASSWORDS, JOINT_COST, GuessEstimator, brute_force_cost
 from formsieve.llm.jobs import find_secrets
-from formsieve.llm.secret_scan import frequent_words, scan_secrets
+from formsieve.llm.secret_scan import corpus_dictionary, scan_secrets
 from tests.compare import tuples
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, words
 
-ESTIMATOR = GuessEstimator(["horse", "battery"])
+ESTIMATOR = GuessEstimator({"horse": 1, "battery": 2})
 
 PLAIN_FORMS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -38,19 +40,44 @@ def test_segmentations(value, expected):
     assert [(value[piece.start : piece.end], piece.pattern) for piece in ESTIMATOR.cheapest(value)[1]] == expected
 
 
-@settings(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "Adm1n", "qwe", "2001", "aa", "7", "#", "İ"]), min_size=1, max_size=6))
+def plain_pieces(value: str, ranks: dict[str, int]) -> list[tuple[int, int, float]]:
+    """Every stretch with each cost that it can have. ``value`` has no capitals, and no walk or date but these."""
+    pieces = []
+    for start, end in combinations(range(len(value) + 1), 2):
+        text = value[start:end]
+        costs = [sum(map(brute_force_cost, text))]
+        costs += [log10(guesses) for known, guesses in (ranks | {"iop": 94 * 3, "2064": 200}).items() if text == known]
+        for period in range(1, min(start, len(text)) + 1):
+            if len(text) > 1 and text == value[start - period : end - period]:
+                first, last = start - period, end
+                while first and value[first - 1] == value[first - 1 + period]:
+                    first -= 1
+                while last < len(value) and value[last] == value[last - period]:
+                    last += 1
+                costs.append(log10(last - first))
+        pieces += [(start, end, cost) for cost in costs]
+    return pieces
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(["żéż", "żéżéñ", "ñiopñ", "é2064é", "ż", "é", "ññ", "İ"]), min_size=1, max_size=12))
 def test_the_cost_is_the_least_of_all_segmentations(parts):
-    value = "".join(parts)
-    pieces = list(ESTIMATOR.pieces(value))
+    value, ranks = "".join(parts), {"żéż": 1, "żéżéñ": 900, "éññ": 40}
+    pieces = plain_pieces(value, {word: len(COMMON_PASSWORDS) + rank for word, rank in ranks.items()})
 
     @cache
-    def least(start):
-        steps = [(end, sum(map(brute_force_cost, value[start:end]))) for end in range(start + 1, len(value) + 1)]
-        steps += [(piece.end, piece.cost) for piece in pieces if piece.start == start]
-        return min((cost + JOINT_COST + least(end) for end, cost in steps), default=-JOINT_COST)
+    def least(at: int) -> float:
+        return min((cost + JOINT_COST + least(end) for start, end, cost in pieces if start == at), default=-JOINT_COST)
 
-    assert ESTIMATOR.cheapest(value)[0] == pytest.approx(least(0))
+    cost, chosen = GuessEstimator(ranks).cheapest(value)
+    assert cost == pytest.approx(least(0)) == sum(piece.cost + JOINT_COST for piece in chosen) - JOINT_COST
+
+
+@pytest.mark.parametrize("unit", ["changemetestkey", "changemeadmintest", "".join(words(random.Random(1), 40))[:100]])
+def test_repeats_of_any_period_cost_only_their_length(unit):
+    (once, _), (thrice, pieces) = ESTIMATOR.cheapest(unit), ESTIMATOR.cheapest(unit * 3)
+    assert thrice == pytest.approx(once + JOINT_COST + log10(3 * len(unit)))
+    assert pieces[-1][:3] == (len(unit), 3 * len(unit), "repeat")
 
 
 def test_values_in_context_count_only_if_they_are_hard_to_guess(spark):
@@ -64,8 +91,8 @@ def test_values_in_context_count_only_if_they_are_hard_to_guess(spark):
         "k7#Vq2x! stands in no context": [],
     }
     docs = documents(spark, list(enumerate([*cases, "Unremarkable " * 9])))
-    dictionary = frequent_words(docs, 1)
-    assert dictionary == ["unremarkable"]
+    dictionary = corpus_dictionary(docs).where("rank = 1")
+    assert tuples(dictionary) == [("unremarkable", 1)]
     for (_, spans), (text, secrets) in zip(tuples(scan_secrets(docs, dictionary)), cases.items()):
         assert [text[span["start"] : span["end"]] for span in spans] == secrets
         assert all(span["kind"] == "password" for span in spans)
@@ -83,7 +110,25 @@ def test_a_password_of_letters_is_found_however_often_it_is_copied(spark, tmp_pa
 
 def test_copies_of_a_text_count_once_in_the_dictionary(spark):
     docs = documents(spark, list(enumerate(["copied"] * 9 + ["usual words", "usual", None])))
-    assert frequent_words(docs) == ["usual", "copied", "words"]
+    assert tuples(corpus_dictionary(docs)) == [("copied", 3), ("usual", 1), ("words", 3)]
+
+
+def test_the_rarest_and_longest_words_are_known_too(spark):
+    # These values are made up for the test. The first two are also used as plain words.
+    dice = random.Random(2)
+    rare, long, unknown = "zqxwvyruts", "".join(words(dice, 9, "qrstuvwxyz")), "".join(words(dice, 9, "qrstuvwxyz"))
+    prose = " ".join([*words(dice, 50_000) * 2, rare, long])
+    values = [rare, long.title(), long[:-1] + "a", unknown]
+    docs = documents(spark, list(enumerate([*(f"pwd: {value}" for value in values), prose])))
+    assert [len(spans) for _, spans in tuples(scan_secrets(docs, corpus_dictionary(docs)))] == [0, 0, 1, 1, 0]
+
+
+def test_huge_values(spark):
+    texts = ["0f" * 10_000_000, "pwd: " + "?" * 200_000, "pwd: " + "#".join(words(random.Random(3), 5000))]
+    found = tuples(scan_secrets(documents(spark, list(enumerate(texts)))))
+    kinds = [[(span["kind"], span["end"]) for span in spans] for _, spans in found]
+    assert kinds == [[("hex", 20_000_000)], [("password", 200_005)], [("password", len(texts[2]))]]
+    assert found[1][1][0]["guesses_log10"] == pytest.approx(brute_force_cost("?") + JOINT_COST + log10(200_000))
 
 
 def test_fixed_forms_equal_plain_matching_on_odd_rows(spark, tmp_path):
@@ -108,4 +153,4 @@ def test_fixed_forms_equal_plain_matching_on_odd_rows(spark, tmp_path):
 
 def test_no_documents(spark):
     docs = documents(spark, [])
-    assert frequent_words(docs) == [] and scan_secrets(docs).isEmpty()
+    assert scan_secrets(docs, corpus_dictionary(docs)).isEmpty()
