@@ -2,7 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 All but the last return the columns that they were given. A stage reads its input more than once, so
-:func:`run` stores each result as Parquet in the shared checkpoint folder. No documents give no rows.
+:func:`run` stores each result as Parquet in the shared checkpoint folder.
+
+Every stage reads whole texts of any length, is not disturbed by further columns whatever their names, and gives no
+rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +25,20 @@ from formsieve.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Correct or fill in ``lang``. Documents go if they are null, have no letters or are in no clear language."""
+    """Correct or fill in ``lang``. Documents go if they are null, have no letters or are in no clear language.
+
+    A long text is scored whole, and a tie goes to the first language in the alphabet. Repeated rows all stay or
+    all go, and other columns pass through under their own names.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, and recount ``n_chars`` where any were deleted.
 
-    A document that this leaves blank goes. Any other stays, also one whose text is null or empty.
+    A document that this leaves blank goes. Any other stays, also one whose text is null or empty. The smaller id
+    is the earlier, and equal ids go by a hash of the text. Rows that repeat both are one document and all stay.
+    A long text is aligned in sections, and other columns pass through under their own names.
     """
     rows = packed(docs, F.col("doc_id"), F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = deduplicate_lines(rows).where(r"removed_lines = 0 OR text RLIKE '\\S'")
@@ -41,18 +50,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each class of documents that share 80% of their five-word shingles.
 
-    Documents without words or without an id are like no other, and stay.
+    Documents without words or without an id are like no other, and stay. The smallest id of a class wins, and rows
+    that repeat an id all stay or all go. A long text is shingled whole, and other columns pass through under their
+    own names.
     """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: up to three times, and never if it has no words."""
+    """Each document as often as the mix of sources takes it: up to three times, and never if it has no words.
+
+    Null is a source of its own. Ties between sources go by name and those between documents by a seeded hash, so
+    reruns agree. A repeated row counts each time, a long text is taken whole or not at all, and other columns pass
+    through under their own names.
+    """
     return mixed_documents(docs, plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number and a digest of the text decoded from them. A null text has no tokens."""
+    """Each row's token ids, their number and a digest of the text decoded from them. A null text has no tokens.
+
+    Every row gives one row, also a repeated one, and a long text is encoded whole. Merges are ranked, so there are
+    no ties. Of the other columns only ``doc_id``, ``lang`` and ``source`` are read.
+    """
     encoded = encode_texts(spread(docs), load_vocabulary(), ["doc_id", "lang", "source"], decode=True)
     digests = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return encoded.withColumns(digests).drop("decoded")
