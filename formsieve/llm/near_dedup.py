@@ -5,9 +5,12 @@
    instead of all pairs, and it settles nearly all buckets.
 3. A hub may be unlike members that are like each other. So a bucket stays open while its other members lie
    in several classes. Those who have too many shingles of their own to link to another class leave it,
-   and the rest draw further stars, whose edges must first pass an exact test on small bitmaps. No bucket
-   is capped: any two members end in one class, or have been compared, or are proven too different. The
-   price is that a member which narrowly misses a large class is tested against each of its bitmaps.
+   and the rest draw a second star, around the most typical member of the largest class.
+4. What is open even then is split by its rarest shingles. Two linked sets must share one of those, so no link
+   is lost, and documents that only have a template in common never meet.
+
+From step 3 on, an edge must first pass exact tests on sizes and on small bitmaps. No pair is compared twice,
+and no bucket is capped: any two members end in one class, or have been compared, or are proven too different.
 
 What is known of a bucket is aggregated before any shuffle, and joined back in a way that lets adaptive
 execution split a bucket of any size.
@@ -19,7 +22,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsieve.llm.batches import derive_columns, list_array, per_row, slices
@@ -30,8 +33,10 @@ from formsieve.operators.components import connected_components
 from formsieve.operators.joins import inner_join
 from formsieve.sources.scratch import stash
 
-# Open buckets draw this many times more stars each round, up to the most that Spark picks before a shuffle.
-_HUB_GROWTH, _MAX_HUBS = 64, 1000
+# The holders of a rare shingle are dealt into fragments of about this many, which different tasks take.
+_FRAGMENT_MEMBERS = 256
+
+_DESCRIPTION = ["root", "size", "reach", "parities"]
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, seed: int = 0) -> DataFrame:
@@ -84,20 +89,21 @@ def _link_buckets(members: DataFrame, texts: DataFrame, width: int, percent: int
     confirm = partial(_confirm, texts=texts, width=width, percent=percent)
 
     members = members.where("node != hub")
-    roots = connected_components(confirm(members))
+    compared = stash(_edges(members))
+    roots = connected_components(confirm(compared))
     members = _open_buckets(members.selectExpr("bucket", "node", "size", f"size * 100 div {percent} AS reach"), roots)
     if members.isEmpty():
         return roots
-    members, stars = _with_bounds(members, texts, width, percent), 1
+    members = _with_bounds(members, texts, width, percent)
     differences = " + ".join(f"bit_count(parities[{word}] ^ hub_parities[{word}])" for word in range(PARITY_WORDS))
     possible = f"""root != hub_root AND size <= hub_reach AND hub_size <= reach
         AND ({differences}) * {100 + percent} <= (size + hub_size) * {100 - percent}"""
-    while not (members := _open_buckets(members, roots)).isEmpty():
-        stars = min(stars * _HUB_GROWTH, _MAX_HUBS)
-        hubs = stash(_choose_hubs(members, stars))
-        if not (links := stash(confirm(members.join(hubs, "bucket").where(possible)))).isEmpty():
-            roots = connected_components(roots.union(links))
-        members = members.join(hubs.selectExpr("bucket", "hub AS node"), ["bucket", "node"], "anti")
+    for pair_up in (_typical_stars, partial(_rare_shingle_pairs, texts=texts, width=width, percent=percent)):
+        if (members := _open_buckets(members, roots)).isEmpty():
+            break
+        edges = stash(_edges(pair_up(members).where(possible)).join(compared, ["high", "low"], "anti"))
+        if not edges.isEmpty():
+            roots, compared = connected_components(roots.union(confirm(edges))), compared.union(edges)
     return roots
 
 
@@ -149,23 +155,72 @@ def _holders(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         yield pa.record_batch({"shingle": distinct, "root": pa.array(roots[starts], mask=~alone), "nodes": holders})
 
 
-def _choose_hubs(members: DataFrame, stars: int) -> DataFrame:
-    """The ``stars`` most typical members of each bucket's largest class, and as many of all its other members.
+def _typical_stars(members: DataFrame) -> DataFrame:
+    """Each member with its bucket's ``hub``: the member of the largest class with the fewest shingles of its own."""
+    typical = F.max_by(_as_hub(), F.expr("struct(reach - size, ~node)")).alias("typical")
+    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("count"), typical)
+    hubs = classes.groupBy("bucket").agg(F.expr("max_by(typical, struct(count, root)) AS typical"))
+    return inner_join(members, hubs.select("bucket", "typical.*"), ["bucket"])
+
+
+def _rare_shingle_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of a member and a ``hub`` of different classes that share a group of their :func:`_rarest_shingles`.
+
+    The members of a group's largest class are never paired with each other. Two members that also share the group
+    before this one have met there, and are passed over.
+    """
+    described = stash(members.select("node", "root", "size", "parities").distinct())
+    classed = texts.join(described.select("node", "root").distinct(), "node")
+    holders = stash(_rarest_shingles(classed, width, percent))
+    smallest = holders.groupBy("group").agg(F.min("size").alias("smallest"))
+    holders = stash(inner_join(holders, smallest, ["group"]).where("reach >= smallest"))
+    groups = holders.groupBy("group", "root").count().groupBy("group").agg(
+        F.expr("IF(count(*) > 1, max(struct(count, root)).root, NULL) AS largest"),
+        F.ceil(F.sum("count") / _FRAGMENT_MEMBERS).alias("fragments"),
+    )
+    holders = inner_join(holders, groups.dropna(), ["group"]).join(described, ["node", "root", "size"])
+    # The largest class takes the negative fragments. Any other member visits those and all up to its own.
+    fragment = "pmod(xxhash64(node), fragments) - IF(root = largest, fragments, 0)"
+    holders = stash(holders.withColumn("own", F.expr(fragment)))
+    hubs = holders.withColumn("hub", _as_hub()).selectExpr("group", "own AS fragment", "before AS hub_before", "hub.*")
+    visitors = holders.where("root != largest").selectExpr("*", "explode(sequence(-fragments, own)) AS fragment")
+    met = visitors.join(hubs, ["group", "fragment"])
+    return met.where("(fragment < own OR hub < node) AND (before = hub_before) IS NOT TRUE")
+
+
+def _rarest_shingles(classed: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each text, the groups of shingles that can be the rarest that it shares with a linked text of another class.
 
-    The former gather stragglers. The latter use up the outsiders, after which the bucket is settled.
+    Shingles that the same texts hold are one ``group``, and those that just one class holds are left out. If a group
+    is the rarest that two texts share, they share at most it and what follows it, which limits their ``reach``.
     """
-    classes = members.groupBy("bucket", "root").count()
-    largest = classes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"))
-    sided = inner_join(members, largest, ["bucket"]).withColumn("inside", F.expr("root = largest"))
-    typical_first = Window.partitionBy("bucket", "inside").orderBy(F.expr("size - reach"), "node")
-    hubs = sided.withColumn("place", F.row_number().over(typical_first)).where(F.col("place") <= stars)
-    described = (f"{name} AS hub_{name}" for name in ("root", "size", "reach", "parities"))
-    return hubs.selectExpr("bucket", "node AS hub", *described)
-
-
-def _confirm(edges: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The edges from ``node`` to ``hub`` whose full shingle sets are similar enough."""
-    pairs = edges.selectExpr("greatest(node, hub) AS high", "least(node, hub) AS low").distinct()
+    hashes = per_row(lambda text: (shingle_hashes(text, width).view(np.int64),))
+    sets = derive_columns(classed.withColumn("item", F.xxhash64("node", "text")), ["text"], hashes, "set array<long>")
+    sets = stash(sets.withColumn("size", F.size("set").cast("long")))
+    uses = sets.selectExpr("item", "root", "explode(set) AS shingle")
+    tally = "count(*) AS holders", "bit_xor(item) AS group", "min(root) != max(root) AS spread"
+    spread = uses.groupBy("shingle").agg(*map(F.expr, tally)).where("spread")
+    groups = spread.groupBy("holders", "group").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+
+    # A window has at most one row per shingle of one text.
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("holders"), "group")
+    remaining, before = F.sum("weight").over(commonest_first), F.lead("group").over(commonest_first)
+    held = uses.drop("root").join(stash(groups), "shingle").withColumns({"remaining": remaining, "before": before})
+    reach = f"remaining * {100 + percent} div {percent} - size AS reach"
+    bounded = held.join(sets.drop("set"), "item").selectExpr("group", "before", "node", "root", "size", reach)
+    return bounded.where(f"100 * reach >= {percent} * size")
+
+
+def _as_hub() -> Column:
+    return F.struct(F.col("node").alias("hub"), *(F.col(name).alias(f"hub_{name}") for name in _DESCRIPTION))
+
+
+def _edges(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("greatest(node, hub) AS high", "least(node, hub) AS low").distinct()
+
+
+def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` of a ``high`` and a ``low`` node whose full shingle sets are similar enough."""
     pairs = pairs.join(texts.toDF("high", "high_text"), "high").join(texts.toDF("low", "low_text"), "low")
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,6 +58,42 @@ def test_no_link_is_lost_even_if_all_documents_share_one_bucket(spark, monkeypat
     assert tuples(near_duplicate_classes(documents(spark, list(enumerate(texts))), 3, 85)) == brute_force(texts, 3, 85)
 
 
+def templated(count: int, choices: int = 50) -> list[str]:
+    """A template of 200 words in which ten vary. Some texts differ from another in four, and as many in six."""
+    dice = np.random.default_rng(count)
+    template, picks = words(random.Random(0), 200), dice.integers(choices, size=(count, 10))
+    picks[::10, :6] = picks[5::10, :6]
+    picks[::20, 4:6] += choices
+    filled = ({10 + 19 * slot: f"v{slot}x{pick}" for slot, pick in enumerate(row)} for row in picks)
+    return [" ".join(own.get(place, word) for place, word in enumerate(template)) for own in filled]
+
+
+def pair_work(spark, monkeypatch, texts: list[str]) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """The classes, the pairs that rare shingles bring together, and the pairs that are compared on full sets."""
+    met, compared, pair_up, confirm = [], [], near_dedup._rare_shingle_pairs, near_dedup._confirm
+
+    def note_and_pair_up(*arguments, **options):
+        met.extend(tuples(pairs := pair_up(*arguments, **options), "node", "hub"))
+        return pairs
+
+    def note_and_confirm(pairs, **options):
+        compared.extend(tuples(pairs))
+        return confirm(pairs, **options)
+
+    monkeypatch.setattr(near_dedup, "_rare_shingle_pairs", note_and_pair_up)
+    monkeypatch.setattr(near_dedup, "_confirm", note_and_confirm)
+    return tuples(near_duplicate_classes(documents(spark, list(enumerate(texts))), 3, 85)), met, compared
+
+
+def test_documents_that_share_only_a_template_hardly_meet(spark, monkeypatch):
+    texts = templated(1000)
+    monkeypatch.setattr(near_dedup, "_FRAGMENT_MEMBERS", 4)
+    classes, met, compared = pair_work(spark, monkeypatch, texts)
+    assert classes == brute_force(texts, 3, 85) and sum(not kept for *_, kept in classes) >= 50
+    assert len(compared) == len(set(compared)) < 20 * len(texts)
+    assert 0 < len(met) < 0.12 * len(texts) * (len(texts) - 1) / 2
+
+
 @pytest.mark.parametrize("size", [12, 100, 3000])
 def test_densified_signatures_estimate_similarity(size):
     dice, hasher, agreement = random.Random(size), OnePermutationHasher(0.8), []
