@@ -1,6 +1,6 @@
 """Watching how submissions arrive: late, or in bursts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,7 +8,7 @@ from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.functions.columns import col
 from formsieve.functions.dates import epoch_seconds, seconds_between
 from formsieve.operators.edits import changed_rows
-from formsieve.operators.joins import inner_join, matching_part
+from formsieve.operators.joins import anti_join, inner_join, matching_part
 from formsieve.operators.submissions import label_submissions
 from formsieve.sources import files
 from formsieve.sources.keyed_table import KeyedTable, range_part, touched_parts
@@ -22,10 +22,10 @@ from formsieve.streaming.submissions import replay_checklists
 BURST_GAP_SECONDS = 600
 
 # The layout of the stored tables, which must not change while a stream's folder is in use.
-OBSERVERS_PER_PART = 1024
+SECONDS_PER_PART = 28 * 86_400
 
 _SLOT = ["observer_id", "slot"]
-_SLOT_FORM = [*_SLOT, "_uuid"]
+_BURST = ["observer_id", "burst_start"]
 
 
 def daily_uploads(checklists: DataFrame) -> DataFrame:
@@ -40,60 +40,65 @@ def daily_uploads(checklists: DataFrame) -> DataFrame:
     )
 
 
-def upload_slots(uploads: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """The uploads of each form by each observer, in time slots as long as the gap that ends a burst.
+def with_burst_start(uploads: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Give each upload the ``burst_start`` of its burst, which may be itself alone.
 
-    All uploads in one slot belong to one burst, and a late row changes only its own slot. Spark's
-    session windows would need a watermark, which drops late rows and holds back the last burst.
-    """
-    return (
-        uploads.withColumn("slot", F.floor(epoch_seconds(UPLOAD_TIME) / gap_seconds))
-        .groupBy(*_SLOT_FORM)
-        .agg(F.min(UPLOAD_TIME).alias("first"), F.max(UPLOAD_TIME).alias("last"), F.count("*").alias("uploads"))
-    )
-
-
-def bursts(slots: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
-    """Join :func:`upload_slots` into bursts of two or more uploads.
-
-    An observer's window holds one row per slot, so the calendar bounds it and not the number of uploads.
+    Time is cut into slots as long as the gap that ends a burst, so all uploads in one slot belong together.
+    An observer's window holds one row per slot, and the calendar bounds it. Spark's session windows would need
+    a watermark, which drops late rows and holds back the last burst.
     """
+    slotted = uploads.withColumn("slot", _slot(gap_seconds))
     timeline = Window.partitionBy("observer_id").orderBy("slot")
     continues = seconds_between(F.lag("last").over(timeline), "first") <= gap_seconds
     starts = (
-        slots.groupBy(*_SLOT)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        slotted.groupBy(*_SLOT)
+        .agg(F.min(UPLOAD_TIME).alias("first"), F.max(UPLOAD_TIME).alias("last"))
         .withColumn("burst_start", F.when(continues, None).otherwise(col("first")))
         .select(*_SLOT, F.max("burst_start").over(timeline).alias("burst_start"))
     )
-    totals = (
-        inner_join(slots, starts, _SLOT)
-        .groupBy("observer_id", "burst_start")
-        .agg(
-            F.max("last").alias("burst_end"),
-            F.sum("uploads").alias("uploads"),
-            F.count_distinct("_uuid").alias("uuid_count"),
-        )
+    return inner_join(slotted, starts, _SLOT).drop("slot")
+
+
+def bursts(uploads: DataFrame) -> DataFrame:
+    """The bursts of two or more uploads, from the result of :func:`with_burst_start`."""
+    totals = uploads.groupBy(*_BURST).agg(
+        F.max(UPLOAD_TIME).alias("burst_end"),
+        F.count("*").alias("uploads"),
+        F.count_distinct("_uuid").alias("uuid_count"),
     )
     return totals.where("uploads > 1")
 
 
 def track_bursts(checklists: DataFrame, folder: str, gap_seconds: int = BURST_GAP_SECONDS) -> DataStreamWriter:
-    """Keep :func:`burst_table` current. A batch revisits only its own observers, and stores only what changes."""
+    """Keep :func:`burst_table` current, storing only what changes.
+
+    Uploads are stored by time, each with the start of its burst. A batch reopens only the bursts that reach into
+    a slot beside one of its own uploads, and reads only the stretches of time that those cover.
+    """
 
     def handle(new: Bundle, batch: int) -> None:
         spark = new[CHECKLIST.sheet].sparkSession
-        table = burst_table(spark, folder)
-        uploads = KeyedTable(spark, files.join(folder, "uploads"), ["observer_id", CHECKLIST.index], table.part)
+        table, part = burst_table(spark, folder), _time_part(epoch_seconds(UPLOAD_TIME))
+        uploads = KeyedTable(spark, files.join(folder, "uploads"), ["observer_id", CHECKLIST.index], part)
         arrived = _timed(new[CHECKLIST.sheet]).dropna(subset="observer_id").select(*uploads.keys, "_uuid", UPLOAD_TIME)
         arrived = store(arrived, work_path(folder, "arrived"))
-        parts = touched_parts(table.part, arrived)
-        earlier = matching_part(uploads.read_before(batch, arrived, parts), arrived, ["observer_id"])
-        slots = store(upload_slots(earlier.unionByName(arrived), gap_seconds), work_path(folder, "slots"))
-        after = bursts(slots, gap_seconds)
-        before = matching_part(table.read_before(batch, after, parts), arrived, ["observer_id"])
-        changes = store(changed_rows(before, after, table.keys), work_path(folder, "changes"))
-        uploads.merge(arrived, batch=batch)
+        shape = arrived.withColumn("burst_start", col(UPLOAD_TIME))
+
+        slot = _slot(gap_seconds)
+        beside = arrived.select("observer_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        near_parts = _parts_between(beside, col("slot") * gap_seconds, (col("slot") + 1) * gap_seconds)
+        near = matching_part(uploads.read_before(batch, shape, near_parts).withColumn("slot", slot), beside, _SLOT)
+        reopened = store(near.select(*_BURST).distinct(), work_path(folder, "reopened"))
+        before = table.read_before(batch, bursts(shape), touched_parts(table.part, reopened))
+        before = store(matching_part(before, reopened, _BURST), work_path(folder, "before"))
+        parts = {*near_parts, *_parts_between(before, epoch_seconds("burst_start"), epoch_seconds("burst_end"))}
+        earlier = matching_part(uploads.read_before(batch, shape, sorted(parts)), reopened, _BURST)
+        earlier = store(earlier, work_path(folder, "earlier"))
+
+        regrouped = with_burst_start(earlier.drop("burst_start").unionByName(arrived), gap_seconds)
+        regrouped = store(regrouped, work_path(folder, "regrouped"))
+        changes = store(changed_rows(before, bursts(regrouped), table.keys), work_path(folder, "changes"))
+        uploads.merge(anti_join(regrouped, earlier, [*uploads.keys, "burst_start"]), batch=batch)
         table.merge(changes.where("after IS NOT NULL").select("after.*"), changes.where("after IS NULL"), batch)
 
     return for_each_batch({CHECKLIST.sheet: checklists}, handle, folder)
@@ -101,8 +106,7 @@ def track_bursts(checklists: DataFrame, folder: str, gap_seconds: int = BURST_GA
 
 def burst_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The bursts that :func:`track_bursts` keeps in ``folder``."""
-    part = range_part("observer_id", OBSERVERS_PER_PART)
-    return KeyedTable(spark, files.join(folder, "bursts"), ["observer_id", "burst_start"], part)
+    return KeyedTable(spark, files.join(folder, "bursts"), _BURST, _time_part(epoch_seconds("burst_start")))
 
 
 def stream_late_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,3 +125,16 @@ def stream_upload_bursts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _timed(checklists: DataFrame) -> DataFrame:
     return label_submissions(checklists, CHECKLIST).dropna(subset=UPLOAD_TIME)
+
+
+def _slot(gap_seconds: int) -> Column:
+    return F.floor(epoch_seconds(UPLOAD_TIME) / gap_seconds)
+
+
+def _time_part(seconds: Column) -> Column:
+    return range_part(seconds, SECONDS_PER_PART)
+
+
+def _parts_between(rows: DataFrame, first_second: Column, last_second: Column) -> list[int]:
+    periods = F.sequence(*(F.floor(second / SECONDS_PER_PART) for second in (first_second, last_second)))
+    return touched_parts(_time_part(col("period") * SECONDS_PER_PART), rows.select(F.explode(periods).alias("period")))

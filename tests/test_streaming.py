@@ -2,7 +2,7 @@
 
 import os
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from formsieve.plans import shared_sql
 from formsieve.sources import files
 from formsieve.streaming import room_rows, room_rows_sql, submissions, submissions_sql, uploads, uploads_sql
 from formsieve.streaming.replay import stream_table
-from formsieve.streaming.running import STATE_STORE_SETTINGS, catch_up
+from formsieve.streaming.running import STATE_STORE_SETTINGS, catch_up, work_path
 from tests import messy
 from tests.compare import assert_matches_sql, assert_same_rows, dict_rows, sql_rows, stored_rows, tuples, values
 
@@ -144,3 +144,20 @@ def test_bursts_are_stored_after_each_batch_and_a_late_row_joins_two(spark, deli
     first = [("10:00:00", "a"), ("10:10:00", "a"), ("10:20:01", "b"), ("10:21:00", None), ("12:00:00", "c")]
     assert after(*first) == [("10:00:00", "10:10:00", 2, 1), ("10:20:01", "10:21:00", 2, 1)]
     assert after(("10:15:00", "b")) == [("10:00:00", "10:21:00", 5, 2)]
+
+
+def test_a_batch_reads_only_the_time_around_its_uploads(spark, deliver, output_dir):
+    def after(*days: int) -> list[tuple]:
+        times = {day: str(datetime(2024, 1, 1) + timedelta(days=day)) for day in days}
+        rows = [{"_index": day, "observer_id": 1, "_submission_time": time} for day, time in times.items()]
+        catch_up(spark, [uploads.track_bursts(deliver(checklists=rows)["checklists"], output_dir, 86_400)])
+        return stored_rows(work_path(output_dir, "earlier"))
+
+    after(0, 1, *range(200, 300), 301)
+    # If the first days were read again, this damage, which is made up for the test, would stop the stream.
+    first_part = min(Path(output_dir, "uploads").glob("*/__part=*"))
+    for path in first_part.glob("*.parquet"):
+        path.write_bytes(b"PAR1")
+    assert after(400) == []
+    assert len(after(300)) == 101
+    assert tuples(uploads.burst_table(spark, output_dir).read(), "uploads") == [(2,), (102,)]
