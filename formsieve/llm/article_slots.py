@@ -77,7 +77,8 @@ class _MatchedPage:
             term = node.term = node.term.general()
             kept = [child for child in node.children if not child.furniture and (child.text or child.children)]
             holds_text = node.tag not in _PROSE_TAGS and self._running(term) > _SIGNATURE_CHARS * term.count
-            if holds_text and not _is_mostly_links(term) or not with_running_text.isdisjoint(kept):
+            is_headline = node.tag == "h1" and (node.is_title or node.in_content)
+            if is_headline or holds_text and not _is_mostly_links(term) or not with_running_text.isdisjoint(kept):
                 with_running_text.add(node)
             elif node is not root and node.tag not in _SENTENCE_TAGS and all(map(_is_mostly_links, (node, term))):
                 kept = []
@@ -150,15 +151,17 @@ class _MatchedPage:
         holder, is_past_headline = self.body[-1], around.isdisjoint(node.children)
         # Beside an <article>, or at the top of the page, a box with a heading is rather a sidebar than a section.
         takes_sections = not inner or bool(around) and holder.tag != "article" and node is not self.nodes[0]
+        takes_boxes = not inner and node is not self.nodes[0]
         takes_alike = inner is holder and holder.tag != "article" and ("." in holder.label or holder.term.repeated)
         for place, child in enumerate(node.children):
             is_past_headline |= child in around
-            is_prose = _is_prose(child.term) and not (inner and child.tag == "tr") and not _holds_signed_records(child)
+            is_prose = _is_prose(child.term) and not (inner and child.tag == "tr")
+            is_text = (is_prose or takes_boxes and not child.suspect) and not _holds_records(child)
             if child in self.varying and (
                 child in self.spared
-                or (is_prose and not inner)
+                or (is_prose and is_text and not inner)
                 or (takes_alike and child.term.key == holder.term.key)
-                or (takes_sections and is_past_headline and (is_prose or _is_section(child)))
+                or (takes_sections and is_past_headline and (is_text or _is_section(child)))
             ):
                 yield place
 
@@ -177,20 +180,21 @@ class _MatchedPage:
                     pending.append((child, True))
 
     def _without_announced(self, siblings: list[Node]) -> list[Node]:
-        """Leave out each caption such as "Comments" with the boxes below it, if a second sign agrees."""
-        kept, below_caption = [], False
+        """Leave out what a caption such as "Comments", or a name with that word, announces if a second sign agrees."""
+        kept, below_caption, after_text = [], False, False
         for node, following in pairwise([*siblings, None]):
-            heading = node.heading
-            if heading and node not in self.spared and announces_furniture(heading.children[0].text):
+            heading, is_free = node.heading, node not in self.spared
+            if is_free and heading and announces_furniture(heading.children[0].text):
                 is_bare = heading.chars == node.chars
+                captions_box = after_text and heading.chars == node.children[0].chars
                 below = following if is_bare else node
-                if heading not in self.varying or below is None or _holds_signed_records(below):
+                if (is_bare or captions_box) and (heading not in self.varying or not below or _holds_records(below)):
                     below_caption = is_bare
                     continue
-            is_own_text = node in self.spared or _is_prose(node.term) and not _holds_signed_records(node)
-            below_caption &= not is_own_text
+            below_caption = is_free and (below_caption or "comment" in node.label.lower()) and _holds_records(node)
             if not below_caption:
                 kept.append(node)
+                after_text |= node in self.varying and not (heading and heading.chars == node.chars)
         return kept
 
 
@@ -233,7 +237,7 @@ def _is_doubtful(node: Node) -> bool:
     return node.suspect or is_captioned or _is_signed_record(node.term)
 
 
-def _holds_signed_records(node: Node) -> bool:
+def _holds_records(node: Node) -> bool:
     """Whether ``node`` is a record like a reader's comment, or a list of those, or a box around such a list."""
     inner = [node, *node.children, *(grandchild for child in node.children for grandchild in child.children)]
     return any(map(_is_signed_record, {each.term for each in inner}))

@@ -13,9 +13,10 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _FILLER_WORDS = _CONTENT_WORDS | frozenset(
-    """area articles bar block body bottom box button buttons col column container global header heading holder icons
-    inline inner item items js left link links list media mobile outer page panel posts primary reader right secondary
-    section site slot sticky stories thread title tools top unit user wp wrap wrapper""".split()
+    """area articles bar block blog body bottom box button buttons col column container cta feed first global header
+    heading holder icons inline inner item items js left link links list media mobile outer page panel posts primary
+    reader right second secondary section site slot sticky stories thread title tools top unit user wp wrap
+    wrapper""".split()
 )
 
 # Headings that announce reader comments or other pages.

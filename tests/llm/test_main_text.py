@@ -174,6 +174,7 @@ LOOKALIKES = {
     "classes": "<div class=side-effects><h2>Risks</h2><p>~</p></div><div class=binary-search><h2>^</h2><p>~</p></div>",
     "paper": "<h2>Abstract</h2><p>~</p><h2 id=search>Search</h2><p>~<div id=discussion><h2>Discussion</h2>~</div>",
     "boxed heading": "<div class=t><h2>Background</h2></div><p>~</p>",
+    "code": "<div class=highlight><pre>^</pre></div><div class=tip><p>^</p></div>",
     "price": "<div class=cost>Price: # euros</div><p>~</p>",
     "facts": "<p class=a>~<dl><dt>Serves<dd>#</dl><table><tr><th>Weight<td>#<tr><th>Colour<td>red</table>",
 }
@@ -200,6 +201,24 @@ def test_the_whole_article_stays_on_hosts_of_any_size(part, frame):
         assert [extract(page, wrapper) for page in pages[:size]] == expected[:size]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div class=t>[<div><h3>Share this</h3></div>]<p>~<p>~</div>",
+        "<p>~</p>[<h4>Advertisement</h4>]<div class=step><h2>^</h2><p>~</p></div>",
+        f"<p>~</p>[<h3># comments</h3>{'<div class=r><div>^</div><p>~</p></div>' * 2}]",
+        f"<p>~</p>[<div class=acme-comments>{'<div class=r><div>^</div><p>~</p></div>' * 2}</div>]",
+        "<p>~</p>[<div class=k>Our pages use small files.</div>]<p>~</p>[<p class=z>All rights are ours.</p>]",
+    ],
+)
+def test_only_the_bracketed_boilerplate_leaves_an_article(part):
+    dice = random.Random(part)
+    articles = [filled(dice, f"<article><h1>^</h1>{part}</article>") for _ in range(3)]
+    pages = [re.sub(r"[][]", "", article) for article in articles]
+    expected = ["\n".join(filter(None, re.split(r"\[.*?]|<[^>]*>", article))) for article in articles]
+    assert [extract(page, infer(*pages)) for page in pages] == expected
+
+
 @pytest.mark.parametrize("layout", ["semantic", "unnamed", "sections"])
 def test_nesting_of_any_depth_changes_nothing(layout):
     dice = random.Random(layout)
