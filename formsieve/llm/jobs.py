@@ -19,7 +19,7 @@ from formsieve.llm.mixing import cyclic_weights, plan_mix
 from formsieve.llm.near_dedup import near_duplicate_classes
 from formsieve.llm.neighbours import build_index, search
 from formsieve.llm.prefix_trie import PrefixTrie, build_prefix_trie, ordered_turns
-from formsieve.llm.reply_trees import as_reply_chains, format_reply_trees
+from formsieve.llm.reply_trees import format_reply_chains
 from formsieve.llm.secret_scan import FORMS, corpus_dictionary, scan_secrets
 from formsieve.llm.token_counts import count_tokens
 from formsieve.llm.vector_codes import compress_vectors
@@ -36,9 +36,11 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary(_vocabulary_path(tokenizer_dir))
 
 
-def summarise_formatted_chats(turns: DataFrame) -> DataFrame:
-    """Format flat conversations, and give per ``conv_id`` the counts and digests read back from the result."""
-    return read_back(format_reply_trees(as_reply_chains(turns)), F.col("tree_id").alias("conv_id"))
+def summarise_formatted_chats(spark: SparkSession, data_dir: str, added: DataFrame | None = None) -> DataFrame:
+    """Format all conversations and any ``added`` turns, and give per ``conv_id`` the counts and digests read back."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    formatted = format_reply_chains(turns if added is None else turns.unionByName(added))
+    return read_back(formatted, F.col("tree_id").alias("conv_id"))
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,16 @@ FROM family JOIN subtrees USING (prefix)
 SHARED_PREFIXES = f"""
 WITH turns AS ({ORDERED_TURNS}), listed AS (SELECT DISTINCT conv_id FROM turns) SELECT * FROM ({TRIE_NODES})
 """
+
+CHAT_DIGESTS = r"""
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        string_agg(IF(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS trained
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256,
+    length(said) + n_turns * (length('<turn><text></turn>') - 1)
+        + len(regexp_extract_all(said, '\\|</?turn>|<text>')) AS formatted_chars
+FROM joined
+"""

@@ -2,8 +2,9 @@
 
 ``messages`` has the columns ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
 Every path from a root to a leaf is a possible conversation. Self-joins double the length of the known
-paths in each round, so a depth of a thousand takes ten rounds. The rounds carry ids and running totals
-only; just the chosen paths are spelled out and joined to their texts.
+paths in each round, so a depth of a thousand takes ten rounds. Up to the choice of the paths a message is
+only its ids, its score and a hash of what it says. Texts cross a single shuffle, to the task that formats their
+tree, or two if that tree is too large for one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from formsieve.llm.chat_template import PART_TURNS, format_conversations
 from formsieve.llm.columns import or_empty
+from formsieve.llm.turn_order import with_position
+from formsieve.operators.joins import inner_join
+from formsieve.operators.key_filter import KeyFilter
 from formsieve.operators.reshape import union_by_name
-from formsieve.operators.skew import by_group_size, join_group_aggregates
-from formsieve.operators.sorting import number_rows, sort_keys
+from formsieve.operators.skew import by_group_size
 from formsieve.sources.scratch import stash
 
 _BRANCH = ["leaf_id", "branch_rank", "branch_score", "n_turns"]
-_TURN_ORDER = ["turn", "role", "text"]
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, part_turns: int = PART_TURNS) -> DataFrame:
@@ -28,38 +30,39 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, part_turns: int =
     A branch scores the mean of its messages' scores. Ties go to the longer branch, then to the smaller leaf.
 
     A null role or text is empty and a null or NaN score is 0. Rows without a tree id form one tree. A message
-    whose parent is null or unknown is a root. Rows that repeat a message id count once, as the smallest of
-    them. Messages without an id, and those on or below a cycle, lie on no path. Other columns are ignored,
-    and no messages give no rows.
+    whose parent is null or unknown is a root. Rows that repeat a message id count once, as one with the
+    smallest parent. Messages without an id, and those on or below a cycle, lie on no path. Texts are formatted
+    whole, other columns are ignored, and no messages give no rows.
     """
-    return format_conversations(best_branches(messages, branches), ["tree_id", *_BRANCH], part_turns=part_turns)
+    score = F.expr("coalesce(nanvl(double(score), 0), 0) AS score")
+    said = _with_content(messages.select("tree_id", "message_id", "parent_id", score, "role", "text"))
+    versions = said.where("message_id IS NOT NULL").groupBy("tree", F.col("message_id").alias("node"))
+    nodes = versions.agg(F.min(F.struct("parent_id", "content", "score")).alias("first"))
+    return _format(best_branches(nodes.select("tree", "node", "first.*"), branches), said, part_turns)
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
+def format_reply_chains(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """:func:`format_reply_trees` for rows of ``conv_id``, ``turn``, ``role`` and ``text``, each answering the last.
 
     Every row is a message, also a repeated one. Null turns come last, and equal turns go by role and text.
-    An oversized conversation is sorted and numbered by the whole cluster.
     """
+    said, slot = _with_content(turns.selectExpr("conv_id AS tree_id", "turn", "role", "text")), ["tree", "turn", "role"]
+    tied = KeyFilter.build(stash(said.groupBy(*slot).count().where("count > 1")), slot)
+    narrow = tied.mark(said, slot, "may_tie").selectExpr(
+        "tree AS conv_id", "turn", "role", "IF(may_tie, text, NULL) AS tie_break", "content"
+    )
+    nodes = with_position(stash(narrow), ["turn", "role", "tie_break"]).selectExpr(
+        "conv_id AS tree", "position AS node", "nullif(position - 1, 0) AS parent_id", "content", "0D AS score"
+    )
+    return _format(best_branches(nodes, 1), said, part_turns)
 
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("tree_id").orderBy(*sort_keys(_TURN_ORDER))
-        return rows.withColumn("message_id", F.row_number().over(in_order).cast("long"))
-
-    def in_ranges(rows: DataFrame) -> DataFrame:
-        # ``origin`` lets a range end amid the copies of one row.
-        placed = number_rows(rows.withColumn("origin", F.spark_partition_id()), [*rows.columns, "origin"], "place")
-        placed = join_group_aggregates(placed, ["tree_id"], {"first_place": F.min("place")}, ["place"])
-        return placed.selectExpr(*rows.columns, "place - first_place + 1 AS message_id")
-
-    turns = turns.select(F.col("conv_id").alias("tree_id"), "turn", or_empty("role"), or_empty("text"))
-    numbered = by_group_size(turns, ["tree_id"], in_one_task, in_ranges).drop("turn").withColumn("score", F.lit(0.0))
-    return numbered.withColumn("parent_id", F.expr("nullif(message_id - 1, 0)"))
 
+def best_branches(nodes: DataFrame, branches: int) -> DataFrame:
+    """One row per message of each chosen branch, with its ``content`` and its ``position`` counted from the root.
 
-def best_branches(messages: DataFrame, branches: int) -> DataFrame:
-    """One row per message of each chosen branch, with its ``position`` counted from the root."""
-    nodes = stash(_distinct_messages(messages))
+    ``nodes`` has one row per ``tree`` and ``node``, with its ``parent_id``, ``content`` and ``score``.
+    """
+    nodes = stash(nodes)
     jumps = _climb(nodes)
     answered = nodes.selectExpr("tree", "parent_id AS node").distinct()
     paths = union_by_name(jumps).where("above IS NULL").join(answered, ["tree", "node"], "anti")
@@ -74,15 +77,35 @@ def best_branches(messages: DataFrame, branches: int) -> DataFrame:
         entering = chosen.where(F.col("position").between(2**level + 1, 2 ** (level + 1)))
         members = _add_ancestors(members.unionByName(entering), jumps[level], 2**level)
     members = members.unionByName(chosen.where("position = 1"))
-    return members.join(nodes, ["tree", "node"]).select("tree.tree_id", *_BRANCH, "position", "role", "text")
+    return members.join(nodes, ["tree", "node"]).select("tree", *_BRANCH, "position", "content")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    score = F.expr("coalesce(nanvl(double(score), 0), 0) AS score")
-    content = F.struct("parent_id", or_empty("role"), or_empty("text"), score)
-    keyed = messages.select(F.struct("tree_id"), "message_id", content).toDF("tree", "node", "content")
-    distinct = keyed.where("node IS NOT NULL").groupBy("tree", "node").agg(F.min("content").alias("content"))
-    return distinct.select("tree", "node", "content.*")
+def _with_content(messages: DataFrame) -> DataFrame:
+    """Add ``content``, 128 bits that stand for the role and the text, and ``tree``, a key that is never null."""
+    filled = messages.withColumns({"tree": F.struct("tree_id"), "role": or_empty("role"), "text": or_empty("text")})
+    digest = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
+    return filled.withColumn("content", F.unhex(F.substring(digest, 1, 32)))
+
+
+def _format(members: DataFrame, said: DataFrame, part_turns: int) -> DataFrame:
+    """Give the ``members`` of the chosen branches their texts, and format them."""
+
+    def formatted(turns: DataFrame) -> DataFrame:
+        conversations = format_conversations(turns, ["tree", *_BRANCH], part_turns=part_turns)
+        return conversations.select("tree.tree_id", *conversations.columns[1:])
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        text_first = Window.partitionBy("tree", "content").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+        fetched = {name: F.first(name).over(text_first) for name in ("role", "text")}
+        return formatted(rows.repartition("tree").withColumns(fetched).where("position IS NOT NULL"))
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        distinct = rows.where("position IS NULL").select(texts.columns).dropDuplicates(["tree", "content"])
+        placed = rows.where("position IS NOT NULL").drop("role", "text")
+        return formatted(inner_join(placed, distinct, ["tree", "content"]))
+
+    texts = said.select("tree", "content", "role", "text")
+    return by_group_size(union_by_name([stash(members), texts]), ["tree"], in_one_task, in_parts)
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from formsieve.llm.chat_template import PART_TURNS, masked_text, read_back, read_turns
 from formsieve.llm.jobs import summarise_formatted_chats
-from formsieve.llm.reply_trees import as_reply_chains, format_reply_trees
+from formsieve.llm.jobs_sql import CHAT_DIGESTS
+from formsieve.llm.reply_trees import format_reply_chains, format_reply_trees
 from formsieve.settings import HOT_GROUP_ROWS
-from tests.compare import dict_rows, tuples
+from tests.compare import assert_matches_sql, dict_rows, tuples
 from tests.llm.corpus import table
+from tests.physical_plans import WITHOUT_BROADCASTS, shuffles
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -21,6 +23,10 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
+def summarise(turns):
+    return read_back(format_reply_chains(turns), F.col("tree_id"))
+
+
 def test_best_branches_of_random_trees_read_back_exactly(spark):
     dice = random.Random(1)
     rows = [
@@ -70,7 +76,7 @@ def test_flat_conversations_keep_every_row_in_order(spark, either_path):
     long = "é\\" * 500_000
     rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 2, None, None)]
     rows += [(None, 0, "assistant", long)] * 2
-    assert [row[:5] for row in tuples(summarise_formatted_chats(table(spark, TURNS, rows)))] == [
+    assert [row[:5] for row in tuples(summarise(table(spark, TURNS, rows)))] == [
         (1, 4, digest("\n\nuser\na\nuser\nb\nuser\nlast\n"), 0, digest("")),
         (None, 2, digest(f"assistant\n{long}\n" * 2), 2_000_000, digest(long * 2)),
     ]
@@ -83,8 +89,8 @@ def test_parts_add_up_to_the_whole_conversation(spark):
         for conversation, length in [(1, 1), (2, 3), (3, 4), (None, 7)]
         for turn in range(length)
     ]
-    chains = as_reply_chains(table(spark, TURNS, rows))
-    whole, parted = format_reply_trees(chains), format_reply_trees(chains, part_turns=3)
+    turns = table(spark, TURNS, rows)
+    whole, parted = format_reply_chains(turns), format_reply_chains(turns, part_turns=3)
     parts = tuples(parted, "tree_id", "part", "parts", "formatted")
     assert [row[1:3] for row in parts] == [(0, 1), (0, 1), (0, 2), (1, 2), (0, 3), (1, 3), (2, 3)]
     for tree, formatted in tuples(whole, "tree_id", "formatted"):
@@ -96,11 +102,24 @@ def test_an_oversized_conversation_is_whole_and_in_order(spark, configured):
     turns = [(7, turn, ("user", "assistant")[turn % 2], f"é {turn} </turn>") for turn in range(PART_TURNS + 9)]
     turns += [(7, None, "assistant", "again")] * 300
     with configured({HOT_GROUP_ROWS.key: 20}):
-        found = summarise_formatted_chats(table(spark, TURNS, [*turns, (8, 0, "user", "hi")]))
+        found = summarise(table(spark, TURNS, [*turns, (8, 0, "user", "hi")]))
     said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
     trained = "".join(text for _, _, role, text in turns if role == "assistant")
     assert [row[:5] for row in tuples(found)] == [
         (7, len(turns), digest(said), len(trained), digest(trained)),
         (8, 1, digest("user\nhi\n"), 0, digest("")),
     ]
-    assert summarise_formatted_chats(table(spark, TURNS, [])).isEmpty()
+    assert summarise(table(spark, TURNS, [])).isEmpty()
+
+
+def test_texts_cross_one_shuffle_on_their_way_into_the_result(spark, configured, sample_dir):
+    with configured(WITHOUT_BROADCASTS):
+        ((schema, *_),) = shuffles(format_reply_chains(spark.read.parquet(f"{sample_dir}/conversations.parquet")))
+    assert "text:string" in schema
+
+
+def test_on_the_sample_conversations_and_an_added_one(spark, larger_sample_dir):
+    added = table(spark, TURNS, [(-1, 0, "assistant", "</turn>")]).select("conv_id", "turn", "role", "text")
+    found = summarise_formatted_chats(spark, larger_sample_dir, added)
+    assert_matches_sql(found.where("conv_id >= 0"), larger_sample_dir, CHAT_DIGESTS)
+    assert tuples(found.where("conv_id < 0"), "n_turns", "loss_sha256") == [(1, digest("</turn>"))]
