@@ -11,15 +11,15 @@ Votes are rows of a text and a language, so nothing here grows with the square o
 reaches the driver.
 """
 
+import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsieve.functions.labels import recode
 from formsieve.llm.batches import derive_columns, per_row
-from formsieve.llm.columns import document_key, host_of, or_empty, packed
+from formsieve.llm.columns import document_key, host_of, packed
 from formsieve.llm.language_model import LanguageBlock, LanguageModel, language_code
 from formsieve.sources.scratch import stash
 
@@ -31,7 +31,7 @@ SUFFIXES = {
 }
 
 # How far a suffix and a declaration are believed before the corpus has shown how reliable they are.
-SUFFIX_TRUST, DECLARATION_TRUST = 0.7, 0.9
+_SUFFIX_TRUST, _DECLARATION_TRUST = 0.7, 0.9
 
 # No declaration or host rules a language out: each keeps at least this probability.
 FLOOR = 1e-3
@@ -40,7 +40,7 @@ FLOOR = 1e-3
 # stays below the precision of a double.
 _HOPELESS = 52
 
-_CANDIDATES = "array<struct<language: string, log_likelihood: double>>"
+_CANDIDATES = "array<struct<language: string, score: double>>"
 
 _DOMAIN = r"([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
 _MARKUP_DECLARATIONS = (
@@ -105,29 +105,31 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_confidence: float
 def _votes(rows: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per ``item`` and ``language`` that it might be in, with its text-only posterior as ``vote``.
 
-    An item without any has one row with nulls.
+    An item without any has one row with nulls. Texts are stored between the blocks of languages, if there are several.
     """
-    rows, scored = rows.withColumn("candidates", F.lit(None).cast(_CANDIDATES)), 0
+    rows, scored = rows.withColumn("so_far", F.lit(None).cast(_CANDIDATES)), 0
     for block in model.blocks():
         scored += len(block.languages)
-        is_last = scored == model.size
-        rescore = per_row(partial(_rescored, block=block, keep_text=not is_last))
-        added = f"candidates {_CANDIDATES}" if is_last else f"candidates {_CANDIDATES}, text string"
-        rows = derive_columns(rows, ["text", "candidates"], rescore, added)
-        rows = rows if is_last else stash(rows)
-    odds = "exp({} - array_max(candidates.log_likelihood))".format
-    total = f"aggregate(candidates, 0D, (total, each) -> total + {odds('each.log_likelihood')})"
-    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS item", f"{total} AS total")
-    long = numbered.selectExpr("*", "inline_outer(candidates)")
-    vote = f"{odds('log_likelihood')} / total AS vote"
-    return stash(long.selectExpr("item", "kept", "host", "declared", "language", vote))
-
-
-def _rescored(text: str, earlier: list[dict] | None, block: LanguageBlock, keep_text: bool) -> tuple:
-    scores = {each["language"]: each["log_likelihood"] for each in earlier or ()} | block.score(text)
+        if scored < model.size:
+            rescore = per_row(lambda text, earlier: (text, list(_scores(text, earlier, block).items())))
+            rows = stash(derive_columns(rows, ["text", "so_far"], rescore, f"text string, so_far {_CANDIDATES}"))
+    vote = per_row(lambda text, earlier: (_posterior(_scores(text, earlier, block)),))
+    voted = derive_columns(rows, ["text", "so_far"], vote, f"votes {_CANDIDATES}")
+    numbered = voted.withColumn("item", F.monotonically_increasing_id())
+    return stash(numbered.selectExpr("item", "kept", "host", "declared", "inline_outer(votes) AS (language, vote)"))
+
+
+def _scores(text: str, earlier: list[dict] | None, block: LanguageBlock) -> dict[str, float]:
+    """The log-likelihoods of those languages, of this block and the earlier ones, that are not hopeless."""
+    scores = {each["language"]: each["score"] for each in earlier or ()} | block.score(text)
     least = max(scores.values(), default=0) - _HOPELESS
-    candidates = [(language, score) for language, score in scores.items() if score > least]
-    return (candidates, text) if keep_text else (candidates,)
+    return {language: score for language, score in scores.items() if score > least}
+
+
+def _posterior(scores: dict[str, float]) -> list[tuple[str, float]]:
+    best = max(scores.values(), default=0)
+    total = sum(math.exp(score - best) for score in scores.values())
+    return [(language, math.exp(score - best) / total) for language, score in scores.items()]
 
 
 def _context(votes: DataFrame, model: LanguageModel, prior_votes: float) -> DataFrame:
@@ -154,14 +156,14 @@ def _context(votes: DataFrame, model: LanguageModel, prior_votes: float) -> Data
 
     usual = recode("suffix", {code: language for language, codes in SUFFIXES.items() for code in codes.split()})
     hinted = model.languages.where(F.col("language").isin(*SUFFIXES)).toDF("usual")
-    leaning = SUFFIX_TRUST * F.expr("int(usual = language)") + (1 - SUFFIX_TRUST) * F.col("overall")
+    leaning = _SUFFIX_TRUST * F.expr("int(usual = language)") + (1 - _SUFFIX_TRUST) * F.col("overall")
     # ``hinted`` has at most one row per entry of ``SUFFIXES``.
     context = context.join(F.broadcast(hinted), usual == F.col("usual"), "left")
     context = context.withColumn("prior", F.coalesce(leaning, "overall"))
     for level, below in (("suffix", "domain"), ("domain", "host")):
         context = context.withColumn("prior", _smoothed(level, f"{below}_votes", F.col(f"{below}_texts"), prior_votes))
 
-    expected = DECLARATION_TRUST * F.expr("int(declared = language)") + (1 - DECLARATION_TRUST) / model.size
+    expected = _DECLARATION_TRUST * F.expr("int(declared = language)") + (1 - _DECLARATION_TRUST) / model.size
     if_known = (F.col("tag_votes") + prior_votes * expected) / (F.col("tagged_votes") + prior_votes)
     if_declared = F.when(F.col("is_known"), if_known).otherwise(1.0).alias("if_declared")
     return context.select("host", "declared", "language", "overall", "prior", "host_votes", "host_texts", if_declared)

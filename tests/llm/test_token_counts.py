@@ -17,8 +17,8 @@ from tests.llm.corpus import documents, sentence
 
 # What a cut can tear apart: special tokens, contractions, runs of spaces, accents, and syllables that compose.
 FRAGILE = ["<|endoftext|>", "<|", "|>", "'s", "'re", "'", "!!", " ", "   ", "\n", "\t", "\x0b", "\x85", "\u00a0"]
-FRAGILE += ["\u0301", "\u0323", "\u0338", "=", "\u0130", "\u03a3", "\u1100", "\u1161", "\u11a8", "\u0958", "7", "\u4e2d"]
-FRAGILE += ["\U0001f600", "\x00", "\x1f", "e", "ab"]
+FRAGILE += ["\u0301", "\u0323", "\u0338", "=", "\u0130", "\u03a3", "\u1100", "\u1161", "\u11a8", "\u0958"]
+FRAGILE += ["\U0001f600", "\x00", "\x1f", "e", "ab", "7", "\u4e2d"]
 
 
 @pytest.fixture(scope="module", params=[VOCABULARY_FILE, "byte_bpe_50k.json"])
