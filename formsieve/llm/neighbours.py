@@ -48,21 +48,33 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 16_384, seed: int = 0) -> VectorIndex:
-    """File all :func:`usable_vectors`. The centroids are fitted on at most ``sample_rows`` of them.
+    """File all :func:`usable_vectors`. No machine fits centroids on more than about ``sample_rows`` of them.
 
-    There are as many lists as the square root of the rows, up to a sixteenth of ``sample_rows``. Vectors
-    shorter than the longest count as padded with zeros.
+    There are about as many lists as the square root of the rows. Where one sample cannot give that many, it gives
+    regions, and executors divide each region on a sample of its own. By default that is good for a million lists,
+    or a trillion rows. Vectors shorter than the longest count as padded with zeros.
     """
     sound, usable = _sound_rows(vectors), usable_vectors(vectors)
     rows, dimensions = sound.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
     sample = as_matrix(_sample(sound, rows, sample_rows, seed)["embedding"], dimensions)
     random = np.random.default_rng(seed)
-    lists = max(1, min(math.isqrt(rows), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    centroids = _fit_centroids(unit_rows(sample)[0], lists, random) if len(sample) else np.ones((1, dimensions))
+    count = max(1, min(math.isqrt(rows), len(sample) // _SAMPLE_ROWS_PER_LIST))
+    regions = _fit_centroids(unit_rows(sample)[0], count, random) if len(sample) else np.ones((1, dimensions))
+    divided = list(regions[:, None])
+    if _SAMPLE_ROWS_PER_LIST * math.isqrt(rows) > sample_rows:
+        shares = np.bincount((sample @ regions.T).argmax(axis=1), minlength=count) / len(sample)
+        draws = np.minimum(_SAMPLE_ROWS_PER_LIST / math.sqrt(rows), sample_rows / np.maximum(shares * rows, 1))
+        divided = _divide_regions(sound, regions, draws, seed)
+    centroids, first_lists = np.vstack(divided), np.cumsum([0, *map(len, divided)])
+    lists = len(centroids)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, matrix in _matrices(batches, dimensions):
-            yield part.append_column("list_id", pa.array((matrix @ centroids.T).argmax(axis=1)))
+        for part, matrix in _matrices(batches, dimensions, len(regions)):
+            region = (matrix @ regions.T).argmax(axis=1)
+            list_ids = first_lists[region]
+            for each in np.unique(region[np.diff(first_lists)[region] > 1]):
+                list_ids[region == each] += (matrix[region == each] @ divided[each].T).argmax(axis=1)
+            yield part.append_column("list_id", pa.array(list_ids))
 
     entries = stash(usable.mapInArrow(assign, _extended(usable, "list_id long")))
     sizes = dict(entries.groupBy("list_id").count().collect())
@@ -124,6 +136,27 @@ def _fit_centroids(directions: np.ndarray, lists: int, random: np.random.Generat
     return centroids
 
 
+def _divide_regions(vectors: DataFrame, regions: np.ndarray, draws: np.ndarray, seed: int) -> list[np.ndarray]:
+    """For each region, the centroids of its lists. ``draws`` is the share of its rows on which they are fitted."""
+    dimensions = regions.shape[1]
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, matrix in _matrices(batches, dimensions, len(regions)):
+            region = (matrix @ regions.T).argmax(axis=1)
+            yield part.append_column("region", pa.array(region)).filter(part["draw"].to_numpy() < draws[region])
+
+    def divide(drawn: pa.Table) -> pa.Table:
+        directions, _ = unit_rows(as_matrix(drawn.sort_by("draw")["embedding"], dimensions))
+        lists = math.ceil(len(directions) / _SAMPLE_ROWS_PER_LIST)
+        centroids = _fit_centroids(directions, lists, np.random.default_rng(seed))
+        return pa.table({"region": drawn["region"][:1], "centroids": [centroids.ravel()]})
+
+    drawn = vectors.withColumn("draw", uniform_hash(["vec_id"], seed + 2)).where(F.col("draw") < float(draws.max()))
+    by_region = drawn.mapInArrow(draw, _extended(drawn, "region long")).groupBy("region")
+    fitted = dict(by_region.applyInArrow(divide, "region long, centroids array<double>").collect())
+    return [np.reshape(fitted.get(region, whole), (-1, dimensions)) for region, whole in enumerate(regions)]
+
+
 def _probes_needed(index: VectorIndex, pilots: pa.Table, k: int, recall: float) -> int:
     """How many of their nearest lists hold the share ``recall`` of the pilots' true neighbours."""
     pilot_ids, pilot_matrix = pilots["vec_id"].to_numpy(), as_matrix(pilots["embedding"], len(index.rotation))
@@ -162,7 +195,7 @@ def _route(index: VectorIndex, queries: DataFrame, probes: int, k: int, shard_of
     centroids, sizes = index.centroids, index.list_sizes
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, matrix in _matrices(batches, centroids.shape[1]):
+        for part, matrix in _matrices(batches, centroids.shape[1], len(centroids)):
             nearest = _nearest_lists(matrix, centroids)
             too_few_yet = np.cumsum(sizes[nearest], axis=1) - sizes[nearest] <= k
             query, place = np.nonzero(too_few_yet | (np.arange(len(sizes)) < probes))
@@ -186,10 +219,14 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _matrices(batches: Iterable[pa.RecordBatch], dimensions: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _matrices(
+    batches: Iterable[pa.RecordBatch], dimensions: int, centroids: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of the batches, whose products with that many centroids are a few million numbers at most."""
+    rows = max(1, min(_ROWS_AT_ONCE, 2**22 // centroids))
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            part = batch.slice(start, _ROWS_AT_ONCE)
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
             yield part, as_matrix(part["embedding"], dimensions)
 
 

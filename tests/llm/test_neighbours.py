@@ -47,6 +47,27 @@ def test_recall_with_uneven_lengths_and_a_third_of_all_rows_equal(spark, monkeyp
     assert recall_of(tuples(found), vectors, every=7, k=10) >= 0.9
 
 
+def test_lists_grow_with_the_rows_and_ever_less_of_them_is_scanned(spark, monkeypatch):
+    def note_and_route(index, queries, *settings):
+        routed = route(index, queries, *settings)
+        scanned = sum(index.list_sizes[probes].sum() for (probes,) in tuples(routed, "probes"))
+        work.append((len(index.centroids), scanned / queries.count() / index.list_sizes.sum()))
+        return routed
+
+    work, route, random = [], neighbours._route, np.random.default_rng(3)
+    monkeypatch.setattr(neighbours, "_route", note_and_route)
+    centres = random.normal(size=(150, 16))
+    for rows in (1500, 24_000):
+        matrix = centres[random.integers(150, size=rows)] + 0.1 * random.normal(size=(rows, 16))
+        vectors = dict(enumerate(matrix.tolist()))
+        stored = table(spark, VECTORS, list(vectors.items()))
+        index = neighbours.build_index(stored, sample_rows=320)
+        found = neighbours.search(index, stored.where(f"vec_id % {rows // 30} = 0"), k=10)
+        assert recall_of(tuples(found), vectors, every=rows // 30, k=10) >= 0.9
+    (few_lists, large_share), (many_lists, small_share) = work
+    assert many_lists > 3 * few_lists > 90 and small_share < large_share / 2
+
+
 def test_the_test_abandons_on_partial_distances_and_spares_true_neighbours():
     def blocks(matrix):
         return np.split(matrix, 8, axis=1)
