@@ -135,7 +135,9 @@ def room_duplicate_report(rooms: DataFrame, spec: FormSpec) -> DataFrame:
     return room_report(rooms, replace(spec, room_compared=None)).drop(*DISCREPANCY_COLUMNS)
 
 
-def room_report(rooms: DataFrame, spec: FormSpec, *, stored: bool = False, audit: Audit = audit_duplicates) -> DataFrame:
+def room_report(
+    rooms: DataFrame, spec: FormSpec, *, stored: bool = False, audit: Audit = audit_duplicates
+) -> DataFrame:
     """:func:`room_duplicate_report` with the answers on which a room's entries disagree.
 
     Rows without a room number are not known to describe one room, so they are never compared. The audit

@@ -16,7 +16,6 @@ from formsieve.operators.bucketed_rooms import JOINING_IN_BUCKETS, BucketedRooms
 from formsieve.operators.joins import filtered_anti_joins
 from formsieve.operators.resolve import SUPERSEDED
 from formsieve.operators.review import flagged_slots
-from formsieve.operators.rooms import remaining_sheets
 from formsieve.operators.sorting import descending, number_sorted, sort_by_bytes, sort_rows
 from formsieve.operators.submissions import keep_latest, submission_report, superseded_ids
 from formsieve.session import unless_configured
@@ -25,6 +24,8 @@ from formsieve.sources.scratch import new_folder, stash
 from formsieve.sources.tables import Bundle, draft_bundle, side_by_side, write_bundle
 from formsieve.spec import VISIT_DAY, FormSpec
 
+RoomSheets = Mapping[str, DataFrame] | BucketedRooms
+
 GROUP_ID = "group_id"
 
 # The columns in which reports list ids, and about what a single submission adds to them.
@@ -80,9 +81,7 @@ def room_reports(rooms: DataFrame, spec: FormSpec) -> Bundle:
     return _room_report_pair(stash(room_ops.room_report(rooms, spec)), spec)
 
 
-def final_rooms(
-    sheets: Mapping[str, DataFrame] | BucketedRooms, report: DataFrame, spec: FormSpec, policy: RoomPolicy
-) -> Bundle:
+def final_rooms(sheets: RoomSheets, report: DataFrame, spec: FormSpec, policy: RoomPolicy) -> Bundle:
     """Stage four: the cascaded room sheets, cleaned of the repeats that the room ``report`` shows."""
     in_buckets, lines = isinstance(sheets, BucketedRooms), report.where("index_count = 1")
     if policy == RoomPolicy.KEEP_LATEST:
@@ -123,17 +122,14 @@ def run_workflow(
         kept = _without(tables[spec.sheet], verdicts.where(SUPERSEDED), spec)
         steps = {
             "submissions": lambda: final.write(cleaned.write({spec.sheet: kept})),
-            "rooms": lambda: spec.room_sheets and clean_rooms(verdicts),
+            "rooms": lambda: clean_rooms(verdicts) if spec.room_sheets else None,
             "others": lambda: final.write({name: tables[name] for name in spec.other_sheets}),
         }
         side_by_side(spark, steps)
 
     def clean_rooms(verdicts: DataFrame) -> None:
-        scratch = new_folder(spark, "rooms")
-        in_buckets = bucketed and bucketed.remaining(verdicts).stored_in(scratch)
-        dated = in_buckets.plain() if bucketed else write_bundle(remaining_sheets(tables, verdicts, spec), scratch)
+        dated, to_clean = _stored_after_cascade(bucketed or tables, verdicts, spec)
         cascaded = {name: rooms.drop(VISIT_DAY) for name, rooms in dated.items()}
-        to_clean = in_buckets.without(VISIT_DAY) if bucketed else cascaded
         report = stash(room_ops.room_report(room_ops.stack_rooms(dated, spec), spec, stored=True))
         steps = {
             "reports": lambda: reports.write(_room_report_pair(report, spec)),
@@ -151,6 +147,16 @@ def run_workflow(
     return {name: stored[name] for name in spec.all_sheets}
 
 
+def _stored_after_cascade(sheets: RoomSheets, verdicts: DataFrame, spec: FormSpec) -> tuple[Bundle, RoomSheets]:
+    """The sheets that the cascade leaves with their visit day, and without it in the layout in which they came."""
+    folder = new_folder(verdicts.sparkSession, "rooms")
+    if isinstance(sheets, BucketedRooms):
+        in_buckets = sheets.remaining(verdicts).stored_in(folder)
+        return in_buckets.plain(), in_buckets.without(VISIT_DAY)
+    dated = write_bundle(room_ops.remaining_sheets(sheets, verdicts, spec), folder)
+    return dated, {name: rooms.drop(VISIT_DAY) for name, rooms in dated.items()}
+
+
 def _without(submissions: DataFrame, losers: DataFrame, spec: FormSpec) -> DataFrame:
     return sort_rows(filtered_anti_joins([submissions], losers, spec.row_id)[0], spec.row_id)
 

@@ -56,7 +56,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def find_editions(spark: SparkSession, path: str) -> list[Edition]:
     """The editions of the files below ``path``. Executors read the footers, and one path per edition comes back."""
-    paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    paths = spark.read.format("binaryFile").load(path).select("path")
     described = paths.mapInArrow(task_files.describe_parquet, "path string, columns string")
     examples = described.groupBy("columns").agg(F.min("path")).take(MAX_EDITIONS + 1)
     if not 0 < len(examples) <= MAX_EDITIONS:

@@ -22,6 +22,7 @@ from formsieve.functions.comparing import name_array
 from formsieve.functions.labels import recode
 from formsieve.operators.cells import BAD_COLUMNS, narrowest_type, readable_types, type_cells
 from formsieve.operators.joins import anti_join, left_join
+from formsieve.operators.key_filter import KeyFilter
 from formsieve.sources import xlsx_reader, xlsx_writer
 from formsieve.sources.scratch import new_folder, stash
 from formsieve.sources.tables import store
@@ -199,10 +200,13 @@ def remove_rows(exports: DataFrame, rows: DataFrame) -> DataFrame:
     """Readable ``exports`` less the ``rows``, which are given by ``file_id``, ``sheet`` and ``sheet_row``.
 
     Nothing else in a file changes: not its headers, formats or unreadable cells, nor its unknown columns and sheets.
+    Files that lose no row bypass the join, so their bytes are neither shuffled nor opened.
     """
-    deletions = rows.groupBy(FILE_ID).agg(F.collect_list(F.struct("sheet", SHEET_ROW)).alias("__rows"))
-    ordered = _bytes_last(exports)
-    return left_join(ordered, deletions, [FILE_ID]).mapInArrow(xlsx_writer.shorten_files, ordered.schema)
+    deletions = stash(rows.groupBy(FILE_ID).agg(F.collect_list(F.struct("sheet", SHEET_ROW)).alias("__rows")))
+    ordered, key = _bytes_last(exports), [col(FILE_ID).cast("string")]
+    touched, untouched = KeyFilter.build(deletions, key).split(ordered, key)
+    shortened = left_join(touched, deletions, [FILE_ID]).mapInArrow(xlsx_writer.shorten_files, ordered.schema)
+    return untouched.unionByName(shortened)
 
 
 def decode_sheets(exports: DataFrame, wanted: xlsx_reader.SheetColumns, path: str | None = None) -> DataFrame:

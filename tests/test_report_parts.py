@@ -11,6 +11,7 @@ from formsieve.operators.report_parts import audit_in_parts
 from formsieve.plans import workflow_sql
 from formsieve.plans.report_parts import store_reports_in_parts
 from tests.compare import assert_same_rows, sql_rows, stored_rows, tuples
+from tests.physical_plans import WITHOUT_BROADCASTS
 
 IDS = [uuid_list("uuid"), index_list("id")]
 
@@ -33,8 +34,7 @@ def test_stored_parts_join_up_to_the_cells_of_the_ordinary_reports(spark, messy_
 
 def test_one_huge_group_is_cut_up_by_all_tasks(spark, configured):
     rows = spark.range(40_000).selectExpr("string(NULL) AS `the key`", "id", "nullif(id % 13, 0) AS uuid")
-    scaled_down = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(scaled_down):
+    with configured(WITHOUT_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         parts = audit_in_parts(rows, ["the key"], IDS, ["uuid"], ["id"], values_per_part=10)
         found = tuples(parts.withColumn("task", F.spark_partition_id()))
     first_ids = "0, 1, 2, 3, 4, 5, 6, 7, 8, 9"

@@ -65,7 +65,7 @@ def test_cleaning_by_lists_and_flags_in_several_spreadsheets(spark, data_dir, ou
         (b"", "cannot be read: the file is empty"),
         (b"no spreadsheet", "cannot be read"),
         ({"review_lists": LISTS}, "lacks the sheet room_flags"),
-        ({"review_lists": [["index list"]], "room_flags": FLAGS}, r"lacks the column\(s\) index_list in .* review_lists"),
+        ({"review_lists": [["index list"]], "room_flags": FLAGS}, r"lacks the column\(s\) index_list .* review_lists"),
         ({"review_lists": LISTS, "room_flags": [*FLAGS, [2, 1, "3a"]]}, "has '3a' in the column room_number"),
     ],
     ids=["empty", "foreign", "sheet", "column", "room"],
