@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formsieve.functions.hashing import hash_bucket
 from formsieve.llm.batches import list_array
 from formsieve.llm.dual_tree import Codebook, KdTree
 from formsieve.sources.scratch import checkpoint
@@ -26,6 +27,7 @@ from formsieve.sources.scratch import checkpoint
 MAX_ENTRIES = 256
 
 _BLOCK_ROWS, _LEAF_SIZE = 2**14, 64
+_ID_BUCKETS = 4 * MAX_ENTRIES
 _TREE_FIELDS = [field.name for field in fields(KdTree)]
 _PER_DIMENSION = {"points", "low", "high", "sums"}
 
@@ -74,10 +76,15 @@ def compress_vectors(
         raise ValueError(f"parts must be positive and entries from 1 to {MAX_ENTRIES}")
     rows = vectors.select(F.struct(*keep).alias("kept"), "vec_id", F.col("embedding").cast("array<double>"))
     rows = rows.where(F.forall("embedding", lambda value: F.abs(value) < math.inf))
-    width = _part_width(rows, parts, scale)
+    longest, largest, low_ids = _extremes(rows)
+    width = max(1, math.ceil(longest / parts))
+    if largest * scale + 1 >= math.sqrt(2**63 / (parts * width)) / 2:
+        raise ValueError(f"a component of {largest} is too large for 64-bit distances; lower the scale of {scale}")
     cut = partial(_integer_parts, parts=parts, width=width, scale=scale)
 
-    seeds = rows.orderBy(F.asc_nulls_last("vec_id"), "embedding").select("embedding").take(entries)
+    # Without a bound on the ids, every partition would send its own first rows to the driver.
+    first_rows = rows.where(F.col("vec_id") <= low_ids[entries - 1]) if len(low_ids) >= entries else rows
+    seeds = first_rows.orderBy(F.asc_nulls_last("vec_id"), "embedding").select("embedding").take(entries)
     codebooks = cut(pa.array([seed.embedding for seed in seeds], pa.list_(pa.float64())))
     # A checkpoint is read one block at a time, whereas a Parquet scan would hold thousands of these large rows.
     blocks = checkpoint(_plant_trees(rows.select("kept", "embedding"), cut))
@@ -86,13 +93,13 @@ def compress_vectors(
     return CompressedVectors(codebooks, _encode(blocks, codebooks), scale)
 
 
-def _part_width(rows: DataFrame, parts: int, scale: int) -> int:
-    reach = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    longest, largest = rows.agg(F.max(F.array_size("embedding")), F.max(reach)).first()
-    width = max(1, math.ceil((longest or 0) / parts))
-    if (largest or 0) * scale + 1 >= math.sqrt(2**63 / (parts * width)) / 2:
-        raise ValueError(f"a component of {largest} is too large for 64-bit distances; lower the scale of {scale}")
-    return width
+def _extremes(rows: DataFrame) -> tuple[int, float, list]:
+    """The longest vector's length, the largest component's size, and the smallest id of each hash bucket in order."""
+    reach = F.greatest(F.array_max("embedding"), -F.array_min("embedding"), F.lit(0.0))
+    extremes = F.max(F.array_size("embedding")), F.max(reach), F.min("vec_id")
+    buckets = rows.groupBy(hash_bucket(["vec_id"], _ID_BUCKETS)).agg(*extremes).collect() or [(0, 0, 0.0, None)]
+    _, lengths, reaches, ids = zip(*buckets)
+    return max(lengths), max(reaches), sorted(vec_id for vec_id in ids if vec_id is not None)
 
 
 def _integer_parts(vectors: pa.ListArray, parts: int, width: int, scale: int) -> np.ndarray:
