@@ -3,7 +3,7 @@
 An edition is a list of columns with their types. Spark takes a table's columns from one file, or on request
 from all, but it then appends new columns at the end and stops at the first widened number. Here the editions
 are merged so that a new question stands beside its neighbours, and thus within the column ranges that hold
-them. The result depends only on which editions there are, not on the names or the order of the files.
+them. That merge depends only on which editions there are, not on the names or the order of the files.
 """
 
 from collections.abc import Sequence
@@ -47,7 +47,10 @@ class Edition:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A file or folder as one table with every column that any file has. It is null where a file lacks it."""
+    """A file or folder as one table with every column that any file has. It is null where a file lacks it.
+
+    If the first file already has all columns, their order in it stands, and no Python task is needed.
+    """
     table = spark.read.parquet(path)
     if files.is_file(spark, path) or _covers_all_files(table, path):
         return table
