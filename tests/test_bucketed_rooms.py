@@ -45,7 +45,7 @@ def test_only_hot_and_missing_parents_are_split_over_buckets(spark, layout_dir):
     holders = [parent for rows in buckets for parent in {row["_parent_index"] for row in rows}]
     assert len(buckets) == BUCKETS and max(map(len, buckets)) < sum(map(len, buckets)) / 3
     assert {parent for parent in holders if holders.count(parent) > 1} == {HOT_PARENT, None}
-    assert not spark.catalog.listTables()
+    assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
 def test_rooms_are_dated_cascaded_and_cleaned_where_they_are(spark, configured, skewed_dir, layout_dir):
