@@ -91,30 +91,35 @@ def _link_buckets(members: DataFrame, texts: DataFrame, width: int, percent: int
     members = members.where("node != hub")
     compared = stash(_edges(members))
     roots = connected_components(confirm(compared))
-    members = _open_buckets(members.selectExpr("bucket", "node", "size", f"size * 100 div {percent} AS reach"), roots)
-    if members.isEmpty():
+    members = members.selectExpr("bucket", "node", "size", f"size * 100 div {percent} AS reach")
+    if (members := _open_buckets(_with_roots(members, roots))).isEmpty():
         return roots
     members = _with_bounds(members, texts, width, percent)
     differences = " + ".join(f"bit_count(parities[{word}] ^ hub_parities[{word}])" for word in range(PARITY_WORDS))
     possible = f"""root != hub_root AND size <= hub_reach AND hub_size <= reach
         AND ({differences}) * {100 + percent} <= (size + hub_size) * {100 - percent}"""
     for pair_up in (_typical_stars, partial(_rare_shingle_pairs, texts=texts, width=width, percent=percent)):
-        if (members := _open_buckets(members, roots)).isEmpty():
+        if (members := _open_buckets(members)).isEmpty():
             break
         edges = stash(_edges(pair_up(members).where(possible)).join(compared, ["high", "low"], "anti"))
         if not edges.isEmpty():
             roots, compared = connected_components(roots.union(confirm(edges))), compared.union(edges)
+            members = _with_roots(members, roots)
     return roots
 
 
-def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members that might still link to another class in their bucket, each with its class's ``root``.
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = members.drop("root").join(roots.toDF("node", "root"), "node", "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The members that might still link to another class, named by its ``root``, in their bucket.
 
     ``reach`` is the size of the largest set that a member could link to. Of two linked sets the smaller
     must reach its own size, so a bucket without such a member is settled.
     """
-    rooted = members.drop("root").join(roots.toDF("node", "root"), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    rooted = stash(members)
     limits = ["min(size) AS smallest", "max(reach) AS farthest"]
     is_open = "min(root) != max(root) AND max(reach - size) >= 0 AS is_open"
     buckets = rooted.groupBy("bucket").agg(*map(F.expr, [is_open, *limits])).where("is_open")
