@@ -22,6 +22,9 @@ from formsieve.operators.skew import join_group_aggregates
 from formsieve.operators.sorting import number_rows
 from formsieve.sources.scratch import stash
 
+# Shards are made smaller if that is needed to give every task several of them.
+_SHARDS_PER_PARTITION, _MIN_SHARD_PATHS = 4, 16
+
 _BAND = ["conv_id", "top_depth"]
 _BELOW = ["n_children", "n_leaves", "saved_tokens"]
 _SMALLEST, _COUNTS = ["shard", "conv_id"], ["n_convs", *_BELOW]
@@ -73,6 +76,8 @@ def build_prefix_trie(
     if min(shard_paths, band_turns) < 1:
         raise ValueError("shard_paths and band_turns must be positive")
     bands = stash(_bands(turns, conversations, F.length("text") if tokens is None else tokens, band_turns))
+    partitions = int(bands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_paths = min(shard_paths, bands.count() // (_SHARDS_PER_PARTITION * partitions) + _MIN_SHARD_PATHS)
     is_only_band = F.expr("top_depth = 0 AND ends")
     paths = _as_paths(bands.where(is_only_band))
     if not (continued := bands.where(~is_only_band)).isEmpty():
