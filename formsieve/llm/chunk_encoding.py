@@ -52,6 +52,9 @@ class TokenizerFile:
     def read(cls, path: str, drops_white_space: bool = False) -> "TokenizerFile":
         return cls(Path(path).read_text(encoding="utf-8"), drops_white_space)
 
+    def encoder(self) -> "ChunkEncoder":
+        return ChunkEncoder(self)
+
 
 class ChunkEncoder:
     """A tokenizer without truncation, padding or added special tokens. It is opened by the task that uses it."""

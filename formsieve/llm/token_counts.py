@@ -45,16 +45,16 @@ def count_tokens(
 ) -> DataFrame:
     """The columns ``keep`` with the ``n_bytes`` and ``n_tokens`` of each row's whole ``text``, and its ``n_chunks``.
 
-    The count is that of the ``tokenizers`` library without added special tokens, whatever the sizes of chunks
+    The count is that of the tokenizer's own library without added special tokens, whatever the sizes of chunks
     and overlaps. Texts that make a single chunk are not shuffled, and copies of a longer one are encoded once.
 
-    A null text is empty, and an empty one has no tokens. Special tokens that a text spells out count as one.
-    Every row gives one row, also a repeated one or one without an id. Other columns are ignored whatever their
-    names, and no rows give no rows.
+    A null text is empty, and an empty one has no tokens. Special tokens that a text spells out count as one, except
+    that a :class:`~formsieve.llm.piece_encoding.PieceModelFile` reads them as plain text. Every row gives one row,
+    also a repeated one or one without an id. Other columns are ignored whatever their names, and no rows give no rows.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be from 1 to chunk_chars")
-    encoder = ChunkEncoder(tokenizer)
+    encoder = tokenizer.encoder()
     rows = docs.select(F.struct(*keep).alias("kept"), or_empty("text"))
     rows = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_long = F.col("n_bytes") > chunk_chars + overlap_chars

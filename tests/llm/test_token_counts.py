@@ -1,4 +1,4 @@
-"""Token counts against the tokenizers library on whole texts. All texts are made up for the tests."""
+"""Token counts against the tokenizers' own libraries on whole texts. All texts are made up for the tests."""
 
 import os
 import random
@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from formsieve.llm.chunk_encoding import ChunkEncoder, TokenizerFile
+from formsieve.llm.chunk_encoding import TokenizerFile
 from formsieve.llm.jobs import VOCABULARY_FILE, count_document_tokens
+from formsieve.llm.piece_encoding import PieceModelFile
 from formsieve.llm.token_counts import count_tokens
 from tests.compare import dict_rows, stored_rows, tuples
 from tests.llm.corpus import documents, sentence
@@ -18,24 +20,31 @@ from tests.llm.corpus import documents, sentence
 # What a cut can tear apart: special tokens, contractions, runs of spaces, accents, and syllables that compose.
 FRAGILE = ["<|endoftext|>", "<|", "|>", "'s", "'re", "'", "!!", " ", "   ", "\n", "\t", "\x0b", "\x85", "\u00a0"]
 FRAGILE += ["\u0301", "\u0323", "\u0338", "=", "\u0130", "\u03a3", "\u1100", "\u1161", "\u11a8", "\u0958"]
-FRAGILE += ["\U0001f600", "\x00", "\x1f", "e", "ab", "7", "\u4e2d"]
+FRAGILE += ["\U0001f600", "\x00", "\x1f", "e", "ab", "7", "\u4e2d", "<s>", "\u2581", "\U0001f9ff"]
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
-@pytest.fixture(scope="module", params=[VOCABULARY_FILE, "byte_bpe_50k.json"])
+
+@pytest.fixture(scope="module", params=[VOCABULARY_FILE, "byte_bpe_50k.json", PIECE_MODEL_FILE])
 def tokenizer(request):
     path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+    if request.param == PIECE_MODEL_FILE:
+        return PieceModelFile.read(path)
     return TokenizerFile.read(path, drops_white_space=request.param == VOCABULARY_FILE)
 
 
 @pytest.fixture(scope="module")
 def whole_count(tokenizer):
+    if isinstance(tokenizer, PieceModelFile):
+        model = SentencePieceProcessor(model_proto=tokenizer.source)
+        return lambda text: len(model.encode(text or ""))
     library = Tokenizer.from_str(tokenizer.source)
     return lambda text: len(library.encode(text or "", add_special_tokens=False))
 
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return ChunkEncoder(tokenizer)
+    return tokenizer.encoder()
 
 
 @settings(max_examples=300, deadline=None)
@@ -70,6 +79,14 @@ def test_only_the_chunks_beside_a_failed_overlap_are_widened(spark, tokenizer, w
     assert plain["n_chunks"] > 190 and 1 <= plain["n_chunks"] - widened["n_chunks"] <= 2
 
 
+def test_a_piece_model_that_folds_white_space_is_refused():
+    model = PieceModelFile.read(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    # A further protobuf field, which sets ``normalizer_spec.remove_extra_whitespaces``.
+    folding = PieceModelFile(model.source + b"\x1a\x02\x20\x01")
+    with pytest.raises(ValueError, match="rewrites its input"):
+        folding.encoder().head_boundaries("far    apart", 100, 110)
+
+
 def test_no_documents(spark, tokenizer):
     assert count_tokens(documents(spark, []), tokenizer).isEmpty()
 
