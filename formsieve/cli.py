@@ -27,6 +27,7 @@ from formsieve.plans.stages import RoomPolicy, run_workflow
 from formsieve.plans.workbooks import clean_exports, store_as_workbooks
 from formsieve.session import get_session, shuffle_settings, unless_configured
 from formsieve.sources.export_folder import ExportFolder
+from formsieve.sources.publishing import replaced_versions, restore_version
 from formsieve.sources.scratch import require_apart
 from formsieve.sources.tables import read_bundle, read_sheets, read_table, write_bundle, write_table
 from formsieve.spec import FormSpec
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except (SchemaError, FileExistsError) as error:
+    except (SchemaError, FileExistsError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -56,10 +57,13 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="a Spark master URL, if spark-submit does not set one")
+    published = argparse.ArgumentParser(add_help=False, parents=[cluster])
+    published.add_argument("--folder", required=True, help="a folder of published tables")
+    folders = argparse.ArgumentParser(add_help=False, parents=[cluster])
     folders.add_argument("--input", required=True, help="the folder to read")
     folders.add_argument("--output", required=True, help="the folder to write")
-    folders.add_argument("--master", help="a Spark master URL, if spark-submit does not set one")
     form = argparse.ArgumentParser(add_help=False, parents=[folders])
     form.add_argument("--form", type=Path, help="a JSON form description; the hygiene checklist by default")
     cleaning = argparse.ArgumentParser(add_help=False, parents=[form])
@@ -92,6 +96,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         if option:
             command.add_argument(option, **settings)
+    versions = commands.add_parser("versions", parents=[published], help="list the versions that were replaced")
+    versions.set_defaults(action=_list_versions)
+    restore = commands.add_parser("restore", parents=[published], help="publish a replaced version again")
+    restore.add_argument("--version", help="a name that 'versions' lists; the last one by default")
+    restore.set_defaults(action=_restore)
     run = commands.add_parser("run", parents=[folders], help="run one job and store what it returns as 'result'")
     run.add_argument("job", choices=find_jobs(), metavar="job")
     run.set_defaults(action=_run)
@@ -118,6 +127,15 @@ def _publish(options: argparse.Namespace) -> None:
         publish_cleaned_dataset(read_bundle(spark, options.input, spec.all_sheets), options.output, spec, edits)
 
 
+def _list_versions(options: argparse.Namespace) -> None:
+    for version, names in replaced_versions(get_session(options.master), options.folder).items():
+        print(version, ", ".join(names))
+
+
+def _restore(options: argparse.Namespace) -> None:
+    print("restored", ", ".join(restore_version(get_session(options.master), options.folder, options.version)))
+
+
 def _clean_by_reports(options: argparse.Namespace) -> None:
     """Clean by the lists and flags that people have handed in as spreadsheets."""
     with _session(options) as spark:

@@ -5,8 +5,9 @@ folder ``_ready``, and from then on readers find the new version of every table.
 their places one by one. Readers look into ``_ready`` first, so even a run that is killed between two of those
 moves leaves them one whole version, and the next run finishes the moves.
 
-Nothing that an earlier run stored is deleted. It ends up in ``_replaced``, from where it can be restored or
-expired. Renaming a folder must be atomic, as on HDFS and local disks, and a folder must have one writer at a time.
+Nothing that an earlier run stored is deleted. It ends up in ``_replaced``, from where :func:`restore_version`
+brings it back by the same renames. Renaming a folder must be atomic, as on HDFS and local disks, and a folder must
+have one writer at a time.
 """
 
 import threading
@@ -39,9 +40,7 @@ def staged(spark: SparkSession, folder: str) -> Iterator[str]:
         raise
     ready = files.join(folder, READY)
     with _ONE_AT_A_TIME:
-        if files.exists(spark, ready):
-            _move_into_place(spark, folder)
-            _retire(spark, folder)
+        _finish(spark, folder)
         files.rename(spark, draft, ready)
         _move_into_place(spark, folder)
         if files.list_names(spark, ready):
@@ -50,6 +49,43 @@ def staged(spark: SparkSession, folder: str) -> Iterator[str]:
             files.remove(spark, ready)
 
 
+def replaced_versions(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The tables that each write has replaced, oldest first. A version is named by the UTC time of that write."""
+    versions = files.list_names(spark, files.join(folder, REPLACED))
+    tables = {version: files.list_names(spark, version_folder(folder, version)) for version in versions}
+    return {version: names for version, names in tables.items() if names}
+
+
+def version_folder(folder: str, version: str) -> str:
+    """Where the tables of a replaced version can be read as a bundle."""
+    return files.join(folder, REPLACED, version, _EARLIER)
+
+
+def restore_version(spark: SparkSession, folder: str, version: str | None = None) -> list[str]:
+    """Publish one of the :func:`replaced_versions` again, by default the last, and return the names of its tables.
+
+    This is all or nothing like any write, and copies no data. The tables that make way become the last replaced
+    version, so restoring twice changes nothing. Tables that the version lacks stay as they are. Raises a
+    :class:`FileNotFoundError` if there is no such version.
+    """
+    with _ONE_AT_A_TIME:
+        _finish(spark, folder)
+        versions = replaced_versions(spark, folder)
+        version = max(versions, default="") if version is None else version
+        if version not in versions:
+            raise FileNotFoundError(f"{folder} has no replaced version {version}".strip())
+        files.rename(spark, version_folder(folder, version), files.join(folder, READY))
+        _finish(spark, folder)
+    return versions[version]
+
+
+def _finish(spark: SparkSession, folder: str) -> None:
+    """Put the ready tables in their places, if there are any."""
+    if files.exists(spark, files.join(folder, READY)):
+        _move_into_place(spark, folder)
+        _retire(spark, folder)
+
+
 def _move_into_place(spark: SparkSession, folder: str) -> None:
     """Swap each ready entry with the one that it replaces. This can be taken up again after any step."""
     ready = files.join(folder, READY)

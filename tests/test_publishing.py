@@ -11,7 +11,7 @@ from formsieve.checklist import CHECKLIST
 from formsieve.plans import edits_sql, stages, workflow_sql
 from formsieve.plans.republishing import publish_cleaned_dataset
 from formsieve.sources import files
-from formsieve.sources.publishing import REPLACED, staged
+from formsieve.sources.publishing import REPLACED, replaced_versions, restore_version, staged, version_folder
 from formsieve.sources.tables import extend_bundle, find_table, read_bundle, write_bundle, write_table
 from formsieve.sources.text_files import write_csv
 from tests import messy
@@ -51,7 +51,8 @@ def test_a_table_can_be_replaced_by_one_that_is_computed_from_it(spark, output_d
         write_table(spark.range(1), output_dir, REPLACED)
 
 
-def test_a_run_that_dies_at_any_rename_leaves_one_whole_version(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("restoring", [False, True], ids=["writing", "restoring"])
+def test_a_run_that_dies_at_any_rename_leaves_one_whole_version(spark, tmp_path, monkeypatch, restoring):
     def publish(version: str) -> None:
         with staged(spark, folder) as draft:
             for name in "abc":
@@ -69,15 +70,44 @@ def test_a_run_that_dies_at_any_rename_leaves_one_whole_version(spark, tmp_path,
     rename = files.rename
     for survived in range(8):
         folder, renames = str(tmp_path / str(survived)), itertools.count()
+        if restoring:
+            publish("new")
         publish("old")
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(files, "rename", rename_until_killed)
-            publish("new")
+            if restoring:
+                restore_version(spark, folder)
+            else:
+                publish("new")
         assert versions() == {"new" if survived else "old"}
+        if restoring:
+            restore_version(spark, folder)
+            assert versions() == {"old" if survived else "new"}
         publish("next")
         assert versions() == {"next"} and find_table(spark, folder, "c") == f"{folder}/c"
 
 
+def test_replaced_versions_can_be_listed_read_and_restored(spark, output_dir, capsys):
+    def rows() -> list[list[int]]:
+        return [[row["id"] for row in stored_rows(output_dir, name)] for name in "ab"]
+
+    assert cli.main(["restore", "--folder", output_dir]) == 1
+    for number in range(3):
+        write_bundle(dict.fromkeys("ab", spark.range(number, number + 1)), output_dir)
+    oldest, last = replaced_versions(spark, output_dir)
+    assert cli.main(["versions", "--folder", output_dir]) == 0
+    assert capsys.readouterr().out == f"{oldest} a, b\n{last} a, b\n"
+    assert values(read_bundle(spark, version_folder(output_dir, last), "a")["a"], "id") == [1]
+
+    assert cli.main(["restore", "--folder", output_dir, "--version", oldest]) == 0 and rows() == [[0], [0]]
+    assert restore_version(spark, output_dir) == ["a", "b"] and rows() == [[2], [2]]
+    before = snapshot(output_dir)
+    for unknown in (oldest, "..", ""):
+        with pytest.raises(FileNotFoundError, match="no replaced version"):
+            restore_version(spark, output_dir, unknown)
+    assert snapshot(output_dir) == before and len(replaced_versions(spark, output_dir)) == 2
+
+
 def test_a_failed_workflow_replaces_none_of_its_bundles(spark, messy_dir, output_dir):
     for bundle, name in [("reports", "submission_report"), ("cleaned", "checklists"), ("final", "checklists")]:
         write_table(spark.range(1), f"{output_dir}/{bundle}", name)
