@@ -23,7 +23,8 @@ def clean_evolving_table(spark: SparkSession, table_dir: str, output_dir: str, s
     That is both submission reports, and the cleaned table with every column that any file has. A column that
     only some files have is compared wherever it stands, unless ``spec`` ignores it or it is metadata, whose names
     start with an underscore. Where a file lacks it, it is null, which disagrees with an answer and is never filled
-    in from another copy. Editions need not agree on an order, so discrepancies are listed by name.
+    in from another copy. Editions need not agree on an order, so discrepancies are listed by name. A nested
+    group or repeat whose questions differ between the files is compared too, as one column.
 
     Nothing is written if a key column is missing or if the files give a column types that clash.
     """
@@ -46,5 +47,6 @@ def kept_with_discrepancies(stored: Bundle, spec: FormSpec = CHECKLIST) -> DataF
 
 
 def _changing_questions(editions: Sequence[Edition], columns: Sequence[str]) -> list[str]:
-    holders = Counter(name for edition in editions for name in edition.names)
-    return [name for name in columns if 0 < holders[name.lower()] < len(editions) and not name.startswith("_")]
+    holders = Counter(question for edition in editions for question in edition.questions)
+    changing = {question[0] for question, count in holders.items() if count < len(editions)}
+    return [name for name in columns if name.lower() in changing and not name.startswith("_")]

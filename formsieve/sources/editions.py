@@ -4,9 +4,11 @@ An edition is a list of columns with their types. Spark takes a table's columns
 from all, but it then appends new columns at the end and stops at the first widened number. Here the editions
 are merged so that a new question stands beside its neighbours, and thus within the column ranges that hold
 them. That merge depends only on which editions there are, not on the names or the order of the files.
+
+Groups of questions, stored as structs, and repeats, stored as arrays or maps of them, are merged in the same way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,14 +24,19 @@ from formsieve.sources import files, task_files
 
 MAX_EDITIONS = 1000
 
-# The types in which Spark reads a stored number without loss, narrowest first.
+# The types in which Spark reads a stored value without loss, narrowest first.
 _READABLE_AS = {
     "tinyint": ["tinyint", "smallint", "int", "bigint", "double"],
     "smallint": ["smallint", "int", "bigint", "double"],
     "int": ["int", "bigint", "double"],
     "float": ["float", "double"],
+    "date": ["date", "timestamp_ntz"],
 }
 
+# The digits before the point that Spark asks of a decimal in order to read a whole number as one.
+_WHOLE_DIGITS = {"tinyint": 10, "smallint": 10, "int": 10, "bigint": 20}
+_MAX_DIGITS = 38
+
 cloudpickle.register_pickle_by_value(task_files)
 
 
@@ -45,6 +52,11 @@ class Edition:
         """The column names in lower case, since Spark ignores case."""
         return [name.lower() for name in self.schema.names]
 
+    @property
+    def questions(self) -> list[tuple[str, ...]]:
+        """The lower-case names on the way to each single question: its column, and then any groups within that."""
+        return list(_paths(self.schema))
+
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A file or folder as one table with every column that any file has. It is null where a file lacks it.
@@ -67,10 +79,11 @@ def find_editions(spark: SparkSession, path: str) -> list[Edition]:
     return [Edition(spark.read.parquet(example).schema, example) for _, example in sorted(examples)]
 
 
-def merge_editions(editions: Sequence[Edition]) -> T.StructType:
+def merge_editions(editions: Sequence[Edition], group: str = "") -> T.StructType:
     """All columns of the editions. Raises a :class:`SchemaError` that names a column whose types clash.
 
     Whole numbers and fractions are widened as far as that loses no digit, so ``bigint`` clashes with ``double``.
+    A date beside times without a zone becomes its midnight. In the error, ``group`` precedes the column's name.
     """
 
     def standing(edition: Edition) -> tuple:
@@ -85,7 +98,7 @@ def merge_editions(editions: Sequence[Edition]) -> T.StructType:
                 order.insert(place, name)
             place = order.index(name) + 1
             holders.setdefault(name, []).append((field, edition.example))
-    return T.StructType([_common_field(holders[name]) for name in order])
+    return T.StructType([_common_field(holders[name], group) for name in order])
 
 
 def _covers_all_files(table: DataFrame, path: str) -> bool:
@@ -105,14 +118,51 @@ def _runs_with(names: Sequence[str], others: Sequence[str]) -> bool:
     return sum(1 if before < after else -1 for before, after in steps) >= 0
 
 
-def _common_field(holders: Sequence[tuple[T.StructField, str]]) -> T.StructField:
-    first, _ = holders[0]
-    examples = {field.dataType.simpleString(): example for field, example in holders}
-    if len(examples) == 1:
-        return first
-    candidates, *others = (_READABLE_AS.get(stored, [stored]) for stored in examples)
-    for candidate in candidates:
-        if all(candidate in options for options in others):
-            return T.StructField(first.name, T.DataType.fromDDL(candidate))
-    found = " but ".join(f"{stored} in {example}" for stored, example in sorted(examples.items()))
-    raise SchemaError(f"the column {first.name} has types that clash: {found}")
+def _paths(stored: T.DataType) -> Iterator[tuple[str, ...]]:
+    if isinstance(stored, T.StructType):
+        yield from ((field.name.lower(), *path) for field in stored for path in _paths(field.dataType))
+    elif isinstance(stored, T.ArrayType):
+        yield from _paths(stored.elementType)
+    elif isinstance(stored, T.MapType):
+        yield from _paths(stored.valueType)
+    else:
+        yield ()
+
+
+def _common_field(holders: Sequence[tuple[T.StructField, str]], group: str) -> T.StructField:
+    fields, examples = zip(*holders)
+    common = _common_type([field.dataType for field in fields], examples, group + fields[0].name)
+    return T.StructField(fields[0].name, common, metadata=fields[0].metadata)
+
+
+def _common_type(types: Sequence[T.DataType], examples: Sequence[str], column: str) -> T.DataType:
+    """The narrowest type in which all ``types`` can be read. ``examples`` has a file for each."""
+    found, kinds = {stored.simpleString(): example for stored, example in zip(types, examples)}, set(map(type, types))
+    if len(found) == 1:
+        return types[0]
+    if kinds == {T.StructType}:
+        return merge_editions(list(map(Edition, types, examples)), f"{column}.")
+    if kinds == {T.ArrayType}:
+        return T.ArrayType(_common_type([stored.elementType for stored in types], examples, column))
+    if kinds == {T.MapType}:
+        sides = zip(*((stored.keyType, stored.valueType) for stored in types))
+        return T.MapType(*(_common_type(side, examples, column) for side in sides))
+    if widened := _common_decimal(types) if T.DecimalType in kinds else _common_plain_type(list(found)):
+        return widened
+    clash = " but ".join(f"{stored} in {example}" for stored, example in sorted(found.items()))
+    raise SchemaError(f"the column {column} has types that clash: {clash}")
+
+
+def _common_plain_type(types: Sequence[str]) -> T.DataType | None:
+    candidates, *others = (_READABLE_AS.get(stored, [stored]) for stored in types)
+    common = (candidate for candidate in candidates if all(candidate in options for options in others))
+    return next(map(T.DataType.fromDDL, common), None)
+
+
+def _common_decimal(types: Sequence[T.DataType]) -> T.DecimalType | None:
+    decimals = [stored for stored in types if isinstance(stored, T.DecimalType)]
+    wholes = [_WHOLE_DIGITS[stored.simpleString()] for stored in types if isinstance(stored, T.IntegralType)]
+    scale = max(stored.scale for stored in decimals)
+    digits = scale + max(wholes + [stored.precision - stored.scale for stored in decimals])
+    fits = len(decimals) + len(wholes) == len(types) and digits <= _MAX_DIGITS
+    return T.DecimalType(digits, scale) if fits else None

@@ -1,7 +1,8 @@
 """Tables whose files hold different editions of a form."""
 
 import itertools
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +48,61 @@ def test_numbers_are_widened_and_partition_columns_stay(spark, tmp_path):
     assert tuples(read_table(spark, str(tmp_path), "t")) == [(1, 1.0, None, 2023), (2**40, 0.5, "new", 2024)]
 
 
+def test_groups_and_repeats_gain_questions_at_any_depth(spark, tmp_path):
+    def taps(**answers) -> pa.Array:
+        return pa.array([[("sink", answers)]], pa.map_(pa.string(), pa.scalar(answers).type))
+
+    water = pa.array([{"runs": 1, "ppm": 2}], pa.struct({"runs": pa.int32(), "ppm": pa.int32()}))
+    earlier = pa.table({"id": [1], "water": water, "rooms": [[{"bed": {"clean": 1}}, None]], "taps": taps(drips=1)})
+    water = pa.StructArray.from_arrays([[0], ["no"], [2**40]], ["RUNS", "warm", "ppm"])
+    later = {"id": [2], "water": water, "rooms": [[{"bed": {"net": "torn"}}]]}
+    write_files(tmp_path / "t", {"a": earlier, "b": pa.table(later | {"taps": taps(drips=0, rust=1)})})
+    table = read_table(spark, str(tmp_path), "t")
+    first, second = (row.asDict(recursive=True) for row in table.orderBy("id").collect())
+    assert list(first["water"].items()) == [("RUNS", 1), ("warm", None), ("ppm", 2)]
+    assert second["water"] == water[0].as_py()
+    assert first["rooms"] == [{"bed": {"clean": 1, "net": None}}, None]
+    assert second["rooms"] == [{"bed": {"clean": None, "net": "torn"}}]
+    assert [first["taps"]["sink"], second["taps"]["sink"]] == [{"drips": 1, "rust": None}, {"drips": 0, "rust": 1}]
+
+
+def test_a_group_that_gains_a_question_is_compared_wherever_it_stands(spark, tmp_path, output_dir):
+    def with_groups(index: int, **drains) -> pa.Table:
+        unchanged = pa.array([{"battery": index}])
+        return checklist(index).append_column("drains", pa.array([drains])).append_column("device", unchanged)
+
+    editions = {"a": with_groups(1, blocked=0), "b": with_groups(2, blocked=0, smell=1)}
+    stored = clean_evolving_table(spark, write_files(tmp_path / "in", editions), output_dir)
+    assert tuples(kept_with_discrepancies(stored), "_index", "col_discrep") == [(2, "drains")]
+    assert stored_rows(output_dir, "checklists")[0]["drains"] == {"blocked": 0, "smell": 1}
+
+
+def test_decimals_and_dates_are_widened_without_loss(spark, tmp_path):
+    amounts = [2**62, Decimal("123.4"), Decimal("-0.005")]
+    times = [date(2024, 3, 10), datetime(2024, 3, 10, 2, 30), date(2024, 11, 3)]
+    editions = {str(row): pa.table({"id": [row], "amount": [amounts[row]], "seen": [times[row]]}) for row in range(3)}
+    write_files(tmp_path / "t", editions)
+    rows = tuples(read_table(spark, str(tmp_path), "t").selectExpr("id", "amount", "string(seen) AS seen"))
+    seen = ["2024-03-10 00:00:00", "2024-03-10 02:30:00", "2024-11-03 00:00:00"]
+    assert rows == list(zip(range(3), amounts, seen))
+
+
+@pytest.mark.parametrize(
+    ("one", "other", "column"),
+    [
+        ("array<struct<bed: struct<net: int>>>", "array<struct<bed: struct<net: string>>>", "q.bed.net"),
+        ("struct<net: int>", "array<struct<net: int>>", "q"),
+        ("decimal(38, 0)", "decimal(2, 1)", "q"),
+        ("decimal(5, 1)", "double", "q"),
+        ("timestamp", "timestamp_ntz", "q"),
+    ],
+)
+def test_a_clash_names_the_way_to_its_question(spark, one, other, column):
+    editions = [Edition(T.StructType.fromDDL(f"q {stored}"), "any") for stored in (one, other)]
+    with pytest.raises(SchemaError, match=f"the column {column} has types that clash"):
+        merge_editions(editions)
+
+
 def test_the_merged_order_depends_on_the_editions_alone(spark):
     def edition(names: str) -> Edition:
         return Edition(T.StructType([T.StructField(name, T.IntegerType()) for name in names]), "any")
