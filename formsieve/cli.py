@@ -21,7 +21,7 @@ from formsieve.plans.edited_reports import EditableWorkflow
 from formsieve.plans.evolving import clean_evolving_table
 from formsieve.plans.report_parts import reports_in_parts
 from formsieve.plans.report_workbooks import clean_by_report_workbooks
-from formsieve.plans.republishing import publish_cleaned_dataset
+from formsieve.plans.republishing import changes_since, publish_cleaned_dataset
 from formsieve.plans.resume import ResumableWorkflow
 from formsieve.plans.stages import RoomPolicy, run_workflow
 from formsieve.plans.workbooks import clean_exports, store_as_workbooks
@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--report", required=True, help="a file or folder with the report as CSV or .xlsx")
     for action, option, settings in [
         (_publish, "--edits", {"help": "the table of the input folder that holds later edits"}),
+        (_changes, "--version", {"help": "a name that 'versions' lists; the last one by default"}),
         (_clean_by_reports, "--reports", {"required": True, "help": "the folder of the .xlsx reports"}),
         (_audit_in_parts, "--values-per-part", {"type": int, "default": 500, "help": "the ids of a list in one row"}),
         (_clean_evolving, None, {}),
@@ -127,6 +128,12 @@ def _publish(options: argparse.Namespace) -> None:
         publish_cleaned_dataset(read_bundle(spark, options.input, spec.all_sheets), options.output, spec, edits)
 
 
+def _changes(options: argparse.Namespace) -> None:
+    """Store as 'changes' the rows in which a published dataset differs from a version that it replaced."""
+    with _session(options) as spark:
+        write_table(changes_since(spark, options.input, _form(options), options.version), options.output, "changes")
+
+
 def _list_versions(options: argparse.Namespace) -> None:
     for version, names in replaced_versions(get_session(options.master), options.folder).items():
         print(version, ", ".join(names))

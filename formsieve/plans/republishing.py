@@ -1,14 +1,19 @@
 """Publishing the cleaned dataset in a place where others read it, and replacing it there all or nothing."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from formsieve.checklist import CHECKLIST
+from formsieve.operators.differences import table_changes
 from formsieve.operators.edits import edited_dataset
+from formsieve.operators.reshape import stack_tables
 from formsieve.operators.rooms import keep_latest_entries
 from formsieve.plans import stages
-from formsieve.sources.tables import Bundle, draft_bundle
+from formsieve.sources.publishing import find_version
+from formsieve.sources.scratch import output_folder
+from formsieve.sources.tables import Bundle, draft_bundle, read_bundle, read_table, side_by_side
 from formsieve.spec import FormSpec
 
 
@@ -28,3 +33,25 @@ def publish_cleaned_dataset(
         draft.write({spec.sheet: cleaned[spec.sheet]})
         draft.write(keep_latest_entries(cleaned, spec) | {name: tables[name] for name in spec.other_sheets})
     return draft.published()
+
+
+def changes_since(
+    spark: SparkSession, folder: str, spec: FormSpec = CHECKLIST, version: str | None = None
+) -> DataFrame:
+    """Per ``sheet``, the rows in which ``folder`` differs from one of its replaced versions, by default the last.
+
+    These are the changes that restoring that version would undo.
+    """
+    path, names = find_version(spark, folder, version)
+    earlier, later = read_bundle(spark, path, names), read_bundle(spark, folder, names)
+    comparisons = {name: partial(table_changes, earlier[name], later[name], spec.row_id) for name in names}
+    return stack_tables(side_by_side(spark, comparisons), "sheet")
+
+
+def list_republished_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the dataset before and after its edits, and list the rows that readers gain, lose or see changed."""
+    folder = output_folder(spark, "list_republished_changes", data_dir, output_dir)
+    tables = read_bundle(spark, data_dir, CHECKLIST.all_sheets)
+    publish_cleaned_dataset(tables, folder)
+    publish_cleaned_dataset(tables, folder, edits=read_table(spark, data_dir, "checklist_edits"))
+    return changes_since(spark, folder).select("sheet", *CHECKLIST.row_id, "change_kind", "changed_columns")

@@ -56,6 +56,15 @@ def replaced_versions(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return {version: names for version, names in tables.items() if names}
 
 
+def find_version(spark: SparkSession, folder: str, version: str | None = None) -> tuple[str, list[str]]:
+    """The path and the tables of a replaced version, by default the last, or else a :class:`FileNotFoundError`."""
+    versions = replaced_versions(spark, folder)
+    version = max(versions, default="") if version is None else version
+    if version not in versions:
+        raise FileNotFoundError(f"{folder} has no replaced version {version}".strip())
+    return version_folder(folder, version), versions[version]
+
+
 def version_folder(folder: str, version: str) -> str:
     """Where the tables of a replaced version can be read as a bundle."""
     return files.join(folder, REPLACED, version, _EARLIER)
@@ -70,13 +79,10 @@ def restore_version(spark: SparkSession, folder: str, version: str | None = None
     """
     with _ONE_AT_A_TIME:
         _finish(spark, folder)
-        versions = replaced_versions(spark, folder)
-        version = max(versions, default="") if version is None else version
-        if version not in versions:
-            raise FileNotFoundError(f"{folder} has no replaced version {version}".strip())
-        files.rename(spark, version_folder(folder, version), files.join(folder, READY))
+        path, names = find_version(spark, folder, version)
+        files.rename(spark, path, files.join(folder, READY))
         _finish(spark, folder)
-    return versions[version]
+    return names
 
 
 def _finish(spark: SparkSession, folder: str) -> None:

@@ -21,6 +21,8 @@ from formsieve.plans import (
     rates_sql,
     report_parts,
     report_parts_sql,
+    republishing,
+    republishing_sql,
     resume,
     resume_sql,
     reviews,
@@ -58,6 +60,7 @@ STATEMENTS = {
     workflow.clean_rooms_keep_latest: workflow_sql.LATEST_ROOMS,
     workflow.clean_dataset: workflow_sql.FINAL_DATASET_IDS,
     resume.resume_cleaning_run: resume_sql.RESUMED_RUN_INVENTORY,
+    republishing.list_republished_changes: republishing_sql.REPUBLISHED_CHANGES,
     report_parts.store_reports_in_parts: report_parts_sql.REPORTS_IN_FIVES,
     bucketed.date_bucketed_rooms: bucketed_sql.DATED_ROOM_KEYS,
     bucketed.clean_bucketed_dataset: workflow_sql.FINAL_DATASET_IDS,
