@@ -6,8 +6,9 @@ further than that from both ends of a chunk is *stable*.
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # A cut-off special token falls into three words, the last of which may merge with a fourth. A cut-off
 # contraction, run of spaces or accented letter reaches less far.
@@ -24,6 +26,13 @@ UNSTABLE_WORDS = 4
 _REMEMBERED_RUNS = 2**19
 _TEXTS_PER_CALL = 1024
 
+# A plain word has only letters of Latin-1, none of which composes with another. One mark may end it.
+_MARKS = ".,:;!?"
+_PLAIN_RUN = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
+
+# How a byte-level vocabulary spells a space.
+_SPELT_SPACE = "Ġ"
+
 
 class Boundary(NamedTuple):
     """The start of a word: its ``offset`` in the whole text, its token ``ids``, and the tokens that lie ``beyond``.
@@ -42,15 +51,19 @@ class TokenizerFile:
     """The content of a ``tokenizer.json``, which is read once and sent to the tasks.
 
     Set ``drops_white_space`` if ASCII white space only ever separates the tokenizer's words and gives no
-    token. Each task then encodes a run of other characters only the first time that it meets it.
+    token. A worker then encodes a run of other characters only the first time that it meets it.
+
+    Also set ``lowers_words`` if it is a byte-level tokenizer that takes a run of letters for one word and only
+    lower-cases it. Plain words then go straight to its model, past the normalising and splitting that cost most.
     """
 
     source: str
     drops_white_space: bool = False
+    lowers_words: bool = False
 
     @classmethod
-    def read(cls, path: str, drops_white_space: bool = False) -> "TokenizerFile":
-        return cls(Path(path).read_text(encoding="utf-8"), drops_white_space)
+    def read(cls, path: str, drops_white_space: bool = False, lowers_words: bool = False) -> "TokenizerFile":
+        return cls(Path(path).read_text(encoding="utf-8"), drops_white_space, lowers_words)
 
     def encoder(self) -> "ChunkEncoder":
         return ChunkEncoder(self)
@@ -63,6 +76,10 @@ class ChunkEncoder:
         self._file = file
         self._runs, self._run_tokens = pa.array([], pa.string()), np.zeros(0, np.int64)
 
+    def __reduce__(self) -> tuple:
+        """The tasks of one worker process share an encoder, and with it the runs that it remembers."""
+        return _shared_encoder, (self._file,)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -78,7 +95,7 @@ class ChunkEncoder:
             return self._lengths(chunks)
         runs = pc.ascii_split_whitespace(chunks)
         coded = runs.flatten().dictionary_encode()
-        tokens = self._remembered_lengths(coded.dictionary.cast(pa.string()))[coded.indices.to_numpy()]
+        tokens = self._run_lengths(coded.dictionary.cast(pa.string()))[coded.indices.to_numpy()]
         so_far = np.concatenate([[0], np.cumsum(tokens)])
         return np.diff(so_far[np.cumsum(runs.value_lengths().to_numpy())], prepend=0)
 
@@ -114,16 +131,42 @@ class ChunkEncoder:
         spans = pairwise([*firsts, len(ids)])
         return [Boundary(start + offsets[first][0], ids[first:stop], first) for first, stop in spans], len(ids)
 
+    def _run_lengths(self, runs: pa.Array) -> np.ndarray:
+        """A plain word is looked up in lower case and without its mark, which is one more token."""
+        words = pc.if_else(self._is_plain(runs), pc.utf8_lower(pc.ascii_rtrim(runs, _MARKS)), runs)
+        marks, coded = pc.subtract(pc.binary_length(runs), pc.binary_length(words)), words.dictionary_encode()
+        return self._remembered_lengths(coded.dictionary)[coded.indices.to_numpy()] + marks.to_numpy()
+
+    def _is_plain(self, runs: pa.Array) -> np.ndarray:
+        if not self._file.lowers_words:
+            return np.zeros(len(runs), bool)
+        return pc.match_substring_regex(runs, _PLAIN_RUN).to_numpy(zero_copy_only=False)
+
     def _remembered_lengths(self, runs: pa.Array) -> np.ndarray:
         places = pc.index_in(runs, self._runs).fill_null(-1).to_numpy().copy()
         new = runs.filter(places < 0)
         places[places < 0] = len(self._runs) + np.arange(len(new))
-        tokens = np.concatenate([self._run_tokens, self._lengths(new)])
+        plain, lengths = self._is_plain(new), np.empty(len(new), np.int64)
+        lengths[plain], lengths[~plain] = self._word_lengths(new.filter(plain)), self._lengths(new.filter(~plain))
+        tokens = np.concatenate([self._run_tokens, lengths])
         if len(tokens) <= _REMEMBERED_RUNS:
             self._runs, self._run_tokens = pa.concat_arrays([self._runs, new]), tokens
         return tokens[places]
 
+    def _word_lengths(self, words: pa.Array) -> np.ndarray:
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        spelt = chain.from_iterable(spell(" ".join(call))[0][0].split(_SPELT_SPACE) for call in _in_calls(words))
+        return np.fromiter(map(len, map(self._tokenizer.model.tokenize, spelt)), np.int64, len(words))
+
     def _lengths(self, texts: pa.Array) -> np.ndarray:
-        calls = (texts.slice(first, _TEXTS_PER_CALL).to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
-        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in _in_calls(texts))
         return np.fromiter(map(len, chain.from_iterable(encodings)), np.int64, len(texts))
+
+
+@lru_cache(maxsize=1)
+def _shared_encoder(file: TokenizerFile) -> ChunkEncoder:
+    return file.encoder()
+
+
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    return (texts.slice(first, _TEXTS_PER_CALL).to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))

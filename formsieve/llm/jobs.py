@@ -123,7 +123,7 @@ def count_document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, context_tokens: int = 2048
 ) -> DataFrame:
     """Every document's bytes and tokens, and whether it is over the limit of a model's context."""
-    tokenizer = TokenizerFile.read(_vocabulary_path(tokenizer_dir), drops_white_space=True)
+    tokenizer = TokenizerFile.read(_vocabulary_path(tokenizer_dir), drops_white_space=True, lowers_words=True)
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {context_tokens} AS over_limit", "n_chunks")
 

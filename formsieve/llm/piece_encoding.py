@@ -32,6 +32,7 @@ class PieceModelFile(TokenizerFile):
 
     source: bytes
     drops_white_space: bool = field(default=False, init=False)
+    lowers_words: bool = field(default=False, init=False)
 
     @classmethod
     def read(cls, path: str) -> "PieceModelFile":

@@ -1,6 +1,7 @@
 """Token counts against the tokenizers' own libraries on whole texts. All texts are made up for the tests."""
 
 import os
+import pickle
 import random
 
 import pyarrow as pa
@@ -30,7 +31,8 @@ def tokenizer(request):
     path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
     if request.param == PIECE_MODEL_FILE:
         return PieceModelFile.read(path)
-    return TokenizerFile.read(path, drops_white_space=request.param == VOCABULARY_FILE)
+    has_word_ends = request.param == VOCABULARY_FILE
+    return TokenizerFile.read(path, drops_white_space=has_word_ends, lowers_words=has_word_ends)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,21 @@ def test_every_common_boundary_is_a_right_splice(encoder, whole_count, dice):
     assert {tokens - tails[word] - heads[word] for word in tails.keys() & heads.keys()} <= {whole_count(text)}
 
 
+def test_plain_words_and_those_that_nearly_are(encoder, whole_count):
+    dice, characters = random.Random(5), [*map(chr, range(0x180)), "\u0301", "\u1e9e", "\u212a"]
+    endings = ["", *".,:;!?'", "..", "?!", ".a", "'s", "\u0301"]
+    texts = [f"{before}{middle}{end}" for middle in characters for before in ("", "Stra") for end in endings]
+    texts += ["".join(dice.choices("aeinstÄäÉéÑñßÿ.,", k=dice.randrange(1, 30))) for _ in range(3000)]
+    expected = list(map(whole_count, texts))
+    assert encoder.count(pa.array(texts)).tolist() == expected
+    assert encoder.count(pa.array(texts[::-1])).tolist() == expected[::-1]
+
+
+def test_the_tasks_of_a_process_share_one_encoder(tokenizer):
+    first, second = (pickle.loads(pickle.dumps(tokenizer.encoder())) for _ in range(2))
+    assert first is second and type(first) is type(tokenizer.encoder())
+
+
 def test_odd_texts_in_small_chunks(spark, tokenizer, whole_count):
     dice = random.Random(3)
     prose = sentence(dice, 400)
