@@ -48,10 +48,8 @@ def extract_main_text(
     wrappers = stash(infer_wrappers(pages)) if wrappers is None else wrappers
     (size,) = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()
     hosted = pages.select(F.struct(*keep).alias("kept"), host_of("url").alias("host"), or_empty("html"))
-    keyed = derive_columns(hosted, ["html"], _with_layouts, "html string, layout binary")
-    strategy = "broadcast" if (size or 0) <= _BROADCAST_BYTES else "merge"
-    paired = keyed.join(wrappers.hint(strategy), ["host", "layout"], "left").select("kept", "html", "wrapper")
-    return derive_columns(paired, ["html", "wrapper"], _extract, "text string").select("kept.*", "text")
+    extract = _extract_by_lookup if (size or 0) <= _BROADCAST_BYTES else _extract_by_join
+    return extract(hosted, wrappers.select("host", "layout", "wrapper")).select("kept.*", "text")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -72,10 +70,6 @@ def _layout_keys(page: Node) -> tuple[bytes, bytes]:
     return xxhash.xxh3_128_digest(tags.encode()), xxhash.xxh3_128_digest(labels.encode())
 
 
-def _with_layouts(markups: pa.Array) -> list:
-    return [markups, [_layout_keys(parse_page(html))[1] for html in markups.to_pylist()]]
-
-
 def _combine(wrappers: DataFrame) -> DataFrame:
     for keys in ([*_KEY, hash_bucket(["wrapper"], _SALTS)], _KEY):
         wrappers = wrappers.repartition(*keys).sortWithinPartitions(*_KEY, "wrapper")
@@ -114,7 +108,32 @@ def _as_batch(wrappers: dict[tuple, Term]) -> pa.RecordBatch:
     return pa.record_batch(list(map(pa.array, zip(*rows))), [*_KEY, "witnesses", "wrapper"])
 
 
-def _extract(markups: pa.Array, wrappers: pa.Array) -> list[list[str]]:
+def _extract_by_lookup(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Every task gets all wrappers, so that one parse of a page gives both its layout and its article."""
+    by_key = {(host, bytes(layout)): bytes(stored) for host, layout, stored in wrappers.collect()}
+    shared = hosted.sparkSession.sparkContext.broadcast(by_key)
+
+    def extract(markups: pa.Array, hosts: pa.Array) -> list[list[str]]:
+        pages = zip(map(parse_page, markups.to_pylist()), hosts.to_pylist())
+        return _articles((page, shared.value.get((host, _layout_keys(page)[1]))) for page, host in pages)
+
+    return derive_columns(hosted, ["html", "host"], extract, "text string")
+
+
+def _extract_by_join(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The same for any number of wrappers: a page is parsed for its layout, and again once it has met its wrapper."""
+
+    def with_layouts(markups: pa.Array) -> list:
+        return [markups, [_layout_keys(parse_page(html))[1] for html in markups.to_pylist()]]
+
+    def extract(markups: pa.Array, found: pa.Array) -> list[list[str]]:
+        return _articles(zip(map(parse_page, markups.to_pylist()), (stored.as_py() for stored in found)))
+
+    keyed = derive_columns(hosted, ["html"], with_layouts, "html string, layout binary")
+    paired = keyed.join(wrappers.hint("merge"), ["host", "layout"], "left").select("kept", "html", "wrapper")
+    return derive_columns(paired, ["html", "wrapper"], extract, "text string")
+
+
+def _articles(pages: Iterable[tuple[Node, bytes | None]]) -> list[list[str]]:
     opened = lru_cache(_OPEN_WRAPPERS)(from_bytes)
-    pages = zip(map(parse_page, markups.to_pylist()), (stored.as_py() for stored in wrappers))
     return [["\n".join(article_blocks(page, stored and opened(stored))) for page, stored in pages]]

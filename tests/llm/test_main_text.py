@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from formsieve.llm import wrappers
+from formsieve.llm import main_text, wrappers
 from formsieve.llm.article_slots import article_blocks
 from formsieve.llm.html_tokens import parse_page
 from formsieve.llm.jobs import extract_page_texts
@@ -273,7 +273,9 @@ def test_no_markup_raises_an_error(pages):
     assert all(block for page in pages for block in article_blocks(parse_page(page), wrapper))
 
 
-def test_sites_spread_over_partitions_and_odd_pages(spark):
+@pytest.mark.parametrize("limit", [main_text._BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_sites_spread_over_partitions_and_odd_pages(spark, monkeypatch, limit):
+    monkeypatch.setattr(main_text, "_BROADCAST_BYTES", limit)
     dice = random.Random(5)
     cases = [
         (f"https://site{host}.example/{number}", *make_page(dice, layout))
