@@ -24,12 +24,12 @@ from formsieve.operators.lists import (
     sorted_members,
 )
 from formsieve.operators.reshape import unpivot_array, unpivot_columns
-from formsieve.operators.skew import by_group_size
+from formsieve.operators.skew import by_family_size, by_group_size
 from formsieve.sources.scratch import checkpoint, stash
 
 DISCREPANCY_COLUMNS = ["col_discrep_count", "col_discrep"]
 
-# A function of the positional arguments of :func:`audit_duplicates`.
+# A function of the positional arguments of :func:`audit_duplicates`, and of its ``family``.
 Audit = Callable[..., DataFrame]
 
 
@@ -53,16 +53,18 @@ def compare_groups(df: DataFrame, keys: Sequence[str], compared: Sequence[str],
     return df.groupBy(*literally(keys)).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
-def compare_small_groups(df: DataFrame, keys: Sequence[str], compared: Sequence[str], **extra: Column) -> DataFrame:
+def compare_small_groups(
+    df: DataFrame, keys: Sequence[str], compared: Sequence[str], shuffled_by: Sequence[str] = (), **extra: Column
+) -> DataFrame:
     """:func:`compare_groups` for groups that fit into a task, with one number of state per 32 columns.
 
     Such groups hardly shrink before a shuffle, so their rows are shuffled as they are. A group disagrees on a column
     exactly if some row differs there from its first, whichever that is. So each row packs those differences into
-    bits, and ``bit_or`` combines them.
+    bits, and ``bit_or`` combines them. ``shuffled_by`` may name a part of the keys that alone picks a row's task.
     """
     first = F.first(F.expr(f"struct({', '.join(map(quoted, compared))})")).over(Window.partitionBy(*literally(keys)))
     masks = difference_masks(compared, "__first")
-    masked = df.repartition(*literally(keys)).withColumn("__first", first).withColumns(masks)
+    masked = df.repartition(*literally(shuffled_by or keys)).withColumn("__first", first).withColumns(masks)
     aggregates = {"submissions": F.count("*"), **{mask: F.bit_or(mask) for mask in masks}, **extra}
     groups = masked.groupBy(*literally(keys)).agg(*(value.alias(name) for name, value in aggregates.items()))
     return groups.select(*literally(keys), "submissions", mask_flags(len(compared)).alias("flags"), *extra)
@@ -110,6 +112,7 @@ def audit_duplicates(
     order_by: Sequence[str],
     *,
     unique: bool = True,
+    family: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key, singletons included: its size, its ids and the columns on which it disagrees.
 
@@ -119,13 +122,14 @@ def audit_duplicates(
         ids: the id columns to count and list, see :func:`uuid_list` and :func:`index_list`.
         order_by: non-null columns that give the order in which ids are listed.
         unique: pass false if rows may repeat in ``order_by``.
+        family: a part of the keys within which groups tend to list the same ids. It only makes the shuffle smaller.
     """
     listed = [wanted.column for wanted in ids]
     needed = [*keys, *listed, *compared, *order_by]
     require_columns(df.columns, needed)
 
-    def in_memory(rows: DataFrame) -> DataFrame:
-        groups = compare_small_groups(rows, keys, compared, **{MEMBERS: sorted_members(order_by, listed)})
+    def in_memory(rows: DataFrame, shuffled_by: Sequence[str]) -> DataFrame:
+        groups = compare_small_groups(rows, keys, compared, shuffled_by, **{MEMBERS: sorted_members(order_by, listed)})
         return groups.select(*literally(keys), "submissions", "flags", *list_members(ids))
 
     def in_pieces(rows: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def audit_duplicates(
         lists = concat_in_pieces(rows, keys, ids, order_by).hint("merge")
         return inner_join(compare_groups(rows, keys, compared), lists, keys)
 
-    groups = by_group_size(df, keys, in_memory, in_pieces, row_id=order_by if unique else ())
+    groups = by_family_size(df, keys, family, in_memory, in_pieces, row_id=order_by if unique else ())
     return name_discrepancies(groups, compared)
 
 

@@ -28,6 +28,7 @@ def audit_in_parts(
     compared: Sequence[str],
     order_by: Sequence[str],
     values_per_part: int,
+    family: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`formsieve.operators.audit.audit_duplicates` with one row per key and ``part``, counted from 1.
 

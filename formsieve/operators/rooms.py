@@ -142,7 +142,8 @@ def room_report(
 
     Rows without a room number are not known to describe one room, so they are never compared. The audit
     reads its input up to three times, so unless ``rooms`` is ``stored`` already, the columns that it needs
-    are stored first, and the join that dated them runs once.
+    are stored first, and the join that dated them runs once. The rooms of a visit name the same submissions,
+    so they stay side by side, which keeps the report small wherever it is shuffled or stored.
     """
     in_range = spec.room_compared.resolve(rooms.columns) if spec.room_compared else []
     ids = [*spec.room_key, spec.index, spec.parent_index, spec.parent_uuid]
@@ -151,7 +152,7 @@ def room_report(
         rooms = stash(rooms.select(SHEET, *literally([*ids, *compared])))
     answers = {name: F.expr(f"IF({ROOM_NUMBER} IS NULL, NULL, {quoted(name)})") for name in compared}
     ordered, order_by = _in_sheet_order(rooms.withColumns(answers), spec)
-    return audit(ordered, spec.room_key, _parent_ids(spec), compared, order_by)
+    return audit(ordered, spec.room_key, _parent_ids(spec), compared, order_by, family=spec.visit_key)
 
 
 def repeated_slots(rooms: DataFrame, spec: FormSpec) -> DataFrame:

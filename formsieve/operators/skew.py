@@ -59,6 +59,28 @@ def by_group_size(
     return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
 
 
+def by_family_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    family: Sequence[str],
+    ordinary: Callable[[DataFrame, Sequence[str]], DataFrame],
+    hot: Transform,
+    **probing,
+) -> DataFrame:
+    """:func:`by_group_size` that also tells ``ordinary`` by which keys to shuffle its rows.
+
+    Groups that agree on ``family``, a part of ``keys``, repeat each other's values. Such repeats compress only if
+    they reach the same task, so a family is shuffled whole if it fits into one, and otherwise group by group.
+    """
+
+    def by_group(rows: DataFrame) -> DataFrame:
+        return by_group_size(rows, keys, lambda small: ordinary(small, keys), hot, **probing)
+
+    if not family:
+        return by_group(df)
+    return by_group_size(df, family, lambda small: ordinary(small, family), by_group, **probing)
+
+
 def in_hot_group(df: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column:
     """A condition that holds for all rows of the groups that :func:`by_group_size` would take for hot."""
     hashes = _probe(df, keys, row_id, ())

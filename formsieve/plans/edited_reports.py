@@ -1,7 +1,8 @@
 """The workflow with a person in the loop: each audit is handed out as CSV, and cleaning follows what comes back.
 
 Deleting a line of a report spares that group, and striking an id from its ``indexes`` spares that submission.
-A report may come back as CSV or as a spreadsheet.
+A report of more than ``spark.formsieve.plainReportLines`` lines is handed out as ``.csv.gz``. Any report may come
+back as CSV, compressed or not, or as a spreadsheet.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,7 @@ from formsieve.operators.review import expand_report
 from formsieve.operators.rooms import combine_children, stack_rooms
 from formsieve.operators.submissions import label_submissions
 from formsieve.plans import stages
+from formsieve.settings import PLAIN_REPORT_LINES
 from formsieve.sources import files
 from formsieve.sources.returned_reports import LINE, read_report, with_typed_keys
 from formsieve.sources.scratch import stash
@@ -41,7 +43,7 @@ class EditableWorkflow:
     def audit_submissions(self) -> str:
         """Stage one: hand out both submission reports, and return the folder of the one with discrepancies."""
         reports = stages.submission_reports(read_submissions(self.spark, self.data_dir, self.spec), self.spec)
-        return self._hand_out(reports)["submission_report"]
+        return self._hand_out(reports, "submission_report")
 
     def clean_submissions(self, report_path: str) -> Bundle:
         """Stage two: of the submissions on each line of the report, keep the last upload, and cascade."""
@@ -55,7 +57,7 @@ class EditableWorkflow:
     def audit_rooms(self) -> str:
         """Stage three: hand out both room reports, and return the folder of the one with discrepancies."""
         reports = stages.room_reports(combine_children(self._cleaned(), self.spec), self.spec)
-        return self._hand_out(reports)["room_report"]
+        return self._hand_out(reports, "room_report")
 
     def clean_rooms(self, report_path: str) -> Bundle:
         """Stage four: delete the oldest entry of each line with several from one submission, and store the result."""
@@ -71,13 +73,15 @@ class EditableWorkflow:
             raise SchemaError("the form has no room sheets, so its workflow ends with stage two")
         return read_sheets(self.spark, files.join(self.output_dir, "cleaned"), self.spec)
 
-    def _hand_out(self, reports: Mapping[str, DataFrame]) -> dict[str, str]:
+    def _hand_out(self, reports: Mapping[str, DataFrame], to_edit: str) -> str:
+        """Write equally long ``reports``, and return the folder of the one named ``to_edit``."""
         paths = {name: files.join(self.output_dir, "handouts", name) for name in reports}
         for path in paths.values():
             if files.changed_since_stored(self.spark, path):
                 raise FileExistsError(f"the report in {path} has been edited; move it away before running this again")
-        side_by_side(self.spark, {name: partial(write_csv, reports[name], path) for name, path in paths.items()})
-        return paths
+        write = partial(write_csv, compressed=reports[to_edit].count() > PLAIN_REPORT_LINES.get(self.spark))
+        side_by_side(self.spark, {name: partial(write, reports[name], path) for name, path in paths.items()})
+        return paths[to_edit]
 
     def _take_back(self, path: str, name: str, like: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
         """The columns ``texts`` of an edited report, and its ``keys`` with the types that they have in ``like``."""

@@ -25,5 +25,8 @@ HOT_GROUP_ROWS = Setting("spark.formsieve.hotGroupRows", 50_000)
 # The most 64-bit words in the Bloom filter that spares rows the shuffle of an anti join. It is broadcast.
 KEY_FILTER_WORDS = Setting("spark.formsieve.keyFilterWords", 2**22)
 
+# A report of more lines than this is handed out compressed.
+PLAIN_REPORT_LINES = Setting("spark.formsieve.plainReportLines", 100_000)
+
 # A keyed table folds its change sets into a new snapshot once it has this many.
 CHANGE_SETS_PER_SNAPSHOT = Setting("spark.formsieve.changeSetsPerSnapshot", 32)

@@ -5,11 +5,12 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from formsieve.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,9 +70,14 @@ def stash(df: DataFrame) -> DataFrame:
     loop also stops size estimates from compounding.
     """
     path = new_folder(df.sparkSession, "stash")
-    df.write.parquet(path)
+    parquet_writer(df).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer with the codec that the session names, or else Zstandard. Spark's default hardly shrinks uuids."""
+    return df.write.option("compression", df.sparkSession.conf.get(PARQUET_CODEC, None) or "zstd")
+
+
 def _application_folder(spark: SparkSession, name: str) -> str:
     return files.join(shared_folder(spark), "formsieve", spark.sparkContext.applicationId, name)

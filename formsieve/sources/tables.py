@@ -19,6 +19,7 @@ from formsieve.functions.columns import SchemaError, require_columns
 from formsieve.sources import files
 from formsieve.sources.editions import read_parquet
 from formsieve.sources.publishing import READY, staged
+from formsieve.sources.scratch import parquet_writer
 from formsieve.spec import FormSpec
 
 Bundle = dict[str, DataFrame]
@@ -62,7 +63,7 @@ def read_submissions(spark: SparkSession, folder: str, spec: FormSpec) -> DataFr
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Compute ``df`` into the working folder ``path``, which nobody else reads, and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    parquet_writer(df).mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

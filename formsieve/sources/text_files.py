@@ -21,11 +21,15 @@ _CSV_DIALECT = {
 _CSV_ROWS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Store ``df`` as comma-separated files with header lines, replacing earlier output once all are written."""
+def write_csv(df: DataFrame, path: str, compressed: bool = False) -> None:
+    """Store ``df`` as comma-separated files with header lines, replacing earlier output once all are written.
+
+    ``compressed`` files end in ``.csv.gz``. The readers here take them as they are.
+    """
     writer = df.write.format("csv").options(
         **_CSV_DIALECT,
         lineSep="\n",
+        compression="gzip" if compressed else "none",
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
