@@ -77,11 +77,16 @@ def sorted_members(order_by: Sequence[str], columns: Sequence[str]) -> Column:
     return F.expr(f"sort_array(collect_list(struct({fields})))")
 
 
+def member_values(wanted: ValueList) -> Column:
+    """The values of a list as an array of text, from the result of :func:`gather_members`."""
+    return F.expr(f"array_distinct(CAST({MEMBERS}.{quoted(wanted.column)} AS array<string>))")
+
+
 def list_members(lists: Sequence[ValueList]) -> list[Column]:
     """The count and the text of each list, from the result of :func:`gather_members`."""
     columns = []
     for wanted in lists:
-        values = F.expr(f"array_distinct(CAST({MEMBERS}.{quoted(wanted.column)} AS array<string>))")
+        values = member_values(wanted)
         columns.append(F.size(values).cast("bigint").alias(wanted.count_name))
         columns.append(F.array_join(values, SEPARATOR, NULL_TEXT).alias(wanted.list_name))
     return columns

@@ -1,8 +1,8 @@
 """The duplicate audit in continuation rows, for groups whose lists of ids would not fit into one value.
 
-A group has as many rows, its parts, as its longest list needs. Every group takes the same way, and no task
-ever holds more of a list than one part: the values are deduplicated, sorted and numbered by the whole cluster,
-and what all parts of a group repeat reaches them through a salted join.
+A group has as many rows, its parts, as its longest list needs. An ordinary group is gathered in one shuffle and cut
+up where it lands. Of a larger one, no task ever holds more of a list than one part: the values are deduplicated,
+sorted and numbered by the whole cluster, and what all parts of a group repeat reaches them through a salted join.
 """
 
 from collections.abc import Sequence
@@ -11,15 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, literally, require_columns
-from formsieve.operators.audit import DISCREPANCY_COLUMNS, compare_groups, name_discrepancies
+from formsieve.operators.audit import DISCREPANCY_COLUMNS, compare_groups, compare_small_groups, name_discrepancies
 from formsieve.operators.groups import number_by_sorting
-from formsieve.operators.lists import LISTED_COLUMN, NULL_TEXT, SEPARATOR, ValueList, first_appearances
+from formsieve.operators.lists import (
+    LISTED_COLUMN,
+    MEMBERS,
+    NULL_TEXT,
+    SEPARATOR,
+    ValueList,
+    first_appearances,
+    member_values,
+    sorted_members,
+)
 from formsieve.operators.reshape import union_by_name
-from formsieve.operators.skew import join_group_aggregates
+from formsieve.operators.skew import by_family_size, join_group_aggregates
 from formsieve.sources.scratch import stash
 
 PART = "part"
 
+# From about this many rows, a group has so many parts that all tasks share them.
+_ROWS_CUT_BY_ONE_TASK = 10_000
+
 
 def audit_in_parts(
     df: DataFrame,
@@ -34,9 +46,50 @@ def audit_in_parts(
 
     A part has the next ``values_per_part`` values of each list, or null once that list has ended. Joined in
     order, a list's parts are its cell in the ordinary report. Every part repeats the counts of the whole group
-    and its discrepancies. ``df`` is read twice.
+    and its discrepancies. ``df`` is read several times.
     """
-    require_columns(df.columns, [*keys, *(wanted.column for wanted in ids), *compared, *order_by])
+    listed = [wanted.column for wanted in ids]
+    require_columns(df.columns, [*keys, *listed, *compared, *order_by])
+    _require_parts(ids, values_per_part)
+
+    def in_memory(rows: DataFrame, shuffled_by: Sequence[str]) -> DataFrame:
+        groups = compare_small_groups(rows, keys, compared, shuffled_by, **{MEMBERS: sorted_members(order_by, listed)})
+        return _cut_members(name_discrepancies(groups, compared), keys, ids, values_per_part)
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        return _audit_by_sorting(rows, keys, ids, compared, order_by, values_per_part)
+
+    texts = [name for name, data_type in df.dtypes if name in listed and data_type == "string"]
+    return by_family_size(
+        df, keys, family, in_memory, by_sorting, row_id=order_by, texts=texts, hot_rows=_ROWS_CUT_BY_ONE_TASK
+    )
+
+
+def _cut_members(groups: DataFrame, keys: Sequence[str], ids: Sequence[ValueList], values_per_part: int) -> DataFrame:
+    """The parts of audited groups that still have their members."""
+    arrays = groups.withColumns({wanted.list_name: member_values(wanted) for wanted in ids})
+    longest = F.array_max(F.array(*(F.size(col(wanted.list_name)) for wanted in ids)))
+    numbers = F.sequence(F.lit(1).cast("bigint"), F.ceil(longest / values_per_part))
+    start, lists = ((col(PART) - 1) * values_per_part + 1).cast("int"), []
+    for wanted in ids:
+        values = col(wanted.list_name)
+        length = F.least(F.size(values), F.lit(values_per_part)).cast("int")
+        text = F.array_join(F.slice(values, start, length), SEPARATOR, NULL_TEXT)
+        lists.append(F.size(values).cast("bigint").alias(wanted.count_name))
+        lists.append(F.when(start <= F.size(values), text).alias(wanted.list_name))
+    parts = arrays.withColumn(PART, F.explode(numbers))
+    return parts.select(*literally(keys), PART, "submissions", *lists, *DISCREPANCY_COLUMNS)
+
+
+def _audit_by_sorting(
+    df: DataFrame,
+    keys: Sequence[str],
+    ids: Sequence[ValueList],
+    compared: Sequence[str],
+    order_by: Sequence[str],
+    values_per_part: int,
+) -> DataFrame:
+    """:func:`audit_in_parts` for groups of any size."""
     summary = F.struct("submissions", *DISCREPANCY_COLUMNS).alias("__summary")
     groups = name_discrepancies(compare_groups(df, keys, compared), compared).select(*literally(keys), summary)
     together = stash(union_by_name([lists_in_parts(df, keys, ids, order_by, values_per_part), groups]))
@@ -54,14 +107,18 @@ def lists_in_parts(
     df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str], values_per_part: int
 ) -> DataFrame:
     """:func:`formsieve.operators.lists.concat_unique` with one row, and its own count, per ``part``."""
-    if values_per_part < 1 or not lists:
-        raise ValueError("there must be a list, and at least one value per part")
+    _require_parts(lists, values_per_part)
     values = first_appearances(df, keys, lists, order_by)
     values = number_by_sorting(values, [*keys, LISTED_COLUMN], ["__order"], "__no")
     part = F.expr(f"(__no - 1) div {values_per_part} + 1").alias(PART)
     return values.groupBy(*literally(keys), part).agg(*(column for wanted in lists for column in _part_of(wanted)))
 
 
+def _require_parts(lists: Sequence[ValueList], values_per_part: int) -> None:
+    if values_per_part < 1 or not lists:
+        raise ValueError("there must be a list, and at least one value per part")
+
+
 def _part_of(wanted: ValueList) -> list[Column]:
     """Aggregates: the count and the text of one list's values within a part."""
     is_wanted = col(LISTED_COLUMN) == wanted.column

@@ -39,6 +39,7 @@ def by_group_size(
     hot: Transform,
     row_id: Sequence[str] = (),
     texts: Sequence[str] = (),
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit in a task and ``hot`` to the others, and stack the results.
 
@@ -49,8 +50,9 @@ def by_group_size(
     ``row_id`` names columns that tell the rows of a group apart, if there are any. The probe is then a
     plain filter that Spark pushes below the joins in ``df``. With it, ``texts`` may name the text columns
     that ``ordinary`` gathers, so that a group is also hot if it has few rows but many bytes.
+    ``hot_rows`` takes the place of ``spark.formsieve.hotGroupRows`` if it is smaller.
     """
-    hashes = _probe(df, keys, row_id, texts)
+    hashes = _probe(df, keys, row_id, texts, hot_rows)
     if not hashes:
         return ordinary(df)
     if len(hashes) > _MAX_LISTED_GROUPS:
@@ -115,9 +117,12 @@ def _salts(df: DataFrame) -> int:
     return _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _probe(df: DataFrame, keys: Sequence[str], row_id: Sequence[str], texts: Sequence[str]) -> list[int]:
+def _probe(
+    df: DataFrame, keys: Sequence[str], row_id: Sequence[str], texts: Sequence[str], hot_rows: int | None = None
+) -> list[int]:
     """The hashes of the hot groups, or one more than ``_MAX_LISTED_GROUPS`` of them."""
-    threshold = HOT_GROUP_ROWS.get(df.sparkSession)
+    usual = HOT_GROUP_ROWS.get(df.sparkSession)
+    threshold = min(usual, hot_rows or usual)
     hits = min(_PROBE_HITS, threshold)
     fraction = hits / threshold
     weight = 1 + text_bytes(texts) / _BYTES_PER_ROW

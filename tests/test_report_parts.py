@@ -10,8 +10,9 @@ from formsieve.operators.audit import index_list, uuid_list
 from formsieve.operators.report_parts import audit_in_parts
 from formsieve.plans import workflow_sql
 from formsieve.plans.report_parts import store_reports_in_parts
+from formsieve.settings import HOT_GROUP_ROWS
 from tests.compare import assert_same_rows, sql_rows, stored_rows, tuples
-from tests.physical_plans import WITHOUT_BROADCASTS
+from tests.physical_plans import WITHOUT_BROADCASTS, shuffles
 
 IDS = [uuid_list("uuid"), index_list("id")]
 
@@ -50,3 +51,14 @@ def test_no_rows_and_no_room_for_values(spark):
     assert audit_in_parts(empty, ["key"], IDS, [], ["id"], values_per_part=1).isEmpty()
     with pytest.raises(ValueError, match="at least one value"):
         audit_in_parts(empty, ["key"], IDS, [], ["id"], values_per_part=0)
+
+
+def test_ordinary_groups_take_one_shuffle_and_are_cut_like_large_ones(spark, configured):
+    rows = spark.range(100).selectExpr("nullif(int(sqrt(id)), 3) AS key", "id", "string(nullif(id % 7, 0)) AS uuid")
+    with configured(WITHOUT_BROADCASTS):
+        parts = audit_in_parts(rows, ["key"], IDS, ["uuid"], ["id"], values_per_part=3)
+        assert [count for _, count, _ in shuffles(parts)] == [100]
+    with configured({HOT_GROUP_ROWS.key: 1}):
+        as_large = audit_in_parts(rows, ["key"], IDS, ["uuid"], ["id"], values_per_part=3)
+    assert parts.dtypes == as_large.dtypes
+    assert_same_rows(parts, as_large)
