@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, literally, quoted
 from formsieve.operators.groups import distinct_keep_last, whole_row, with_previous
-from formsieve.operators.joins import anti_join, left_join, matching_part, semi_join
+from formsieve.operators.joins import anti_join, filtered_anti_joins, left_join, matching_part, semi_join
 from formsieve.operators.reshape import union_by_name, unpivot_array
 from formsieve.operators.resolve import SUPERSEDED
 from formsieve.operators.rooms import cascade_rooms
@@ -41,7 +41,7 @@ def edited_dataset(tables: Mapping[str, DataFrame], edits: DataFrame, spec: Form
     """The dataset after ``edits``. A deletion also removes the room rows that name its submission."""
     submissions, deciding = tables[spec.sheet], stash(deciding_edits(edits, spec))
     new_versions = deciding.where(f"NOT {IS_DELETED}").select(*literally(submissions.columns))
-    edited = stash(anti_join(submissions, deciding, spec.row_id).unionByName(new_versions))
+    edited = stash(filtered_anti_joins([submissions], deciding, spec.row_id)[0].unionByName(new_versions))
     return {**tables, spec.sheet: edited, **cascade_rooms(tables, deciding.where(IS_DELETED), spec)}
 
 

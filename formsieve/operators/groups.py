@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsieve.functions.columns import ColumnOrName, col, literally
+from formsieve.functions.hashing import fingerprint
 from formsieve.operators.joins import left_join
+from formsieve.operators.key_filter import KeyFilter
 from formsieve.operators.skew import by_group_size, join_group_aggregates
 from formsieve.operators.sorting import number_rows, sort_keys
+from formsieve.sources.scratch import stash
 
 
 def lateness(value: ColumnOrName, position: ColumnOrName) -> Column:
@@ -60,6 +63,22 @@ def distinct_keep_last(
     return pick_per_group(df, keys, F.max_by(whole_row(df), col(position)), **extra)
 
 
+def filtered_keep_last(df: DataFrame, keys: Sequence[ColumnOrName], position: ColumnOrName) -> DataFrame:
+    """:func:`distinct_keep_last` for a wide table in which most keys occur once. ``df`` is read three times.
+
+    Hashes of the keys are counted first, and a Bloom filter of the repeated ones is broadcast. The rows that it clears
+    are alone in their groups and stay where they are. The others are grouped by their real keys, so the result is
+    exact. A filter that is too full to clear most rows is left out.
+    """
+    hashed = df.withColumn("__hash", fingerprint(keys))
+    repeated = stash(hashed.groupBy("__hash").count().where("count > 1").select("__hash"))
+    key_filter = KeyFilter.build(repeated, ["__hash"])
+    if key_filter.is_full:
+        return distinct_keep_last(df, keys, position)
+    suspects, alone = (rows.drop("__hash") for rows in key_filter.split(hashed, ["__hash"]))
+    return alone.unionByName(distinct_keep_last(suspects, keys, position))
+
+
 def with_group_aggregates(
     df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], row_id: Sequence[str]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formsieve.functions.columns import col, columns_except, literally, quoted, require_unused
 from formsieve.functions.labels import label_first_present, recode
 from formsieve.operators.audit import DISCREPANCY_COLUMNS, Audit, audit_duplicates, index_list, uuid_list
-from formsieve.operators.groups import distinct_keep_last, with_group_aggregates
+from formsieve.operators.groups import distinct_keep_last, filtered_keep_last, with_group_aggregates
 from formsieve.operators.joins import filtered_anti_joins, left_join, semi_join
 from formsieve.operators.lists import ValueList
 from formsieve.operators.reshape import union_by_name
@@ -226,8 +226,14 @@ def keep_latest_entry(table: DataFrame, sheet: RoomSheet, spec: FormSpec, **extr
 
 
 def keep_latest_entries(sheets: Sheets, spec: FormSpec) -> Bundle:
-    """:func:`keep_latest_entry` for each room sheet. One sheet never affects another."""
-    return {sheet.name: keep_latest_entry(sheets[sheet.name], sheet, spec) for sheet in spec.room_sheets}
+    """:func:`keep_latest_entry` for each room sheet. One sheet never affects another.
+
+    The answers of a room that was certainly entered once are not shuffled.
+    """
+    return {
+        sheet.name: filtered_keep_last(sheets[sheet.name], list(entry_key(spec, sheet).values()), spec.index)
+        for sheet in spec.room_sheets
+    }
 
 
 def mark_latest(rooms: DataFrame, spec: FormSpec, name: str) -> DataFrame:

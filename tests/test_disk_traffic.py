@@ -12,7 +12,7 @@ from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import audit_duplicates, index_list
 from formsieve.plans.edited_reports import EditableWorkflow
-from formsieve.settings import HOT_GROUP_ROWS, PLAIN_REPORT_LINES
+from formsieve.settings import HOT_GROUP_ROWS, KEY_FILTER_WORDS, PLAIN_REPORT_LINES
 from formsieve.sources.scratch import PARQUET_CODEC, stash
 from formsieve.sources.tables import write_table
 from tests.compare import assert_same_rows, dict_rows, values
@@ -95,3 +95,15 @@ def test_long_reports_are_handed_out_compressed_and_taken_back_so(spark, configu
         report = workflow.audit_submissions()
     assert plain and lines(handouts, "submission_*/*.csv.gz", gzip.open) == plain
     assert_same_rows(workflow.clean_submissions(report)["checklists"], kept)
+
+
+def test_rooms_that_were_entered_once_are_not_shuffled_to_keep_the_latest(tables, configured):
+    rooms = tables["hygiene_rooms"]
+    some = rooms.where("_index % 40 = 1")
+    earlier = some.withColumn("_index", -F.col("_index"))
+    sheets = tables | {"hygiene_rooms": stash(rooms.union(some).union(earlier))}
+    latest = room_ops.keep_latest_entries(sheets, CHECKLIST)["hygiene_rooms"]
+    assert sum(rows for schema, rows, _ in shuffles(latest) if "uuid" in schema) < rooms.count() / 5
+    assert_same_rows(latest, rooms)
+    with configured({KEY_FILTER_WORDS.key: 1}):
+        assert_same_rows(room_ops.keep_latest_entries(sheets, CHECKLIST)["hygiene_rooms"], rooms)
