@@ -1,18 +1,29 @@
 """Running Python on texts, in Arrow batches that are bounded by bytes and not only by rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from formsieve.session import unless_configured
+
 SLICE_BYTES = 4 * 2**20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run within this block get batches of about one slice, unless the session has a limit of its own.
+
+    A worker holds a batch whole however it is sliced, and a task has one worker for each of its Python steps.
+    """
+    return unless_configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part holds at most ``size`` bytes of ``text`` besides its first row."""
     for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formsieve.functions.labels import recode
-from formsieve.llm.batches import derive_columns, per_row
+from formsieve.llm.batches import derive_columns, per_row, small_batches
 from formsieve.llm.columns import document_key, host_of, packed
 from formsieve.llm.language_model import LanguageBlock, LanguageModel, language_code
 from formsieve.sources.scratch import stash
@@ -74,7 +74,8 @@ def identify_languages(
     """
     evidence = {"declared": language_code("declared"), "host": host_of("address"), "text": F.col("text")}
     rows = items.select(F.struct(*keep).alias("kept"), *(value.alias(name) for name, value in evidence.items()))
-    votes = _votes(rows.fillna(""), model)
+    with small_batches(items.sparkSession):
+        votes = _votes(rows.fillna(""), model)
     context = stash(_context(votes, model, prior_votes))
     fused = votes.join(context, ["host", "declared", "language"], "left")
     prior = F.when(F.col("host") == "", F.col("overall")).otherwise(_smoothed("host", "vote", F.lit(1), prior_votes))

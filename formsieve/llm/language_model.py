@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formsieve.functions.hashing import uniform_hash
-from formsieve.llm.batches import slices
+from formsieve.llm.batches import slices, small_batches
 from formsieve.sources.scratch import stash
 
 UNDETERMINED = "und"
@@ -131,7 +131,8 @@ def _count_features(rows: DataFrame, rows_per_language: int) -> DataFrame:
     sized = rows.dropna().join(stash(rows.groupBy("language").count()), "language")
     sample = sized.where(uniform_hash(["text"]) < rows_per_language / F.col("count")).drop("count").distinct()
     counts = sample.sortWithinPartitions("language").mapInArrow(count, "language string, feature long, seen long")
-    return stash(counts.groupBy("language", "feature").agg(F.sum("seen").alias("seen")))
+    with small_batches(rows.sparkSession):
+        return stash(counts.groupBy("language", "feature").agg(F.sum("seen").alias("seen")))
 
 
 def _letters() -> np.ndarray:

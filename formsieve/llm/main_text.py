@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.hashing import hash_bucket
 from formsieve.llm.article_slots import article_blocks, layout_of
-from formsieve.llm.batches import derive_columns, slices
+from formsieve.llm.batches import derive_columns, slices, small_batches
 from formsieve.llm.columns import host_of, or_empty
 from formsieve.llm.html_tokens import Node, parse_page
 from formsieve.llm.wrappers import MIN_WITNESSES, Term, describe, from_bytes, generalise, to_bytes
@@ -55,7 +55,8 @@ def extract_main_text(
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``host`` and ``layout``, which :func:`formsieve.llm.wrappers.from_bytes` opens."""
     hosted = pages.select(host_of("url").alias("host"), "html").dropna()
-    layouts = stash(_combine(hosted.mapInArrow(_align_pages, _WRAPPERS)))
+    with small_batches(pages.sparkSession):
+        layouts = stash(_combine(hosted.mapInArrow(_align_pages, _WRAPPERS)))
     rare = layouts.where(F.col("witnesses") < MIN_WITNESSES).select(*_KEY)
     relatives = layouts.join(rare.select("host", "family").distinct(), ["host", "family"], "semi")
     families = _combine(relatives.withColumn("layout", F.col("family"))).drop("layout")

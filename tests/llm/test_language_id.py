@@ -4,8 +4,10 @@ import math
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 
+from formsieve.llm.batches import SLICE_BYTES
 from formsieve.llm.jobs import identify_corpus_languages
 from formsieve.llm.language_id import FLOOR, declared_in_markup, identify_languages, keep_identified
 from formsieve.llm.language_model import train_language_model
@@ -151,3 +153,15 @@ def test_on_the_sample_documents_and_pages(spark, sample_dir):
         rows = [row for row in found if row[key] is not None]
         assert len(rows) == read_table(spark, sample_dir, name).count()
         assert sum(row["language"] == row["declared"] for row in rows) >= 0.95 * len(rows)
+
+
+def test_workers_get_a_large_partition_in_small_batches(spark, model):
+    def with_size(batches):
+        return (batch.append_column("size", pa.repeat(batch.nbytes, batch.num_rows)) for batch in batches)
+
+    texts = spark.range(400, numPartitions=1).selectExpr("repeat('abc ', 10000) || id AS text")
+    sized = texts.mapInArrow(with_size, "text string, size long")
+    items = sized.selectExpr("*", "'de' AS declared", "string(NULL) AS address")
+    sizes = values(identify_languages(items, model, ["size"]), "size")
+    assert len(sizes) == 400 and max(sizes) < 1.1 * SLICE_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
