@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,10 @@ from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import audit_duplicates, index_list
 from formsieve.plans.edited_reports import EditableWorkflow
+from formsieve.plans.resume import ResumableWorkflow
 from formsieve.settings import HOT_GROUP_ROWS, KEY_FILTER_WORDS, PLAIN_REPORT_LINES
 from formsieve.sources.scratch import PARQUET_CODEC, stash
-from formsieve.sources.tables import write_table
+from formsieve.sources.tables import read_table, write_bundle, write_table
 from tests.compare import assert_same_rows, dict_rows, values
 from tests.physical_plans import WITHOUT_BROADCASTS, shuffles
 
@@ -107,3 +109,12 @@ def test_rooms_that_were_entered_once_are_not_shuffled_to_keep_the_latest(tables
     assert_same_rows(latest, rooms)
     with configured({KEY_FILTER_WORDS.key: 1}):
         assert_same_rows(room_ops.keep_latest_entries(sheets, CHECKLIST)["hygiene_rooms"], rooms)
+
+
+def test_a_resumable_run_stores_rooms_about_as_compactly_as_it_read_them(spark, tables, configured, tmp_path):
+    data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "output")
+    read = {name: stored_bytes(table) for name, table in write_bundle(tables, data_dir).items()}
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert ResumableWorkflow(spark, data_dir, output_dir, replace(CHECKLIST, other_sheets=())).run()
+    assert stored_bytes(read_table(spark, output_dir, "hygiene_rooms_final")) < 1.2 * read["hygiene_rooms"]
+    assert stored_bytes(read_table(spark, output_dir, "room_report")) < 2 * (read["hygiene_rooms"] + read["kmc_rooms"])
