@@ -14,15 +14,16 @@ from pyspark.sql import types as T
 
 from formsieve.functions.columns import SchemaError, quoted
 from formsieve.sources import files
+from formsieve.sources.scratch import parquet_writer
 
 _LAYOUT = "_buckets.json"
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     """Store ``df`` in the new folder ``path``. Partition it by ``key`` first, or every task writes to every bucket."""
-    spark = df.sparkSession
+    spark, writer = df.sparkSession, parquet_writer(df).bucketBy(buckets, key).sortBy(key)
     with _catalog_name(spark) as name:
-        df.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=files.qualified(spark, path))
+        writer.saveAsTable(name, "parquet", path=files.qualified(spark, path))
     layout = {"key": key, "buckets": buckets, "schema": df.schema.jsonValue()}
     files.write_note(spark, files.join(path, _LAYOUT), json.dumps(layout))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.operators import rooms as room_ops
 from formsieve.operators.audit import audit_duplicates, index_list
+from formsieve.operators.bucketed_rooms import bucket_rooms
 from formsieve.plans.edited_reports import EditableWorkflow
 from formsieve.plans.resume import ResumableWorkflow
 from formsieve.settings import HOT_GROUP_ROWS, KEY_FILTER_WORDS, PLAIN_REPORT_LINES
@@ -118,3 +119,11 @@ def test_a_resumable_run_stores_rooms_about_as_compactly_as_it_read_them(spark,
         assert ResumableWorkflow(spark, data_dir, output_dir, replace(CHECKLIST, other_sheets=())).run()
     assert stored_bytes(read_table(spark, output_dir, "hygiene_rooms_final")) < 1.2 * read["hygiene_rooms"]
     assert stored_bytes(read_table(spark, output_dir, "room_report")) < 2 * (read["hygiene_rooms"] + read["kmc_rooms"])
+
+
+def test_buckets_are_sent_only_the_uuids_that_can_date_their_rooms(tables, output_dir):
+    bucketed, verdicts = bucket_rooms(tables, CHECKLIST, output_dir, 8), room_ops.parent_verdicts(tables, CHECKLIST)
+    rooms = bucketed.remaining(verdicts).sheets["kmc_rooms"]
+    if_all_could = bucketed.remaining(verdicts.withColumn("unit", F.lit("KMC"))).sheets["kmc_rooms"]
+    assert shuffled_bytes(rooms) < 0.8 * shuffled_bytes(if_all_could)
+    assert rooms.where("date_visit IS NOT NULL").count() == tables["kmc_rooms"].count()
