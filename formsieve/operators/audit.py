@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from formsieve.functions.columns import col, columns_except, literally, quoted, require_columns
 from formsieve.functions.comparing import difference_masks, disagreements, flagged_names, mask_flags
-from formsieve.operators.groups import distinct_keep_last, lateness
-from formsieve.operators.joins import inner_join, semi_join
+from formsieve.operators.groups import by_repetition, distinct_keep_last, lateness
+from formsieve.operators.joins import can_be_broadcast, inner_join, semi_join
 from formsieve.operators.lists import (
     MEMBERS,
     NULL_TEXT,
@@ -21,6 +21,7 @@ from formsieve.operators.lists import (
     concat_in_pieces,
     gather_members,
     list_members,
+    list_single,
     sorted_members,
 )
 from formsieve.operators.reshape import unpivot_array, unpivot_columns
@@ -32,6 +33,9 @@ DISCREPANCY_COLUMNS = ["col_discrep_count", "col_discrep"]
 # A function of the positional arguments of :func:`audit_duplicates`, and of its ``family``.
 Audit = Callable[..., DataFrame]
 
+# An audit has sorted its groups by the time it gathers their ids. Without this, the task sorts them twice more.
+GATHERING_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+
 
 def uuid_list(column: str) -> ValueList:
     """Report ``column`` as ``uuid_count`` and ``uuids``."""
@@ -144,6 +148,29 @@ def audit_duplicates(
     return name_discrepancies(groups, compared)
 
 
+def filtered_audit(
+    df: DataFrame,
+    keys: Sequence[str],
+    ids: Sequence[ValueList],
+    compared: Sequence[str],
+    order_by: Sequence[str],
+    **options,
+) -> DataFrame:
+    """:func:`audit_duplicates` for a stored table in which most keys occur once, at the price of two more scans.
+
+    A row that is alone in its group disagrees with no other, so it becomes its line of the report without a shuffle.
+    A table that is small enough to broadcast is not worth the scans, and is shuffled whole.
+    """
+    require_columns(df.columns, [*keys, *(wanted.column for wanted in ids), *compared, *order_by])
+
+    def single(rows: DataFrame) -> DataFrame:
+        size, flags = F.lit(1).cast("bigint").alias("submissions"), mask_flags(0).alias("flags")
+        return name_discrepancies(rows.select(*literally(keys), size, flags, *list_single(ids)), [])
+
+    grouped = partial(audit_duplicates, keys=keys, ids=ids, compared=compared, order_by=order_by, **options)
+    return grouped(df) if can_be_broadcast(df) else by_repetition(df, keys, single, grouped)
+
+
 def conflicting_values(df: DataFrame, keys: Sequence[str], compared: Sequence[str], time: str, index: str) -> DataFrame:
     """One row per key and ``column_name`` on which its rows disagree, with the values as text.
 

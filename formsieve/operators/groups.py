@@ -9,10 +9,13 @@ from formsieve.functions.columns import ColumnOrName, col, literally
 from formsieve.functions.hashing import fingerprint
 from formsieve.operators.joins import left_join
 from formsieve.operators.key_filter import KeyFilter
-from formsieve.operators.skew import by_group_size, join_group_aggregates
+from formsieve.operators.skew import Transform, by_group_size, join_group_aggregates
 from formsieve.operators.sorting import number_rows, sort_keys
 from formsieve.sources.scratch import stash
 
+# Hashes do not compress, so short ones are counted. Among a billion keys, one in a thousand shares its hash by chance.
+_COUNTED_HASH_BITS = 40
+
 
 def lateness(value: ColumnOrName, position: ColumnOrName) -> Column:
     """A rank that is largest for the largest ``value``: null ranks last, and the earlier row wins a tie."""
@@ -64,19 +67,24 @@ def distinct_keep_last(
 
 
 def filtered_keep_last(df: DataFrame, keys: Sequence[ColumnOrName], position: ColumnOrName) -> DataFrame:
-    """:func:`distinct_keep_last` for a wide table in which most keys occur once. ``df`` is read three times.
+    """:func:`distinct_keep_last` for a wide table in which most keys occur once. ``df`` is read three times."""
+    return by_repetition(df, keys, lambda rows: rows, lambda rows: distinct_keep_last(rows, keys, position))
+
+
+def by_repetition(df: DataFrame, keys: Sequence[ColumnOrName], single: Transform, grouped: Transform) -> DataFrame:
+    """Apply ``single`` to the rows whose key certainly occurs once and ``grouped`` to the others, and stack both.
 
     Hashes of the keys are counted first, and a Bloom filter of the repeated ones is broadcast. The rows that it clears
-    are alone in their groups and stay where they are. The others are grouped by their real keys, so the result is
-    exact. A filter that is too full to clear most rows is left out.
+    are alone in their groups and stay where they are. ``grouped`` gets whole groups, some of a single row, and must go
+    by their real keys, so the result is exact. A filter that is too full to clear most rows is left out.
     """
-    hashed = df.withColumn("__hash", fingerprint(keys))
+    hashed = df.withColumn("__hash", F.shiftrightunsigned(fingerprint(keys), 64 - _COUNTED_HASH_BITS))
     repeated = stash(hashed.groupBy("__hash").count().where("count > 1").select("__hash"))
     key_filter = KeyFilter.build(repeated, ["__hash"])
     if key_filter.is_full:
-        return distinct_keep_last(df, keys, position)
+        return grouped(df)
     suspects, alone = (rows.drop("__hash") for rows in key_filter.split(hashed, ["__hash"]))
-    return alone.unionByName(distinct_keep_last(suspects, keys, position))
+    return single(alone).unionByName(grouped(suspects))
 
 
 def with_group_aggregates(

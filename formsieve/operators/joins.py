@@ -53,7 +53,7 @@ def filtered_anti_joins(tables: Sequence[DataFrame], right: DataFrame, on: JoinK
     for table in tables:
         require_columns(table.columns, pairs, "the left table")
     keys = right.select(*map(quoted, pairs.values()))
-    if not tables or _can_be_broadcast(keys) or _can_be_broadcast(keys := stash(keys)):
+    if not tables or can_be_broadcast(keys) or can_be_broadcast(keys := stash(keys)):
         return [anti_join(table, keys, on) for table in tables]
 
     # Equal numbers hash alike only if they have the same type.
@@ -85,7 +85,7 @@ def key_pairs(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _can_be_broadcast(df: DataFrame) -> bool:
+def can_be_broadcast(df: DataFrame) -> bool:
     """Whether Spark's planner takes ``df`` for small enough. PySpark has no wrapper for its estimate."""
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

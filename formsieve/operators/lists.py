@@ -92,6 +92,15 @@ def list_members(lists: Sequence[ValueList]) -> list[Column]:
     return columns
 
 
+def list_single(lists: Sequence[ValueList]) -> list[Column]:
+    """:func:`list_members` for a row that is a group by itself."""
+    columns = []
+    for wanted in lists:
+        columns.append(F.lit(1).cast("bigint").alias(wanted.count_name))
+        columns.append(F.coalesce(col(wanted.column).cast("string"), F.lit(NULL_TEXT)).alias(wanted.list_name))
+    return columns
+
+
 def concat_in_pieces(
     df: DataFrame, keys: Sequence[str], lists: Sequence[ValueList], order_by: Sequence[str]
 ) -> DataFrame:

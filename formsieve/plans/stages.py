@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from formsieve.functions.columns import ColumnOrName, SchemaError, require_columns
 from formsieve.operators import rooms as room_ops
-from formsieve.operators.audit import DISCREPANCY_COLUMNS
+from formsieve.operators.audit import DISCREPANCY_COLUMNS, GATHERING_IN_ORDER, filtered_audit
 from formsieve.operators.bucketed_rooms import JOINING_IN_BUCKETS, BucketedRooms
 from formsieve.operators.joins import filtered_anti_joins
 from formsieve.operators.resolve import SUPERSEDED
@@ -54,7 +54,7 @@ def check_dataset(tables: Mapping[str, DataFrame], spec: FormSpec) -> None:
 
 def submission_reports(submissions: DataFrame, spec: FormSpec) -> Bundle:
     """Stage one: the duplicates, largest group first, and the same with discrepancies, worst first."""
-    report = stash(submission_report(submissions, spec))
+    report = _stored_report(submission_report(submissions, spec, audit=filtered_audit))
     return _report_pair(report, [descending("submissions"), VISIT_DAY, *spec.ward], "submission")
 
 
@@ -78,7 +78,7 @@ def cleaned_sheets(tables: Mapping[str, DataFrame], spec: FormSpec, losers: Data
 
 def room_reports(rooms: DataFrame, spec: FormSpec) -> Bundle:
     """Stage three: the same two reports on the dated ``rooms``. Ties are listed by the finest label first."""
-    return _room_report_pair(stash(room_ops.room_report(rooms, spec)), spec)
+    return _room_report_pair(_stored_report(room_ops.room_report(rooms, spec, audit=filtered_audit)), spec)
 
 
 def final_rooms(sheets: RoomSheets, report: DataFrame, spec: FormSpec, policy: RoomPolicy) -> Bundle:
@@ -130,7 +130,8 @@ def run_workflow(
     def clean_rooms(verdicts: DataFrame) -> None:
         dated, to_clean = _stored_after_cascade(bucketed or tables, verdicts, spec)
         cascaded = {name: rooms.drop(VISIT_DAY) for name, rooms in dated.items()}
-        report = stash(room_ops.room_report(room_ops.stack_rooms(dated, spec), spec, stored=True))
+        stack = room_ops.stack_rooms(dated, spec)
+        report = _stored_report(room_ops.room_report(stack, spec, stored=True, audit=filtered_audit))
         steps = {
             "reports": lambda: reports.write(_room_report_pair(report, spec)),
             "final": lambda: final.write(final_rooms(to_clean, report, spec, policy)),
@@ -138,7 +139,9 @@ def run_workflow(
         }
         side_by_side(spark, steps)
 
-    with ExitStack() as drafts, unless_configured(spark, JOINING_IN_BUCKETS if bucketed else {}):
+    # The audits overlap, so their setting is lent until both have ended.
+    settings = GATHERING_IN_ORDER | (JOINING_IN_BUCKETS if bucketed else {})
+    with ExitStack() as drafts, unless_configured(spark, settings):
         folders = (files.join(output_dir, name) for name in ("final", "cleaned", "reports"))
         final, cleaned, reports = (drafts.enter_context(draft_bundle(spark, folder)) for folder in folders)
         steps = {"audit": lambda: reports.write(submission_reports(tables[spec.sheet], spec)), "clean": clean}
@@ -157,6 +160,11 @@ def _stored_after_cascade(sheets: RoomSheets, verdicts: DataFrame, spec: FormSpe
     return dated, {name: rooms.drop(VISIT_DAY) for name, rooms in dated.items()}
 
 
+def _stored_report(report: DataFrame) -> DataFrame:
+    with unless_configured(report.sparkSession, GATHERING_IN_ORDER):
+        return stash(report)
+
+
 def _without(submissions: DataFrame, losers: DataFrame, spec: FormSpec) -> DataFrame:
     return sort_rows(filtered_anti_joins([submissions], losers, spec.row_id)[0], spec.row_id)
 

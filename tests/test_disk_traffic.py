@@ -6,19 +6,20 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from formsieve.checklist import CHECKLIST, TABLE_SCHEMAS
 from formsieve.operators import rooms as room_ops
-from formsieve.operators.audit import audit_duplicates, index_list
+from formsieve.operators.audit import audit_duplicates, filtered_audit, index_list, uuid_list
 from formsieve.operators.bucketed_rooms import bucket_rooms
+from formsieve.plans import stages, workflow_sql
 from formsieve.plans.edited_reports import EditableWorkflow
 from formsieve.plans.resume import ResumableWorkflow
 from formsieve.settings import HOT_GROUP_ROWS, KEY_FILTER_WORDS, PLAIN_REPORT_LINES
 from formsieve.sources.scratch import PARQUET_CODEC, stash
 from formsieve.sources.tables import read_table, write_bundle, write_table
-from tests.compare import assert_same_rows, dict_rows, values
+from tests.compare import assert_same_rows, dict_rows, sql_rows, stored_rows, values
 from tests.physical_plans import WITHOUT_BROADCASTS, shuffles
 
 VISITS, ROOMS_PER_VISIT = 3000, 4
@@ -127,3 +128,51 @@ def test_buckets_are_sent_only_the_uuids_that_can_date_their_rooms(tables, outpu
     if_all_could = bucketed.remaining(verdicts.withColumn("unit", F.lit("KMC"))).sheets["kmc_rooms"]
     assert shuffled_bytes(rooms) < 0.8 * shuffled_bytes(if_all_could)
     assert rooms.where("date_visit IS NOT NULL").count() == tables["kmc_rooms"].count()
+
+
+@pytest.fixture(params=["submissions", "rooms"])
+def stored_audit(request, tables, monkeypatch):
+    """The rows that an audit stage read and the shuffles and plan of its report, with a fortieth of them repeated."""
+    rows, stage = tables["checklists"], stages.submission_reports
+    if request.param == "rooms":
+        rows, stage = room_ops.combine_children(tables, CHECKLIST), stages.room_reports
+    rows = stash(rows.union(rows.where("_index % 40 = 1").withColumn("_index", -F.col("_index"))))
+    seen, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        if "uuids" in writer._df.columns:
+            seen.append(shuffles(writer._df))
+            seen.append(writer._df._jdf.queryExecution().executedPlan().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    stage(rows, CHECKLIST)
+    return rows.count(), *seen
+
+
+def test_rows_without_a_duplicate_are_not_shuffled_to_be_audited(stored_audit):
+    read, shuffled, _ = stored_audit
+    assert 0 < sum(rows for schema, rows, _ in shuffled if "uuid" in schema) < read / 10
+
+
+def test_an_audit_sorts_its_groups_once(stored_audit):
+    *_, plan = stored_audit
+    assert plan.count("Sort [") == 1 and "ObjectHashAggregate" not in plan
+
+
+@pytest.mark.parametrize("words", [KEY_FILTER_WORDS.default, 2, 1], ids=["sparse", "crowded", "full"])
+def test_a_filtered_audit_equals_the_plain_one_with_nulls_and_copies(spark, configured, words):
+    cells = ["nullif(id % 7, 0) AS site", "nullif(id % 350, 100) AS `room.no`", "nullif(id % 3, 0) AS answer"]
+    rows = spark.range(400).selectExpr("id", "IF(id % 5 = 0, NULL, md5(string(id))) AS uuid", *cells)
+    rows = stash(rows.union(rows.where("id % 60 = 1")))
+    asked = ["site", "room.no"], [uuid_list("uuid"), index_list("id")], ["answer"], ["id"]
+    with configured({KEY_FILTER_WORDS.key: words}):
+        filtered, plain = filtered_audit(rows, *asked, unique=False), audit_duplicates(rows, *asked, unique=False)
+    assert filtered.dtypes == plain.dtypes
+    assert_same_rows(filtered, plain)
+
+
+def test_a_resumable_run_reports_every_group_in_order_without_broadcasts(spark, messy_dir, output_dir, either_path):
+    assert not ResumableWorkflow(spark, messy_dir, output_dir).run(should_stop=lambda stage: stage == 3)
+    for name, sql in {"submission": workflow_sql.SUBMISSION_REPORT, "room": workflow_sql.ROOM_REPORT}.items():
+        assert stored_rows(output_dir, f"{name}_report") == sql_rows(messy_dir, f"{sql} ORDER BY group_id")
